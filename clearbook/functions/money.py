@@ -5,45 +5,52 @@ last digits and rank or compare differently from run to run. Here each amount is
 cents and a remainder. Doubles add whole numbers exactly, so totals of two-decimal amounts are
 exact in any order up to 2**53 cents, beyond which a double holds no cents anyway. The remainder
 carries what a decimal cast would lose or fail on: finer digits, huge values, infinity and NaN.
+
+An `amount` argument is a column name or a SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_PATTERN = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-LARGEST_WITH_CENTS = 1e13
+
+_CENTS = "if(abs({0}) < 1e13, rint(({0}) * 100), 0)"
+_REMAINDER = f"(({{0}}) - {_CENTS} / 100)"
+_TOTAL = f"sum({_CENTS}) / 100 + sum({_REMAINDER})"
+_MEAN = f"try_divide(sum({_CENTS}), count({{0}})) / 100 + avg({_REMAINDER})"
 
 
 def parse_amount(column: str) -> Column:
     """A decimal number with optional sign and exponent; null for any other text."""
-    return F.when(F.col(column).rlike(AMOUNT_PATTERN), F.col(column).try_cast("double"))
+    text = F.col(column)
+    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
 
 
-def is_finite(column: str) -> Column:
+def is_finite(amount: str) -> Column:
     """False for NaN and both infinities, null for null."""
-    return F.abs(column) < float("inf")
+    return F.expr(f"abs({amount}) < double('infinity')")
 
 
-def whole_cents(column: str) -> Column:
-    """The nearest whole number of cents; 0 for an amount that has none."""
-    return F.when(F.abs(column) < LARGEST_WITH_CENTS, F.rint(F.col(column) * 100)).otherwise(0.0)
+def whole_cents(amount: str) -> Column:
+    """The nearest whole number of cents; 0 for an amount too large to have any."""
+    return F.expr(_CENTS.format(amount))
 
 
-def remainder(column: str) -> Column:
+def remainder(amount: str) -> Column:
     """What `whole_cents` leaves of the amount."""
-    return F.col(column) - whole_cents(column) / 100
+    return F.expr(_REMAINDER.format(amount))
 
 
-def total(column: str = "amount") -> Column:
+def total(amount: str = "amount") -> Column:
     """Aggregate: the sum of the non-null amounts, null if there are none."""
-    return F.sum(whole_cents(column)) / 100 + F.sum(remainder(column))
+    return F.expr(_TOTAL.format(amount))
 
 
-def mean(column: str = "amount") -> Column:
+def mean(amount: str = "amount") -> Column:
     """Aggregate: the mean of the non-null amounts. A mean of exactly half a cent stays exact."""
-    return F.try_divide(F.sum(whole_cents(column)), F.count(column)) / 100 + F.avg(remainder(column))
+    return F.expr(_MEAN.format(amount))
 
 
-def to_cent(amount: Column | str) -> Column:
-    """The amount at two decimals, halves going up."""
-    return F.round(amount, 2)
+def to_cent(value: Column | str) -> Column:
+    """A column at two decimals, halves going up."""
+    return F.round(value, 2)

@@ -73,7 +73,7 @@ def fit_failure_model(payments: DataFrame, path: str) -> PipelineModel:
         maxIter=30,
         tol=1e-4,
     )
-    Pipeline(stages=[hasher, regression]).fit(cases).write().overwrite().save(path)
+    Pipeline(stages=[hasher, regression]).fit(cases.coalesce(1)).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 

@@ -5,6 +5,7 @@ Checkpoint and sink lie under `output`, so a second call with the same `output`
 
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from clearbook.sources.stores import TransactionStore
 from clearbook.sources.tables import read_table, table_path
 from clearbook.sources.topics import FolderTopic
 from clearbook.streaming import hourly, ingest, totals, versions
-from clearbook.streaming.runtime import AVAILABLE_NOW, StreamConfig, await_end
+from clearbook.streaming.runtime import AVAILABLE_NOW, StreamConfig, await_end, catch_up
 
 # Bounds what a trigger caches and what a restart has to redo, however long the backlog is.
 BOUNDED_TRIGGERS = {"maxBytesPerTrigger": str(64 * 1024**3)}
@@ -159,10 +160,16 @@ def stream_corrected_status_totals(
 
 
 def stream_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic with one trigger per arrival date, and return the history of its totals."""
+    """Replay the topic with one trigger per arrival date, and return the history of its totals.
+
+    The next date is let in between two triggers, so that no trigger sees only a part of one.
+    """
     run = _Run.at(spark, None)
-    for _ in run.topic.append_by_day(read_table(spark, data_dir, "topic_messages")):
-        await_end(totals.start_status_history(spark, run.topic, run.config, run.sink))
+    days = run.topic.append_by_day(read_table(spark, data_dir, "topic_messages"))
+    let_next_day_in = partial(next, days, None)
+    let_next_day_in()
+    config = replace(run.config, trigger="0 seconds")
+    catch_up(totals.start_status_history(spark, run.topic, config, run.sink, let_next_day_in))
     return totals.read_status_history(spark, run.sink)
 
 

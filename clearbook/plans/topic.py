@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clearbook.functions import money
@@ -112,23 +112,19 @@ def message_lateness_profile(
 ) -> DataFrame:
     """How many valid messages, and how much money, each allowed delay would treat as late."""
     messages = valid_rows(decode_messages(read_table(spark, data_dir, "topic_messages")))
-    delay = micros_between("transaction_time", "kafka_timestamp")
-    late_amounts = {
-        f"after_{hours}": F.when(F.col("delay") > micros(timedelta(hours=hours)), F.col("amount"))
-        for hours in allowed_hours
-    }
-    choices = [
-        F.struct(
+
+    def choice(hours: int) -> Column:
+        late_amount = f"if(delay > {micros(timedelta(hours=hours))}, amount, null)"
+        return F.struct(
             F.lit(hours).alias("allowed_hours"),
-            F.count(f"after_{hours}").alias("late_count"),
-            F.zeroifnull(money.total(f"after_{hours}")).alias("late_amount"),
+            F.count(F.expr(late_amount)).alias("late_count"),
+            F.zeroifnull(money.total(late_amount)).alias("late_amount"),
         )
-        for hours in allowed_hours
-    ]
+
+    choices = F.array(*map(choice, allowed_hours))
     return (
-        messages.withColumn("delay", delay)
-        .withColumns(late_amounts)
-        .agg(F.array(*choices).alias("choices"), F.count("delay").alias("timed_count"))
+        messages.withColumn("delay", micros_between("transaction_time", "kafka_timestamp"))
+        .agg(choices.alias("choices"), F.count("delay").alias("timed_count"))
         .select(F.inline("choices"), "timed_count")
         .withColumn("late_share", F.try_divide("late_count", "timed_count"))
     )

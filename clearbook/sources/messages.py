@@ -27,8 +27,8 @@ def _has_nothing_after_object(text: Column) -> Column:
     outer object, whose next member the parser reaches only if nothing stands in between.
     """
     wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"reached":true}'))
-    ends_at_first_brace = F.instr(text, "}") == F.length(text)
-    return ends_at_first_brace | F.from_json(wrapped, "reached boolean", STRICT_JSON)["reached"]
+    ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    return ends_at_brace | F.from_json(wrapped, "reached boolean", STRICT_JSON)["reached"]
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

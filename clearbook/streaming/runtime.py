@@ -118,3 +118,11 @@ def await_end(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query on an interval trigger run until it finds nothing new, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

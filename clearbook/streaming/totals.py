@@ -4,6 +4,8 @@ Each task adds up its own messages before they reach the state store, so a statu
 holds most of the topic costs no more than any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,12 +90,17 @@ def start_status_totals(
 
 
 def start_status_history(
-    spark: SparkSession, topic: Topic, config: StreamConfig, output: str
+    spark: SparkSession,
+    topic: Topic,
+    config: StreamConfig,
+    output: str,
+    after_snapshot: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Store the totals per status after every trigger, marking those that the trigger changed.
 
     `arrival_date` is the UTC date of the newest message so far. Invalid messages form a group of
     their own, which is not stored, so that a trigger without a valid message is dated too.
+    `after_snapshot` is called between triggers, before the stream looks for new messages.
     """
     history = NumberedFolders(spark, output)
 
@@ -101,6 +108,8 @@ def start_status_history(
         newest = F.max(utc_date("last_arrival")).over(Window.partitionBy())
         dated = batch.withColumn("arrival_date", newest)
         history.write(dated.where("is_valid").select(*SNAPSHOT.names), batch_id)
+        if after_snapshot:
+            after_snapshot()
 
     # In a stream this is the trigger's own time, which a repeated trigger keeps.
     this_trigger = F.current_timestamp()

@@ -1,23 +1,72 @@
-"""Comparing Spark results with rows from DuckDB or plain Python."""
+"""Building small inputs, and comparing results with rows from DuckDB or plain Python."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clearbook.schemas import CUSTOMER, TRANSACTION, TRANSACTION_COLUMNS
+from clearbook.scratch import literal_table
 from clearbook.sources.tables import TABLES, table_path
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@dataclass(frozen=True)
+class DataSet:
+    """A data folder, and the same tables in DuckDB."""
+
+    path: str
+    db: duckdb.DuckDBPyConnection
+
+    def rows(self, query: str) -> list[tuple]:
+        return self.db.sql(query).fetchall()
+
+    def value(self, query: str):
+        return self.rows(query)[0][0]
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def payment(
+    transaction_id: str | None,
+    customer_id: str | None = "C1",
+    amount: float | None = 10.0,
+    status: str | None = "SUCCESS",
+    version: int | None = 0,
+    day: str | None = "2025-05-01",
+) -> tuple:
+    """A transaction row. A higher `version` was written later."""
+    updated_at = None if version is None else utc(f"2025-05-01 13:{version:02}")
+    return transaction_id, customer_id, amount, status, utc("2025-05-01 12:00"), updated_at, day
+
+
+def transactions_of(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return literal_table(spark, rows, TRANSACTION)
+
+
+def customers_of(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Customers from tuples of id, name and province."""
+    return literal_table(spark, rows, CUSTOMER)
+
+
+def as_text(value) -> str | float | None:
+    """A field as files and messages spell it."""
+    return value.strftime("%Y-%m-%d %H:%M:%S") if isinstance(value, datetime) else value
+
+
+def as_json(row: tuple) -> str:
+    return json.dumps(dict(zip(TRANSACTION_COLUMNS, map(as_text, row))))
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder."""
     connection = duckdb.connect()
