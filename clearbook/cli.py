@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import math
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -86,13 +87,15 @@ def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError("Give --output with every sink but the console.")
     with_dead_letters = args.sink == "parquet-and-dead-letters"
     start = ingest.start_ingest_with_dead_letters if with_dead_letters else ingest.start_ingest
-    await_end(start(spark, _topic(args), _stream_config(args), args.output))
+    query = start(spark, _topic(args), _stream_config(args), args.output)
+    await_end(query, timeout=args.stop_after)
 
 
 def run_status_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream running totals per status to the console or, with --output, to a table."""
     config = _stream_config(args)
-    await_end(totals.start_status_totals(spark, _topic(args), config, args.mode, args.output))
+    query = totals.start_status_totals(spark, _topic(args), config, args.mode, args.output)
+    await_end(query, timeout=args.stop_after)
 
 
 def run_load_test(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +147,7 @@ def _stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval or {AVAILABLE_NOW}")
     command.add_argument("--start", choices=START_POSITIONS, default="earliest")
     command.add_argument("--output", help="folder of the sink")
+    command.add_argument("--stop-after", type=float, default=math.inf, metavar="SECONDS")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearbook.operators.joins import broadcast_if_small, null_safe_join
+from clearbook.operators.broadcast import broadcast_if_small
+from clearbook.operators.joins import null_safe_join
 from clearbook.scratch import pin, reused
 
 # Keeps rounding noise from making outliers in a group of nearly equal amounts.

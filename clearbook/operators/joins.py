@@ -8,22 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
+from clearbook.operators.broadcast import broadcast_threshold, fits_broadcast
 from clearbook.operators.skew import default_pieces, find_hot_keys, salt_of
 from clearbook.scratch import pin, reused
-from clearbook.session import broadcast_limit, estimated_bytes
 
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("auto", "broadcast", "merge", "salted", "split")
 
-# The most that is broadcast even when the caller asks for it.
-MAX_BROADCAST_BYTES = 128 * 1024**2
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark `df` for broadcast if its size allows; otherwise it is joined by shuffle."""
-    return F.broadcast(df) if estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
-
 
 def lookup_join(
     facts: DataFrame,
@@ -36,9 +28,9 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join on `key`. Every strategy gives the rows of the plain join.
 
-    - `auto`: `broadcast` if the lookup is within the session's broadcast limit, else `salted`.
-    - `broadcast`: for a small lookup; the facts are not shuffled. Beyond `MAX_BROADCAST_BYTES`
-      it gives way to `salted`.
+    - `auto`: `broadcast` if the lookup is within the session's threshold, else `salted`.
+    - `broadcast`: for a small lookup; the facts are not shuffled. If the lookup turns out not to
+      fit, it gives way to `salted`.
     - `merge`: a sort-merge join, for a large lookup. Skew is left to adaptive execution.
     - `salted`: cuts each hot key into `pieces` and repeats only the lookup rows of hot keys.
     - `split`: joins the rows of hot keys by broadcast and all others by sort-merge.
@@ -54,14 +46,13 @@ def lookup_join(
     if strategy == "merge":
         return facts.join(lookup.hint("merge"), key, how)
     if strategy in ("auto", "broadcast"):
-        limit = broadcast_limit(facts.sparkSession) if strategy == "auto" else MAX_BROADCAST_BYTES
-        if estimated_bytes(lookup) <= limit:
+        if _is_small(lookup) if strategy == "auto" else fits_broadcast(lookup):
             return facts.join(F.broadcast(lookup), key, how)
         log.info("The lookup table is too large to broadcast; hot keys of %s are salted", key)
 
     hot_keys = find_hot_keys(facts if keys_like is None else keys_like, key)
     if not hot_keys:
-        return facts.join(lookup, key, how)
+        return lookup_join(facts, lookup, key, how, "merge")
     if strategy == "split":
         return _split_join(facts, lookup, key, how, hot_keys)
     return _salted_join(
@@ -69,6 +60,10 @@ def lookup_join(
     )
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    return fits_broadcast(lookup, broadcast_threshold(lookup.sparkSession))
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: list, pieces: int
 ) -> DataFrame:
@@ -93,7 +88,7 @@ def narrowed_lookup(lookup: DataFrame, batch: DataFrame, key: str) -> Iterator[D
     A stream that joined the whole lookup would shuffle it at every trigger. Filtering it by the
     batch's keys only scans it. A lookup that can be broadcast is passed on as it is.
     """
-    if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
+    if _is_small(lookup):
         yield lookup
         return
     with (

@@ -24,21 +24,21 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     at most a quarter of the share. Null is a value.
     """
     most_values, counters = math.ceil(2 / min_share), math.ceil(11 / min_share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.expr(f"approx_top_k(`{name}`, {most_values}, {counters})").alias("values"),
-        )
-        for name in columns
-    ]
+    filled = F.expr(f"approx_top_k_accumulate(key_value, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})"))
     spark = df.sparkSession
-    # Each task hands over one sketch per column; this keeps their number independent of the data.
+    # The number of sketches follows the cluster, not the data. They are merged in two steps, so
+    # that no task takes in more than the square root of that number.
     tasks = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return (
         df.coalesce(tasks)
-        .agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
-        .select(F.inline("sketches"), "total_rows")
-        .select("key_column", F.inline("values").alias("key_value", "row_estimate"), "total_rows")
+        .unpivot([], list(columns), "key_column", "key_value")
+        .groupBy("key_column", F.spark_partition_id() % math.isqrt(tasks))
+        .agg(filled.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("key_column")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("key_column", estimates.alias("key_value", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= 0.75 * min_share * F.col("total_rows"))
     )
 

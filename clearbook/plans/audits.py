@@ -16,7 +16,7 @@ from clearbook.plans import sql
 from clearbook.schemas import CUSTOMER_DETAILS
 from clearbook.scratch import materialize
 from clearbook.sources.messages import decode_messages
-from clearbook.sources.tables import read_customer_export, read_table
+from clearbook.sources.tables import read_customer_export, read_table, read_transaction_export
 
 OUTCOMES = ("error_count", "superseded_count", "mapped_count", "unmapped_count")
 RECONCILED_FIELDS = ("customer_id", "amount", "status", "updated_at")
@@ -84,6 +84,41 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.join(read_table(spark, data_dir, "customer_master"), "customer_id", "left_anti")
 
 
+def near_miss_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown customer ids that differ from a known one only in case or in padding.
+
+    Their transactions need a corrected id rather than a new customer. If several customers fit,
+    `candidate_count` says so and the least id is suggested.
+    """
+    plain = F.upper(F.trim("customer_id")).alias("plain_id")
+    candidates = (
+        read_table(spark, data_dir, "customer_master")
+        .groupBy(plain)
+        .agg(F.min("customer_id").alias("suggested_id"), F.count("*").alias("candidate_count"))
+    )
+    orphans = orphan_customer_ids(spark, data_dir)
+    held = orphans.select(plain, "customer_id", "row_count", "total_amount")
+    return held.join(candidates, "plain_id").drop("plain_id")
+
+
+def transaction_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction file, how many records are damaged or invalid, to spot a bad export.
+
+    `malformed_valid_count` counts the damaged records that validation lets through.
+    """
+    malformed = F.col("is_malformed")
+    return (
+        read_transaction_export(spark, data_dir)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(malformed).alias("malformed_count"),
+            F.count_if(~is_valid()).alias("invalid_count"),
+            F.count_if(malformed & is_valid()).alias("malformed_valid_count"),
+        )
+    )
+
+
 def customer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the customer export repeats, and how many rows a join with it would add."""
     repeated = (
@@ -191,6 +226,21 @@ SELECT customer_id, count(*) AS row_count, {sql.TOTAL} AS total_amount,
 FROM {sql.CURRENT} ANTI JOIN customer_master USING (customer_id) GROUP BY customer_id
 """
 
+NEAR_MISS_IDS_SQL = f"""
+SELECT o.customer_id, row_count, total_amount, min(c.customer_id) AS suggested_id,
+    count(*) AS candidate_count
+FROM ({ORPHAN_CUSTOMERS_SQL}) o
+JOIN customer_master c ON upper(trim(o.customer_id, ' ')) = upper(trim(c.customer_id, ' '))
+GROUP BY ALL
+"""
+
+FILE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS record_count, count(*) FILTER (is_malformed) AS malformed_count,
+    count(*) FILTER ({sql.VALID} IS NOT TRUE) AS invalid_count,
+    count(*) FILTER (is_malformed AND {sql.VALID}) AS malformed_valid_count
+FROM {sql.TRANSACTION_RECORDS} GROUP BY file_name
+"""
+
 REPEATED_CUSTOMER_KEYS_SQL = f"""
 SELECT r.*, coalesce(n, 0) AS transaction_rows,
     coalesce(n, 0) * (record_count - 1) AS extra_join_rows

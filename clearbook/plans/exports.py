@@ -16,7 +16,7 @@ from clearbook.plans import sql
 from clearbook.schemas import TRANSACTION
 from clearbook.scratch import new_folder
 from clearbook.session import shuffle_partitions
-from clearbook.sources import layout
+from clearbook.sources import filesystem, layout
 from clearbook.sources.parquet import read_folders, read_parquet, write_parquet
 from clearbook.sources.tables import read_table
 
@@ -96,10 +96,13 @@ def compact_landed_messages(
 def report_date_range(
     spark: SparkSession, store: str, first_day: date, last_day: date
 ) -> DataFrame:
-    """Count and total the valid rows per day and status. Lists and reads only those days' folders."""
-    days = [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
+    """Count and total the valid rows per day and status, touching only those days' folders."""
+    filesystem.require_input(spark, store)
+    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+    folders = (f"{store}/order_date={day}" for day in days)
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
     return (
-        valid_rows(read_folders(spark, store, TRANSACTION, "order_date", days))
+        valid_rows(read_folders(spark, store, TRANSACTION, present))
         .groupBy("order_date", "status")
         .agg(F.count("*").alias("row_count"), money.total().alias("total_amount"))
     )

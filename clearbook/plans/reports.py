@@ -29,6 +29,14 @@ def customer_summary(spark: SparkSession, data_dir: str, output: str | None = No
     return write_verified(summary, output or new_folder(spark, "customer-summary"))
 
 
+def latest_transaction_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most recent current transaction, by its time and then its id."""
+    raw = read_table(spark, data_dir, "raw_transactions")
+    current = current_versions(raw, [*ACTIVITY_COLUMNS, "transaction_time"])
+    per_id = current.groupBy("customer_id").agg(*latest_transaction())
+    return name_customers(per_id, read_table(spark, data_dir, "customer_master"))
+
+
 def top_customers_by_province(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +54,7 @@ def top_customers_by_province(
 
 
 def daily_province_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, total, successes and active customers of the current transactions per day and province."""
+    """Count, total, successes and active customers per day and province, of current versions."""
     raw = read_table(spark, data_dir, "raw_transactions")
     per_customer_day = current_versions(raw).groupBy("customer_id", "order_date").agg(*activity())
     return (
@@ -94,17 +102,19 @@ def status_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATEST_PER_CUSTOMER_SQL = f"""
+SELECT customer_id, customer_name, province, transaction_id AS latest_transaction_id,
+    amount AS latest_amount, status AS latest_status, transaction_time AS latest_transaction_time
+FROM {sql.CURRENT} JOIN customer_master USING (customer_id)
+QUALIFY row_number() OVER (PARTITION BY customer_id
+    ORDER BY transaction_time DESC NULLS LAST, transaction_id DESC NULLS LAST) = 1
+"""
+
 CUSTOMER_SUMMARY_SQL = f"""
-WITH mapped AS (FROM {sql.CURRENT} JOIN customer_master USING (customer_id)),
-totals AS (SELECT customer_id, customer_name, province, {sql.ACTIVITY} FROM mapped GROUP BY ALL),
-latest AS (
-    SELECT customer_id, transaction_id AS latest_transaction_id, amount AS latest_amount,
-        status AS latest_status, transaction_time AS latest_transaction_time
-    FROM mapped
-    QUALIFY row_number() OVER (PARTITION BY customer_id
-        ORDER BY transaction_time DESC NULLS LAST, transaction_id DESC NULLS LAST) = 1
-)
-SELECT * FROM totals JOIN latest USING (customer_id)
+SELECT totals.*, latest.* EXCLUDE (customer_id, customer_name, province)
+FROM (SELECT customer_id, customer_name, province, {sql.ACTIVITY}
+    FROM {sql.CURRENT} JOIN customer_master USING (customer_id) GROUP BY ALL) totals
+JOIN ({LATEST_PER_CUSTOMER_SQL}) latest USING (customer_id)
 """
 
 TOP_CUSTOMERS_SQL = f"""

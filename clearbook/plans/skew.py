@@ -20,7 +20,7 @@ from clearbook.operators.ranking import number_per_key, top_rows
 from clearbook.operators.reconcile import diff_totals, require_empty
 from clearbook.operators.skew import partition_profile, rows_per_key, spread_profile
 from clearbook.plans import sql
-from clearbook.scratch import materialize
+from clearbook.scratch import materialize, reused
 from clearbook.sources.tables import read_table
 
 
@@ -58,22 +58,27 @@ def skewed_customer_join(spark: SparkSession, data_dir: str, strategy: str = "au
     return joined.select(*payments.columns, "customer_name", "province")
 
 
-def skewed_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total per province. Fails unless the counts add up to the matched payments.
+def province_totals(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count `n` and `total` per province. Fails unless the counts add up to the matched payments.
 
-    Each task totals its own share of the hot customer's rows, so only subtotals are joined.
+    Each task totals its own share of a hot customer's rows, so only subtotals are joined. The
+    payments are read once for both the result and its check.
     """
-    payments = read_table(spark, data_dir, "skewed_transactions")
-    customers = read_table(spark, data_dir, "customer_master")
-    per_id = direct_totals(payments, "customer_id")
-    provinces = materialize(combine_totals(name_customers(per_id, customers), "province"))
-    known = per_id.join(customers, "customer_id", "left_semi")
-    counted, matched = (rows.agg(F.sum("n")).first()[0] for rows in (provinces, known))
+    with reused(direct_totals(payments, "customer_id")) as per_id:
+        provinces = materialize(combine_totals(name_customers(per_id, customers), "province"))
+        known = per_id.join(customers, "customer_id", "left_semi")
+        counted, matched = (rows.agg(F.sum("n")).first()[0] for rows in (provinces, known))
     if counted != matched:
         raise ReconciliationError(f"The provinces count {counted} payments, but {matched} match.")
     return provinces.select("province", "n", "total")
 
 
+def skewed_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total the skewed payments by their customer's province."""
+    payments = read_table(spark, data_dir, "skewed_transactions")
+    return province_totals(payments, read_table(spark, data_dir, "customer_master"))
+
+
 def amount_rank_in_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each customer's payments from the largest amount down, as `rn`."""
     payments = read_table(spark, data_dir, "skewed_transactions")

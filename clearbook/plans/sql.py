@@ -57,11 +57,13 @@ def _split(lines: str) -> str:
 CURRENT = current("raw_transactions")
 CURRENT_AFTER_UPDATES = current("(FROM raw_transactions UNION ALL FROM transaction_updates)")
 
-TRANSACTION_RECORDS = f"""(SELECT file_name, f,
+TRANSACTION_RECORDS = f"""(SELECT file_name,
     nullif(f[1], '') AS transaction_id, nullif(f[2], '') AS customer_id,
     {_amount("f[3]")} AS amount, nullif(f[4], '') AS status,
     {_time("f[5]")} AS transaction_time, {_time("f[6]")} AS updated_at,
-    nullif(f[7], '') AS order_date
+    nullif(f[7], '') AS order_date,
+    len(f) <> 7 OR (f[3] <> '' AND amount IS NULL) OR (f[5] <> '' AND transaction_time IS NULL)
+        OR (f[6] <> '' AND updated_at IS NULL) AS is_malformed
     FROM {_split("transaction_csv_lines")})"""
 
 CUSTOMER_RECORDS = f"""(SELECT file_name, line_no,

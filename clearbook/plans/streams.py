@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from clearbook.functions import money
-from clearbook.operators.joins import broadcast_if_small
+from clearbook.operators.broadcast import broadcast_if_small
 from clearbook.plans import sql
 from clearbook.schemas import schema_of
 from clearbook.scratch import literal_table, new_folder

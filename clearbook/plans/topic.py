@@ -130,6 +130,36 @@ def message_lateness_profile(
     )
 
 
+def repeat_span_profile(
+    spark: SparkSession, data_dir: str, memory_hours: Sequence[int] = (1, 6, 24, 168, 720)
+) -> DataFrame:
+    """How long a stream must remember ids to suppress resends and later versions.
+
+    `repeated_ids` have several valid messages. For `outlasting_ids` the last of them arrived more
+    than `memory_hours` after the first, so with that memory they could be passed on twice.
+    """
+    messages = valid_rows(decode_messages(read_table(spark, data_dir, "topic_messages")))
+    span = micros_between("first_arrival", "last_arrival")
+
+    def choice(hours: int) -> Column:
+        outlasting = F.count_if(span > micros(timedelta(hours=hours)))
+        return F.struct(F.lit(hours).alias("memory_hours"), outlasting.alias("outlasting_ids"))
+
+    choices = F.array(*map(choice, memory_hours))
+    return (
+        messages.groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("kafka_timestamp").alias("first_arrival"),
+            F.max("kafka_timestamp").alias("last_arrival"),
+        )
+        .where(F.col("messages") > 1)
+        .agg(choices.alias("choices"), F.count("*").alias("repeated_ids"))
+        .select(F.inline("choices"), "repeated_ids")
+        .withColumn("outlasting_share", F.try_divide("outlasting_ids", "repeated_ids"))
+    )
+
+
 FLAGGED_MESSAGES_SQL = f"""
 SELECT kafka_key, {sql.LINEAGE}, {sql.FIELDS}, {sql.ERROR_REASON} AS error_reason,
     {sql.VALID} IS TRUE AS is_valid
@@ -158,3 +188,15 @@ SELECT *, late_count / nullif(timed_count, 0) AS late_share FROM (
     FROM (VALUES (1), (6), (24), (168), (720)) choices(allowed_hours)
     LEFT JOIN timed ON delay > allowed_hours * 3600000000 GROUP BY allowed_hours)
 """
+
+REPEAT_SPANS_SQL = f"""
+WITH repeated AS MATERIALIZED (
+    SELECT epoch_us(max(kafka_timestamp)) - epoch_us(min(kafka_timestamp)) AS span
+    FROM {sql.MESSAGES} WHERE {sql.VALID} GROUP BY transaction_id HAVING count(*) > 1
+)
+SELECT *, outlasting_ids / nullif(repeated_ids, 0) AS outlasting_share FROM (
+    SELECT memory_hours, count(span) AS outlasting_ids,
+        (SELECT count(*) FROM repeated) AS repeated_ids
+    FROM (VALUES (1), (6), (24), (168), (720)) choices(memory_hours)
+    LEFT JOIN repeated ON span > memory_hours * 3600000000 GROUP BY memory_hours)
+"""

@@ -78,10 +78,7 @@ def amounts_in_thousands(spark: SparkSession, data_dir: str, above: float = 1_00
 
 
 LOADED_TRANSACTIONS_SQL = f"""
-SELECT file_name, {sql.FIELDS},
-    len(f) <> 7 OR (f[3] <> '' AND amount IS NULL) OR (f[5] <> '' AND transaction_time IS NULL)
-        OR (f[6] <> '' AND updated_at IS NULL) AS is_malformed
-FROM {sql.TRANSACTION_RECORDS}
+SELECT file_name, {sql.FIELDS}, is_malformed FROM {sql.TRANSACTION_RECORDS}
 """
 
 ERROR_RECORDS_SQL = f"""

@@ -17,12 +17,13 @@ from clearbook.operators.aggregates import (
     salted_totals,
     totals_reports,
 )
+from clearbook.operators.broadcast import estimated_bytes
 from clearbook.operators.cost import Cost, measure
 from clearbook.operators.joins import STRATEGIES, lookup_join
 from clearbook.operators.ranking import top_per_group
 from clearbook.operators.skew import partition_profile
 from clearbook.scratch import materialize, reused
-from clearbook.session import estimated_bytes, session_settings, shuffle_partitions
+from clearbook.session import session_settings, shuffle_partitions
 from clearbook.sources.parquet import write_verified
 from clearbook.sources.synthetic import synthetic_customers, synthetic_payments
 from clearbook.sources.tables import read_table

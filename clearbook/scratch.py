@@ -51,13 +51,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def pin(df: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Compute a result that is expected to be tiny, such as one row per province.
 
-    Up to `max_rows` rows become a literal table of known size, which later jobs read and
-    broadcast at no cost. A larger result is checkpointed whole instead.
+    Up to `max_rows` rows become a literal table, which later jobs read at no cost. A larger result
+    is written whole to the shared folder instead. Either way its size is known to later joins.
     """
+    spark = df.sparkSession
     head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(df)
-    return df.sparkSession.createDataFrame(head, df.schema)
+    if head.num_rows <= max_rows:
+        return spark.createDataFrame(head, df.schema)
+    path = new_folder(spark, "pinned")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

@@ -36,7 +36,10 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The record lines of the CSV files at a path or pattern. Large files are read in splits."""
+    """The record lines of the CSV files at a path or pattern. Large files are read in splits.
+
+    Spark's CSV reader also takes a line of nothing but tabs or control characters for blank.
+    """
     require_input(spark, path)
     lines = spark.read.options(**WHOLE_LINE_OPTIONS).schema("line_text string").csv(path)
     escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearbook.operators.joins import broadcast_if_small, lookup_join, null_safe_join
+from clearbook.operators.broadcast import broadcast_if_small
+from clearbook.operators.joins import lookup_join, null_safe_join
 from clearbook.operators.ranking import number_in_ranges
 from clearbook.operators.skew import piece_of, rows_per_key
 from clearbook.scratch import pin

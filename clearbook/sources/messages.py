@@ -23,12 +23,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _has_nothing_after_object(text: Column) -> Column:
     """`from_json` stops at the end of the first object and would accept anything after it.
 
-    Nearly every message ends with its only closing brace. The others are read as one member of an
-    outer object, whose next member the parser reaches only if nothing stands in between.
+    Nearly every message ends with its only closing brace. The others are read as the first item of
+    a list, whose second item the parser reaches only if nothing stands in between.
     """
-    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"reached":true}'))
     ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    return ends_at_brace | F.from_json(wrapped, "reached boolean", STRICT_JSON)["reached"]
+    listed = F.concat(F.lit("["), text, F.lit(',{"reached":true}]'))
+    items = F.from_json(listed, "array<struct<reached: boolean>>", STRICT_JSON)
+    return ends_at_brace | F.get(items, 1)["reached"]
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

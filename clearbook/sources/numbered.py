@@ -15,7 +15,7 @@ from clearbook.operators.joins import null_safe_join
 from clearbook.operators.versions import latest_per_key
 from clearbook.schemas import extended
 from clearbook.sources import filesystem
-from clearbook.sources.parquet import no_rows, read_parquet, write_parquet
+from clearbook.sources.parquet import no_rows, read_folders, read_parquet, write_parquet
 
 
 class NumberedFolders:
@@ -42,11 +42,10 @@ class NumberedFolders:
         write_parquet(rows, self.folder(number))
 
     def read(self, schema: StructType) -> DataFrame:
-        """The rows of all folders, with their number as a last column."""
+        """The rows of the complete folders, with their number as a last column."""
         numbered = extended(schema, **{self.label: LongType()})
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, numbered)
-        return read_parquet(self.spark, self.path, numbered)
+        folders = [self.folder(number) for number in self.numbers()]
+        return read_folders(self.spark, self.path, numbered, folders)
 
 
 class KeyedTable:

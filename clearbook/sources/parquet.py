@@ -1,7 +1,7 @@
 """Parquet outputs that count their rows while they are written and are checked afterwards."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,15 +30,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_folders(
-    spark: SparkSession, path: str, schema: StructType, folder_column: str, values: Iterable[str]
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]
 ) -> DataFrame:
-    """Read the folders of some plain values, such as dates, without even listing the others."""
-    folders = (f"{path}/{folder_column}={value}" for value in values)
-    present = [folder for folder in folders if filesystem.exists(spark, folder)]
-    if not present:
-        filesystem.require_input(spark, path)
+    """Read some `column=value` folders of the table at `path`, without even listing the others."""
+    if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return rows.select(*schema.names)
 
 
 def write_parquet(

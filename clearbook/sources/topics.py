@@ -13,7 +13,6 @@ from clearbook.functions.times import utc_date
 from clearbook.schemas import MESSAGE
 from clearbook.scratch import new_folder
 from clearbook.sources import filesystem
-from clearbook.sources.layout import grouped_by_folder
 from clearbook.sources.parquet import write_parquet
 
 DEFAULT_TOPIC = "transactions"
@@ -130,12 +129,13 @@ class FolderTopic:
     def append_by_day(self, messages: DataFrame) -> Iterator[str]:
         """Add retained messages one UTC arrival date at a time, yielding each date once it is in.
 
-        One pass sorts the messages into a folder per date; each step only moves a folder in.
+        One pass sorts the messages into a folder per date, without a shuffle, so that a date stays
+        spread over the files of many tasks. Each step only moves a folder in.
         """
         spark = messages.sparkSession
         waiting = new_folder(spark, "waiting-messages")
         dated = messages.select(*MESSAGE.names, utc_date("msg_timestamp").alias("arrival_date"))
-        write_parquet(grouped_by_folder(dated, "arrival_date"), waiting, "arrival_date")
+        write_parquet(dated, waiting, "arrival_date")
         self.create(spark)
         for folder in filesystem.glob(spark, f"{waiting}/arrival_date=*"):
             day = folder.rpartition("=")[2]

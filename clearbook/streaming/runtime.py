@@ -1,5 +1,7 @@
 """What all streams share: their settings, their source, and how they are started and awaited."""
 
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -21,17 +23,21 @@ CONSOLE_ROWS = 20
 # wait this much longer, so that a lagging partition loses nothing.
 PARTITION_LAG = timedelta(days=1)
 
+# No stream here holds rows back for the watermark, so a trigger without messages would only store
+# an empty result. Expired state goes with the next trigger that has some.
+_NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # State per transaction or customer outgrows the heap. RocksDB keeps it on disk, and with a
 # changelog each trigger uploads only what it changed.
 LARGE_STATE = {
+    **_NO_EMPTY_TRIGGERS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Each state partition costs a file per trigger. State per status gets only a few pre-aggregated
-# rows from each task, so it does not need the partitions of a large shuffle.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# Each state partition costs files in every trigger. State per status gets only a few
+# pre-aggregated rows from each task, so it does not need the partitions of a large shuffle.
+SMALL_STATE = {**_NO_EMPTY_TRIGGERS, "spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)
@@ -109,11 +115,15 @@ def to_each_trigger(
         return _writer(rows, config, mode).foreachBatch(store).start()
 
 
-def await_end(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
+def await_end(*queries: StreamingQuery, timeout: float = math.inf) -> None:
+    """Wait until the queries have ended, or stop them after `timeout` seconds.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    deadline = time.monotonic() + timeout
     try:
         running = list(queries)
-        while running:
+        while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:

@@ -6,7 +6,7 @@ import pytest
 
 from clearbook.session import build_session, session_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import NO_BROADCAST, DataSet, database
+from tests.support import NO_BROADCAST, DataSet, database, has_cached_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +24,22 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def session_is_left_as_found(spark):
+    """No job may leave a cache, a running stream or a changed setting behind."""
+    settings = spark.conf.getAll
+    yield
+    assert not has_cached_tables(spark)
+    assert not spark.streams.active
+    assert spark.conf.getAll == settings
+
+
 @pytest.fixture(scope="session")
 def given():
     """The medium-sized test tables."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    return DataSet(path, database(path))
+    with database(path) as db:
+        yield DataSet(path, db)
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +47,16 @@ def odd(tmp_path_factory):
     """Small tables full of nulls, ties, hot keys and awkward values, in several files each."""
     path = str(tmp_path_factory.mktemp("odd"))
     write_odd_tables(path)
-    return DataSet(path, database(path))
+    with database(path) as db:
+        yield DataSet(path, db)
 
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     path = str(tmp_path_factory.mktemp("empty"))
     write_empty_tables(path)
-    return DataSet(path, database(path))
+    with database(path) as db:
+        yield DataSet(path, db)
 
 
 @pytest.fixture

@@ -1,21 +1,29 @@
 """Building small inputs, and comparing results with rows from DuckDB or plain Python."""
 
+import csv
+import itertools
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clearbook.schemas import CUSTOMER, TRANSACTION, TRANSACTION_COLUMNS
+from clearbook.schemas import CUSTOMER, MESSAGE, TRANSACTION, TRANSACTION_COLUMNS
 from clearbook.scratch import literal_table
 from clearbook.sources.tables import TABLES, table_path
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Small shuffles would otherwise end in one task, and show nothing about how rows are divided.
+FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -49,6 +57,10 @@ def payment(
     return transaction_id, customer_id, amount, status, utc("2025-05-01 12:00"), updated_at, day
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    return literal_table(spark, rows, StructType.fromDDL(columns))
+
+
 def transactions_of(spark: SparkSession, *rows: tuple) -> DataFrame:
     return literal_table(spark, rows, TRANSACTION)
 
@@ -67,6 +79,31 @@ def as_json(row: tuple) -> str:
     return json.dumps(dict(zip(TRANSACTION_COLUMNS, map(as_text, row))))
 
 
+def messages_of(
+    spark: SparkSession,
+    *values: tuple | bytes | None,
+    arrival: datetime = utc("2025-05-01 14:00"),
+    first_offset: int = 0,
+) -> DataFrame:
+    """Messages of one partition, from transaction rows or raw values."""
+    encoded = (as_json(value).encode() if isinstance(value, tuple) else value for value in values)
+    numbered = enumerate(encoded, start=first_offset)
+    rows = [(None, value, "transactions", 0, offset, arrival) for offset, value in numbered]
+    return literal_table(spark, rows, MESSAGE)
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def write_records(path: Path, rows: Iterable[tuple], schema: StructType = TRANSACTION) -> str:
+    """A CSV file with a header."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([schema.names, *(map(as_text, row) for row in rows)])
+    return str(path)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder."""
     connection = duckdb.connect()
@@ -121,6 +158,48 @@ def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
+def stored_rows(file: Path, *columns: str) -> list[tuple]:
+    """The rows of one Parquet file in their order, read without Spark."""
+    table = pq.ParquetFile(file).read(columns or None)
+    return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
+
+
+def file_versions(folder: Path | str) -> dict[Path, int]:
+    """The data files under a folder, with the times at which they were written."""
+    return {file: file.stat().st_mtime_ns for file in data_files(folder)}
+
+
+class Interrupted(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def crash_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
+    """Let a function do its work `calls` times and then crash. The block must not survive that."""
+    original, counter = getattr(owner, name), itertools.count(1)
+
+    def crashing(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(counter) == calls:
+            raise Interrupted("interrupted by the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, crashing)
+        with pytest.raises(Exception, match="interrupted by the test"):
+            yield
+
+
+def has_cached_tables(spark: SparkSession) -> bool:
+    return not spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows of `df` that its fullest partition holds."""
+    sizes = [rows for _, rows in rows_of(df.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final one if `df` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -33,13 +33,16 @@ JOBS = [
     (transactions.distinct_customer_ids, transactions.DISTINCT_CUSTOMER_IDS_SQL),
     (transactions.amounts_in_thousands, transactions.AMOUNTS_IN_THOUSANDS_SQL),
     (reports.customer_summary, reports.CUSTOMER_SUMMARY_SQL),
+    (reports.latest_transaction_per_customer, reports.LATEST_PER_CUSTOMER_SQL),
     (reports.top_customers_by_province, reports.TOP_CUSTOMERS_SQL),
     (reports.daily_province_report, reports.DAILY_PROVINCE_SQL),
     (reports.province_totals_over_threshold, reports.PROVINCES_OVER_THRESHOLD_SQL),
     (reports.status_change_matrix, reports.STATUS_CHANGES_SQL),
     (audits.row_conservation_by_day, audits.ROWS_BY_OUTCOME_SQL),
     (audits.validation_rule_report, audits.RULE_FAILURES_SQL),
+    (audits.transaction_file_quality, audits.FILE_QUALITY_SQL),
     (audits.orphan_customer_ids, audits.ORPHAN_CUSTOMERS_SQL),
+    (audits.near_miss_customer_ids, audits.NEAR_MISS_IDS_SQL),
     (audits.customer_key_audit, audits.REPEATED_CUSTOMER_KEYS_SQL),
     (audits.customer_totals_diff, audits.CUSTOMER_TOTALS_DIFF_SQL),
     (audits.batch_stream_reconciliation, audits.BATCH_AGAINST_STREAM_SQL),
@@ -63,6 +66,7 @@ JOBS = [
     (topic.replay_topic_messages, topic.FLAGGED_MESSAGES_SQL),
     (topic.topic_offset_audit, topic.OFFSET_AUDIT_SQL),
     (topic.message_lateness_profile, topic.LATENESS_SQL),
+    (topic.repeat_span_profile, topic.REPEAT_SPANS_SQL),
     (streams.stream_valid_transactions, streams.VALID_MESSAGES_SQL),
     (streams.stream_dead_letters, streams.DEAD_LETTERS_SQL),
     (streams.stream_enrich_customers, streams.ENRICHED_MESSAGES_SQL),
