@@ -1,26 +1,25 @@
 """The command line, with one command per job."""
 
 import argparse
-import importlib
-import inspect
 import logging
 import math
-import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from clearbook import plans
+from clearbook import catalog
 from clearbook.errors import ReconciliationError
 from clearbook.functions.rules import ALL_RULES, STANDARD_RULES
 from clearbook.operators.aggregates import CUSTOMER_KEYS
 from clearbook.plans import etl, orders, topic, tuning
+from clearbook.schemas import CUSTOMER
 from clearbook.session import build_session
 from clearbook.sources import synthetic
 from clearbook.sources.csv_files import write_csv
-from clearbook.sources.parquet import write_parquet
+from clearbook.sources.filesystem import require_input
+from clearbook.sources.parquet import read_parquet, write_parquet
 from clearbook.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from clearbook.streaming import ingest, totals
+from clearbook.streaming import hourly, ingest, totals, versions
 from clearbook.streaming.runtime import (
     AVAILABLE_NOW,
     DEFAULT_TRIGGER,
@@ -31,17 +30,18 @@ from clearbook.streaming.runtime import (
 
 log = logging.getLogger(__name__)
 
-
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `clearbook.plans` that run on a data folder, by name."""
-    jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            takes = list(inspect.signature(job).parameters)[:2]
-            is_own = job.__module__ == module.name and not name.startswith("_")
-            if is_own and takes == ["spark", "data_dir"]:
-                jobs[name] = job
-    return jobs
+STREAMS = {
+    "dead-letters": ingest.start_ingest_with_dead_letters,
+    "status-history": totals.start_status_history,
+    "hourly-totals": hourly.start_hourly_totals,
+    "first-seen": versions.start_first_seen,
+    "current-versions": versions.start_version_upsert,
+    "corrected-totals": versions.start_corrected_totals,
+}
+STREAMS_WITH_CUSTOMERS = {
+    "enrich": ingest.start_enrichment,
+    "customer-ranking": totals.start_customer_ranking,
+}
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -84,10 +84,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the valid transactions of a topic to the console or to Parquet."""
     if (args.sink == "console") != (args.output is None):
-        raise ValueError("Give --output with every sink but the console.")
-    with_dead_letters = args.sink == "parquet-and-dead-letters"
-    start = ingest.start_ingest_with_dead_letters if with_dead_letters else ingest.start_ingest
-    query = start(spark, _topic(args), _stream_config(args), args.output)
+        raise ValueError("Give --output with the Parquet sink, and only with that.")
+    query = ingest.start_ingest(spark, _topic(args), _stream_config(args), args.output)
     await_end(query, timeout=args.stop_after)
 
 
@@ -98,6 +96,19 @@ def run_status_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     await_end(query, timeout=args.stop_after)
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the other streams on a topic."""
+    arguments = {"topic": _topic(args), "config": _stream_config(args), "output": args.output}
+    if (args.name in STREAMS_WITH_CUSTOMERS) != bool(args.customers):
+        raise ValueError(f"Give --customers with {list(STREAMS_WITH_CUSTOMERS)}, and only there.")
+    if args.customers:
+        require_input(spark, args.customers)
+        arguments["customers"] = read_parquet(spark, args.customers, CUSTOMER)
+    started = (STREAMS | STREAMS_WITH_CUSTOMERS)[args.name](spark, **arguments)
+    queries = started if isinstance(started, tuple) else (started,)
+    await_end(*queries, timeout=args.stop_after)
+
+
 def run_load_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure shuffles, join strategies, reuse and skew remedies on generated payments."""
     generated = synthetic.synthetic_payments(spark, args.rows, args.customers, args.hot_share)
@@ -109,9 +120,12 @@ def run_load_test(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_table_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job or report on the tables of a data folder."""
-    job = table_jobs()[args.job]
-    writes = "output" in inspect.signature(job).parameters
-    result = job(spark, args.data_dir, output=args.output) if writes else job(spark, args.data_dir)
+    job = catalog.table_jobs()[args.job]
+    arguments = catalog.read_arguments(job, dict(args.set))
+    writes = "output" in catalog.defaults(job)
+    if writes:
+        arguments["output"] = args.output
+    result = job(spark, args.data_dir, **arguments)
     if args.explain:
         result.explain("formatted")
     if args.output and not writes:
@@ -125,6 +139,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _settings_argument(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    command.add_argument(
+        flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=purpose
+    )
+
+
 def _csv_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--transactions", required=True, help="CSV file, folder or pattern")
     command.add_argument("--customers", required=True, help="CSV file, folder or pattern")
@@ -136,17 +156,15 @@ def _topic_arguments(command: argparse.ArgumentParser) -> None:
     source.add_argument("--brokers", help="Kafka brokers, as host:port,...")
     source.add_argument("--topic-folder", help="folder whose subfolders stand in for topics")
     command.add_argument("--topic", default=DEFAULT_TOPIC)
-    command.add_argument(
-        "--option", type=_setting, action="append", default=[], help="NAME=VALUE for the source"
-    )
+    _settings_argument(command, "--option", "an option of the Kafka or file source")
 
 
-def _stream_arguments(command: argparse.ArgumentParser) -> None:
+def _stream_arguments(command: argparse.ArgumentParser, needs_output: bool = False) -> None:
     _topic_arguments(command)
     command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     command.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval or {AVAILABLE_NOW}")
     command.add_argument("--start", choices=START_POSITIONS, default="earliest")
-    command.add_argument("--output", help="folder of the sink")
+    command.add_argument("--output", required=needs_output, help="folder of the sink")
     command.add_argument("--stop-after", type=float, default=math.inf, metavar="SECONDS")
 
 
@@ -154,9 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="clearbook")
     parser.add_argument("--master", help="Spark master, if not left to the launcher")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="NAME=VALUE for the session"
-    )
+    _settings_argument(parser, "--conf", "a setting of the Spark session")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -183,20 +199,28 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("ingest", run_ingest)
     _stream_arguments(command)
-    sinks = ("console", "parquet", "parquet-and-dead-letters")
-    command.add_argument("--sink", choices=sinks, default="console")
+    command.add_argument("--sink", choices=("console", "parquet"), default="console")
 
     command = add("status-totals", run_status_totals)
     _stream_arguments(command)
     command.add_argument("--mode", choices=totals.OUTPUT_MODES, default="update")
 
+    command = add("stream", run_stream)
+    command.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_CUSTOMERS])
+    _stream_arguments(command, needs_output=True)
+    command.add_argument("--customers", help="Parquet table of customers")
+
     command = add("load-test", run_load_test)
     command.add_argument("--rows", type=int, default=1_000_000)
     command.add_argument("--customers", type=int, default=synthetic.CUSTOMER_COUNT)
     command.add_argument("--hot-share", type=float, default=synthetic.HOT_SHARE)
 
     command = add("run", run_table_job)
-    command.add_argument("job", choices=sorted(table_jobs()), metavar="job", help="%(choices)s")
+    jobs = catalog.table_jobs()
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {catalog.summary(job)}" for name, job in jobs.items())
+    command.add_argument("job", choices=jobs, metavar="job", help="one of those listed below")
+    _settings_argument(command, "--set", "a parameter of the job")
     command.add_argument("--data-dir", required=True, help="folder of the Parquet tables")
     command.add_argument("--output", help="folder for what the job writes, or for a report")
     command.add_argument("--rows", type=int, default=20, help="rows to show")

@@ -25,8 +25,8 @@ def require_unique(df: DataFrame, key: str) -> None:
 def join_counts(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """One row that says what joining on `key` must give, worked out from counts per key alone.
 
-    Its columns are `fact_rows`, `lookup_rows`, `missing_key_rows` (facts with a null key) and
-    `inner_rows` (matching pairs).
+    Its columns are `fact_rows`, `lookup_rows`, `missing_key_rows` (facts with a null key), and
+    `inner_rows` and `left_rows`, the sizes of the inner and the left join.
     """
     sides = facts.select(key, F.lit(True).alias("is_fact")).unionByName(
         lookup.select(key, F.lit(False).alias("is_fact"))
@@ -34,11 +34,13 @@ def join_counts(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     per_key = sides.groupBy(key).agg(
         F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("lookups")
     )
+    matches = F.when(F.isnotnull(key), F.col("lookups")).otherwise(0)
     parts = {
         "fact_rows": F.col("facts"),
         "lookup_rows": F.col("lookups"),
         "missing_key_rows": F.when(F.isnull(key), F.col("facts")),
-        "inner_rows": F.when(F.isnotnull(key), F.col("facts") * F.col("lookups")),
+        "inner_rows": F.col("facts") * matches,
+        "left_rows": F.col("facts") * F.greatest(matches, F.lit(1)),
     }
     return per_key.agg(*(F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items()))
 

@@ -24,7 +24,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     at most a quarter of the share. Null is a value.
     """
     most_values, counters = math.ceil(2 / min_share), math.ceil(11 / min_share)
-    filled = F.expr(f"approx_top_k_accumulate(key_value, {counters})")
+    filled = (F.expr(f"approx_top_k_accumulate(`{name}`, {counters}) `{name}`") for name in columns)
     merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})"))
     spark = df.sparkSession
@@ -33,11 +33,11 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     tasks = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return (
         df.coalesce(tasks)
-        .unpivot([], list(columns), "key_column", "key_value")
-        .groupBy("key_column", F.spark_partition_id() % math.isqrt(tasks))
-        .agg(filled.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.spark_partition_id() % math.isqrt(tasks))
+        .agg(F.count("*").alias("_rows"), *filled)
+        .unpivot("_rows", list(columns), "key_column", "sketch")
         .groupBy("key_column")
-        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .agg(merged.alias("sketch"), F.sum("_rows").alias("total_rows"))
         .select("key_column", estimates.alias("key_value", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= 0.75 * min_share * F.col("total_rows"))
     )

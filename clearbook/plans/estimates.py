@@ -60,7 +60,7 @@ def approx_daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The hot values of the join key and of the deduplication key, from one scan and no shuffle."""
+    """The hot values of the join key and of the deduplication key, from one scan into sketches."""
     raw = read_table(spark, data_dir, "raw_transactions")
     return frequent_values(raw, ["customer_id", "transaction_id"], min_share)
 

@@ -8,13 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clearbook.functions.text import blank_to_null
 from clearbook.operators.joins import lookup_join, match_customers, without_customer
 from clearbook.operators.reconcile import join_counts
 from clearbook.plans import sql
-from clearbook.schemas import CUSTOMER, CUSTOMER_DETAILS, TRANSACTION, TRANSACTION_COLUMNS
-from clearbook.scratch import materialize, new_folder, reused
+from clearbook.schemas import (
+    CUSTOMER,
+    CUSTOMER_DETAILS,
+    TRANSACTION,
+    TRANSACTION_COLUMNS,
+    schema_of,
+)
+from clearbook.scratch import literal_table, new_folder, reused
 from clearbook.sources.csv_files import read_csv
 from clearbook.sources.parquet import read_parquet, write_counted, write_verified
 from clearbook.sources.tables import read_customer_export, read_table, read_transaction_export
@@ -49,40 +56,45 @@ def as_orders(transactions: DataFrame) -> DataFrame:
     return orders.withColumn("customer_id", blank_to_null("customer_id"))
 
 
+def _mapped(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup_join(orders, customers, "customer_id").select(*MAPPED_COLUMNS)
+
+
+def _unmapped(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return without_customer(orders.select(*UNMAPPED_COLUMNS), customers)
+
+
 def reconcile_orders(orders: DataFrame, customers: DataFrame, output: str) -> OrderReconciliation:
     """Write `mapped_orders` and `unmapped_orders` under `output`, and check them by count.
 
-    The inner count is worked out from counts per customer id, apart from the join that is written,
-    so the checks compare two independent answers. They fail if a customer that has orders stands
-    on several records; that is reported, not raised.
+    The sizes of the inner and the left join are worked out from counts per customer id, apart from
+    the joins that are written, so the checks compare independent answers. They fail if a customer
+    that has orders stands on several records; that is reported, not raised.
     """
     mapped_path, unmapped_path = f"{output}/mapped_orders", f"{output}/unmapped_orders"
-    with (
-        reused(customers.select(*CUSTOMER.names), eager=True) as known,
-        reused(match_customers(orders, known)) as matched,
-    ):
-        mapped = matched.where("is_mapped").select(*MAPPED_COLUMNS)
-        unmapped = matched.where("not is_mapped").select(*UNMAPPED_COLUMNS)
-        measured = {
-            "left_count": matched.count(),
+    with reused(orders), reused(customers.select(*CUSTOMER.names)) as known:
+        expected = join_counts(orders, known, "customer_id").first()
+        mapped, unmapped = _mapped(orders, known), _unmapped(orders, known)
+        figures = {
+            "order_count": expected.fact_rows,
+            "customer_count": expected.lookup_rows,
+            "missing_customer_count": expected.missing_key_rows,
+            "inner_count": expected.inner_rows,
+            "left_count": expected.left_rows,
             "mapped_count": write_counted(mapped, mapped_path),
             "unmapped_count": write_counted(unmapped, unmapped_path),
         }
-        counts = join_counts(orders, known, "customer_id").select(
-            F.col("fact_rows").alias("order_count"),
-            F.col("lookup_rows").alias("customer_count"),
-            F.col("missing_key_rows").alias("missing_customer_count"),
-            F.col("inner_rows").alias("inner_count"),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in measured.items()),
-        )
-        counts = materialize(counts.withColumn("checks_pass", F.expr(" and ".join(COUNT_CHECKS))))
 
+    spark = orders.sparkSession
+    schema = schema_of(**dict.fromkeys(figures, LongType()))
+    counts = literal_table(spark, [tuple(figures.values())], schema)
     outcomes = zip(COUNT_CHECKS, counts.selectExpr(*COUNT_CHECKS).first())
     failed = [check for check, holds in outcomes if not holds]
     for check in failed:
         log.warning("Count check failed: %s", check)
-    stored = read_parquet(orders.sparkSession, unmapped_path, unmapped.schema)
-    return OrderReconciliation(counts, failed, stored.orderBy(*stored.columns).limit(PREVIEW_ROWS))
+    stored = read_parquet(spark, unmapped_path, unmapped.schema)
+    preview = stored.orderBy(*stored.columns).limit(PREVIEW_ROWS)
+    return OrderReconciliation(counts.withColumn("checks_pass", F.lit(not failed)), failed, preview)
 
 
 def reconcile_order_files(
@@ -115,14 +127,13 @@ def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapped_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the orders that have a known customer, with the customer's details."""
-    mapped = lookup_join(*_orders_and_customers(spark, data_dir), "customer_id")
-    return write_verified(mapped.select(*MAPPED_COLUMNS), output or new_folder(spark, "mapped"))
+    mapped = _mapped(*_orders_and_customers(spark, data_dir))
+    return write_verified(mapped, output or new_folder(spark, "mapped"))
 
 
 def unmapped_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the orders that an inner join would lose: their customer is missing or unknown."""
-    orders, customers = _orders_and_customers(spark, data_dir)
-    unmapped = without_customer(orders.select(*UNMAPPED_COLUMNS), customers)
+    unmapped = _unmapped(*_orders_and_customers(spark, data_dir))
     return write_verified(unmapped, output or new_folder(spark, "unmapped"))
 
 

@@ -58,7 +58,8 @@ def publish_files(
     spark: SparkSession, csv_path: str, topic: Topic, rejects: str, limit: int = 0
 ) -> Published:
     """`publish_records` on CSV files."""
-    return publish_records(read_record_lines(spark, csv_path), topic, rejects, limit)
+    lines = read_record_lines(spark, csv_path, TRANSACTION_COLUMNS)
+    return publish_records(lines, topic, rejects, limit)
 
 
 def publish_transaction_messages(

@@ -35,23 +35,23 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return records.select("file_name", F.col("line_no").alias("line_order"), "line_text")
 
 
-def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_record_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The record lines of the CSV files at a path or pattern. Large files are read in splits.
 
-    Spark's CSV reader also takes a line of nothing but tabs or control characters for blank.
+    Spark's CSV reader warns of a header other than `names`. It also takes a line of nothing but
+    tabs or control characters for blank.
     """
     require_input(spark, path)
-    lines = spark.read.options(**WHOLE_LINE_OPTIONS).schema("line_text string").csv(path)
-    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    whole_line = schema_of(**{",".join(names): StringType()})
+    lines = spark.read.options(**WHOLE_LINE_OPTIONS).schema(whole_line).csv(path)
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return lines.select(
-        F.url_decode(escaped_name).alias("file_name"), order.alias("line_order"), "line_text"
-    )
+    return lines.select(file_name, order, "*").toDF("file_name", "line_order", "line_text")
 
 
 def _field_count(line: Column) -> Column:
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(unquoted, ","))
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -102,7 +102,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed records of the CSV files at `path`; see `parse_records`."""
-    return parse_records(read_record_lines(spark, path), schema)
+    return parse_records(read_record_lines(spark, path, schema.names), schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

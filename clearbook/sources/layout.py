@@ -1,14 +1,19 @@
 """Controlling which rows go to which Parquet file.
 
 Every writer replaces earlier output at its path and returns the table as read back.
+
+One task writes a file. So where a layout asks for a file of more than `MAX_FILE_ROWS` rows, as a
+hot customer or day can, it keeps its folders and its row order but gets more and smaller files.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearbook.operators.broadcast import broadcast_if_small
+from clearbook.operators.broadcast import broadcast_if_small, estimated_bytes
 from clearbook.operators.joins import lookup_join, null_safe_join
 from clearbook.operators.ranking import number_in_ranges
 from clearbook.operators.skew import piece_of, rows_per_key
@@ -16,6 +21,11 @@ from clearbook.scratch import pin
 from clearbook.session import shuffle_partitions
 from clearbook.sources.parquet import read_parquet, require_same_count, write_parquet
 
+log = logging.getLogger(__name__)
+
+MAX_FILE_ROWS = 200_000_000
+# The rows per file of a layout that had to give way.
+DIVIDED_FILE_ROWS = 20_000_000
 # Spark numbers part files with five digits; beyond that, name order is no longer number order.
 MAX_SORTED_FILES = 100_000
 
@@ -38,6 +48,30 @@ def _as_folder_values(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.when(F.col(column).cast("string") != "", F.col(column)))
 
 
+def _task_per_piece(df: DataFrame, column: str, piece: Column, min_tasks: int = 1) -> DataFrame:
+    """Send the numbered pieces of each folder to consecutive tasks, where hashing would clump."""
+    tasks = max(shuffle_partitions(df.sparkSession), min_tasks)
+    task = F.pmod(F.hash(column).cast("bigint") + piece, F.lit(tasks)).cast("int")
+    return df.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
+def _divided_if_oversized(
+    df: DataFrame, group: Sequence[str], files: int = 1, order: Sequence[Column | str] = ()
+) -> DataFrame | None:
+    """None if each group fits its `files`; else `df` in even, sorted ranges of group and order."""
+    # Stored rows take a byte or more each, so a small table need not be counted.
+    if estimated_bytes(df) <= MAX_FILE_ROWS:
+        return None
+    largest, total = df.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= files * MAX_FILE_ROWS:
+        return None
+    log.warning("%d rows are too many for %d file(s); writing smaller ones", largest, files)
+    tasks = min(math.ceil(total / DIVIDED_FILE_ROWS), MAX_SORTED_FILES)
+    dealt = df.withColumn("_piece", piece_of(df, tasks))
+    ranged = dealt.repartitionByRange(tasks, *group, *order, "_piece").drop("_piece")
+    return ranged.sortWithinPartitions(*group, *order)
+
+
 def grouped_by_folder(df: DataFrame, column: str) -> DataFrame:
     """Prepare `df` for one folder per value: rare values get one file, large ones many tasks."""
     return df.hint("rebalance", F.col(column))
@@ -50,26 +84,26 @@ def file_stats(stored: DataFrame, folder_column: str, *figures: Column) -> DataF
 
 
 def write_files_per_folder(df: DataFrame, path: str, column: str, files: int = 1) -> DataFrame:
-    """One folder per value of `column`, with at most `files` files, and so tasks, in each."""
+    """One folder per value of `column`, with up to `files` files in each."""
     _require_positive(files=files)
     rows = _as_folder_values(df, column)
-    tasks = max(shuffle_partitions(df.sparkSession), files)
-    task = (F.pmod(F.hash(column), F.lit(tasks)) + piece_of(rows, files)) % tasks
-    placed = rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+    placed = _divided_if_oversized(rows, [column], files)
+    if placed is None:
+        placed = _task_per_piece(rows, column, piece_of(rows, files), min_tasks=files)
     return _store(placed, path, column)
 
 
 def write_file_per_group(df: DataFrame, path: str, column: str, group: Sequence[str]) -> DataFrame:
-    """One folder per value of `column`, and in it exactly one file per value of `group`."""
-    rows = _as_folder_values(df, column)
-    keys = [column, *group]
-    number = F.row_number().over(Window.orderBy(*keys))
-    files = pin(rows.select(*keys).distinct().withColumn("_file", number))
-    fullest_folder = rows_per_key(files, column).agg(F.max("row_count")).first()[0] or 1
-    # The files of a folder have consecutive numbers, so no two of them meet in one task.
-    tasks = max(shuffle_partitions(df.sparkSession), fullest_folder)
-    numbered = null_safe_join(rows, broadcast_if_small(files), keys, "inner")
-    return _store(numbered.repartitionById(tasks, "_file").drop("_file"), path, column)
+    """One folder per value of `column`, and in it one file per value of `group`."""
+    rows, keys = _as_folder_values(df, column), [column, *group]
+    placed = _divided_if_oversized(rows, keys)
+    if placed is None:
+        number = F.row_number().over(Window.partitionBy(column).orderBy(*group))
+        files = pin(rows.select(*keys).distinct().withColumn("_file", number))
+        most_files = files.agg(F.max("_file")).first()[0] or 1
+        numbered = null_safe_join(rows, broadcast_if_small(files), keys, "inner")
+        placed = _task_per_piece(numbered, column, F.col("_file"), most_files).drop("_file")
+    return _store(placed, path, column)
 
 
 def write_capped(
@@ -82,6 +116,7 @@ def write_capped(
     (`column`, `row_count`) saves a pass over `df` if the caller can get it more cheaply.
     """
     _require_positive(max_rows=max_rows)
+    max_rows = min(max_rows, MAX_FILE_ROWS)
     rows = _as_folder_values(df, column)
     sizes = rows_per_key(rows, column) if folder_sizes is None else folder_sizes
     oversized = pin(
@@ -90,11 +125,9 @@ def write_capped(
         .agg(F.ceil(F.sum("row_count") / max_rows).alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
-    dealt = null_safe_join(rows, broadcast_if_small(oversized), [column], "left").select(
-        *rows.columns, piece_of(rows, F.coalesce("_pieces", F.lit(1))).alias("_piece")
-    )
-    placed = dealt.repartition(shuffle_partitions(df.sparkSession), column, "_piece")
-    return _store(placed.drop("_piece"), path, column, max_rows)
+    sized = null_safe_join(rows, broadcast_if_small(oversized), [column], "left")
+    placed = _task_per_piece(sized, column, piece_of(rows, F.coalesce("_pieces", F.lit(1))))
+    return _store(placed.drop("_pieces"), path, column, max_rows)
 
 
 def compact_folders(stored: DataFrame, path: str, column: str, max_rows: int) -> DataFrame:
@@ -111,13 +144,9 @@ def compact_folders(stored: DataFrame, path: str, column: str, max_rows: int) ->
         {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
     starts = files.select(F.col("file").alias("_file"), "_start")
-    part = F.floor((F.col("_start") + F.col("_row")) / max_rows).alias("_part")
-    placed = (
-        lookup_join(located, starts, "_file", strategy="broadcast")
-        .select(*stored.columns, part)
-        .repartition(shuffle_partitions(stored.sparkSession), column, "_part")
-    )
-    compacted = _store(placed.drop("_part"), path, column, max_rows)
+    numbered = lookup_join(located, starts, "_file", strategy="broadcast")
+    placed = _task_per_piece(numbered, column, F.expr(f"(_start + _row) div {max_rows}"))
+    compacted = _store(placed.select(*stored.columns), path, column, max_rows)
     require_same_count(path, files.agg(F.sum("rows")).first()[0] or 0, compacted.count())
     return compacted
 
@@ -141,11 +170,17 @@ def write_clustered(
     """
     _require_positive(shards=shards)
     sharded = df.withColumn("shard", F.pmod(F.hash(key), F.lit(shards)))
-    placed = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", key, *order)
+    placed = _divided_if_oversized(sharded, ["shard"], order=[key, *order])
+    if placed is None:
+        placed = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", key, *order)
     return _store(placed, path, "shard")
 
 
 def write_balanced(df: DataFrame, path: str, shards: int) -> DataFrame:
     """One file per `shard`, all of nearly the same size whatever the keys."""
     _require_positive(shards=shards)
-    return _store(df.repartition(shards).withColumn("shard", F.spark_partition_id()), path, "shard")
+    files_per_shard = 1
+    if estimated_bytes(df) > shards * MAX_FILE_ROWS:
+        files_per_shard = max(1, math.ceil(df.count() / shards / MAX_FILE_ROWS))
+    dealt = df.repartition(shards * files_per_shard)
+    return _store(dealt.withColumn("shard", F.spark_partition_id() % shards), path, "shard")

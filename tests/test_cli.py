@@ -1,11 +1,14 @@
 """The commands, from generated sample files to stream sinks."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from clearbook.cli import main, table_jobs
-from clearbook.plans import transactions
-from tests.support import assert_matches_sql, assert_same_rows
+from clearbook.catalog import read_arguments, table_jobs
+from clearbook.cli import main
+from clearbook.plans import audits, exports, streams, transactions
+from tests.support import assert_matches_sql, assert_same_rows, data_files, utc
 from tests.test_jobs_against_sql import JOBS
 
 
@@ -45,6 +48,18 @@ def test_published_records_come_out_of_both_streams(spark, sample, tmp_path):
     assert_same_rows(stored.select("status", "transaction_count"), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "folders"),
+    [("hourly-totals", ["totals", "off_time"]), ("enrich", ["mapped", "unmapped"])],
+)
+def test_the_other_streams_are_started_by_name(given, tmp_path, name, folders):
+    topic = f"--topic-folder {given.path} --topic topic_messages.parquet --trigger available-now"
+    command = f"stream {name} {topic} --checkpoint {tmp_path}/c --output {tmp_path}/out"
+    with_customers = f"{command} --customers {given.path}/customer_master.parquet"
+    assert [run(command), run(with_customers)] == ([1, 0] if name == "enrich" else [0, 1])
+    assert all(data_files(tmp_path / "out" / folder) for folder in folders)
+
+
 def test_a_stream_on_an_interval_can_be_given_an_end(tmp_path):
     (tmp_path / "transactions").mkdir()
     assert run(f"ingest --topic-folder {tmp_path} --checkpoint {tmp_path}/c --stop-after 2") == 0
@@ -67,6 +82,24 @@ def test_every_table_job_can_be_run_by_name():
     assert {job for job, _ in JOBS} <= set(table_jobs().values())
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "text", "value"),
+    [
+        (exports.write_capped_province_files, "row_cap", "500", 500),
+        (exports.date_range_report, "last_day", "2025-06-01", date(2025, 6, 1)),
+        (streams.stream_from_latest, "started_at", "2025-06-01", utc("2025-06-01")),
+        (audits.validation_rule_report, "rules", "A,B", ("A", "B")),
+    ],
+)
+def test_parameters_are_read_as_the_job_takes_them(job, name, text, value):
+    assert read_arguments(job, {name: text}) == {name: value}
+
+
+@pytest.mark.parametrize("setting", ["shard=2", "shards=two", "shards="])
+def test_a_wrong_parameter_ends_with_status_one(odd, setting):
+    assert run(f"run rebalanced_export --data-dir {odd.path} --set {setting}") == 1
+
+
 def test_a_missing_input_ends_with_a_message_and_status_one(tmp_path, caplog):
     assert run(f"run error_records --data-dir {tmp_path}") == 1
     assert "Input not found" in caplog.text

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -71,22 +72,28 @@ def test_sorted_files_hold_consecutive_positions_in_name_order(spark, odd, tmp_p
     assert max(map(len, files)) < stored.count() / 6
 
 
+def customer_runs(folder) -> list[tuple]:
+    """Customer and shard of each unbroken run of rows, which must be in time order."""
+    runs = []
+    for name, files in groupby(data_files(folder), key=lambda file: file.parent.name):
+        rows = (row for file in files for row in stored_rows(file, "customer_id", "transaction_time"))
+        for customer_id, run in groupby(rows, key=lambda row: row[0]):
+            times = [time.timestamp() if time else -math.inf for _, time in run]
+            assert times == sorted(times)
+            runs.append((customer_id, int(name.removeprefix("shard="))))
+    return runs
+
+
 def test_each_customer_lies_together_in_one_shard_by_time(spark, data, tmp_path):
     index = exports.customer_clustered_export(spark, data.path, f"{tmp_path}/out")
     figures = "customer_id, 1, count(*), min(transaction_time), max(transaction_time)"
     expected = data.rows(f"SELECT {figures} FROM raw_transactions GROUP BY customer_id")
     assert_same_rows(index.drop("shard"), expected)
 
-    assert all(len(files) == 1 for files in rows_per_file(tmp_path).values())
-    runs = []
-    for file in data_files(tmp_path):
-        rows = stored_rows(file, "customer_id", "transaction_time")
-        for customer_id, run in groupby(rows, key=lambda row: row[0]):
-            times = [time.timestamp() if time else -math.inf for _, time in run]
-            assert times == sorted(times)
-            runs.append((customer_id, int(file.parent.name.removeprefix("shard="))))
+    runs = customer_runs(tmp_path)
     assert_same_rows(index.select("customer_id", "shard"), runs)
     assert all(0 <= shard < 8 for _, shard in runs)
+    assert all(len(files) == 1 for files in rows_per_file(tmp_path).values())
 
 
 def test_rebalanced_shards_are_nearly_equal(spark, data, tmp_path):
@@ -101,16 +108,49 @@ def test_rebalanced_shards_are_nearly_equal(spark, data, tmp_path):
     assert_same_rows(stored, data.rows("FROM skewed_transactions"))
 
 
-def test_layouts_differ_in_their_files_but_not_in_their_rows(spark, given, tmp_path):
-    report = exports.file_count_by_layout(spark, given.path, str(tmp_path)).collect()
+@pytest.mark.parametrize("data", ["given", "odd"], indirect=True)
+def test_layouts_differ_in_their_files_but_not_in_their_rows(spark, data, tmp_path):
+    report = exports.file_count_by_layout(spark, data.path, str(tmp_path)).collect()
     files = {row.layout: row.file_count for row in report}
     assert files == Counter(file.relative_to(tmp_path).parts[0] for file in data_files(tmp_path))
     assert files["coalesced"] < files["repartitioned"] == 8
     assert files["by_month_scattered"] > 5 * files["by_month_grouped"]
-    total = given.value("SELECT count(*) FROM raw_transactions")
+    total = data.value("SELECT count(*) FROM raw_transactions")
     assert [row.row_count for row in report] == [total] * 4
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    """Make the odd tables too large for the files that the layouts ask for."""
+    monkeypatch.setattr(layout, "MAX_FILE_ROWS", 100)
+    monkeypatch.setattr(layout, "DIVIDED_FILE_ROWS", 100)
+
+
+@pytest.mark.usefixtures("small_files")
+def test_an_oversized_shard_is_written_by_many_tasks_and_keeps_its_order(spark, odd, tmp_path):
+    index = exports.customer_clustered_export(spark, odd.path, f"{tmp_path}/out", shards=2)
+    assert_same_rows(index.select("customer_id", "shard"), customer_runs(tmp_path))
+    sizes = sum(rows_per_file(tmp_path).values(), [])
+    assert sum(sizes) == odd.value("SELECT count(*) FROM raw_transactions")
+    assert max(sizes) < 0.6 * max(row.row_count for row in index.collect())
+
+
+@pytest.mark.usefixtures("small_files")
+@pytest.mark.parametrize(
+    "write",
+    [
+        partial(layout.write_files_per_folder, column="day"),
+        partial(layout.write_file_per_group, column="day", group=["source"]),
+        partial(layout.write_capped, column="day", max_rows=10_000),
+        partial(layout.write_balanced, shards=2),
+    ],
+)
+def test_no_layout_leaves_a_hot_group_to_one_task(spark, tmp_path, write):
+    rows = spark.range(1_000).selectExpr("id", "if(id < 900, 'hot', NULL) day", "0 source")
+    assert_same_rows(write(rows, f"{tmp_path}/out").select(*rows.columns), rows)
+    assert max(map(max, rows_per_file(tmp_path).values())) < 250
+
+
 def test_a_layout_needs_at_least_one_file(spark, tmp_path):
     with pytest.raises(ValueError, match="shards must be at least 1"):
         layout.write_balanced(spark.range(1), f"{tmp_path}/out", 0)
