@@ -117,10 +117,11 @@ def _settle(profiles: DataFrame, model: SegmentModel, count: int) -> SegmentMode
             .collect()
         )
         centres = tuple(tuple(row.centre) for row in segments)
+        moved_share = sum(row.moved for row in segments) / sum(row.size for row in segments)
         if len(centres) < count and max(row.widest_gap for row in segments) > 10**-DIGITS:
             worst = profiles.agg(F.max(F.struct(gap, *model.point()))).first()[0]
             earlier, centres = None, (*centres, tuple(round(axis, DIGITS) for axis in worst[1:]))
-        elif sum(row.moved for row in segments) <= SETTLED_SHARE * sum(row.size for row in segments):
+        elif moved_share <= SETTLED_SHARE:
             # `model.centres` are the means of the segments that `earlier` makes.
             by_amount = sorted(zip(model.centres, earlier.centres), key=lambda pair: pair[0][::-1])
             return replace(earlier, centres=tuple(centre for _, centre in by_amount))

@@ -90,12 +90,13 @@ def version_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     delivered ids first, so it is scanned but not shuffled while those ids can be broadcast.
     """
     touched = null_safe_join(stored, delivered.select(ID), [ID], "left_semi")
-    paired = null_safe_join(delivered, touched.select(ID, version().alias("previous")), [ID], "left")
+    previous = touched.select(ID, version().alias("previous"))
+    paired = null_safe_join(delivered, previous, [ID], "left")
     return paired.where(F.isnull("previous") | (version() > F.col("previous")))
 
 
 def signed_rows(changes: DataFrame) -> DataFrame:
-    """`version_changes` as transactions with a `sign`: 1 for rows that come, -1 for rows that go."""
+    """`version_changes` as transactions with a `sign`: 1 if they come, -1 if they go."""
     both = F.array(
         F.struct(F.lit(1).alias("sign"), version().alias("row")),
         F.struct(F.lit(-1).alias("sign"), F.col("previous").alias("row")),

@@ -69,7 +69,9 @@ def refresh_customer_totals(
     )
 
 
-def rewrite_changed_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rewrite_changed_days(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the current transactions by day, apply the next delivery, and report each folder."""
     store = DayStore(spark, output or new_folder(spark, "day-store"))
     store.create(read_table(spark, data_dir, "raw_transactions"))

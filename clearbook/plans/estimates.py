@@ -117,8 +117,8 @@ def failure_risk_scores(
     output = output or new_folder(spark, "failure-risk")
     raw = read_table(spark, data_dir, "raw_transactions")
     needed = ["transaction_id", "customer_id", "amount", "status", "transaction_time"]
-    current = current_versions(raw, needed)
-    located = lookup_join(current, _provinces(spark, data_dir), "customer_id", "left", keys_like=raw)
+    current, provinces = current_versions(raw, needed), _provinces(spark, data_dir)
+    located = lookup_join(current, provinces, "customer_id", "left", keys_like=raw)
     is_later = F.col("transaction_time") >= F.lit(scored_from)
 
     with reused(located.drop("customer_id")) as payments:

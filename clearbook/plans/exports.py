@@ -164,7 +164,9 @@ def rebalanced_export(
     )
 
 
-def file_count_by_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_count_by_layout(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the raw rows in several layouts and compare the number and size of their files.
 
     It shows the small-files trap: written by month without grouping first, every task leaves a

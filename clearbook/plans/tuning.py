@@ -107,7 +107,7 @@ def shared_reports(payments: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def shared_totals_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer count, totals per province and top ten customers, from one pass over the payments."""
+    """Customer count, totals per province and top ten customers, reading the payments once."""
     return shared_reports(*_payments_and_customers(spark, data_dir))
 
 

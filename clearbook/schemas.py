@@ -73,4 +73,3 @@ LINEAGE = schema_of(
 
 TRANSACTION_COLUMNS = tuple(TRANSACTION.names)
 CUSTOMER_DETAILS = ("customer_name", "province", "created_at")
-LINEAGE_COLUMNS = tuple(LINEAGE.names)

@@ -22,7 +22,8 @@ KNOWN_IDS = [f"C{n}" for n in range(60)]
 CUSTOMER_IDS = [None, "", "  ", "\t", "c1", " C1", "X1", "X2", "￮", "😀", *KNOWN_IDS]
 AMOUNTS = [None, 0.0, -0.0, -5.5, 0.01, 0.1, 0.2, 0.3, 1000.0, 100_000.0, 100_000.01, 250_000.55]
 STATUSES = [None, "", "SUCCESS", "SUCCESS", "FAILED", "PENDING", "success", 'said "no", twice']
-DAYS = [None, "", "00/00/0000", "2025-05-22", "2025-05-23", "2025-05-29", "2025-5-24", "2025-05-24 "]
+REAL_DAYS = ["2025-05-22", "2025-05-23", "2025-05-29"]
+DAYS = [None, "", "00/00/0000", *REAL_DAYS, "2025-5-24", "2025-05-24 "]
 TIMES = [
     None,
     utc("1969-12-31 23:59:59"),
@@ -96,7 +97,8 @@ def _csv_lines(rng: random.Random, header: list[str], rows: list, damaged: list[
 def _messages(rng: random.Random, transactions: list[tuple]) -> list[tuple]:
     """Two topics whose offsets do not follow arrival. The last date has no valid message."""
     arrivals = [utc("2025-05-23") + timedelta(milliseconds=ms) for ms in (-9e7, -1, 0, 1, 864e5)]
-    timed = [(value, rng.choice(arrivals)) for value in [*map(as_json, transactions), *DAMAGED_MESSAGES]]
+    values = [*map(as_json, transactions), *DAMAGED_MESSAGES]
+    timed = [(value, rng.choice(arrivals)) for value in values]
     timed.append(("broken", utc("2025-05-27")))
     places = [
         (topic, partition, 2**40 + offset)

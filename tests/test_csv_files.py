@@ -65,7 +65,7 @@ def test_the_last_line_wins_also_when_a_file_is_read_in_splits(spark, tmp_path):
 
 
 def test_written_files_read_back_exactly(spark, tmp_path):
-    rows = [payment("T1", " C1 ", 1e21, 'said "no", twice\\'), payment(None, None, None, None, None)]
+    rows = [payment("T1", " C1 ", 1e21, 'said "no", twice\\'), (None,) * len(TRANSACTION)]
     write_csv(transactions_of(spark, *rows), str(tmp_path / "out"))
     loaded = read_csv(spark, str(tmp_path / "out"), TRANSACTION)
     assert_same_rows(loaded.select(*TRANSACTION.names), rows)

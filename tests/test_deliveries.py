@@ -57,7 +57,8 @@ def test_a_delivery_merged_again_changes_nothing(spark, odd, tmp_path):
 
 
 def test_an_unfinished_merge_leaves_the_table_and_can_be_rerun(spark, tmp_path):
-    store, old, new = TransactionStore(spark, str(tmp_path)), payment("T1"), payment("T1", version=1)
+    store = TransactionStore(spark, str(tmp_path))
+    old, new = payment("T1"), payment("T1", version=1)
     store.merge(transactions_of(spark, old))
     store.merge(transactions_of(spark, new))
     (tmp_path / "changes=1" / "_SUCCESS").unlink()

@@ -1,7 +1,7 @@
 """Estimates against exact answers, and learned models against brute force or held-out rows."""
 
-import bisect
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -62,11 +62,12 @@ def test_hot_keys_are_all_found_and_none_is_far_off(spark, data):
 def test_quantiles_are_real_amounts_close_to_their_rank(spark, data):
     amounts = amounts_by_province(data)
     found = estimates.approx_amount_quantiles(spark, data.path).collect()
-    assert_same_rows([row[:2] for row in found], [(key, len(each)) for key, each in amounts.items()])
+    sizes = [(province, len(each)) for province, each in amounts.items()]
+    assert_same_rows([row[:2] for row in found], sizes)
     for row in found:
         rising, slack = amounts[row.province], 0.001 * row.row_count + 1
         for name, fraction in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            first, last = bisect.bisect_left(rising, row[name]) + 1, bisect.bisect(rising, row[name])
+            first, last = bisect_left(rising, row[name]) + 1, bisect_right(rising, row[name])
             assert first <= last
             assert first - slack <= fraction * row.row_count <= last + slack
 
@@ -144,10 +145,11 @@ def test_failure_scores_hold_up_on_the_held_out_transactions(spark, given, tmp_p
     )
     settled = np.concatenate([failed, passed])
     area = (np.sign(failed[:, None] - passed).mean() + 1) / 2
+    failed_share = len(failed) / len(settled)
     assert area >= 0.65
-    assert abs(settled.mean() - len(failed) / len(settled)) <= 0.03
+    assert abs(settled.mean() - failed_share) <= 0.03
     reported = spark.read.parquet(f"{tmp_path}/quality").first()
-    assert reported == pytest.approx((len(settled), len(failed) / len(settled), settled.mean(), area))
+    assert reported == pytest.approx((len(settled), failed_share, settled.mean(), area))
 
     new = transactions_of(spark, payment("small", amount=1e4), payment("large", amount=1e7))
     model = PipelineModel.load(f"{tmp_path}/model")

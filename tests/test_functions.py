@@ -6,7 +6,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from clearbook.functions import money, times
 from clearbook.functions.rules import ALL_RULES

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from datetime import date
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import pytest
 
@@ -76,7 +76,7 @@ def customer_runs(folder) -> list[tuple]:
     """Customer and shard of each unbroken run of rows, which must be in time order."""
     runs = []
     for name, files in groupby(data_files(folder), key=lambda file: file.parent.name):
-        rows = (row for file in files for row in stored_rows(file, "customer_id", "transaction_time"))
+        rows = chain(*(stored_rows(file, "customer_id", "transaction_time") for file in files))
         for customer_id, run in groupby(rows, key=lambda row: row[0]):
             times = [time.timestamp() if time else -math.inf for _, time in run]
             assert times == sorted(times)

@@ -97,7 +97,8 @@ def test_kafka_is_read_from_the_chosen_position_and_over_lost_offsets():
 
 
 def test_kafka_records_become_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    position = "topic string, partition int, offset long, timestamp timestamp"
+    columns = f"key binary, value binary, {position}"
     record = (b"T1", b"{}", "payments", 2, 2**40, utc("2025-05-01"))
     records = frame(spark, columns, [record]).withColumn("timestampType", F.lit(0))
     messages = from_kafka_columns(records)

@@ -26,8 +26,10 @@ def test_all_variants_give_the_same_rows_at_their_own_cost(spark, data):
         assert cached.shuffled_rows < recomputed.shuffled_rows
 
 
-def test_each_operation_shuffles_as_expected(spark, given):
-    cost = {row.operation: row for row in tuning.shuffle_cost_by_operation(spark, given.path).collect()}
+@pytest.mark.parametrize("data", ["given", "odd"], indirect=True)
+def test_each_operation_shuffles_as_expected(spark, data):
+    report = tuning.shuffle_cost_by_operation(spark, data.path).collect()
+    cost = {row.operation: row for row in report}
     assert {name: (row.shuffles, row.broadcasts) for name, row in cost.items()} == {
         "filter": (0, 0),
         "coalesce": (0, 0),
@@ -40,8 +42,8 @@ def test_each_operation_shuffles_as_expected(spark, given):
         "sort-merge join": (2, 0),
         "broadcast join": (0, 1),
     }
-    assert {name for name, row in cost.items() if row.sorts} == {"sort", "window", "sort-merge join"}
-    payments = given.value("SELECT count(*) FROM skewed_transactions")
+    assert {row.operation for row in report if row.sorts} == {"sort", "window", "sort-merge join"}
+    payments = data.value("SELECT count(*) FROM skewed_transactions")
     assert cost["repartition"].shuffled_rows == cost["sort"].shuffled_rows == payments
     assert cost["repartition"].largest_task_rows == math.ceil(payments / 8)
     assert cost["group"].shuffled_rows < payments / 2
