@@ -4,6 +4,8 @@ The features are coarse, so any number of payments collapses in one aggregation
 weighted cases. The logistic regression iterates over those, never over the payments.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -23,7 +25,7 @@ HIGHEST_LOG_AMOUNT = 30.0
 HASHED_FEATURES = 2**13
 # The ridge penalty in units of payments, so it fades as the evidence grows.
 PENALTY = 10.0
-MAX_CASES_PINNED = 200_000
+CASES_PER_TASK = 200_000
 
 
 def outcome() -> Column:
@@ -59,7 +61,8 @@ def fit_failure_model(payments: DataFrame, path: str) -> PipelineModel:
     trace = payments.sparkSession.range(0, 2, 1, 1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.01).alias("weight")
     )
-    cases = pin(counted.unionByName(trace, allowMissingColumns=True), MAX_CASES_PINNED)
+    cases = pin(counted.unionByName(trace, allowMissingColumns=True), CASES_PER_TASK)
+    case_count, weight = cases.agg(F.count("*"), F.sum("weight")).first()
     hasher = FeatureHasher(
         inputCols=list(FEATURES),
         categoricalCols=list(CATEGORIES),
@@ -68,12 +71,13 @@ def fit_failure_model(payments: DataFrame, path: str) -> PipelineModel:
     )
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=PENALTY / cases.agg(F.sum("weight")).first()[0],
+        regParam=PENALTY / weight,
         standardization=False,
         maxIter=30,
         tol=1e-4,
     )
-    Pipeline(stages=[hasher, regression]).fit(cases.coalesce(1)).write().overwrite().save(path)
+    training = cases.coalesce(math.ceil(case_count / CASES_PER_TASK))
+    Pipeline(stages=[hasher, regression]).fit(training).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 

@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import pytest
+
 from clearbook.plans import tuning
 from clearbook.sources import synthetic
 from tests.support import assert_same_rows, rows_of
