@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
-from clearbook.session import shuffle_partitions
+from clearbook.session import shuffle_partitions, sketch_tasks
 
 # A key is hot once it would fill half an average shuffle partition, within these shares.
 LOWEST_HOT_SHARE, HIGHEST_HOT_SHARE = 0.0001, 0.01
@@ -27,10 +27,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     filled = (F.expr(f"approx_top_k_accumulate(`{name}`, {counters}) `{name}`") for name in columns)
     merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})"))
-    spark = df.sparkSession
-    # The number of sketches follows the cluster, not the data. They are merged in two steps, so
-    # that no task takes in more than the square root of that number.
-    tasks = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    tasks = sketch_tasks(df.sparkSession)
+    # The sketches are merged in two steps, so that no task takes in more than their square root.
     return (
         df.coalesce(tasks)
         .groupBy(F.spark_partition_id() % math.isqrt(tasks))

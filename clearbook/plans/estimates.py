@@ -15,6 +15,7 @@ from clearbook.operators.skew import frequent_values
 from clearbook.operators.validation import valid_rows
 from clearbook.operators.versions import current_versions
 from clearbook.scratch import materialize, new_folder, pin, reused
+from clearbook.session import sketch_tasks
 from clearbook.sources.parquet import read_parquet, write_parquet
 from clearbook.sources.tables import read_table
 
@@ -46,7 +47,8 @@ def approx_daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFram
         return F.zeroifnull(F.hll_sketch_estimate(F.hll_union(column, column)))
 
     valid = valid_rows(read_table(spark, data_dir, "raw_transactions"))
-    days = valid.groupBy("order_date").agg(
+    by_day = valid.coalesce(sketch_tasks(spark)).groupBy("order_date")
+    days = by_day.agg(
         F.lit("DAY").alias("scope"), F.count("*").alias("row_count"), *map(sketch, estimated)
     )
     overall = days.agg(
@@ -78,7 +80,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the amounts in each province."""
     rows = lookup_join(_usable_amounts(spark, data_dir), _provinces(spark, data_dir), "customer_id")
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return rows.groupBy("province").agg(
+    by_province = rows.coalesce(sketch_tasks(spark)).groupBy("province")
+    return by_province.agg(
         F.count("*").alias("row_count"),
         *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     )

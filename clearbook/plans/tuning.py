@@ -22,9 +22,9 @@ from clearbook.operators.cost import Cost, measure
 from clearbook.operators.joins import STRATEGIES, lookup_join
 from clearbook.operators.ranking import top_per_group
 from clearbook.operators.skew import partition_profile
-from clearbook.scratch import materialize, reused
+from clearbook.scratch import materialize, new_folder, reused
 from clearbook.session import session_settings, shuffle_partitions
-from clearbook.sources.parquet import write_verified
+from clearbook.sources.parquet import write_parquet, write_verified
 from clearbook.sources.synthetic import synthetic_customers, synthetic_payments
 from clearbook.sources.tables import read_table
 
@@ -191,17 +191,15 @@ def shuffle_cost_by_operation(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_load_table(
     spark: SparkSession, data_dir: str, output: str | None = None, rows: int | None = None
 ) -> DataFrame:
-    """A load-test fact table, by default as large as the real one.
+    """Write a load-test fact table, by default as large as the real one.
 
-    With `output` it is written to `output/payments`, and its customers to `output/customers`.
+    It goes to `output/payments`, and the customers that it refers to go to `output/customers`.
     """
+    output = output or new_folder(spark, "load-test")
     if rows is None:
         rows = read_table(spark, data_dir, "skewed_transactions").count()
-    payments = synthetic_payments(spark, rows)
-    if output is None:
-        return payments
-    write_verified(synthetic_customers(spark), f"{output}/customers")
-    return write_verified(payments, f"{output}/payments")
+    write_parquet(synthetic_customers(spark), f"{output}/customers")
+    return write_verified(synthetic_payments(spark, rows), f"{output}/payments")
 
 
 CONTROL_TOTALS_SQL = """

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clearbook.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
+# Ids, amounts and times hardly shrink in a cache, and trying doubles the cost of filling it.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,10 +79,11 @@ def reused(
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
-    df.persist(level)
-    try:
-        if eager:
-            df.count()
-        yield df
-    finally:
-        df.unpersist()
+    with session_settings(df.sparkSession, PLAIN_CACHE):
+        df.persist(level)
+        try:
+            if eager:
+                df.count()
+            yield df
+        finally:
+            df.unpersist()

@@ -53,3 +53,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sketch_tasks(spark: SparkSession) -> int:
+    """The most tasks that should fill sketches, each of which must be merged afterwards.
+
+    It keeps the cluster busy and, unlike the number of input splits, does not grow with the data.
+    """
+    return 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

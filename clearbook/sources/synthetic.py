@@ -20,14 +20,15 @@ CUSTOMER_STRIDE = 7919
 HOT_SHARE = 0.6
 LOWEST_AMOUNT, AMOUNT_SPAN = 10_000, 5_000_000
 
-ROWS_PER_TASK = 5_000_000
+FEWEST_ROWS_PER_TASK, ROWS_PER_TASK = 20_000, 5_000_000
 SAMPLE_START = "2024-06-01 00:00:00Z"
 SAMPLE_DAYS = 90
 DEFECT_SHARE = 0.05
 
 
 def _row_numbers(spark: SparkSession, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    cores = min(spark.sparkContext.defaultParallelism, count // FEWEST_ROWS_PER_TASK)
+    tasks = max(1, cores, count // ROWS_PER_TASK)
     return spark.range(0, count, 1, tasks)
 
 
