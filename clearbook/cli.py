@@ -229,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. A missing input, a bad setting or a failed check gives status 1."""
+    """Run one command. A wrong path, a bad setting or a failed check gives status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("clearbook").setLevel(logging.INFO)
@@ -238,7 +238,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         args.run(spark, args)
-    except (FileNotFoundError, ReconciliationError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ReconciliationError, ValueError) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clearbook.functions.times import utc_hour
 from clearbook.scratch import pin
+from clearbook.sources.filesystem import require_replaceable
 
 # `amount_level` carries the trend and `amount_band` the exceptions to it, such as mistyped amounts.
 NUMERIC_FEATURES = ("amount_level",)
@@ -51,6 +52,7 @@ def fit_failure_model(payments: DataFrame, path: str) -> PipelineModel:
 
     Returns the model as saved, which no longer drags its training summary into every task.
     """
+    require_replaceable(payments.sparkSession, path, "metadata", "stages")
     labelled = _with_features(payments).withColumn("label", outcome().cast("double"))
     counted = (
         labelled.where(F.isnotnull("label"))

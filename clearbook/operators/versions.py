@@ -124,8 +124,10 @@ def superseded_rows(transactions: DataFrame, copy_id: str | None = None) -> Data
 
     hot_winners = valid.where(is_hot).groupBy(ID).agg(F.max(candidate).alias("winner"))
     in_piece = Window.partitionBy(ID, "piece").orderBy(*map(F.desc_nulls_last, VERSION_ORDER))
+    # Column by column, since a struct would be built before the shuffle and double its size.
+    best = F.struct(*(F.first(name).over(in_piece).alias(name) for name in VERSION_ORDER))
     ranked = valid.withColumn("piece", piece).withColumns(
-        {"place": F.row_number().over(in_piece), "best": F.first(version()).over(in_piece)}
+        {"place": F.row_number().over(in_piece), "best": best}
     )
     won_elsewhere = F.col("winner.piece") != F.col("piece")
     losers = null_safe_join(ranked, F.broadcast(hot_winners), [ID], "left").where(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clearbook.functions import money
 from clearbook.functions.rules import ALL_RULES
 from clearbook.functions.text import is_blank
+from clearbook.operators.joins import lookup_join
 from clearbook.operators.reconcile import differing_totals, require_empty
 from clearbook.operators.skew import rows_per_key
 from clearbook.operators.validation import count_rule_failures, is_valid
@@ -33,19 +34,14 @@ def account_for_rows(raw: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(~is_valid()).alias("error_count"),
         F.count_if(is_valid()).alias("superseded_count"),
     )
-    current, records = F.col("count"), F.col("records")
-    kept = (
-        current_versions(raw, ["customer_id", "order_date"])
-        .groupBy("customer_id", "order_date")
-        .count()
-        .join(rows_per_key(customers, "customer_id", "records"), "customer_id", "left")
-        .select(
-            "order_date",
-            # A day's valid rows are all superseded, except for those that are current.
-            (-current).alias("superseded_count"),
-            (current * records).alias("mapped_count"),
-            F.when(records.isNull(), current).alias("unmapped_count"),
-        )
+    current = current_versions(raw, ["customer_id", "order_date"])
+    records = rows_per_key(customers.select("customer_id"), "customer_id", "records")
+    kept = lookup_join(current, records, "customer_id", "left", keys_like=raw).select(
+        "order_date",
+        # A day's valid rows are all superseded, except for those that are current.
+        F.lit(-1).alias("superseded_count"),
+        F.col("records").alias("mapped_count"),
+        F.when(F.isnull("records"), 1).alias("unmapped_count"),
     )
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_count", *OUTCOMES))
     both = arrived.unionByName(kept, allowMissingColumns=True)

@@ -74,7 +74,7 @@ def rewrite_changed_days(
 ) -> DataFrame:
     """Store the current transactions by day, apply the next delivery, and report each folder."""
     store = DayStore(spark, output or new_folder(spark, "day-store"))
-    store.create(read_table(spark, data_dir, "raw_transactions"))
+    store.open(read_table(spark, data_dir, "raw_transactions"))
     folder = [DAY, F.nullif("order_date", F.lit("")).alias("order_date")]
 
     before = materialize(store.read().groupBy(*folder).agg(F.count("*").alias("rows_before")))

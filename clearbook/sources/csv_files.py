@@ -18,7 +18,7 @@ from clearbook.functions.structs import expand_once
 from clearbook.functions.text import is_blank
 from clearbook.functions.times import parse_time
 from clearbook.schemas import schema_of
-from clearbook.sources.filesystem import require_input
+from clearbook.sources.filesystem import require_input, require_replaceable
 
 # A quote inside a quoted field is written twice.
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -107,6 +107,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files in the dialect that `read_csv` reads, replacing earlier ones."""
+    require_replaceable(df.sparkSession, path, "part-*.csv")
     df.write.mode("overwrite").csv(
         path,
         header=True,

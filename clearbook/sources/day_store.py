@@ -9,6 +9,7 @@ from clearbook.operators.joins import null_safe_join
 from clearbook.operators.versions import ID, current_versions, signed_rows, version_changes
 from clearbook.schemas import TRANSACTION, extended
 from clearbook.scratch import reused
+from clearbook.sources import filesystem
 from clearbook.sources.journal import Journal
 from clearbook.sources.layout import grouped_by_folder
 from clearbook.sources.parquet import read_parquet, write_parquet
@@ -39,10 +40,13 @@ class DayStore:
         journal_schema = extended(STORED, stays=BooleanType())
         self._journal = Journal(spark, f"{path}/_journal", journal_schema, self._replace_folders)
 
-    def create(self, transactions: DataFrame) -> None:
-        """Start the store over from the current versions of `transactions`."""
-        rows = current_versions(transactions).withColumn(DAY, day_folder())
-        write_parquet(grouped_by_folder(rows, DAY), self.path, DAY)
+    def open(self, initial: DataFrame) -> None:
+        """Complete an interrupted merge or, if the store is new, fill it from `initial`."""
+        if filesystem.exists(self.spark, f"{self.path}/_SUCCESS"):
+            self._journal.finish()
+        else:
+            rows = current_versions(initial).withColumn(DAY, day_folder())
+            write_parquet(grouped_by_folder(rows, DAY), self.path, DAY)
 
     def read(self) -> DataFrame:
         """The stored transactions with their `order_day`."""

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work on any storage Spark can write to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -14,19 +16,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    system, location = _open(spark, pattern)
+    return system.globStatus(location) or ()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern, in name order."""
-    system, location = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if a file, folder or pattern matches nothing."""
-    system, location = _open(spark, path)
-    if not system.globStatus(location):
+    if not _matches(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str, *contents: str) -> None:
+    """Fail unless `path` is free or looks like an earlier output, so a wrong path costs no data.
+
+    Such an output holds only names that match the `contents` patterns, and Spark's hidden files.
+    """
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        return
+    expected = _matches(spark, f"{path}/{{_*,.*.crc,.spark-staging-*,{','.join(contents)}}}")
+    if len(system.listStatus(location)) > len(expected):
+        raise FileExistsError(f"{path} holds something other than an earlier output of this kind.")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _open(spark, path)

@@ -45,8 +45,10 @@ def write_parquet(
     """Write `df` as it is partitioned, replacing all earlier output at `path`.
 
     With `folder_column` there is one folder per value. Null and empty values share a folder and
-    come back as null.
+    come back as null. Fails rather than replace anything but such an output.
     """
+    contents = f"{folder_column}=*" if folder_column else "part-*.parquet"
+    filesystem.require_replaceable(df.sparkSession, path, contents)
     writer = df.write.mode("overwrite").options(
         partitionOverwriteMode="static",
         maxRecordsPerFile=max_rows_per_file,

@@ -87,6 +87,15 @@ def test_an_output_that_reads_back_short_fails(spark, tmp_path, monkeypatch):
         parquet.write_verified(spark.range(10), f"{tmp_path}/out")
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "customers.parquet", "part-0.csv", ".profile"])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match="earlier output"):
+            parquet.write_parquet(spark.range(1), str(path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
 def test_the_ranking_is_stored_by_province_and_rank(spark, odd, tmp_path):
     reports.top_customers_by_province(spark, odd.path, f"{tmp_path}/top")
     files = data_files(tmp_path)

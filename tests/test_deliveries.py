@@ -84,7 +84,7 @@ def test_totals_are_rewritten_only_for_the_affected_customers(spark, tmp_path):
 def day_store(spark, tmp_path):
     store = DayStore(spark, f"{tmp_path}/days")
     days = {"T1": "2025-05-01", "T2": "2025-05-02", "T3": "2025-05-03", "T4": "2025-05-03"}
-    store.create(transactions_of(spark, *(payment(name, day=day) for name, day in days.items())))
+    store.open(transactions_of(spark, *(payment(name, day=day) for name, day in days.items())))
     return store
 
 
@@ -112,6 +112,13 @@ def test_an_interrupted_rewrite_of_days_is_completed_by_the_next(spark, day_stor
     assert_same_rows(day_store.read().select(*TRANSACTION_COLUMNS), AFTER_MOVE)
 
 
+def test_the_day_job_run_again_finds_nothing_to_rewrite(spark, odd, tmp_path):
+    first = deliveries.rewrite_changed_days(spark, odd.path, str(tmp_path)).collect()
+    again = deliveries.rewrite_changed_days(spark, odd.path, str(tmp_path))
+    unchanged = [(day, rows, rows, amount, False) for day, _, rows, amount, _ in first if rows]
+    assert_same_rows(again, unchanged)
+
+
 def test_a_customer_export_merged_again_leaves_the_table_as_it_is(spark, odd, tmp_path):
     merged = rows_of(customers.upsert_customer_files(spark, odd.path, str(tmp_path)))
     files = file_versions(tmp_path / "customers")
