@@ -35,7 +35,8 @@ def merge_delivery(store: TransactionStore, delivery: DataFrame, quarantine: str
 def _started_store(spark: SparkSession, data_dir: str, path: str) -> TransactionStore:
     """The store at `path`, filled from the raw transactions if it is new."""
     store = TransactionStore(spark, path)
-    store.merge(read_table(spark, data_dir, "raw_transactions"), commit=0)
+    if store.table.last_commit() < 0:
+        store.merge(read_table(spark, data_dir, "raw_transactions"))
     return store
 
 

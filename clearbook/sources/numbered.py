@@ -51,8 +51,9 @@ class NumberedFolders:
 class KeyedTable:
     """A table with one row per key that takes upserts without being rewritten each time.
 
-    A commit is either a `snapshot` of the whole table or the `changes` since the commit before.
-    After `max_changes` commits of changes, they are folded into a new snapshot. Null is a key.
+    Commits are numbered from 0. Each is either a `snapshot` of the whole table or the `changes`
+    since the commit before, and every so often the changes are folded into a snapshot. Null is a
+    key. A caller that names its commits, as a stream does, never lists the table's history.
     """
 
     def __init__(
@@ -61,22 +62,30 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        max_changes: int = 16,
+        snapshot_every: int = 16,
     ) -> None:
         self.spark, self.schema, self.keys = spark, schema, list(keys)
-        self._max_changes = max_changes
+        self._snapshot_every = snapshot_every
         self._snapshots = NumberedFolders(spark, path, "snapshot")
         self._changes = NumberedFolders(spark, path, "changes")
 
+    def has(self, commit: int) -> bool:
+        """Whether this commit is complete."""
+        return self._changes.has(commit) or self._snapshots.has(commit)
+
     def last_commit(self) -> int:
         """The number of the newest complete commit, -1 if there is none."""
         return max(self._snapshots.numbers() + self._changes.numbers(), default=-1)
 
     def _layers(self, as_of: int) -> list[str]:
         """The folders that make up the table as of a commit, oldest first."""
-        base = max((n for n in self._snapshots.numbers() if n <= as_of), default=-1)
-        later = [self._changes.folder(n) for n in self._changes.numbers() if base < n <= as_of]
-        return later if base < 0 else [self._snapshots.folder(base), *later]
+        changes = []
+        for commit in range(as_of, -1, -1):
+            if self._snapshots.has(commit):
+                return [self._snapshots.folder(commit), *changes]
+            if self._changes.has(commit):
+                changes.insert(0, self._changes.folder(commit))
+        return changes
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after an earlier commit."""
@@ -100,7 +109,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert or replace `rows`, one per key. Extra columns are kept for `changes_of`."""
         self._changes.write(rows, commit)
-        if len(self._layers(commit)) > self._max_changes:
+        if commit and commit % self._snapshot_every == 0:
             self.replace(self.read(commit), commit)
 
     def changes_of(self, commit: int, schema: StructType) -> DataFrame:

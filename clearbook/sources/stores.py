@@ -3,6 +3,8 @@
 Batch deliveries and stream triggers go through the same two classes.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -42,14 +44,15 @@ class TransactionStore:
 
         Stale and replayed versions change nothing. A `commit` that is complete is not redone.
         """
-        last = self.table.last_commit()
-        commit = last + 1 if commit is None else commit
-        if last < 0:
+        commit = self.table.last_commit() + 1 if commit is None else commit
+        if self.table.has(commit):
+            return commit
+        if commit == 0:
             nothing = F.lit(None).cast(VERSION)
             self.table.upsert(current_versions(delivery).withColumn("previous", nothing), commit)
-        elif commit > last:
+        else:
             with reused(current_versions(delivery), eager=True) as delivered:
-                self.table.upsert(version_changes(self.read(), delivered), commit)
+                self.table.upsert(version_changes(self.table.read(commit - 1), delivered), commit)
         return commit
 
 
@@ -65,16 +68,18 @@ class StoredTotals:
         """One row per key that has transactions, with its figures and their `last_commit`."""
         return self.table.read().where(F.col("row_count") > 0)
 
-    def refresh(self) -> None:
+    def refresh(self, up_to: int | None = None) -> None:
         """Post each merge that the totals lack, under the same number, so none counts twice."""
-        posted_up_to, merged_up_to = self.table.last_commit(), self.transactions.table.last_commit()
-        for commit in range(posted_up_to + 1, merged_up_to + 1):
+        up_to = self.transactions.table.last_commit() if up_to is None else up_to
+        lacking = takewhile(lambda commit: not self.table.has(commit), range(up_to, -1, -1))
+        for commit in sorted(lacking):
             entries = ledger_entries(signed_rows(self.transactions.changes(commit)), self._key)
             if commit == 0:
                 self._store(entries, commit)
             else:
                 with reused(entries, eager=True):
-                    self._store(post_entries(self.table.read(), entries, self._key), commit)
+                    before = self.table.read(commit - 1)
+                    self._store(post_entries(before, entries, self._key), commit)
 
     def _store(self, ledger: DataFrame, commit: int) -> None:
         stamped = with_amounts(ledger).withColumn("last_commit", F.lit(commit).cast("bigint"))

@@ -99,7 +99,7 @@ def start_corrected_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         totals.transactions.merge(batch, batch_id)
-        totals.refresh()
+        totals.refresh(batch_id)
 
     rows = valid_messages(spark, topic, config).select(*TRANSACTION_COLUMNS)
     return to_each_trigger(rows, config, output, store)

@@ -192,6 +192,13 @@ def test_an_older_version_that_arrives_later_displaces_nothing(spark, drill):
     assert_same_rows(TransactionStore(spark, drill.sink).read(), expected)
 
 
+def test_a_trigger_never_lists_the_history_of_its_tables(drill, monkeypatch):
+    monkeypatch.delattr(NumberedFolders, "numbers")
+    for version in range(2):
+        drill.send(payment("T1", version=version))
+        assert drill.run(versions.start_corrected_totals).batchId == version
+
+
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_revision_moves_between_status_totals_exactly_once(spark, drill, writes):
     drill.send(payment("T1", amount=5.0, status="PENDING"), payment("T2"))
