@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearbook.functions import money
 from clearbook.operators.ranking import top_per_group, top_rows
-from clearbook.operators.skew import default_pieces, find_hot_keys, salt_of
+from clearbook.operators.skew import find_hot_keys, piece_count
 
 CUSTOMER_KEYS = ("customer_id", "customer_name", "province")
 # What `activity` reads of a transaction, with the customer it belongs to.
@@ -54,12 +54,14 @@ def combine_totals(totals: DataFrame, key: str) -> DataFrame:
     return totals.groupBy(key).agg(money.total("total").alias("total"), F.sum("n").alias("n"))
 
 
-def salted_totals(df: DataFrame, key: str, pieces: int | None = None) -> DataFrame:
-    """`direct_totals` in two stages: hot keys are totalled in pieces, which are then combined."""
-    amounts = df.select(key, "amount")
-    salt = salt_of(amounts, key, find_hot_keys(df, key), pieces or default_pieces(df.sparkSession))
+def salted_totals(df: DataFrame, key: str) -> DataFrame:
+    """`direct_totals` in two stages: hot keys are totalled in pieces, which are then combined.
+
+    All rows of an input task go to the same piece, so the task still sends one subtotal per key.
+    """
+    salt = F.spark_partition_id() % piece_count(key, find_hot_keys(df, key))
     per_piece = (
-        amounts.withColumn("_salt", salt)
+        df.select(key, "amount", salt.alias("_salt"))
         .groupBy(key, "_salt")
         .agg(money.total().alias("total"), F.count("*").alias("n"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
 from clearbook.operators.broadcast import broadcast_threshold, fits_broadcast
-from clearbook.operators.skew import default_pieces, find_hot_keys, salt_of
+from clearbook.operators.skew import HotKeys, find_hot_keys, piece_count, salt_of
 from clearbook.scratch import pin, reused
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,8 @@ def lookup_join(
     - `broadcast`: for a small lookup; the facts are not shuffled. If the lookup turns out not to
       fit, it gives way to `salted`.
     - `merge`: a sort-merge join, for a large lookup. Skew is left to adaptive execution.
-    - `salted`: cuts each hot key into `pieces` and repeats only the lookup rows of hot keys.
+    - `salted`: cuts each hot key into pieces, as many as its share calls for unless `pieces` says
+      otherwise, and repeats only the lookup rows of hot keys.
     - `split`: joins the rows of hot keys by broadcast and all others by sort-merge.
 
     Finding hot keys takes a scan of the key column. If `facts` is costly to compute, pass a
@@ -55,9 +56,9 @@ def lookup_join(
         return lookup_join(facts, lookup, key, how, "merge")
     if strategy == "split":
         return _split_join(facts, lookup, key, how, hot_keys)
-    return _salted_join(
-        facts, lookup, key, how, hot_keys, pieces or default_pieces(facts.sparkSession)
-    )
+    if pieces:
+        hot_keys = dict.fromkeys(hot_keys, pieces)
+    return _salted_join(facts, lookup, key, how, hot_keys)
 
 
 def _is_small(lookup: DataFrame) -> bool:
@@ -65,16 +66,16 @@ def _is_small(lookup: DataFrame) -> bool:
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: list, pieces: int
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: HotKeys
 ) -> DataFrame:
-    last_piece = F.when(is_one_of(key, hot_keys), pieces - 1).otherwise(0)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_piece)))
-    salted = facts.withColumn("_salt", salt_of(facts, key, hot_keys, pieces))
+    every_piece = F.explode(F.sequence(F.lit(0), piece_count(key, hot_keys) - 1))
+    repeated = lookup.withColumn("_salt", every_piece)
+    salted = facts.withColumn("_salt", salt_of(facts, key, hot_keys))
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def _split_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: list
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: HotKeys
 ) -> DataFrame:
     is_hot = is_one_of(key, hot_keys)
     hot = lookup_join(facts.where(is_hot), pin(lookup.where(is_hot)), key, how, "broadcast")

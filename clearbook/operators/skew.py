@@ -1,9 +1,10 @@
 """Finding hot keys, spreading their rows, and measuring how evenly a table divides."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
@@ -12,8 +13,10 @@ from clearbook.session import shuffle_partitions, sketch_tasks
 # A key is hot once it would fill half an average shuffle partition, within these shares.
 LOWEST_HOT_SHARE, HIGHEST_HOT_SHARE = 0.0001, 0.01
 # Salted pieces land on partitions by hash, so it takes several per partition to even them out.
-PIECES_PER_PARTITION = 32
-MAX_PIECES = 8192
+PIECES_PER_PARTITION = 64
+
+# Each hot value of a key, with the number of pieces into which its rows are cut.
+HotKeys = dict[object, int]
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -41,20 +44,29 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     )
 
 
-def find_hot_keys(df: DataFrame, key: str) -> list:
-    """The values of `key` that would overload a shuffle partition.
+def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
+    """The values of `key` that would overload a shuffle partition, and their numbers of pieces.
 
-    Each holds a fixed share of the rows or more, so their number is bounded at any table size.
-    The answer only steers how work is divided; no result depends on it.
+    Each holds a fixed share of the rows or more, and its pieces go by its share, to the next power
+    of two. So the values and all their pieces together are bounded at any table size. The answer
+    only steers how work is divided; no result depends on it.
     """
-    half_a_partition = 0.5 / shuffle_partitions(df.sparkSession)
-    share = min(max(half_a_partition, LOWEST_HOT_SHARE), HIGHEST_HOT_SHARE)
-    return [row.key_value for row in frequent_values(df, [key], share).collect()]
+    partitions = shuffle_partitions(df.sparkSession)
+    min_share = min(max(0.5 / partitions, LOWEST_HOT_SHARE), HIGHEST_HOT_SHARE)
+    all_pieces = PIECES_PER_PARTITION * partitions
+    return {
+        row.key_value: 2 ** (all_pieces * row.row_estimate // row.total_rows).bit_length()
+        for row in frequent_values(df, [key], min_share).collect()
+    }
 
 
-def default_pieces(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is cut so that it covers all shuffle partitions evenly."""
-    return min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+def piece_count(key: str, hot_keys: HotKeys) -> Column:
+    """The number of pieces of each row's key; 1 unless it is hot."""
+    values_with = defaultdict(list)
+    for value, pieces in hot_keys.items():
+        values_with[pieces].append(value)
+    cases = (F.when(is_one_of(key, values), pieces) for pieces, values in values_with.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def piece_of(df: DataFrame, pieces: Column | int) -> Column:
@@ -66,9 +78,9 @@ def piece_of(df: DataFrame, pieces: Column | int) -> Column:
     return F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), F.lit(pieces)).cast("int")
 
 
-def salt_of(df: DataFrame, key: str, hot_keys: Collection, pieces: int) -> Column:
+def salt_of(df: DataFrame, key: str, hot_keys: HotKeys) -> Column:
     """The piece of each row of a hot key, and 0 for all other rows."""
-    return F.when(is_one_of(key, hot_keys), piece_of(df, pieces)).otherwise(0)
+    return F.when(is_one_of(key, hot_keys), piece_of(df, piece_count(key, hot_keys))).otherwise(0)
 
 
 def rows_per_key(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:

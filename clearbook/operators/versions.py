@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clearbook.functions.text import is_one_of
 from clearbook.operators.joins import null_safe_join
 from clearbook.operators.ranking import top_per_group
-from clearbook.operators.skew import default_pieces, find_hot_keys
+from clearbook.operators.skew import find_hot_keys, piece_count
 from clearbook.operators.validation import valid_rows
 from clearbook.schemas import TRANSACTION_COLUMNS
 
@@ -117,9 +117,10 @@ def superseded_rows(transactions: DataFrame, copy_id: str | None = None) -> Data
     that they spread as well.
     """
     valid = valid_rows(transactions)
-    is_hot = is_one_of(ID, find_hot_keys(transactions, ID))
+    hot_ids = find_hot_keys(transactions, ID)
+    is_hot = is_one_of(ID, hot_ids)
     dealt = F.xxhash64(*VERSION_ORDER, *([copy_id] if copy_id else []))
-    piece = F.when(is_hot, F.pmod(dealt, F.lit(default_pieces(valid.sparkSession)))).otherwise(0)
+    piece = F.when(is_hot, F.pmod(dealt, piece_count(ID, hot_ids))).otherwise(0)
     candidate = F.struct(version().alias("row"), piece.alias("piece"))
 
     hot_winners = valid.where(is_hot).groupBy(ID).agg(F.max(candidate).alias("winner"))

@@ -5,10 +5,8 @@ what lets a job be rerun after it was interrupted at any point. One writer at a
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from clearbook.operators.joins import null_safe_join
@@ -41,10 +39,10 @@ class NumberedFolders:
         """Store `rows` under `number`, in place of any earlier attempt."""
         write_parquet(rows, self.folder(number))
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of the complete folders, with their number as a last column."""
+    def read(self, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some folders, or of all complete ones, with their number as a last column."""
         numbered = extended(schema, **{self.label: LongType()})
-        folders = [self.folder(number) for number in self.numbers()]
+        folders = [self.folder(n) for n in (self.numbers() if numbers is None else numbers)]
         return read_folders(self.spark, self.path, numbered, folders)
 
 
@@ -77,30 +75,30 @@ class KeyedTable:
         """The number of the newest complete commit, -1 if there is none."""
         return max(self._snapshots.numbers() + self._changes.numbers(), default=-1)
 
-    def _layers(self, as_of: int) -> list[str]:
-        """The folders that make up the table as of a commit, oldest first."""
-        changes = []
+    def _layers(self, as_of: int) -> tuple[str | None, list[int]]:
+        """The folder on which the table rests as of a commit, and the commits of later changes."""
+        later = []
         for commit in range(as_of, -1, -1):
             if self._snapshots.has(commit):
-                return [self._snapshots.folder(commit), *changes]
+                return self._snapshots.folder(commit), later
             if self._changes.has(commit):
-                changes.insert(0, self._changes.folder(commit))
-        return changes
+                later.append(commit)
+        first = self._changes.folder(later.pop()) if later else None
+        return first, later
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after an earlier commit."""
-        folders = self._layers(self.last_commit() if as_of is None else as_of)
-        if not folders:
+        folder, later = self._layers(self.last_commit() if as_of is None else as_of)
+        if folder is None:
             return no_rows(self.spark, self.schema)
-        base, *changes = (read_parquet(self.spark, folder, self.schema) for folder in folders)
-        if not changes:
+        base = read_parquet(self.spark, folder, self.schema)
+        if not later:
             return base
-        layers = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, layers)
+        changed, commit = self._changes.read(self.schema, later), self._changes.label
         untouched = null_safe_join(base, changed.select(*self.keys), self.keys, "left_anti")
-        if len(changes) > 1:
-            changed = latest_per_key(changed, self.keys, ["_layer"])
-        return untouched.unionByName(changed.drop("_layer"))
+        if len(later) > 1:
+            changed = latest_per_key(changed, self.keys, [commit])
+        return untouched.unionByName(changed.drop(commit))
 
     def replace(self, rows: DataFrame, commit: int) -> None:
         """Make `rows` the whole table."""

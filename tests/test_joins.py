@@ -40,7 +40,7 @@ def test_every_strategy_gives_the_rows_of_the_plain_join(spark, odd, strategy, h
 def test_a_hot_null_and_a_repeated_hot_customer_join_as_usual(spark, strategy):
     facts = frame(spark, "key string, n int", [(key, n) for n in range(50) for key in ("a", None)])
     lookup = frame(spark, "key string, name string", [("a", "x"), ("a", "y"), (None, "z")])
-    joined = lookup_join(facts, lookup, "key", "left", strategy)
+    joined = lookup_join(facts, lookup, "key", "left", strategy, pieces=8)
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
 
 
