@@ -20,13 +20,15 @@ from clearbook.functions.times import parse_time
 from clearbook.schemas import schema_of
 from clearbook.sources.filesystem import require_input, require_replaceable
 
-# A quote inside a quoted field is written twice.
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Unicode reserves this code point, so text never holds it.
+NO_CHARACTER = "\uffff"
+# A quote inside a quoted field is written twice, and nothing else escapes anything.
+CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": NO_CHARACTER, "mode": "PERMISSIVE"}
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 ANY_FIELD = rf"(?>{QUOTED_FIELD}|[^,]*)"
 
-# With no quoting and a separator that text never holds, the CSV reader yields whole lines.
-WHOLE_LINE_OPTIONS = {"header": "true", "quote": "", "sep": "\uffff"}
+# With no quoting and no separator, the CSV reader yields whole lines.
+WHOLE_LINE_OPTIONS = {"header": "true", "quote": "", "sep": NO_CHARACTER}
 
 
 def record_lines(lines: DataFrame) -> DataFrame:

@@ -18,18 +18,20 @@ WIRE_SCHEMA = schema_of(
     **{name: DoubleType() if name == "amount" else StringType() for name in TRANSACTION_COLUMNS}
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No escape, no control character, and nothing after the first closing brace.
+PLAIN_MESSAGE = r"^[^\\\x00-\x1f}]*+\}[ \r\n]*\z"
 
 
-def _has_nothing_after_object(text: Column) -> Column:
-    """`from_json` stops at the end of the first object and would accept anything after it.
+def _is_safe_to_parse(text: Column) -> Column:
+    """Rules out the broken JSON of which `from_json` would still read some fields.
 
-    Nearly every message ends with its only closing brace. The others are read as the first item of
-    a list, whose second item the parser reaches only if nothing stands in between.
+    It ignores what follows the first object, and treats a broken string like a value of the wrong
+    type. Neither can occur in a plain message. The few others are first read as one item of a list,
+    whose next item the parser reaches only if all is well up to there.
     """
-    ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     listed = F.concat(F.lit("["), text, F.lit(',{"reached":true}]'))
     items = F.from_json(listed, "array<struct<reached: boolean>>", STRICT_JSON)
-    return ends_at_brace | F.get(items, 1)["reached"]
+    return text.rlike(PLAIN_MESSAGE) | F.get(items, 1)["reached"]
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("msg_offset").alias("kafka_offset"),
         F.col("msg_timestamp").alias("kafka_timestamp"),
     )
-    fields = F.from_json(F.when(_has_nothing_after_object(text), text), WIRE_SCHEMA, STRICT_JSON)
+    fields = F.from_json(F.when(_is_safe_to_parse(text), text), WIRE_SCHEMA, STRICT_JSON)
     return envelopes.select("*", expand_once(fields)).withColumns(
         {name: parse_time(name) for name in ("transaction_time", "updated_at")}
     )

@@ -52,3 +52,7 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, odd):
 
 def test_a_line_is_parsed_once_whatever_is_asked_of_it(spark, odd):
     assert plan_of(audits.transaction_file_quality(spark, odd.path)).count("from_csv(") == 1
+
+
+def test_filters_do_not_repeat_the_decoding_or_the_checking_of_a_message(spark, odd):
+    assert plan_of(topic.message_lateness_profile(spark, odd.path)).count("from_json(") == 2
