@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+
+from clearbook.sizing import estimated_bytes, measured_bytes
 
 # The most that is ever broadcast, as rows in memory.
 MAX_BROADCAST_BYTES = 256 * 1024**2
 # An estimate up to this size leaves room for 128-fold compression, so it is not verified.
 TRUSTED_ESTIMATE_BYTES = 2 * 1024**2
-# A field's slot in a row, with its share of the padding and of the hash table.
-FIELD_BYTES = 16
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -17,22 +16,6 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of `df`, as `explain("cost")` prints it. Runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """The memory that the rows of a flat table take, from one pass over them."""
-    lengths = [
-        F.zeroifnull(F.octet_length(field.name)).cast("bigint")
-        for field in df.schema
-        if isinstance(field.dataType, StringType | BinaryType)
-    ]
-    row_bytes = sum(lengths, F.lit(FIELD_BYTES * len(df.columns)))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def fits_broadcast(df: DataFrame, threshold: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether `df` is estimated within `threshold` and really is within `MAX_BROADCAST_BYTES`.
 

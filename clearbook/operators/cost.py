@@ -83,7 +83,7 @@ def measure(plan: Callable[[], DataFrame | list[DataFrame]]) -> Cost:
         if node.outputPartitioning().toString() != "SinglePartition"
     ]
     return Cost(
-        seconds=seconds,
+        seconds=round(seconds, 3),
         result_rows=sum(result.rows for result in results),
         largest_task_rows=max(result.largest or 0 for result in results),
         shuffles=len(shuffles),

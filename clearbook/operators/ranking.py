@@ -9,7 +9,7 @@ from clearbook.functions.text import is_one_of
 from clearbook.operators.joins import null_safe_join
 from clearbook.operators.skew import find_hot_keys
 from clearbook.scratch import materialize
-from clearbook.session import shuffle_partitions
+from clearbook.sizing import tasks_for
 
 RANK_METHODS = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}
 
@@ -54,7 +54,7 @@ def number_in_ranges(
     checkpointed. The result keeps the ranges as its partitions, in order.
     """
     ranged = materialize(
-        df.repartitionByRange(ranges or shuffle_partitions(df.sparkSession), *group, *order)
+        df.repartitionByRange(ranges or tasks_for(df), *group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

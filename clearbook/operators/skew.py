@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
-from clearbook.session import shuffle_partitions, sketch_tasks
+from clearbook.sizing import shuffle_partitions, sketch_tasks
 
 # A key is hot once it would fill half an average shuffle partition, within these shares.
 LOWEST_HOT_SHARE, HIGHEST_HOT_SHARE = 0.0001, 0.01

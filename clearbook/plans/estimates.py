@@ -15,7 +15,7 @@ from clearbook.operators.skew import frequent_values
 from clearbook.operators.validation import valid_rows
 from clearbook.operators.versions import current_versions
 from clearbook.scratch import materialize, new_folder, pin, reused
-from clearbook.session import sketch_tasks
+from clearbook.sizing import sketch_tasks
 from clearbook.sources.parquet import read_parquet, write_parquet
 from clearbook.sources.tables import read_table
 

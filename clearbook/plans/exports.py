@@ -15,7 +15,7 @@ from clearbook.operators.validation import valid_rows
 from clearbook.plans import sql
 from clearbook.schemas import TRANSACTION
 from clearbook.scratch import new_folder
-from clearbook.session import shuffle_partitions
+from clearbook.sizing import tasks_for
 from clearbook.sources import filesystem, layout
 from clearbook.sources.parquet import read_folders, read_parquet, write_parquet
 from clearbook.sources.tables import read_table
@@ -175,7 +175,7 @@ def file_count_by_layout(
     output = output or new_folder(spark, "layouts")
     month = F.trunc(utc_date("transaction_time"), "month")
     rows = read_table(spark, data_dir, "raw_transactions").withColumn("month", month)
-    tasks = shuffle_partitions(spark)
+    tasks = tasks_for(rows)
     layouts = {
         "coalesced": (rows.coalesce(math.ceil(tasks / 2)), None),
         "repartitioned": (rows.repartition(tasks), None),

@@ -17,13 +17,13 @@ from clearbook.operators.aggregates import (
     salted_totals,
     totals_reports,
 )
-from clearbook.operators.broadcast import estimated_bytes
 from clearbook.operators.cost import Cost, measure
 from clearbook.operators.joins import STRATEGIES, lookup_join
 from clearbook.operators.ranking import top_per_group
 from clearbook.operators.skew import partition_profile
 from clearbook.scratch import materialize, new_folder, reused
-from clearbook.session import session_settings, shuffle_partitions
+from clearbook.session import session_settings
+from clearbook.sizing import estimated_bytes, shuffle_partitions, tasks_for
 from clearbook.sources.parquet import write_parquet, write_verified
 from clearbook.sources.synthetic import synthetic_customers, synthetic_payments
 from clearbook.sources.tables import read_table
@@ -161,12 +161,12 @@ def tuning_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def operation_costs(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row of `Cost` per common operation, showing which of them shuffle and how much."""
     spark = payments.sparkSession
-    tasks = shuffle_partitions(spark)
+    tasks = tasks_for(payments)
     join = partial(lookup_join, payments, customers, "customer_id")
     by_id = payments.repartition(tasks, "transaction_id")
     operations = {
         "filter": lambda: payments.where(F.col("amount") > 1_000),
-        "coalesce": lambda: payments.coalesce(math.ceil(tasks / 2)),
+        "coalesce": lambda: payments.coalesce(math.ceil(spark.sparkContext.defaultParallelism / 2)),
         "repartition": lambda: payments.repartition(tasks),
         "group": lambda: direct_totals(payments, "customer_id"),
         "repartition, then group on that key": lambda: direct_totals(by_id, "transaction_id"),

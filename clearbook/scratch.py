@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clearbook.session import session_settings
+from clearbook.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
-# Ids, amounts and times hardly shrink in a cache, and trying doubles the cost of filling it.
-PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+CACHE_SETTINGS = {
+    # Ids, amounts and times hardly shrink in a cache, and trying doubles the cost of filling it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets adaptive execution merge small partitions and split skewed ones on their way in.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="clearbook-")
     if not context.getCheckpointDir():
@@ -79,7 +83,7 @@ def reused(
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
-    with session_settings(df.sparkSession, PLAIN_CACHE):
+    with session_settings(df.sparkSession, CACHE_SETTINGS):
         df.persist(level)
         try:
             if eager:

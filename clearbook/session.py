@@ -1,4 +1,4 @@
-"""Building a session, and reading or briefly changing its settings.
+"""Building a session, and briefly changing its settings.
 
 The jobs work in any session: none depends on its time zone, ANSI mode or overwrite mode.
 """
@@ -22,6 +22,11 @@ SESSION_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "clearbook",
     master: str | None = None,
@@ -31,7 +36,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -48,16 +56,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def sketch_tasks(spark: SparkSession) -> int:
-    """The most tasks that should fill sketches, each of which must be merged afterwards.
-
-    It keeps the cluster busy and, unlike the number of input splits, does not grow with the data.
-    """
-    return 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

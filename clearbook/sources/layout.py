@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearbook.operators.broadcast import broadcast_if_small, estimated_bytes
+from clearbook.operators.broadcast import broadcast_if_small
 from clearbook.operators.joins import lookup_join, null_safe_join
 from clearbook.operators.ranking import number_in_ranges
 from clearbook.operators.skew import piece_of, rows_per_key
 from clearbook.scratch import pin
-from clearbook.session import shuffle_partitions
+from clearbook.sizing import estimated_bytes, tasks_for
 from clearbook.sources.parquet import read_parquet, require_same_count, write_parquet
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def _as_folder_values(df: DataFrame, column: str) -> DataFrame:
 
 def _task_per_piece(df: DataFrame, column: str, piece: Column, min_tasks: int = 1) -> DataFrame:
     """Send the numbered pieces of each folder to consecutive tasks, where hashing would clump."""
-    tasks = max(shuffle_partitions(df.sparkSession), min_tasks)
+    tasks = max(tasks_for(df), min_tasks)
     task = F.pmod(F.hash(column).cast("bigint") + piece, F.lit(tasks)).cast("int")
     return df.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
@@ -155,7 +155,7 @@ def write_sorted(
     df: DataFrame, path: str, order: Sequence[Column], files: int | None = None
 ) -> DataFrame:
     """Files that, in name order, hold the rows in one global order, each with its `position`."""
-    files = shuffle_partitions(df.sparkSession) if files is None else files
+    files = tasks_for(df) if files is None else files
     _require_positive(files=files)
     numbered = number_in_ranges(df, order, "position", ranges=min(files, MAX_SORTED_FILES))
     return _store(numbered, path)

@@ -13,6 +13,7 @@ from tests.support import NO_BROADCAST, DataSet, database, has_cached_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.

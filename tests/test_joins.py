@@ -10,6 +10,7 @@ from clearbook.operators.reconcile import diff_totals, require_unique
 from clearbook.plans.audits import account_for_rows
 from clearbook.plans.skew import province_totals
 from clearbook.session import session_settings
+from clearbook.sizing import estimated_bytes, measured_bytes
 from clearbook.sources.tables import read_table
 from tests.support import (
     FIXED_PARTITIONS,
@@ -65,7 +66,7 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(
     monkeypatch.setattr(broadcast, "TRUSTED_ESTIMATE_BYTES", 1_000)
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 1_000_000)
 
-    assert broadcast.estimated_bytes(stored) < 1_000_000 < broadcast.measured_bytes(stored)
+    assert estimated_bytes(stored) < 1_000_000 < measured_bytes(stored)
     for lookup, is_broadcast in ((customers, True), (stored, False)):
         joined = lookup_join(payments, lookup, "customer_id", strategy=strategy)
         assert ("Broadcast" in plan_of(joined)) == is_broadcast

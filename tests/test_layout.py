@@ -10,6 +10,7 @@ import pytest
 
 from clearbook.plans import exports, sql
 from clearbook.schemas import MESSAGE
+from clearbook.session import session_settings
 from clearbook.sources import layout
 from tests.support import assert_same_rows, data_files, rows_of, stored_rows
 
@@ -72,6 +73,12 @@ def test_sorted_files_hold_consecutive_positions_in_name_order(spark, odd, tmp_p
     assert max(map(len, files)) < stored.count() / 6
 
 
+def test_a_small_export_is_not_scattered_over_all_shuffle_partitions(spark, odd, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        exports.amount_sorted_export(spark, odd.path, f"{tmp_path}/out")
+    assert len(data_files(tmp_path)) == spark.sparkContext.defaultParallelism
+
+
 def customer_runs(folder) -> list[tuple]:
     """Customer and shard of each unbroken run of rows, which must be in time order."""
     runs = []
