@@ -23,7 +23,7 @@ def fits_broadcast(df: DataFrame, threshold: int = MAX_BROADCAST_BYTES) -> bool:
     large tables without reading them; the others are measured.
     """
     estimate = estimated_bytes(df)
-    if estimate > threshold:
+    if estimate > min(threshold, MAX_BROADCAST_BYTES):
         return False
     return estimate <= TRUSTED_ESTIMATE_BYTES or measured_bytes(df) <= MAX_BROADCAST_BYTES
 

@@ -15,6 +15,9 @@ from clearbook.scratch import pin, reused
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("auto", "broadcast", "merge", "salted", "split")
+# Broadcasting a list of keys spares shuffling a whole stored table, so it may exceed the session's
+# threshold by this factor.
+KEY_LIST_ALLOWANCE = 8
 
 
 def lookup_join(
@@ -95,7 +98,7 @@ def narrowed_lookup(lookup: DataFrame, batch: DataFrame, key: str) -> Iterator[D
     with (
         reused(batch),
         reused(batch.select(key).distinct(), eager=True) as keys,
-        reused(lookup.join(keys, key, "left_semi"), eager=True) as needed,
+        reused(with_keys(lookup, keys), eager=True) as needed,
     ):
         yield needed
 
@@ -128,3 +131,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    fits = fits_broadcast(keys, KEY_LIST_ALLOWANCE * broadcast_threshold(keys.sparkSession))
+    return null_safe_join(table, F.broadcast(keys) if fits else keys, keys.columns, how)
+
+
+def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key is in `keys`, a frame of key columns. Null is a key."""
+    return _filter_by_keys(table, keys, "left_semi")
+
+
+def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _filter_by_keys(table, keys, "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clearbook.functions import money
-from clearbook.operators.joins import null_safe_join
+from clearbook.operators.joins import with_keys
 from clearbook.schemas import extended
 
 
@@ -55,7 +55,7 @@ def ledger_entries(signed: DataFrame, key: str) -> DataFrame:
 
 def post_entries(ledger: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """The new ledger rows of the keys that have entries. A key left empty has `row_count` 0."""
-    affected = null_safe_join(ledger, entries.select(key), [key], "left_semi")
+    affected = with_keys(ledger, entries.select(key))
     both = affected.select(*entries.columns).unionByName(entries)
     return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in _contributions()))
 

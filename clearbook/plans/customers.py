@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from clearbook.functions.text import is_blank
-from clearbook.operators.joins import match_customers, null_safe_join
+from clearbook.operators.joins import match_customers, with_keys, without_keys
 from clearbook.operators.reconcile import require_unique
 from clearbook.operators.validation import invalid_rows
 from clearbook.operators.versions import ID, current_versions, latest_per_key
@@ -87,8 +87,7 @@ def release_unmapped(output: str, customers: DataFrame) -> DataFrame:
     def apply(retried: DataFrame) -> None:
         resolved = retried.where("is_mapped").select(*VALID_TRANSACTION.names)
         published = read_parquet(spark, valid_path, VALID_TRANSACTION).select(ID)
-        present = null_safe_join(published, resolved.select(ID), [ID], "left_semi")
-        absent = null_safe_join(resolved, present, [ID], "left_anti")
+        absent = without_keys(resolved, with_keys(published, resolved.select(ID)))
         grouped_by_folder(absent, "province").write.parquet(valid_path, "append", "province")
         write_parquet(retried.where("not is_mapped").select(*UNMAPPED_COLUMNS), unmapped_path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearbook.functions import money
 from clearbook.functions.text import is_one_of
 from clearbook.operators.aggregates import name_customers
-from clearbook.operators.joins import null_safe_join
+from clearbook.operators.joins import without_keys
 from clearbook.operators.validation import invalid_rows
 from clearbook.operators.versions import ID
 from clearbook.plans import sql
@@ -26,7 +26,7 @@ def merge_delivery(store: TransactionStore, delivery: DataFrame, quarantine: str
     commit = store.merge(delivery)
     changes = store.changes(commit)
     kind = F.when(F.isnull("previous"), "INSERTED").otherwise("UPDATED")
-    untouched = null_safe_join(store.table.read(commit - 1), changes.select(ID), [ID], "left_anti")
+    untouched = without_keys(store.table.read(commit - 1), changes.select(ID))
     return untouched.withColumn("change_kind", F.lit("UNCHANGED")).unionByName(
         changes.withColumn("change_kind", kind).drop("previous")
     )

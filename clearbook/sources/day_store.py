@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from clearbook.functions.text import is_one_of
-from clearbook.operators.joins import null_safe_join
+from clearbook.operators.joins import without_keys
 from clearbook.operators.versions import ID, current_versions, signed_rows, version_changes
 from clearbook.schemas import TRANSACTION, extended
 from clearbook.scratch import reused
@@ -67,8 +67,7 @@ class DayStore:
             days = sorted(row[DAY] for row in moves.select(DAY).distinct().collect())
             if days:
                 changed_ids = moves.where("stays").select(ID)
-                in_days = stored.where(is_one_of(DAY, days))
-                others = null_safe_join(in_days, changed_ids, [ID], "left_anti")
+                others = without_keys(stored.where(is_one_of(DAY, days)), changed_ids)
                 self._journal.run(others.withColumn("stays", F.lit(True)).unionByName(moves))
         return days
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from clearbook.operators.joins import null_safe_join
+from clearbook.operators.joins import without_keys
 from clearbook.operators.versions import latest_per_key
 from clearbook.schemas import extended
 from clearbook.sources import filesystem
@@ -95,7 +95,7 @@ class KeyedTable:
         if not later:
             return base
         changed, commit = self._changes.read(self.schema, later), self._changes.label
-        untouched = null_safe_join(base, changed.select(*self.keys), self.keys, "left_anti")
+        untouched = without_keys(base, changed.select(*self.keys))
         if len(later) > 1:
             changed = latest_per_key(changed, self.keys, [commit])
         return untouched.unionByName(changed.drop(commit))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from clearbook.errors import ReconciliationError
 from clearbook.operators import broadcast
-from clearbook.operators.joins import STRATEGIES, lookup_join, match_customers, narrowed_lookup
+from clearbook.operators.joins import (
+    STRATEGIES,
+    lookup_join,
+    match_customers,
+    narrowed_lookup,
+    with_keys,
+    without_keys,
+)
 from clearbook.operators.reconcile import diff_totals, require_unique
 from clearbook.plans.audits import account_for_rows
 from clearbook.plans.skew import province_totals
@@ -94,6 +101,16 @@ def test_a_large_lookup_is_narrowed_to_the_keys_of_a_batch(spark):
         assert_same_rows(needed.select("customer_id"), [("C2",)])
 
 
+@pytest.mark.parametrize(("times_too_large", "is_shuffled"), [(4, False), (16, True)])
+def test_a_table_is_shuffled_only_for_far_too_many_keys(spark, times_too_large, is_shuffled):
+    table, keys = (spark.range(rows).select(F.nullifzero("id").alias("id")) for rows in (900, 500))
+    threshold = str(estimated_bytes(keys) // times_too_large)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert ("Exchange hashpartitioning" in plan_of(with_keys(table, keys))) == is_shuffled
+        assert_same_rows(with_keys(table, keys), keys)
+        assert_same_rows(without_keys(table, keys), zip(range(500, 900)))
+
+
 def test_the_control_checks_catch_a_repeated_customer(spark):
     rows = transactions_of(spark, payment("T1"))
     twice = customers_of(spark, ("C1", "Ana", "North"), ("C1", "Ana", "South"))
