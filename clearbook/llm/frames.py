@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clearbook.operators.broadcast import broadcast_threshold
 from clearbook.scratch import new_folder
@@ -38,17 +38,19 @@ def _memory(value: Column, kind: DataType) -> Column:
         return sum((_memory(value[field.name], field.dataType) for field in kind), F.lit(16))
     if isinstance(kind, ArrayType):
         return 24 + F.zeroifnull(F.array_size(value)) * _memory(F.get(value, 0), kind.elementType)
-    return F.lit(8)
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    return F.lit(8).cast("bigint")
 
 
 def lookup(df: DataFrame, label: str) -> DataFrame:
-    """Store a table of numbers, or of arrays or structs of them, as the lesser side of joins.
+    """Store a table, whose arrays must have elements of one size, as the lesser side of joins.
 
     It is broadcast if its measured size allows. If not, it is merged; since it then comes from files
     and not straight from an aggregation, adaptive execution can split hot keys of the other side.
     """
     stored = store(df, label)
-    row_bytes = _memory(F.struct("*"), stored.schema).cast("bigint")
+    row_bytes = _memory(F.struct("*"), stored.schema)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     allowed = broadcast_threshold(df.sparkSession) >= 0 and size <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if allowed else stored.hint("merge")

@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.llm.ball_tree import top_inner_products
+from clearbook.llm.chat import format_conversations
 from clearbook.llm.frames import read_corpus_table
 from clearbook.llm.licences import scan_licences
 from clearbook.llm.line_dedup import remove_repeated_lines
 from clearbook.llm.near_duplicates import near_duplicate_components
 from clearbook.llm.packing import pack_documents
+from clearbook.llm.prefix_forest import nearest_neighbours
 from clearbook.llm.quality import GOOD_SCORE, QualityModel, fit_quality
+from clearbook.llm.sentence_pieces import decoded, encode_documents
 from clearbook.llm.supervision import is_held_out
 from clearbook.llm.tokenizing import vocabulary_path
 from clearbook.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +98,51 @@ def packed_documents(
 ) -> DataFrame:
     """The layout of all documents in training sequences."""
     return packing_layout(_documents(spark, data_dir), tokenizer_dir)
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and the text decoded from them again."""
+    model_file = vocabulary_path(PIECE_MODEL, tokenizer_dir)
+    return encode_documents(_documents(spark, data_dir), model_file).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        decoded("ids", model_file).alias("decoded_text"),
+    )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other continues or repeats, as ChatML with the spans to train on."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine that the index finds for every 50th vector."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the 20 highest integer inner products of every 20th vector."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, scale=64.0)
+
+
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM whole q JOIN whole v ON len(q.vector) = len(v.vector) AND q.vec_id <> v.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
