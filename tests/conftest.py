@@ -1,12 +1,10 @@
 """One Spark session and three data folders for all tests."""
 
-import os
-
 import pytest
 
 from clearbook.session import build_session, session_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import NO_BROADCAST, DataSet, database, has_cached_tables
+from tests.support import NO_BROADCAST, DataSet, data_folder, database, has_cached_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +37,7 @@ def session_is_left_as_found(spark):
 @pytest.fixture(scope="session")
 def given():
     """The medium-sized test tables."""
-    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    path = data_folder("sf0.01")
     with database(path) as db:
         yield DataSet(path, db)
 
