@@ -5,8 +5,8 @@ copy a prefix of the next. Every turn gets a rolling hash of the conversation up
 anti-join keeps the conversations whose whole hash no turn of another continues. Only those are
 rendered. All of it is built-in functions, and only hashes are shuffled before the rendering.
 
-Running values are computed within segments of turn numbers and then carried across them, so not even
-a conversation with a third of all rows passes through one task.
+Running values are computed within segments of turn numbers and then carried across them, so not
+even a conversation with a third of all rows passes through one task.
 """
 
 from dataclasses import dataclass
@@ -98,7 +98,8 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
     """The character ranges of the trained role's texts, each with the mark that ends it."""
 
     def add(state: Column, turn: Column) -> Column:
-        start = state["end"] + len(template.before_role + template.after_role) + F.length(turn["role"])
+        head = len(template.before_role + template.after_role) + F.length(turn["role"])
+        start = state["end"] + head
         end = start + F.length(turn["text"]) + len(template.after_text)
         extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
         spans = F.when(turn["role"] == template.trained_role, extended).otherwise(state["spans"])

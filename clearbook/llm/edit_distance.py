@@ -43,9 +43,8 @@ def segment_keys(strings: Sequence[str], max_edits: int) -> np.ndarray:
     length, parts = np.diff(bounds)[:, None] - shorter, max_edits + 1
     start = bounds[:-1, None] + length * segment // parts + shift
     stop = bounds[:-1, None] + length * (segment + 1) // parts + shift
-    powers, inverse_powers = (
-        np.full(len(points) + 1, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
+    powers = np.full(len(points) + 1, _BASE, np.uint64).cumprod()
+    inverse_powers = np.full(len(points) + 1, pow(_BASE, -1, 2**64), np.uint64).cumprod()
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * powers[:-1], out=sums[1:])
     hashes = (sums[stop] - sums[start]) * inverse_powers[start]
@@ -63,10 +62,13 @@ class ParityFilter:
         bounds, points = code_points(strings)
         previous = np.roll(points, 1)
         previous[bounds[:-1]] = 0
-        self._singles, self._pairs = (
-            np.bitwise_xor.reduceat(np.uint64(1) << (gram * np.uint32(0x9E3779B1) >> 26), bounds[:-1])
-            for gram in (points, points + previous * np.uint32(0x85EBCA6B))
-        )
+
+        def parities(grams: np.ndarray) -> np.ndarray:
+            bits = np.uint64(1) << (grams * np.uint32(0x9E3779B1) >> 26)
+            return np.bitwise_xor.reduceat(bits, bounds[:-1])
+
+        self._singles = parities(points)
+        self._pairs = parities(points + previous * np.uint32(0x85EBCA6B))
 
     def may_be_within(self, first: np.ndarray, second: np.ndarray, max_edits: int) -> np.ndarray:
         """For pairs of string numbers; false only where the distance is surely greater."""

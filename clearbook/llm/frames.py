@@ -46,8 +46,8 @@ def _memory(value: Column, kind: DataType) -> Column:
 def lookup(df: DataFrame, label: str) -> DataFrame:
     """Store a table, whose arrays must have elements of one size, as the lesser side of joins.
 
-    It is broadcast if its measured size allows. If not, it is merged; since it then comes from files
-    and not straight from an aggregation, adaptive execution can split hot keys of the other side.
+    It is broadcast if its measured size allows. If not, it is merged; since it then comes from
+    files and not straight from an aggregation, adaptive execution can split the join's hot keys.
     """
     stored = store(df, label)
     row_bytes = _memory(F.struct("*"), stored.schema)

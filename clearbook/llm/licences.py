@@ -3,7 +3,7 @@
 The words of all templates make one generalised suffix automaton. Each text streams through it once,
 which gives the longest template match ending at every word. Phrases are read off these matching
 statistics; long matches that follow each other in both the text and a template are chained into a
-span, whose coverage is the share of the template's words that it matched. The scan needs no shuffle.
+span, whose coverage is the share of the template's words that it matched. Nothing is shuffled.
 """
 
 from collections import defaultdict
@@ -123,7 +123,7 @@ class _Scanner:
         for number, own in matches.items():
             (label, _, is_phrase), size = self._templates[number], self._sizes[number]
             if is_phrase:
-                spans += [(label, True, one.last_word - size + 1, one.last_word, 1.0) for one in own]
+                spans += [(label, True, last - size + 1, last, 1.0) for last, _, _ in own]
                 continue
             notices += [
                 (covered, covered / size, label, first, tip.last_word)

@@ -99,7 +99,7 @@ def _class_hashes(text: str, max_edits: int) -> Column:
 def _across_blocks(
     crowded: DataFrame, found: DataFrame, max_edits: int, block_lines: int
 ) -> DataFrame:
-    """Let the lines of crowded buckets that are not yet `found` meet all their possible partners."""
+    """Let the lines of crowded buckets that are not yet `found` meet every possible partner."""
     members = (
         crowded.join(found.distinct().withColumn("found", F.lit(True)), _LINE, "left")
         .withColumn("part", F.explode(_class_hashes("text", max_edits)))
@@ -129,8 +129,10 @@ def _across_blocks(
     return _sweep(askers.unionByName(partners), max_edits)
 
 
-def _near_repeats(texts: DataFrame, lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """Those of some distinct `lines` that lie within `max_edits` of an earlier one, once or more."""
+def _near_repeats(
+    texts: DataFrame, lines: DataFrame, max_edits: int, block_lines: int
+) -> DataFrame:
+    """Those of some distinct `lines` within `max_edits` of an earlier one, each once or more."""
     probes = lines.select(*_LINE, F.posexplode("keys").alias("probe", "key"))
     probes = probes.withColumn("is_segment", F.col("probe") <= max_edits)
     buckets = (
@@ -159,7 +161,8 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, max_edits: int, block_line
     found = _sweep(candidates.withColumns(own_block), max_edits)
     if buckets.where("blocks > 1").isEmpty():
         return found
-    return found.union(_across_blocks(candidates.where("blocks > 1"), found, max_edits, block_lines))
+    crowded = candidates.where("blocks > 1")
+    return found.union(_across_blocks(crowded, found, max_edits, block_lines))
 
 
 def _repeats(docs: DataFrame, max_edits: int, min_chars: int, block_lines: int) -> DataFrame:

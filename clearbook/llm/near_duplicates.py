@@ -208,7 +208,8 @@ def near_duplicate_components(
     an id, which is kept with a null component. Rows that share an id are one node and share its
     fate. Other columns are ignored.
     """
-    require(0 < similarity <= 1 and 0 < miss_chance < 1, "similarity or miss_chance is out of range")
+    require(0 < similarity <= 1, "similarity must be above 0 and at most 1")
+    require(0 < miss_chance < 1, "miss_chance must lie between 0 and 1")
     require(shingle_words > 0 and block_docs > 0, "shingle_words and block_docs must be positive")
     texts = id_and_text(docs)
     sketches = texts.mapInArrow(

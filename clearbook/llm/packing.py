@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
 Documents are tokenized once and cut into pieces no longer than a window. One shuffle deals the
-pieces by hash to pools of bounded size, so neither a hot source nor a giant document loads one task,
-and the result does not depend on how the input is partitioned. In a pool, each window starts with
-the longest piece left; a subset-sum over the remaining lengths then fills it as far as possible.
+pieces by hash to pools of bounded size, so neither a hot source nor a giant document loads one
+task, and the result does not depend on how the input is partitioned. In a pool, each window starts
+with the longest piece left; a subset-sum over the remaining lengths fills it as far as possible.
 """
 
 from bisect import bisect_right, insort

@@ -1,9 +1,10 @@
 """The segmentation of a SentencePiece model as a best path in the max-plus semiring.
 
 Every occurrence of a piece in a text is an edge. In a unigram model an edge weighs its log
-probability. In a BPE model every edge weighs -1, and may follow another only if BPE leaves that very
-pair alone when it meets just their text. Exactly one path obeys this at every step: the segmentation
-that BPE itself arrives at (Berglund and van der Merwe, 2023). So one Viterbi pass serves both kinds.
+probability. In a BPE model every edge weighs -1, and may follow another only if BPE leaves that
+very pair alone when it meets just their text. Exactly one path obeys this at every step: the
+segmentation that BPE itself arrives at (Berglund and van der Merwe, 2023). So one Viterbi pass
+serves both kinds.
 """
 
 from collections.abc import Sequence
@@ -53,7 +54,7 @@ class PieceLattice:
         kinds = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         self._is_text = ~np.any([kind(ids) for kind in kinds], axis=0)
         self._unknown = model.unk_id()
-        self._pieces = [piece * int(use) for piece, use in zip(model.id_to_piece(ids), self._is_text)]
+        self._pieces = [model.id_to_piece(at) if self._is_text[at] else "" for at in ids]
         self._ids = {piece: number for number, piece in enumerate(self._pieces) if piece}
         self._lengths = np.array([len(piece) or 1 for piece in self._pieces])
         self.longest = int(self._lengths.max())
@@ -97,7 +98,7 @@ class PieceLattice:
         return (last == second) & (pieces_found == 1 + (first != self._unknown))
 
     def _step_weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The weight of each piece after the one before it; minus infinity where it cannot follow."""
+        """The weight of each piece after the one before it; minus infinity if it cannot follow."""
         if self._pair_verdicts is None:
             return self._weights[pieces]
         pairs = previous.astype(np.int64) << 31 | pieces
@@ -113,7 +114,7 @@ class PieceLattice:
     def _forward(
         self, bounds: np.ndarray, points: np.ndarray, entries: Sequence[int] | int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best score up to each position of some walled texts, and the last piece on the way."""
+        """The best score up to each position of some walled texts, and the last piece there."""
         depths = np.arange(len(points)) - bounds[owners(bounds)]
         starts, pieces = self._edges(points, np.delete(np.arange(len(points)), bounds[1:] - 1))
         depths = depths.astype(np.min_scalar_type(depths.max()))[starts]
@@ -193,7 +194,8 @@ class PieceLattice:
         entries, exits = self.states(before, text), self.states(text, after)
         inner = self.words([text[self.longest : -self.longest]])[0].values
         if len(inner) > 2:
-            text = text[: self.longest] + inner[0].as_py() + inner[-1].as_py() + text[-self.longest :]
+            outer_words = inner[0].as_py() + inner[-1].as_py()
+            text = text[: self.longest] + outer_words + text[-self.longest :]
         bounds, points = code_points([text[entry.after :] + _WALL for entry in entries])
         scores, lasts = self._forward(bounds, points, [entry.piece for entry in entries])
         pieces, inside, _ = np.array(exits).T

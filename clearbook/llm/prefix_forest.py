@@ -2,8 +2,8 @@
 
 In each tree a vector is a long string of bits, one per random hyperplane, and the tree is just the
 sorted array of these strings: a prefix is a range of it. A query descends every tree to its longest
-matching prefix. All trees then ascend in step, one bit at a time, until enough candidates are found.
-The candidates are scored exactly.
+matching prefix. All trees then ascend in step, one bit at a time, until there are enough
+candidates. These are scored exactly.
 
 Every shard has its own forest, and measures on a sample of its vectors how many candidates are
 enough for the recall asked for: few where vectors cluster, many where they are spread evenly.
@@ -37,12 +37,11 @@ class PrefixForest:
     def strings(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its hash string in each tree."""
         bits = 1 << np.arange(HASH_BITS)
-        return np.column_stack(
-            [tree << HASH_BITS | (vectors @ own > 0) @ bits for tree, own in enumerate(self._planes)]
-        )
+        strings = np.column_stack([(vectors @ planes > 0) @ bits for planes in self._planes])
+        return np.arange(len(self._planes)) << HASH_BITS | strings
 
     def _unmatched_bits(self, strings: np.ndarray) -> np.ndarray:
-        """Per tree, the bits beyond the longest prefix match, which is with a neighbour in order."""
+        """Per tree, the bits beyond the longest prefix match, which a sorted neighbour gives."""
         place = np.searchsorted(self._sorted, strings)
         neighbours = self._sorted.take([place - 1, place], mode="clip")
         return np.frexp((neighbours ^ strings).min(axis=0))[1]
@@ -52,7 +51,7 @@ class PrefixForest:
         unmatched, seen = self._unmatched_bits(strings), np.zeros(self._size, bool)
         for dropped in range(unmatched.min(), HASH_BITS + 1):
             prefixes = strings[unmatched <= dropped] >> dropped
-            low, high = np.searchsorted(self._sorted, [prefixes << dropped, prefixes + 1 << dropped])
+            low, high = np.searchsorted(self._sorted, np.array([prefixes, prefixes + 1]) << dropped)
             rows = self._rows[ranges(low, high - low)]
             new = distinct(rows[~seen[rows]])
             seen[new] = True
@@ -72,7 +71,7 @@ class PrefixForest:
 def candidates_for_recall(
     forest: PrefixForest, vectors: np.ndarray, k: int, recall: float, probes: int
 ) -> int:
-    """The fewest candidates with which up to `probes` rows find `recall` of their true neighbours."""
+    """The fewest candidates with which up to `probes` rows find `recall` of their neighbours."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     sample = np.random.default_rng(0).permutation(len(units))[:probes]
     needed = []

@@ -90,7 +90,9 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Where each piece of `docs` lies in sequences of 4096 tokens, with a checksum of its ids."""
     pieces = pack_documents(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_documents(
@@ -114,7 +116,7 @@ def sentence_piece_round_trip(
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no other continues or repeats, as ChatML with the spans to train on."""
+    """The conversations that no other continues or repeats, as ChatML with spans to train on."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 

@@ -94,7 +94,8 @@ def _transfer(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         lattice = lattice or PieceLattice(model)
         chunks = batch.select(["before", "text", "after"]).to_pylist()
         matrices = [lattice.transfer_matrix(**chunk).tolist() for chunk in chunks]
-        reaches = [[end.after for end in lattice.states(one["text"], one["after"])] for one in chunks]
+        exits = (lattice.states(chunk["text"], chunk["after"]) for chunk in chunks)
+        reaches = [[state.after for state in states] for states in exits]
         columns = [batch["row"], batch["chunk"], matrices, reaches]
         yield pa.record_batch(columns, [*_CHUNK, "matrix", "reaches"])
 

@@ -22,7 +22,7 @@ _TILE = ["dims", "shard", "block"]
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and, as doubles, `embedding` of the rows that have both and only finite components."""
+    """`vec_id` and `embedding`, as doubles, of the rows with both and only finite components."""
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
     return vectors.where(F.col("vec_id").isNotNull() & is_finite).select(
@@ -39,8 +39,8 @@ def ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def ranked(hits: DataFrame, k: int) -> DataFrame:
     """The `k` best hits of each query, with ties going to the smaller id."""
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    numbered = hits.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return numbered.where(F.col("rank") <= k)
+    rank = F.row_number().over(by_score).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 class Tiling:

@@ -16,7 +16,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu é ü".split()
 def prose(words: int, seed: int) -> str:
     """Made-up words; texts of different seeds have practically no phrase in common."""
     choose = random.Random(seed)
-    return " ".join("".join(choose.choices(SYLLABLES, k=choose.randint(1, 3))) for _ in range(words))
+    sizes = (choose.randint(1, 3) for _ in range(words))
+    return " ".join("".join(choose.choices(SYLLABLES, k=size)) for size in sizes)
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

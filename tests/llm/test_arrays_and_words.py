@@ -21,7 +21,10 @@ PATTERNS = {
 
 
 @repeatable
-@given(st.lists(st.none() | st.text("aaaaAb1Éé😀\0.\xa0 \n", max_size=40)), st.sampled_from([*PATTERNS]))
+@given(
+    st.lists(st.none() | st.text("aaaaAb1Éé😀\0.\xa0 \n", max_size=40)),
+    st.sampled_from([*PATTERNS]),
+)
 def test_words_hash_alike_exactly_if_they_are_alike(texts, kinds):
     words = Words.of(pa.array(texts, pa.string()), kinds)
     expected = [re.findall(PATTERNS[kinds], (text or "").replace("A", "a")) for text in texts]

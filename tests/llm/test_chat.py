@@ -73,10 +73,11 @@ def test_spans_mark_what_the_trained_role_says(spark):
 
 def test_odd_rows(spark):
     long = "word " * 300_000
-    rows = [(1, None, "me", "last"), (1, 7, None, None), (1, 7, None, None), (None, 0, "me", "lost")]
+    rows = [(1, None, "me", "last"), *[(1, 7, None, None)] * 2, (None, 0, "me", "lost")]
     rows += [(2, 0, "ab", "c"), (3, 0, "a", "bc"), (4, 0, "me", long), (5, 0, "me", f"{long}!")]
-    rows += [(conv_id, 0, "me", text) for conv_id, texts in ((6, "xy"), (7, "yx")) for text in texts]
-    logged = with_columns_named(log_of(spark, rows), "segment", "digest", "offset", "part", "n_turns")
+    rows += [(6, 0, "me", "x"), (6, 0, "me", "y"), (7, 0, "me", "y"), (7, 0, "me", "x")]
+    clashing = ("segment", "digest", "offset", "part", "n_turns")
+    logged = with_columns_named(log_of(spark, rows), *clashing)
     texts = whole_texts(format_conversations(logged, PLAIN))
     assert texts.pop(6) in ("[me]x;[me]y;", "[me]y;[me]x;")
     assert texts == {

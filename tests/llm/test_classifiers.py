@@ -1,4 +1,4 @@
-"""Both classifiers, by held-out accuracy. The insults and the junk here are made up for the tests."""
+"""Both classifiers, by held-out accuracy. The insults and the junk are made up for the tests."""
 
 import random
 import zlib
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from clearbook.llm import queries
 from clearbook.llm.frames import read_corpus_table
-from clearbook.llm.quality import DIMENSIONS, fit_quality, fit_temperature, keep_good, pool, word_vectors
+from clearbook.llm.quality import (
+    DIMENSIONS,
+    fit_quality,
+    fit_temperature,
+    keep_good,
+    pool,
+    word_vectors,
+)
 from clearbook.llm.supervision import is_held_out, labelled_sample, sigmoid
 from clearbook.llm.toxicity import counterfactuals, drop_toxic, fit_toxicity
 from clearbook.sources.tables import table_path
@@ -39,7 +46,7 @@ def test_held_out_documents_are_classified_well(spark, query, label, threshold):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    tested = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    tested = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     rare, common = sorted((0, 1), key=lambda value: sum(real == value for real, _ in tested))
     assert np.mean([guess == rare for real, guess in tested if real == rare]) > 0.8
     assert np.mean([guess == common for real, guess in tested if real == common]) > 0.99
@@ -109,7 +116,9 @@ def test_toxicity_of_odd_rows(spark):
 
 def test_quality_of_odd_rows(spark):
     texts = [prose(random.Random(n).randint(20, 400), n) for n in range(300)]
-    examples = [(text, 1) if n % 3 else (text.replace(" ", " ## "), 0) for n, text in enumerate(texts)]
+    examples = [
+        (text, 1) if n % 3 else (text.replace(" ", " ## "), 0) for n, text in enumerate(texts)
+    ]
     docs, labels = labelled(spark, [*examples, (None, 0), ("", None)])
     model = fit_quality(with_columns_named(docs.union(docs), "label", "features"), labels)
     good = [(1, prose(50, -1)), (1, prose(50, -1)), (None, prose(50, -2)), (2, prose(300_000, -3))]

@@ -13,7 +13,11 @@ from clearbook.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
 from tests.support import assert_same_rows, rows_of
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def spans_of(spark, texts, *arguments):
@@ -24,7 +28,8 @@ def spans_of(spark, texts, *arguments):
 def test_matching_statistics_and_their_places():
     choose = random.Random(0)
     for _ in range(200):
-        sequences = ["012", *("".join(choose.choices("012", k=choose.randint(1, 9))) for _ in range(3))]
+        sizes = (choose.randint(1, 9) for _ in range(3))
+        sequences = ["012", *("".join(choose.choices("012", k=size)) for size in sizes)]
         text = "".join(choose.choices("012", k=25))
         automaton = SuffixAutomaton([[*map(int, sequence)] for sequence in sequences])
         found = automaton.matching_statistics(np.array([*map(int, text)]), np.arange(25) > 0)
@@ -50,8 +55,9 @@ def test_the_corpus_has_its_phrases_where_a_plain_search_finds_them(spark, corpu
             for at in range(len(words))
             if words[at : at + len(phrase.split())] == phrase.split()
         }
-        ends, labels = (min(found, default=None), max(found, default=None)), sorted({*found.values()})
-        expected.append((doc_id, len(words), len(found), *ends, ",".join(labels)))
+        ends = min(found, default=None), max(found, default=None)
+        labels = ",".join(sorted({*found.values()}))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
     rows = queries.licence_findings(spark, corpus).collect()
     assert_same_rows([row[:6] for row in rows], expected)
     assert all({*row.base_labels.split(",")} - {""} <= {*row.labels.split(",")} for row in rows)
@@ -62,7 +68,7 @@ def test_the_corpus_has_its_phrases_where_a_plain_search_finds_them(spark, corpu
 def test_each_notice_is_told_from_those_that_it_resembles(spark):
     found = spans_of(spark, [f"{prose(7, 0)}\n# {notice.text.upper()}" for notice in NOTICES])
     for notice, spans in zip(NOTICES, found):
-        assert [(span[0], span[2], span[4]) for span in spans if not span[1]] == [(notice.label, 7, 1)]
+        assert [span[::2] for span in spans if not span[1]] == [(notice.label, 7, 1)]
 
 
 def test_matches_are_chained_across_edits_but_not_out_of_order_or_far_apart(spark):
@@ -89,8 +95,8 @@ def test_phrases_count_where_they_overlap_but_never_span_two_texts(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "CC-BY-NC"), (3, "CC-BY-NC"), (None, "cc_by/nc"), (4, "cc by ncé")]
-    rows.append((5, f"{'the of ' * 200_000}under\nthe MIT License."))
+    rows = [(1, None), (2, ""), (3, "CC-BY-NC"), (3, "CC-BY-NC"), (None, "cc_by/nc")]
+    rows += [(4, "cc by ncé"), (5, f"{'the of ' * 200_000}under\nthe MIT License.")]
     scanned = scan_licences(with_columns_named(documents_of(spark, rows), "spans", "n_words"))
     assert_same_rows(
         scanned.select("doc_id", "n_words", "spans.first_word"),

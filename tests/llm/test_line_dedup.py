@@ -25,7 +25,8 @@ def levenshtein(first, second):
 def damaged(line, edits, choose):
     for _ in range(edits):
         at = choose.randint(0, len(line))
-        line = line[:at] + choose.choice(["", "a", "b", "é", "😀"]) + line[at + choose.randint(0, 1) :]
+        new = choose.choice(["", "a", "b", "é", "😀"])
+        line = line[:at] + new + line[at + choose.randint(0, 1) :]
     return line
 
 
@@ -35,9 +36,10 @@ def one_line_at_a_time(rows, max_edits, is_near):
         lines, exact, near = text.split("\n"), [], []
         for number, line in enumerate(lines):
             lengths = range(max(20, len(line) - max_edits), len(line) + max_edits + 1)
+            earlier = (old for length in lengths for old in by_length[length])
             if line.strip() and line in by_length[len(line)]:
                 exact.append(number)
-            elif len(line) >= 20 and any(is_near(line, old) for n in lengths for old in by_length[n]):
+            elif len(line) >= 20 and any(is_near(line, old) for old in earlier):
                 near.append(number)
             by_length[len(line)].add(line)
         kept = [line for number, line in enumerate(lines) if number not in exact + near]

@@ -27,7 +27,7 @@ def by_all_pairs(rows, similarity):
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
-        if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(similarity):
+        if shared and Fraction(shared, len(sets[a] | sets[b])) >= Fraction(similarity):
             low, high = sorted((component[a], component[b]))
             component = {doc: low if own == high else own for doc, own in component.items()}
     return [(doc, len(sets[doc]), own, doc == own) for doc, own in component.items()]
@@ -122,7 +122,8 @@ def test_minima_and_maxima_both_estimate_the_similarity():
 
 def test_components_of_long_chains_and_a_hub(spark, either_join):
     shuffled = random.Random(0).sample(range(100, 160), 60)
-    links = [*pairwise(range(40)), *pairwise(shuffled), *((999, n) for n in range(200, 400)), (7, 7)]
+    hub = ((999, n) for n in range(200, 400))
+    links = [*pairwise(range(40)), *pairwise(shuffled), *hub, (7, 7)]
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 160)]
     expected += [(n, 200) for n in [*range(201, 400), 999]]
     assert_same_rows(connected_components(frame(spark, "a long, b long", links)), expected)

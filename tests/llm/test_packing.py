@@ -56,7 +56,7 @@ def test_every_id_of_the_corpus_lies_in_one_piece_with_little_padding(spark, cor
 
 @pytest.mark.parametrize("name", [queries.PACKING_VOCABULARY, "byte_bpe_50k.json"])
 def test_word_by_word_gives_the_ids_of_whole_texts(name):
-    parts = [*"aZéÉßİΣǰ梦😀1.,!'\0\x1c\x85\xa0́̌\t\n   ", "J", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZéÉßİΣǰ梦😀1.,!'\0\x1c\x85\xa0\u0301\u030c\t\n   J", "'s", "the", "<|endoftext|>"]
     choose, file = random.Random(0), vocabulary_path(name)
     texts = ["".join(choose.choices(parts, k=choose.randint(0, 30))) for _ in range(5000)]
     encode = text_encoder(Path(file).read_text(encoding="utf-8"))

@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     *kept, pieces = stage_results(spark, docs, corpus)
     assert all(stage.dtypes == docs.dtypes for stage in kept)
     harmless, good, by_line, distinct = ({row.doc_id: row for row in df.collect()} for df in kept)
-    assert docs.count() > len(harmless) and set(harmless) > set(good) > set(by_line) >= set(distinct)
+    assert docs.count() > len(harmless)
+    assert set(harmless) > set(good) > set(by_line) >= set(distinct)
 
     labels = table_rows(corpus, "labels", "doc_id", "quality", "toxic")
     clean = [doc_id in good for doc_id, quality, toxic in labels if quality and not toxic]
@@ -68,7 +69,7 @@ def test_a_reflowed_copy_passes_the_line_stage_and_falls_at_the_next(spark, corp
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, name, stage):
     texts = dict(table_rows(corpus, "documents", "doc_id", "text"))
     labels = table_rows(corpus, "labels", "doc_id", "quality", "toxic")
-    clean = [texts[doc].replace("\n", " ") for doc, quality, toxic in labels if quality and not toxic]
+    clean = [texts[doc].replace("\n", " ") for doc, good, toxic in labels if good and not toxic]
     blank = [(1, None), (2, "")]
     rows = [(3, clean[0]), (3, clean[0]), (None, clean[1]), (4, " ".join(clean[2:30] * 10))]
     clashing = ("row", "original", "n_lines", "exact_repeats", "kept", "score", "pool")

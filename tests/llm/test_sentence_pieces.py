@@ -52,7 +52,8 @@ def test_a_unigram_model_gets_a_path_with_the_best_score(spark, library, tmp_pat
     unigram = SentencePieceProcessor(model_file=str(file))
     texts = [prose(100, seed).replace(" ", " " * (seed % 2)) for seed in range(6)]
     assert unigram.encode(texts) != library.encode(texts)
-    for doc_id, ids in rows_of(encode_documents(documents_of(spark, enumerate(texts)), str(file), 64)):
+    docs = documents_of(spark, enumerate(texts))
+    for doc_id, ids in rows_of(encode_documents(docs, str(file), 64)):
         assert unigram.decode(ids) == texts[doc_id]
         assert sum(unigram.get_score(ids)) == sum(unigram.get_score(unigram.encode(texts[doc_id])))
 
@@ -84,7 +85,7 @@ def test_decoding_odd_ids(spark, model_file, library):
         (None, None),
         ([], ""),
         ([library.bos_id(), *word, library.eos_id()], "word"),
-        ([*word, half_a_character], "word�"),
+        ([*word, half_a_character], "word\ufffd"),
         ([*word, None, -1, 10**6], library.decode([*word, 0, 0, 0])),
     ]
     lists = frame(spark, "ids array<int>", [(ids,) for ids, _ in cases])

@@ -27,7 +27,8 @@ def best_of_all(scores, query_ids, k):
     hits = []
     for query in query_ids:
         order = [at for at in np.argsort(-scores[query], kind="stable").tolist() if at != query]
-        hits += [(query, rank, at, scores[query, at].item()) for rank, at in enumerate(order[:k], 1)]
+        for rank, at in enumerate(order[:k], start=1):
+            hits.append((query, rank, at, scores[query, at].item()))
     return hits
 
 
@@ -43,7 +44,7 @@ def assert_recall(found, matrix, query_ids):
     exact = best_of_all(cosines, query_ids, 5)
     assert sorted(hit[:2] for hit in found) == [hit[:2] for hit in exact]
     assert sorted(found) == sorted(found, key=lambda hit: (hit[0], -hit[3], hit[2]))
-    assert [hit[3] for hit in found] == pytest.approx([cosines[hit[::2]] for hit in found], abs=1e-12)
+    assert all(abs(hit[3] - cosines[hit[::2]]) < 1e-12 for hit in found)
     assert len({hit[::2] for hit in found} & {hit[::2] for hit in exact}) >= 0.9 * len(exact)
 
 
@@ -95,7 +96,7 @@ def test_bounds_prune_most_balls_and_a_shared_kth_score_prunes_more():
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     big = 2.0**30
-    vectors = vectors_of(spark, [(0, [big, 1.0]), (1, [big, 0.0]), (2, [big, 1.0]), (3, [1e300, 0.0])])
+    vectors = vectors_of(spark, enumerate([[big, 1.0], [big, 0.0], [big, 1.0], [1e300, 0.0]]))
     found = top_inner_products(vectors, vectors.where("vec_id = 0"), scale=1)
     assert_same_rows(found, [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60)])
 
@@ -109,7 +110,8 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
 )
 def test_odd_rows(spark, search, hits):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [-1e-200, 0.0])]
-    vectors = vectors_of(spark, [*rows, (4, [0.0, 0.0]), (94, [1.0, 0.0, 0.0]), (95, []), *UNUSABLE])
+    rows += [(4, [0.0, 0.0]), (94, [1.0, 0.0, 0.0]), (95, []), *UNUSABLE]
+    vectors = vectors_of(spark, rows)
     found = search(vectors, vectors.where("vec_id = 0 or vec_id >= 90 or vec_id is null"))
     assert_same_rows(found, [(0, rank, *hit) for rank, hit in enumerate(hits, 1)])
 
