@@ -36,7 +36,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     shortened = F.size("exact_repeats") + F.size("near_repeats") > 0
     revised = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        revised = revised.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        revised = revised.withField("n_chars", length)
     return (
         cleaned.where(~shortened | F.col("text").rlike(r"\S"))
         .select(F.when(shortened, revised).otherwise(F.col("original")).alias("row"))
