@@ -3,8 +3,9 @@
 A plain sum of doubles depends on the order of its rows, so two equal totals can differ in their
 last digits and rank or compare differently from run to run. Here each amount is split into whole
 cents and a remainder. Doubles add whole numbers exactly, so totals of two-decimal amounts are
-exact in any order up to 2**53 cents, beyond which a double holds no cents anyway. The remainder
-carries what a decimal cast would lose or fail on: finer digits, huge values, infinity and NaN.
+exact in any order up to 2**53 cents, a total of about 9e13. Beyond that a double holds no cents,
+and the last digits depend on the order again. The remainder carries what a decimal cast would lose
+or fail on: finer digits, huge values, infinity and NaN.
 
 An `amount` argument is a column name or a SQL expression.
 """

@@ -24,6 +24,12 @@ def utc_date(column: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
 
 
+def cut_down(column: str, span: timedelta) -> Column:
+    """The start of the UTC minute, hour or other `span` in which a timestamp lies."""
+    moment = F.unix_micros(column)
+    return F.timestamp_micros(moment - F.pmod(moment, F.lit(micros(span))))
+
+
 def utc_hour(column: str) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return F.pmod(F.floor(F.unix_seconds(column) / 3_600), F.lit(24)).cast("int")
@@ -37,8 +43,3 @@ def micros_between(earlier: str, later: str) -> Column:
 def micros(span: timedelta) -> int:
     """A span of time in the unit of `micros_between`."""
     return span // timedelta(microseconds=1)
-
-
-def interval(span: timedelta) -> str:
-    """A span of time as windows and watermarks take it."""
-    return f"{micros(span)} microseconds"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearbook.functions import money
+from clearbook.functions.text import is_one_of
 from clearbook.operators.ranking import top_per_group, top_rows
 from clearbook.operators.skew import find_hot_keys, piece_count
 
@@ -55,17 +56,24 @@ def combine_totals(totals: DataFrame, key: str) -> DataFrame:
 
 
 def salted_totals(df: DataFrame, key: str) -> DataFrame:
-    """`direct_totals` in two stages: hot keys are totalled in pieces, which are then combined.
+    """`direct_totals` with a second stage for hot keys, whose subtotals first meet in pieces.
 
-    All rows of an input task go to the same piece, so the task still sends one subtotal per key.
+    All rows of an input task go to the same piece, so the first shuffle is no larger than that of
+    the direct totals. It is run once, and all other keys are finished after it.
     """
-    salt = F.spark_partition_id() % piece_count(key, find_hot_keys(df, key))
+    hot_keys = find_hot_keys(df, key)
+    if not hot_keys:
+        return direct_totals(df, key)
+    salt = F.spark_partition_id() % piece_count(key, hot_keys)
+    # As an aggregate, the mark cannot be pushed down to give each branch a scan of its own.
+    is_hot = F.max(is_one_of(key, hot_keys)).alias("is_hot")
     per_piece = (
         df.select(key, "amount", salt.alias("_salt"))
         .groupBy(key, "_salt")
-        .agg(money.total().alias("total"), F.count("*").alias("n"))
+        .agg(money.total().alias("total"), F.count("*").alias("n"), is_hot)
     )
-    return combine_totals(per_piece, key)
+    finished = per_piece.where("not is_hot").select(key, "total", "n")
+    return finished.unionByName(combine_totals(per_piece.where("is_hot"), key))
 
 
 def totals_reports(totals: DataFrame) -> list[DataFrame]:

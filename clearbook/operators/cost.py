@@ -21,7 +21,6 @@ class Cost:
     largest_task_rows: int
     shuffles: int
     broadcasts: int
-    sorts: int
     shuffled_rows: int
     shuffled_bytes: int
     broadcast_bytes: int
@@ -88,7 +87,6 @@ def measure(plan: Callable[[], DataFrame | list[DataFrame]]) -> Cost:
         largest_task_rows=max(result.largest or 0 for result in results),
         shuffles=len(shuffles),
         broadcasts=len(broadcasts),
-        sorts=len(nodes["SortExec"]),
         shuffled_rows=_metric(shuffles, "shuffleRecordsWritten"),
         shuffled_bytes=_metric(shuffles, "shuffleBytesWritten"),
         broadcast_bytes=_metric(broadcasts, "dataSize"),

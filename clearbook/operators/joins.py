@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +22,8 @@ STRATEGIES = ("auto", "broadcast", "merge", "salted", "split")
 KEY_LIST_ALLOWANCE = 8
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    strategy: str = "auto",
-    keys_like: DataFrame | None = None,
-    pieces: int | None = None,
-) -> DataFrame:
+@dataclass(frozen=True)
+class LookupJoin:
     """An inner or left join on `key`. Every strategy gives the rows of the plain join.
 
     - `auto`: `broadcast` if the lookup is within the session's threshold, else `salted`.
@@ -39,29 +34,60 @@ def lookup_join(
       otherwise, and repeats only the lookup rows of hot keys.
     - `split`: joins the rows of hot keys by broadcast and all others by sort-merge.
 
-    Finding hot keys takes a scan of the key column. If `facts` is costly to compute, pass a
-    cheaper frame with about the same keys, such as the table it came from, as `keys_like`.
+    Without hot keys, `salted` and `split` are `merge`. Finding them takes one scan of the key
+    column, however many strategies are run. If `facts` is costly to compute, pass a cheaper frame
+    with about the same keys, such as the table it came from, as `keys_like`.
     """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"Unknown join strategy {strategy!r}; choose one of {STRATEGIES}.")
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}.")
-
-    if strategy == "merge":
-        return facts.join(lookup.hint("merge"), key, how)
-    if strategy in ("auto", "broadcast"):
-        if _is_small(lookup) if strategy == "auto" else fits_broadcast(lookup):
-            return facts.join(F.broadcast(lookup), key, how)
-        log.info("The lookup table is too large to broadcast; hot keys of %s are salted", key)
-
-    hot_keys = find_hot_keys(facts if keys_like is None else keys_like, key)
-    if not hot_keys:
-        return lookup_join(facts, lookup, key, how, "merge")
-    if strategy == "split":
-        return _split_join(facts, lookup, key, how, hot_keys)
-    if pieces:
-        hot_keys = dict.fromkeys(hot_keys, pieces)
-    return _salted_join(facts, lookup, key, how, hot_keys)
+
+    facts: DataFrame
+    lookup: DataFrame
+    key: str
+    how: str = "inner"
+    keys_like: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.how not in ("inner", "left"):
+            raise ValueError(f"A lookup join is 'inner' or 'left', not {self.how!r}.")
+
+    @cached_property
+    def hot_keys(self) -> HotKeys:
+        """The hot values of the key."""
+        return find_hot_keys(self.facts if self.keys_like is None else self.keys_like, self.key)
+
+    def resolve(self, strategy: str) -> str:
+        """The strategy that runs when this one is asked for."""
+        if strategy not in STRATEGIES:
+            raise ValueError(f"Unknown join strategy {strategy!r}; choose one of {STRATEGIES}.")
+        if strategy in ("auto", "broadcast"):
+            if _is_small(self.lookup) if strategy == "auto" else fits_broadcast(self.lookup):
+                return "broadcast"
+            log.info("The lookup table on %s is too large to broadcast", self.key)
+            strategy = "salted"
+        return strategy if strategy == "merge" or self.hot_keys else "merge"
+
+    def run(self, strategy: str, pieces: int | None = None) -> DataFrame:
+        """The joined rows."""
+        facts, lookup, key, how = self.facts, self.lookup, self.key, self.how
+        strategy = self.resolve(strategy)
+        if strategy in ("broadcast", "merge"):
+            return facts.join(lookup.hint(strategy), key, how)
+        if strategy == "split":
+            return _split_join(facts, lookup, key, how, self.hot_keys)
+        hot_keys = dict.fromkeys(self.hot_keys, pieces) if pieces else self.hot_keys
+        return _salted_join(facts, lookup, key, how, hot_keys)
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    strategy: str = "auto",
+    keys_like: DataFrame | None = None,
+    pieces: int | None = None,
+) -> DataFrame:
+    """The rows of a `LookupJoin` by one strategy."""
+    return LookupJoin(facts, lookup, key, how, keys_like).run(strategy, pieces)
 
 
 def _is_small(lookup: DataFrame) -> bool:
@@ -133,16 +159,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def as_key_list(keys: DataFrame) -> DataFrame:
+    """Mark the keys by which a large table is filtered for a broadcast, if they fit."""
     fits = fits_broadcast(keys, KEY_LIST_ALLOWANCE * broadcast_threshold(keys.sparkSession))
-    return null_safe_join(table, F.broadcast(keys) if fits else keys, keys.columns, how)
+    return F.broadcast(keys) if fits else keys
 
 
 def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table whose key is in `keys`, a frame of key columns. Null is a key."""
-    return _filter_by_keys(table, keys, "left_semi")
+    return null_safe_join(table, as_key_list(keys), keys.columns, "left_semi")
 
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(table, keys, "left_anti")
+    return null_safe_join(table, as_key_list(keys), keys.columns, "left_anti")

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clearbook.functions import money
-from clearbook.operators.joins import with_keys
 from clearbook.schemas import extended
 
 
-def ledger_schema(key: StructField) -> StructType:
+def ledger_schema(*keys: StructField) -> StructType:
     """The columns of a ledger after `with_amounts`."""
     return extended(
-        StructType([key]),
+        StructType(list(keys)),
         row_count=LongType(),
         transaction_count=LongType(),
         success_count=LongType(),
@@ -47,17 +46,16 @@ def _contributions() -> dict[str, Column]:
     }
 
 
-def ledger_entries(signed: DataFrame, key: str) -> DataFrame:
+def ledger_entries(signed: DataFrame, *keys: str) -> DataFrame:
     """Per key, the net effect of valid transactions that carry a `sign` of 1 or -1."""
     sums = (F.sum(F.col("sign") * value).alias(name) for name, value in _contributions().items())
-    return signed.groupBy(key).agg(*sums)
+    return signed.groupBy(*keys).agg(*sums)
 
 
-def post_entries(ledger: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """The new ledger rows of the keys that have entries. A key left empty has `row_count` 0."""
-    affected = with_keys(ledger, entries.select(key))
+def post_entries(affected: DataFrame, entries: DataFrame, *keys: str) -> DataFrame:
+    """The `affected` ledger rows after their entries. A key left empty has `row_count` 0."""
     both = affected.select(*entries.columns).unionByName(entries)
-    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in _contributions()))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _contributions()))
 
 
 def with_amounts(ledger: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions.text import is_one_of
-from clearbook.operators.joins import null_safe_join, with_keys
+from clearbook.operators.joins import null_safe_join
 from clearbook.operators.ranking import top_per_group
 from clearbook.operators.skew import find_hot_keys, piece_count
 from clearbook.operators.validation import valid_rows
@@ -86,10 +86,10 @@ def current_on_each_side(columns: Sequence[str], **sides: DataFrame) -> DataFram
 def version_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered versions that are new or beat the stored one. Both sides hold one row per id.
 
-    `previous` is the displaced version, null for a new id. The stored table is cut down to the
-    delivered ids first, so it is scanned but not shuffled while those ids can be broadcast.
+    `previous` is the displaced version, null for a new id. Both sides are shuffled, so cut the
+    stored table down to the delivered ids first.
     """
-    previous = with_keys(stored, delivered.select(ID)).select(ID, version().alias("previous"))
+    previous = stored.select(ID, version().alias("previous"))
     paired = null_safe_join(delivered, previous, [ID], "left")
     return paired.where(F.isnull("previous") | (version() > F.col("previous")))
 

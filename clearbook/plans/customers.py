@@ -1,22 +1,27 @@
-"""Taking in a newer export of customers: merging it, and releasing the payments it explains."""
+"""Taking in a newer export of customers: merging it, and updating the payments it concerns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from clearbook.functions import money
 from clearbook.functions.text import is_blank
-from clearbook.operators.joins import match_customers, with_keys, without_keys
-from clearbook.operators.reconcile import require_unique
+from clearbook.operators.aggregates import CUSTOMER_KEYS, combine_totals, direct_totals
+from clearbook.operators.joins import lookup_join, match_customers, with_keys, without_keys
+from clearbook.operators.reconcile import diff_totals, require_empty, require_unique
 from clearbook.operators.validation import invalid_rows
 from clearbook.operators.versions import ID, current_versions, latest_per_key
 from clearbook.plans import sql
 from clearbook.plans.etl import UNMAPPED_COLUMNS, UNMAPPED_OUTPUT, VALID_OUTPUT, VALID_TRANSACTION
 from clearbook.schemas import CUSTOMER, CUSTOMER_DETAILS, TRANSACTION, extended
 from clearbook.scratch import materialize, new_folder, reused
+from clearbook.sources.folder_table import FolderTable
 from clearbook.sources.journal import Journal
-from clearbook.sources.layout import grouped_by_folder
+from clearbook.sources.layout import as_folder_values, grouped_by_folder
 from clearbook.sources.numbered import KeyedTable
-from clearbook.sources.parquet import read_parquet, write_parquet
+from clearbook.sources.parquet import for_folders, read_parquet, write_parquet
 from clearbook.sources.tables import read_customer_export, read_table
 
 RETRIED = extended(VALID_TRANSACTION, is_mapped=BooleanType())
@@ -88,7 +93,8 @@ def release_unmapped(output: str, customers: DataFrame) -> DataFrame:
         resolved = retried.where("is_mapped").select(*VALID_TRANSACTION.names)
         published = read_parquet(spark, valid_path, VALID_TRANSACTION).select(ID)
         absent = without_keys(resolved, with_keys(published, resolved.select(ID)))
-        grouped_by_folder(absent, "province").write.parquet(valid_path, "append", "province")
+        grouped = for_folders(grouped_by_folder(absent, "province"), "province")
+        grouped.write.parquet(valid_path, "append", "province")
         write_parquet(retried.where("not is_mapped").select(*UNMAPPED_COLUMNS), unmapped_path)
 
     journal = Journal(spark, f"{output}/_release", RETRIED, apply)
@@ -115,6 +121,66 @@ def remap_unmapped_transactions(
     return retried.select(ID, "customer_id", "amount", is_resolved, "customer_name", "province")
 
 
+def relocate_customers(table: FolderTable, customers: DataFrame) -> DataFrame:
+    """Give transactions stored by province the names and provinces of `customers`, one row per id.
+
+    Only folders that lose, gain or rename rows are rewritten, and a rerun, even after a crash, ends
+    with the same store. Returns the figures of each folder. Fails if the store, as read back, has
+    another row count or total than before.
+    """
+    table.recover()
+    newer = as_folder_values(customers, "province").select(
+        "customer_id", F.struct("customer_name", "province").alias("new")
+    )
+    old = F.struct("customer_name", "province")
+    per_customer = materialize(
+        as_folder_values(table.read(), "province")
+        .groupBy(*CUSTOMER_KEYS)
+        .agg(F.count("*").alias("n"), money.total().alias("total"))
+        .join(newer, "customer_id", "left")
+        .withColumn("new", F.coalesce("new", old))
+    )
+    changed = per_customer.where(F.col("new") != old)
+    if not changed.isEmpty():
+        folders = changed.select(F.explode(F.array("province", "new.province")).alias("province"))
+        updates = changed.select("customer_id", "new").distinct()
+        rows = lookup_join(table.rows_in(folders), updates, "customer_id", "left")
+        details = {name: F.coalesce("new", old)[name] for name in ("customer_name", "province")}
+        table.rewrite(folders.distinct(), rows.withColumns(details))
+
+    after = materialize(direct_totals(as_folder_values(table.read(), "province"), "province"))
+    whole = (side.withColumn("store", F.lit(table.path)) for side in (per_customer, after))
+    differences = diff_totals(*(combine_totals(side, "store") for side in whole), "store")
+    require_empty(differences, "Relocating changed the rows or their total")
+
+    def rows_where_differs(name: str) -> Column:
+        return F.when(~F.col(name).eqNullSafe(F.col(f"new.{name}")), F.col("n"))
+
+    moved, renamed = rows_where_differs("province"), rows_where_differs("customer_name")
+    parts = [
+        per_customer.select("province", F.col("n").alias("rows_before"), moved.alias("moved_out")),
+        per_customer.select("new.province", moved.alias("moved_in"), renamed.alias("renamed_rows")),
+        after.withColumnRenamed("n", "rows_after"),
+    ]
+    counts = ("rows_before", "rows_after", "moved_in", "moved_out", "renamed_rows")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy("province").agg(*sums, F.max("total").alias("amount_after"))
+
+
+def relocate_moved_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the transactions by province, then move and rename them by the customer export."""
+    output = output or new_folder(spark, "relocation")
+    table = FolderTable(spark, output, VALID_TRANSACTION, "province")
+    if not table.recover():
+        raw = read_table(spark, data_dir, "raw_transactions")
+        master = read_table(spark, data_dir, "customer_master")
+        table.fill(lookup_join(current_versions(raw), master, "customer_id", keys_like=raw))
+    return relocate_customers(table, last_records(read_customer_export(spark, data_dir)))
+
+
 MERGED_CUSTOMERS_SQL = f"""
 WITH exported AS MATERIALIZED {sql.LAST_CUSTOMER_RECORDS}
 SELECT e.*, CASE WHEN m.customer_id IS NULL THEN 'INSERTED'
@@ -130,3 +196,22 @@ SELECT transaction_id, t.customer_id, amount, e.customer_id IS NOT NULL AS is_re
 FROM (FROM {sql.CURRENT} ANTI JOIN customer_master USING (customer_id)) t
 LEFT JOIN {sql.LAST_CUSTOMER_RECORDS} e ON t.customer_id = e.customer_id
 """
+
+RELOCATED_FOLDERS_SQL = f"""
+WITH stored AS (
+    SELECT amount, nullif(m.province, '') AS old_folder,
+        nullif(if(e.customer_id IS NULL, m.province, e.province), '') AS new_folder,
+        old_folder IS DISTINCT FROM new_folder AS moved,
+        e.customer_id IS NOT NULL AND e.customer_name IS DISTINCT FROM m.customer_name AS renamed
+    FROM {sql.CURRENT} t JOIN customer_master m ON t.customer_id = m.customer_id
+    LEFT JOIN {sql.LAST_CUSTOMER_RECORDS} e ON t.customer_id = e.customer_id
+)
+SELECT province, count(*) FILTER (NOT is_after) AS rows_before,
+    count(*) FILTER (is_after) AS rows_after, count(*) FILTER (is_after AND moved) AS moved_in,
+    count(*) FILTER (NOT is_after AND moved) AS moved_out,
+    count(*) FILTER (is_after AND renamed) AS renamed_rows,
+    {sql.CENTS} FILTER (is_after) / 100 AS amount_after
+FROM (SELECT *, old_folder AS province, false AS is_after FROM stored
+    UNION ALL SELECT *, new_folder, true FROM stored)
+GROUP BY province
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearbook.functions import money
-from clearbook.functions.text import is_one_of
 from clearbook.operators.aggregates import name_customers
 from clearbook.operators.joins import without_keys
 from clearbook.operators.validation import invalid_rows
@@ -85,12 +84,13 @@ def rewrite_changed_days(
     )
     return (
         before.unionByName(after, allowMissingColumns=True)
+        .join(rewritten.withColumn("rewritten", F.lit(True)), DAY, "left")
         .groupBy("order_date")
         .agg(
             F.zeroifnull(F.max("rows_before")).alias("rows_before"),
             F.zeroifnull(F.max("rows_after")).alias("rows_after"),
             F.max("amount_after").alias("amount_after"),
-            F.bool_or(is_one_of(DAY, rewritten)).alias("rewritten"),
+            F.bool_or(F.isnotnull("rewritten")).alias("rewritten"),
         )
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -24,7 +24,7 @@ from clearbook.operators.validation import invalid_rows, valid_rows
 from clearbook.operators.versions import deduplicate_counting
 from clearbook.plans import sql
 from clearbook.schemas import CUSTOMER, CUSTOMER_DETAILS, TRANSACTION, TRANSACTION_COLUMNS, extended
-from clearbook.scratch import materialize, new_folder, reused
+from clearbook.scratch import materialize, new_folder, reused, reused_in_turn
 from clearbook.sources.csv_files import read_csv
 from clearbook.sources.layout import grouped_by_folder
 from clearbook.sources.parquet import list_folders, read_parquet, require_same_count, write_counted
@@ -32,7 +32,9 @@ from clearbook.sources.tables import read_customer_export, read_transaction_expo
 
 log = logging.getLogger(__name__)
 
+ERROR_OUTPUT = "error_records"
 VALID_OUTPUT, UNMAPPED_OUTPUT = "valid_transactions", "unmapped_records"
+SUMMARY_OUTPUT, RANKING_OUTPUT = "customer_summary", "top_customers"
 VALID_TRANSACTION = extended(
     TRANSACTION, customer_name=StringType(), created_at=TimestampType(), province=StringType()
 )
@@ -74,11 +76,11 @@ class _Outputs:
         self.rows_written: dict[str, int] = {}
 
     def write(
-        self, name: str, rows: DataFrame, amount: str = "amount", folder_column: str | None = None
+        self, folder: str, rows: DataFrame, amount: str = "amount", folder_column: str | None = None
     ) -> DataFrame:
-        path = f"{self._root}/{name}"
+        path, name = f"{self._root}/{folder}", folder.partition("/")[0]
         self.rows_written[name] = write_counted(rows, path, folder_column)
-        stored = read_parquet(rows.sparkSession, path, rows.schema)
+        stored = read_parquet(rows.sparkSession, path, rows.schema, folder_column)
         check = stored.agg(
             F.lit(name).alias("output_name"),
             F.lit(self.rows_written[name]).cast("bigint").alias("rows_written"),
@@ -95,25 +97,46 @@ class _Outputs:
         return report
 
 
-def _count_outcomes(matched: DataFrame, customers: DataFrame) -> dict[str, int]:
-    """The superseded, mapped and unmapped rows behind the joined transactions.
+def _with_record_counts(customers: DataFrame) -> DataFrame:
+    """The customer records, each with the number of `records` of its id."""
+    repeated = rows_per_key(customers, "customer_id", "records").where("records > 1")
+    return customers.join(repeated, "customer_id", "left").fillna({"records": 1})
+
+
+def _counting_outcomes(matched: DataFrame, outcomes: Observation) -> DataFrame:
+    """Count the `current` and `superseded` rows behind joined transactions as they are written.
 
     The join repeats a transaction once per record of its customer, which is divided out again.
     """
-    per_customer = (
-        matched.groupBy("customer_id", "is_mapped")
-        .agg(F.count("*").alias("rows"), F.sum("superseded_rows").alias("displaced"))
-        .join(rows_per_key(customers, "customer_id", "records"), "customer_id", "left")
-        .fillna({"records": 1})
-    )
-    current = F.expr("rows div records")
-    parts = {
-        "superseded": F.expr("displaced div records"),
-        "mapped": F.when(F.col("is_mapped"), current),
-        "unmapped": F.when(~F.col("is_mapped"), current),
-    }
-    sums = (F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items())
-    return per_customer.agg(*sums).first().asDict()
+    records = F.coalesce("records", F.lit(1))
+    counts = []
+    for name, rows in (("current", F.lit(1)), ("superseded", F.col("superseded_rows"))):
+        whole = F.sum(F.when(records == 1, rows))
+        shares = F.round(F.sum(F.when(records > 1, rows.cast("decimal(38, 18)") / records)))
+        counts.append((F.zeroifnull(whole) + F.zeroifnull(shares.cast("bigint"))).alias(name))
+    return matched.observe(outcomes, *counts)
+
+
+def summarise(valid: DataFrame) -> DataFrame:
+    """The customer summary of some valid transactions."""
+    return valid.groupBy(*CUSTOMER_KEYS).agg(*activity(), *latest_transaction())
+
+
+def rank(summary: DataFrame) -> DataFrame:
+    """The first three places of each province, in the order in which they are stored."""
+    places = top_customers(summary.select(*TOTALS_COLUMNS))
+    return places.orderBy("province", "rank_in_province", "customer_id")
+
+
+def etl_steps(
+    transactions: DataFrame, customers: DataFrame, rules: Sequence[str] = STANDARD_RULES
+) -> dict[str, DataFrame]:
+    """The main steps of the job, each straight from the inputs."""
+    raw = transactions.select(*TRANSACTION_COLUMNS)
+    current = deduplicate_counting(valid_rows(raw, rules))
+    matched = match_customers(current, customers.select(*CUSTOMER.names), keys_like=raw)
+    ranking = rank(summarise(matched.where("is_mapped")))
+    return {"deduplication": current, "customer matching": matched, "ranking": ranking}
 
 
 def run_etl(
@@ -121,6 +144,7 @@ def run_etl(
     customers: DataFrame,
     output: str,
     rules: Sequence[str] = STANDARD_RULES,
+    errors_folder: str = ERROR_OUTPUT,
 ) -> EtlResult:
     """Write the five outputs under `output`, replacing those of an earlier run, and verify them.
 
@@ -130,30 +154,42 @@ def run_etl(
     - `customer_summary`: counts, total and latest transaction per customer.
     - `top_customers`: the first three places of each province.
 
-    Each input is parsed once and the transactions are deduplicated and joined once. The reports
-    read only the columns they need from the outputs before them.
+    Each input is parsed once, the transactions are deduplicated and joined once, and the rows are
+    counted as they are written. The reports read only the columns they need from the outputs before
+    them. `errors_folder` may name a subfolder of `error_records`, to leave room for later loads.
     """
     outputs = _Outputs(output)
+    received, mapped, unmapped = Observation(), Observation(), Observation()
     with (
-        reused(transactions.select(*TRANSACTION_COLUMNS)) as raw,
-        reused(customers.select(*CUSTOMER.names), eager=True) as known,
+        reused(customers.select(*CUSTOMER.names)) as records,
+        reused(_with_record_counts(records), eager=True) as known,
     ):
-        outputs.write("error_records", invalid_rows(raw, rules))
-        current = deduplicate_counting(valid_rows(raw, rules))
-        with reused(match_customers(current, known, keys_like=raw)) as matched:
-            mapped = matched.where("is_mapped").select(*VALID_TRANSACTION.names)
-            by_province = grouped_by_folder(mapped, "province")
-            valid = outputs.write(VALID_OUTPUT, by_province, folder_column="province")
-            outputs.write(UNMAPPED_OUTPUT, matched.where("not is_mapped").select(*UNMAPPED_COLUMNS))
-            invalid = outputs.rows_written["error_records"]
-            balance = RowBalance(raw.count(), invalid, **_count_outcomes(matched, known))
+
+        def quarantine_and_match(raw: DataFrame) -> DataFrame:
+            counted = raw.observe(received, F.count("*").alias("rows"))
+            outputs.write(errors_folder, invalid_rows(counted, rules))
+            current = deduplicate_counting(valid_rows(raw, rules))
+            return match_customers(current, known, keys_like=raw)
+
+        raw = transactions.select(*TRANSACTION_COLUMNS)
+        with reused_in_turn(raw, quarantine_and_match) as matched:
+            by_province = grouped_by_folder(matched.where("is_mapped"), "province")
+            rows = _counting_outcomes(by_province, mapped).select(*VALID_TRANSACTION.names)
+            valid = outputs.write(VALID_OUTPUT, rows, folder_column="province")
+            rows = _counting_outcomes(matched.where("not is_mapped"), unmapped)
+            outputs.write(UNMAPPED_OUTPUT, rows.select(*UNMAPPED_COLUMNS))
+    balance = RowBalance(
+        raw=received.get["rows"],
+        invalid=outputs.rows_written[ERROR_OUTPUT],
+        superseded=mapped.get["superseded"] + unmapped.get["superseded"],
+        mapped=mapped.get["current"],
+        unmapped=unmapped.get["current"],
+    )
     log.info("%s", balance)
     balance.require_balanced()
 
-    summary = valid.groupBy(*CUSTOMER_KEYS).agg(*activity(), *latest_transaction())
-    totals = outputs.write("customer_summary", summary, "total_amount").select(*TOTALS_COLUMNS)
-    ranking = top_customers(totals).orderBy("province", "rank_in_province", "customer_id")
-    outputs.write("top_customers", ranking, "total_amount")
+    summary = outputs.write(SUMMARY_OUTPUT, summarise(valid), "total_amount")
+    outputs.write(RANKING_OUTPUT, rank(summary), "total_amount")
 
     folders = list_folders(transactions.sparkSession, f"{output}/{VALID_OUTPUT}", "province")
     log.info("Province folders: %s", folders)

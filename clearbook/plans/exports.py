@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions import money
-from clearbook.functions.times import utc_date
+from clearbook.functions.times import cut_down, utc_date
 from clearbook.operators.joins import lookup_join
 from clearbook.operators.skew import rows_per_key
 from clearbook.operators.validation import valid_rows
@@ -69,17 +69,25 @@ def write_capped_province_files(
 
 
 def compact_landed_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rows: int = 1_000_000
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_rows: int = 1_000_000,
+    files_per_group: int = 1,
 ) -> DataFrame:
-    """Land the topic with a file per day and partition, then compact it, and report each day."""
+    """Land the topic with a file per day and partition, then compact it, and report each day.
+
+    One task lands each file, so raise `files_per_group` with the daily size of a partition.
+    """
     output = output or new_folder(spark, "compaction")
     day = "arrival_date"
     messages = read_table(spark, data_dir, "topic_messages")
-    landed = layout.write_file_per_group(
+    landed = layout.write_files_per_group(
         messages.withColumn(day, utc_date("msg_timestamp")),
         f"{output}/landed",
         day,
         ["msg_topic", "msg_partition"],
+        files_per_group,
     )
     compacted = layout.compact_folders(landed, f"{output}/compacted", day, max_rows)
 
@@ -132,12 +140,20 @@ def amount_sorted_export(
 
 
 def customer_clustered_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int = 8,
+    files_per_shard: int = 1,
 ) -> DataFrame:
-    """Export shards that hold each customer's rows together in time order, and index them."""
+    """Export shards that hold each customer's rows together in time order, and index them.
+
+    One task sorts and writes each file, so raise `files_per_shard` to split a hot customer.
+    """
     raw = read_table(spark, data_dir, "raw_transactions")
     output = output or new_folder(spark, "clustered")
-    stored = layout.write_clustered(raw, output, "customer_id", [F.asc("transaction_time")], shards)
+    by_time = [F.asc("transaction_time")]
+    stored = layout.write_clustered(raw, output, "customer_id", by_time, shards, files_per_shard)
     return stored.groupBy("customer_id").agg(
         F.min("shard").alias("shard"),
         F.count_distinct("shard").alias("shard_count"),
@@ -148,11 +164,19 @@ def customer_clustered_export(
 
 
 def rebalanced_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int = 8,
+    files_per_shard: int = 1,
 ) -> DataFrame:
-    """Rewrite the skewed payments as files of nearly equal size, and report each shard."""
+    """Rewrite the skewed payments as files of nearly equal size, and report each shard.
+
+    One task writes each file, so raise `shards` or `files_per_shard` with the size of the table.
+    """
     payments = read_table(spark, data_dir, "skewed_transactions")
-    stored = layout.write_balanced(payments, output or new_folder(spark, "balanced"), shards)
+    output = output or new_folder(spark, "balanced")
+    stored = layout.write_balanced(payments, output, shards, files_per_shard)
     filled = stored.groupBy("shard").agg(F.count("*").alias("rows"), money.total().alias("amount"))
     every_shard = spark.range(0, shards, 1, 1).select(F.col("id").cast("int").alias("shard"))
     all_shards = Window.partitionBy()
@@ -200,6 +224,62 @@ def file_count_by_layout(
     return reduce(DataFrame.unionByName, reports)
 
 
+def folder_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh four folder columns before writing: how many folders each gives, and how uneven.
+
+    The median comes from the number of folders of each size. A table of n rows has fewer than
+    the square root of 2n different sizes, however many folders there are.
+    """
+    raw = read_table(spark, data_dir, "raw_transactions")
+    provinces = read_table(spark, data_dir, "customer_master").select("customer_id", "province")
+    minute = F.unix_seconds(cut_down("transaction_time", timedelta(minutes=1))).cast("string")
+    own = raw.select("order_date", "customer_id", minute.alias("transaction_minute"))
+    by_province = rows_per_key(raw, "customer_id").join(provinces, "customer_id", "left")
+    sizes = (
+        own.unpivot([], own.columns, "folder_column", "value")
+        .withColumn("rows", F.lit(1))
+        .union(by_province.select(F.lit("province"), "province", "row_count"))
+        .groupBy("folder_column", F.nullif("value", F.lit("")))
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("folder_column", "rows")
+        .agg(F.count("*").alias("folders"))
+    )
+    of_column = Window.partitionBy("folder_column")
+    folders = F.sum("folders")
+    past_half = 2 * folders.over(of_column.orderBy("rows")) > folders.over(of_column)
+    names = F.explode(F.lit(["province", *own.columns])).alias("folder_column")
+    return (
+        sizes.withColumn("upper_rows", F.when(past_half, F.col("rows")))
+        .unionByName(spark.range(1).select(names), allowMissingColumns=True)
+        .groupBy("folder_column")
+        .agg(
+            F.zeroifnull(F.sum("folders")).alias("folder_count"),
+            F.zeroifnull(F.sum(F.col("folders") * F.col("rows"))).alias("row_count"),
+            F.min("rows").alias("smallest_folder_rows"),
+            F.min("upper_rows").alias("median_folder_rows"),
+            F.max("rows").alias("largest_folder_rows"),
+        )
+        .withColumn("largest_share", F.try_divide("largest_folder_rows", "row_count"))
+    )
+
+
+FOLDER_SIZES_SQL = """
+WITH folders AS (
+    SELECT folder_column, count(*) AS n
+    FROM (SELECT province, order_date, customer_id,
+            CAST(floor(epoch(transaction_time) / 60) AS VARCHAR) AS transaction_minute
+        FROM raw_transactions LEFT JOIN customer_master USING (customer_id))
+    UNPIVOT INCLUDE NULLS (
+        value FOR folder_column IN (province, order_date, customer_id, transaction_minute))
+    GROUP BY folder_column, nullif(value, '')
+)
+SELECT folder_column, count(n) AS folder_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
+    min(n) AS smallest_folder_rows, list(n ORDER BY n)[count(n) // 2 + 1] AS median_folder_rows,
+    max(n) AS largest_folder_rows, max(n) / sum(n) AS largest_share
+FROM unnest(['province', 'order_date', 'customer_id', 'transaction_minute']) AS names(folder_column)
+LEFT JOIN folders USING (folder_column) GROUP BY folder_column
+"""
+
 DATE_FOLDERS_SQL = f"""
 SELECT nullif(order_date, '') AS order_date, CAST(1 AS BIGINT) AS file_count,
     count(*) AS row_count, {sql.TOTAL} AS total_amount

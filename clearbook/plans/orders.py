@@ -21,7 +21,7 @@ from clearbook.schemas import (
     TRANSACTION_COLUMNS,
     schema_of,
 )
-from clearbook.scratch import literal_table, new_folder, reused
+from clearbook.scratch import literal_table, new_folder, reused, reused_in_turn
 from clearbook.sources.csv_files import read_csv
 from clearbook.sources.parquet import read_parquet, write_counted, write_verified
 from clearbook.sources.tables import read_customer_export, read_table, read_transaction_export
@@ -34,6 +34,9 @@ MAPPED_COLUMNS = (*ORDER_COLUMNS, *CUSTOMER_DETAILS)
 UNMAPPED_COLUMNS = ("order_id", "customer_id", "amount", "status", "order_time")
 PREVIEW_ROWS = 10
 
+EXPECTED_COUNTS = (
+    "order_count", "customer_count", "missing_customer_count", "inner_count", "left_count"
+)
 COUNT_CHECKS = (
     "left_count = order_count",
     "inner_count = mapped_count",
@@ -64,26 +67,32 @@ def _unmapped(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return without_customer(orders.select(*UNMAPPED_COLUMNS), customers)
 
 
+def order_steps(transactions: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The inner and the left join of the job, each straight from the inputs."""
+    orders, known = as_orders(transactions), customers.select(*CUSTOMER.names)
+    return {"inner join": _mapped(orders, known), "left join": match_customers(orders, known)}
+
+
 def reconcile_orders(orders: DataFrame, customers: DataFrame, output: str) -> OrderReconciliation:
     """Write `mapped_orders` and `unmapped_orders` under `output`, and check them by count.
 
-    The sizes of the inner and the left join are worked out from counts per customer id, apart from
-    the joins that are written, so the checks compare independent answers. They fail if a customer
-    that has orders stands on several records; that is reported, not raised.
+    One left join feeds both outputs. The sizes of the inner and the left join are worked out apart
+    from it, from counts per customer id, so the checks compare independent answers. They fail if a
+    customer that has orders stands on several records; that is reported, not raised.
     """
     mapped_path, unmapped_path = f"{output}/mapped_orders", f"{output}/unmapped_orders"
-    with reused(orders), reused(customers.select(*CUSTOMER.names)) as known:
-        expected = join_counts(orders, known, "customer_id").first()
-        mapped, unmapped = _mapped(orders, known), _unmapped(orders, known)
-        figures = {
-            "order_count": expected.fact_rows,
-            "customer_count": expected.lookup_rows,
-            "missing_customer_count": expected.missing_key_rows,
-            "inner_count": expected.inner_rows,
-            "left_count": expected.left_rows,
-            "mapped_count": write_counted(mapped, mapped_path),
-            "unmapped_count": write_counted(unmapped, unmapped_path),
-        }
+    figures = {}
+    with reused(customers.select(*CUSTOMER.names)) as known:
+
+        def count_and_match(parsed: DataFrame) -> DataFrame:
+            figures.update(zip(EXPECTED_COUNTS, join_counts(parsed, known, "customer_id").first()))
+            return match_customers(parsed, known)
+
+        with reused_in_turn(orders, count_and_match) as matched:
+            mapped = matched.where("is_mapped").select(*MAPPED_COLUMNS)
+            unmapped = matched.where("not is_mapped").select(*UNMAPPED_COLUMNS)
+            figures["mapped_count"] = write_counted(mapped, mapped_path)
+            figures["unmapped_count"] = write_counted(unmapped, unmapped_path)
 
     spark = orders.sparkSession
     schema = schema_of(**dict.fromkeys(figures, LongType()))

@@ -36,7 +36,8 @@ def utc_date(time: str) -> str:
     return f"CAST(make_timestamp(epoch_us({time})) AS DATE)"
 
 
-def _amount(text: str) -> str:
+def amount(text: str) -> str:
+    """The number that a text spells, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN TRY_CAST({text} AS DOUBLE) END"""
 
@@ -47,7 +48,8 @@ def _time(text: str) -> str:
         THEN TRY_CAST({text} || '+00' AS TIMESTAMPTZ) END"""
 
 
-def _split(lines: str) -> str:
+def split_lines(lines: str) -> str:
+    """The record lines of a table of CSV lines, each with the list `f` of its fields."""
     return f"""(SELECT file_name, line_no, list_transform(
             regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
             lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
@@ -59,17 +61,17 @@ CURRENT_AFTER_UPDATES = current("(FROM raw_transactions UNION ALL FROM transacti
 
 TRANSACTION_RECORDS = f"""(SELECT file_name,
     nullif(f[1], '') AS transaction_id, nullif(f[2], '') AS customer_id,
-    {_amount("f[3]")} AS amount, nullif(f[4], '') AS status,
+    {amount("f[3]")} AS amount, nullif(f[4], '') AS status,
     {_time("f[5]")} AS transaction_time, {_time("f[6]")} AS updated_at,
     nullif(f[7], '') AS order_date,
     len(f) <> 7 OR (f[3] <> '' AND amount IS NULL) OR (f[5] <> '' AND transaction_time IS NULL)
         OR (f[6] <> '' AND updated_at IS NULL) AS is_malformed
-    FROM {_split("transaction_csv_lines")})"""
+    FROM {split_lines("transaction_csv_lines")})"""
 
 CUSTOMER_RECORDS = f"""(SELECT file_name, line_no,
     nullif(f[1], '') AS customer_id, nullif(f[2], '') AS customer_name,
     nullif(f[3], '') AS province, {_time("f[4]")} AS created_at
-    FROM {_split("customer_csv_lines")})"""
+    FROM {split_lines("customer_csv_lines")})"""
 
 LAST_CUSTOMER_RECORDS = f"""(SELECT customer_id, customer_name, province, created_at
     FROM {CUSTOMER_RECORDS} WHERE NOT {MISSING_CUSTOMER}

@@ -9,24 +9,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import IntegerType
 
 from clearbook.functions import money
-from clearbook.operators.broadcast import broadcast_if_small
 from clearbook.plans import sql
-from clearbook.schemas import schema_of
-from clearbook.scratch import literal_table, new_folder
+from clearbook.schemas import extended
+from clearbook.scratch import new_folder
 from clearbook.sources.parquet import read_parquet
 from clearbook.sources.stores import TransactionStore
 from clearbook.sources.tables import read_table, table_path
 from clearbook.sources.topics import FolderTopic
 from clearbook.streaming import hourly, ingest, totals, versions
-from clearbook.streaming.runtime import AVAILABLE_NOW, StreamConfig, await_end, catch_up
+from clearbook.streaming.runtime import (
+    AVAILABLE_NOW,
+    BOUNDED_TRIGGERS,
+    StreamConfig,
+    await_end,
+    catch_up,
+)
 
-# Bounds what a trigger caches and what a restart has to redo, however long the backlog is.
-BOUNDED_TRIGGERS = {"maxBytesPerTrigger": str(64 * 1024**3)}
 HANDOVER = datetime(2025, 5, 23, tzinfo=timezone.utc)
-FILE_OF_RUN = schema_of(file_name=StringType(), run_no=IntegerType())
 
 
 @dataclass(frozen=True)
@@ -125,9 +127,9 @@ def stream_hourly_status_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Totals per hour and status of the transactions that arrived within a day."""
-    run, topic = _Run.at(spark, output), _retained_topic(data_dir, ordered=True)
-    await_end(*hourly.start_hourly_totals(spark, topic, run.config, run.sink))
-    return hourly.hourly_totals_table(spark, run.sink).read()
+    run, topic = _Run.at(spark, output), _retained_topic(data_dir)
+    await_end(hourly.start_hourly_totals(spark, topic, run.config, run.sink))
+    return hourly.read_hourly_totals(spark, run.sink)
 
 
 def stream_first_seen_transactions(
@@ -199,23 +201,16 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """A recovery drill: what three runs of the ingest stream on one checkpoint and sink wrote.
 
-    The first sees the messages before `stopped_at`, the second all, the third nothing new. A row
-    of the final sink belongs to the run after which its file was first seen.
+    The first sees the messages before `stopped_at`, the second all, the third nothing new. Each
+    stamps its number on the rows that it writes.
     """
     run = _Run.at(spark, None)
-    first_seen_after = {}
     for run_no, arrivals in enumerate([*_split_at(spark, data_dir, stopped_at), None], start=1):
         if arrivals is not None:
             run.topic.append(arrivals)
-        await_end(ingest.start_ingest(spark, run.topic, run.config, run.sink))
-        sink = read_parquet(spark, run.sink, ingest.INGESTED)
-        for path in sink.inputFiles():
-            first_seen_after.setdefault(path.rpartition("/")[2], run_no)
-
-    files = literal_table(spark, first_seen_after.items(), FILE_OF_RUN)
-    rows = sink.select("_metadata.file_name", *ingest.INGESTED.names)
+        await_end(ingest.start_ingest(spark, run.topic, run.config, run.sink, run_no))
     return (
-        rows.join(broadcast_if_small(files), "file_name")
+        read_parquet(spark, run.sink, extended(ingest.INGESTED, run_no=IntegerType()))
         .groupBy("run_no", "kafka_topic", "kafka_partition")
         .agg(
             F.count("*").alias("row_count"),

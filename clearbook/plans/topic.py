@@ -15,7 +15,7 @@ from clearbook.operators.sequences import count_gaps
 from clearbook.operators.validation import flag_rows, valid_rows
 from clearbook.plans import sql
 from clearbook.schemas import TRANSACTION_COLUMNS
-from clearbook.scratch import new_folder
+from clearbook.scratch import FACT_SIZED, new_folder, reused
 from clearbook.sources.csv_files import read_record_lines, record_lines
 from clearbook.sources.messages import decode_messages, encode_messages
 from clearbook.sources.parquet import write_counted
@@ -41,15 +41,23 @@ def publish_records(lines: DataFrame, topic: Topic, rejects: str, limit: int = 0
     """
     if limit < 0:
         raise ValueError(f"The limit is 0 for all records or a positive number, not {limit}.")
-    encoded = encode_messages(lines)
-    unreadable = encoded.where("not is_publishable").select("file_name", *TRANSACTION_COLUMNS)
-    set_aside = write_counted(unreadable, rejects)
-
-    messages = encoded.where("is_publishable")
-    if limit:
-        messages = messages.orderBy("file_name", "line_order").limit(limit)
-    sent = Observation()
-    topic.publish(messages.select("msg_key", "msg_value").observe(sent, F.count("*").alias("rows")))
+    is_publishable, sent = F.col("is_publishable"), Observation()
+    # Each line is parsed once, and the cache holds either its message or its fields.
+    encoded = encode_messages(lines).select(
+        "file_name",
+        "line_order",
+        "msg_key",
+        F.when(is_publishable, F.col("msg_value")).alias("msg_value"),
+        F.when(~is_publishable, F.struct(*TRANSACTION_COLUMNS)).alias("fields"),
+    )
+    with reused(encoded, FACT_SIZED):
+        unreadable = encoded.where(F.isnotnull("fields")).select("file_name", "fields.*")
+        set_aside = write_counted(unreadable, rejects)
+        messages = encoded.where(F.isnotnull("msg_value"))
+        if limit:
+            messages = messages.orderBy("file_name", "line_order").limit(limit)
+        counted = messages.observe(sent, F.count("*").alias("rows"))
+        topic.publish(counted.select("msg_key", "msg_value"))
     log.info("Sent %d messages to %s; %d set aside", sent.get["rows"], topic.name, set_aside)
     return Published(sent.get["rows"], set_aside)
 

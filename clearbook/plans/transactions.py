@@ -12,7 +12,7 @@ from clearbook.plans import sql
 from clearbook.plans.etl import VALID_TRANSACTION
 from clearbook.schemas import CUSTOMER, CUSTOMER_DETAILS
 from clearbook.scratch import new_folder
-from clearbook.sources.layout import grouped_by_folder
+from clearbook.sources.layout import as_folder_values, grouped_by_folder
 from clearbook.sources.parquet import list_folders, write_verified
 from clearbook.sources.tables import read_table, read_transaction_export
 
@@ -49,8 +49,8 @@ def valid_transactions_by_province(
     raw = read_table(spark, data_dir, "raw_transactions")
     customers = read_table(spark, data_dir, "customer_master")
     mapped = lookup_join(current_versions(raw), customers, "customer_id", keys_like=raw)
-    rows = grouped_by_folder(mapped.select(*VALID_TRANSACTION.names), "province")
-    stored = write_verified(rows, output, "province")
+    rows = as_folder_values(mapped.select(*VALID_TRANSACTION.names), "province")
+    stored = write_verified(grouped_by_folder(rows, "province"), output, "province")
     log.info("Province folders: %s", list_folders(spark, output, "province"))
     return stored
 

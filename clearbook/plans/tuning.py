@@ -1,8 +1,8 @@
 """Tuning: what joins, reuse and skew remedies cost, and proof that they leave results alone."""
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, fields
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, fields, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -18,13 +18,12 @@ from clearbook.operators.aggregates import (
     totals_reports,
 )
 from clearbook.operators.cost import Cost, measure
-from clearbook.operators.joins import STRATEGIES, lookup_join
-from clearbook.operators.ranking import top_per_group
-from clearbook.operators.skew import partition_profile
+from clearbook.operators.joins import STRATEGIES, LookupJoin
+from clearbook.operators.skew import partition_profile, rows_per_key
 from clearbook.scratch import materialize, new_folder, reused
 from clearbook.session import session_settings
-from clearbook.sizing import estimated_bytes, shuffle_partitions, tasks_for
-from clearbook.sources.parquet import write_parquet, write_verified
+from clearbook.sizing import estimated_bytes, shuffle_partitions
+from clearbook.sources.parquet import discard, write_parquet, write_verified
 from clearbook.sources.synthetic import synthetic_customers, synthetic_payments
 from clearbook.sources.tables import read_table
 
@@ -35,13 +34,13 @@ REPORT_COLUMNS = (
 )
 
 
-def adaptive_skew_settings(facts: DataFrame) -> dict[str, str]:
+def adaptive_skew_settings(facts: DataFrame, oversized_bytes: int | None = None) -> dict[str, str]:
     """Settings under which Spark itself splits the hot partitions of a sort-merge join.
 
-    Its default threshold is an absolute 256 MB; here it is scaled to the table.
+    Its default threshold is an absolute 256 MB; here it is scaled to the table unless it is given.
     """
     even_share = estimated_bytes(facts) // shuffle_partitions(facts.sparkSession)
-    split = str(min(max(even_share, SMALLEST_SPLIT), LARGEST_SPLIT))
+    split = str(oversized_bytes or min(max(even_share, SMALLEST_SPLIT), LARGEST_SPLIT))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -57,16 +56,23 @@ def _payments_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return read_table(spark, data_dir, "skewed_transactions"), customers
 
 
+def _distinct_plans(join: LookupJoin, strategies: Sequence[str]) -> dict[str, list[str]]:
+    """The strategies that would run, each with the requests that come down to it."""
+    plans = defaultdict(list)
+    for strategy in strategies:
+        plans[join.resolve(strategy)].append(strategy)
+    return plans
+
+
 def control_totals(
     payments: DataFrame, customers: DataFrame, strategies: Sequence[str] = STRATEGIES
 ) -> DataFrame:
     """One row of control totals of the join, and whether all `strategies` arrive at them."""
     amounts, ids = payments.select("customer_id", "amount"), customers.select("customer_id")
+    join = LookupJoin(amounts, ids, "customer_id")
     per_strategy = [
-        lookup_join(amounts, ids, "customer_id", strategy=strategy).agg(
-            F.count("*").alias("rows"), money.total().alias("amount")
-        )
-        for strategy in strategies
+        join.run(strategy).agg(F.count("*").alias("rows"), money.total().alias("amount"))
+        for strategy in _distinct_plans(join, strategies)
     ]
     least, most = F.min("amount"), F.max("amount")
     same_amount = least.eqNullSafe(most) | (most - least < RELATIVE_TOLERANCE * F.abs(most))
@@ -75,13 +81,14 @@ def control_totals(
         most.alias("joined_amount"),
         ((F.min("rows") == F.max("rows")) & same_amount).alias("strategies_agree"),
     )
-    groups = payments.select("customer_id").distinct()
-    report = totals.select(
-        payments.agg(F.count("*")).scalar().alias("transaction_rows"),
+    sizes = F.struct(F.zeroifnull(F.sum("row_count")).alias("rows"), F.count("*").alias("groups"))
+    per_customer = rows_per_key(payments, "customer_id")
+    report = totals.withColumn("sizes", per_customer.agg(sizes).scalar()).select(
+        F.col("sizes.rows").alias("transaction_rows"),
         customers.agg(F.count("*")).scalar().alias("customer_rows"),
         "joined_rows",
         "joined_amount",
-        groups.agg(F.count("*")).scalar().alias("customer_groups"),
+        F.col("sizes.groups").alias("customer_groups"),
         "strategies_agree",
     )
     with session_settings(payments.sparkSession, adaptive_skew_settings(amounts)):
@@ -111,15 +118,6 @@ def shared_totals_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_reports(*_payments_and_customers(spark, data_dir))
 
 
-def _cost_table(spark: SparkSession, labels: Sequence[str], rows: Iterable[dict]) -> DataFrame:
-    kinds = {float: pa.float64(), int: pa.int64()}
-    schema = pa.schema(
-        [(name, pa.string()) for name in labels]
-        + [(field.name, kinds[field.type]) for field in fields(Cost)]
-    )
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
-
-
 def _trials(payments: DataFrame, customers: DataFrame) -> Iterator[tuple[str, str, dict]]:
     spark = payments.sparkSession
     # A plain shuffle gives the hot customer to one task. Its load is worked out instead of run.
@@ -127,10 +125,15 @@ def _trials(payments: DataFrame, customers: DataFrame) -> Iterator[tuple[str, st
     load = plain.agg(F.max("row_count").alias("largest_task_rows"))
     yield "join", "no remedy (not run)", load.first().asDict()
 
+    join = LookupJoin(payments, customers, "customer_id")
     with session_settings(spark, adaptive_skew_settings(payments)):
-        for strategy in STRATEGIES:
-            join = partial(lookup_join, payments, customers, "customer_id", strategy=strategy)
-            yield "join", strategy, asdict(measure(join))
+        plans = _distinct_plans(join, STRATEGIES)
+        # A warm-up, so that the first variant does not pay for compiling and for cold files.
+        discard(join.run("merge"))
+        for strategy, requests in plans.items():
+            # On a copy of the join, a remedy pays for finding its own hot keys.
+            cost = measure(partial(replace(join).run, strategy))
+            yield "join", strategy, {"requested_as": ",".join(requests), **asdict(cost)}
 
     for name, totals in (("direct", direct_totals), ("salted", salted_totals)):
         yield "totals", name, asdict(measure(partial(totals, payments, "customer_id")))
@@ -144,13 +147,20 @@ def _trials(payments: DataFrame, customers: DataFrame) -> Iterator[tuple[str, st
 def compare_costs(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Run each join strategy, both kinds of totals, and three reports with and without a cache.
 
-    Gives one row of `Cost` per variant. Times depend on the cluster; rows and bytes moved do not.
+    Gives one row of `Cost` per variant. A join is named by the strategy that ran, and runs once;
+    `requested_as` lists the requests that come down to it. Times depend on the cluster; rows and
+    bytes moved do not.
     """
-    rows = (
+    rows = [
         {"comparison": comparison, "variant": variant, **cost}
         for comparison, variant, cost in _trials(payments, customers)
+    ]
+    kinds = {float: pa.float64(), int: pa.int64()}
+    schema = pa.schema(
+        [(name, pa.string()) for name in ("comparison", "variant", "requested_as")]
+        + [(field.name, kinds[field.type]) for field in fields(Cost)]
     )
-    return _cost_table(payments.sparkSession, ["comparison", "variant"], rows)
+    return payments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def tuning_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,36 +168,6 @@ def tuning_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_costs(*_payments_and_customers(spark, data_dir))
 
 
-def operation_costs(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row of `Cost` per common operation, showing which of them shuffle and how much."""
-    spark = payments.sparkSession
-    tasks = tasks_for(payments)
-    join = partial(lookup_join, payments, customers, "customer_id")
-    by_id = payments.repartition(tasks, "transaction_id")
-    operations = {
-        "filter": lambda: payments.where(F.col("amount") > 1_000),
-        "coalesce": lambda: payments.coalesce(math.ceil(spark.sparkContext.defaultParallelism / 2)),
-        "repartition": lambda: payments.repartition(tasks),
-        "group": lambda: direct_totals(payments, "customer_id"),
-        "repartition, then group on that key": lambda: direct_totals(by_id, "transaction_id"),
-        "distinct": lambda: payments.select("customer_id").distinct(),
-        "sort": lambda: payments.orderBy("amount", "transaction_id"),
-        "window": lambda: top_per_group(
-            payments, ["customer_id"], [F.desc("amount")], 1, method="row_number"
-        ),
-        "sort-merge join": partial(join, strategy="merge"),
-        "broadcast join": partial(join, strategy="broadcast"),
-    }
-    with session_settings(spark, adaptive_skew_settings(payments)):
-        rows = [{"operation": name, **asdict(measure(plan))} for name, plan in operations.items()]
-    return _cost_table(spark, ["operation"], rows)
-
-
-def shuffle_cost_by_operation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffles, sorts and data moved by each common operation on the payments. Writes nothing."""
-    return operation_costs(*_payments_and_customers(spark, data_dir))
-
-
 def synthetic_load_table(
     spark: SparkSession, data_dir: str, output: str | None = None, rows: int | None = None
 ) -> DataFrame:

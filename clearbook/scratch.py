@@ -5,8 +5,8 @@ Anything written goes to the shared folder that the cluster names in `spark.chec
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -18,12 +18,8 @@ from clearbook.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
-CACHE_SETTINGS = {
-    # Ids, amounts and times hardly shrink in a cache, and trying doubles the cost of filling it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Lets adaptive execution merge small partitions and split skewed ones on their way in.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# For frames as large as an input, which will mostly lie on disk: serialized and compressed.
+FACT_SIZED = StorageLevel.MEMORY_AND_DISK
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,17 +53,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def pin(df: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Compute a result that is expected to be tiny, such as one row per province.
+    """Compute, once, a result that is expected to be tiny, such as one row per province.
 
     Up to `max_rows` rows become a literal table, which later jobs read at no cost. A larger result
     is written whole to the shared folder instead. Either way its size is known to later joins.
     """
     spark = df.sparkSession
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows:
-        return spark.createDataFrame(head, df.schema)
-    path = new_folder(spark, "pinned")
-    df.write.parquet(path)
+    with reused(df):
+        head = df.limit(max_rows + 1).toArrow()
+        if head.num_rows <= max_rows:
+            return spark.createDataFrame(head, df.schema)
+        path = new_folder(spark, "pinned")
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -83,11 +80,28 @@ def reused(
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
-    with session_settings(df.sparkSession, CACHE_SETTINGS):
+    settings = {
+        # For a cache that fits in memory, compressing doubles the cost of filling it.
+        "spark.sql.inMemoryColumnarStorage.compressed": str(not level.deserialized).lower(),
+        # Lets adaptive execution merge small partitions and split skewed ones on their way in.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with session_settings(df.sparkSession, settings):
         df.persist(level)
-        try:
-            if eager:
-                df.count()
-            yield df
-        finally:
-            df.unpersist()
+    try:
+        if eager:
+            df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
+@contextmanager
+def reused_in_turn(
+    source: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Cache a large `source` while `derive` works on it, then only the frame that this returns."""
+    with ExitStack() as caches:
+        with reused(source, FACT_SIZED):
+            derived = caches.enter_context(reused(derive(source), FACT_SIZED, eager=True))
+        yield derived

@@ -2,17 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import StringType
 
-from clearbook.functions.text import is_one_of
-from clearbook.operators.joins import without_keys
+from clearbook.operators.joins import with_keys, without_keys
 from clearbook.operators.versions import ID, current_versions, signed_rows, version_changes
 from clearbook.schemas import TRANSACTION, extended
-from clearbook.scratch import reused
-from clearbook.sources import filesystem
-from clearbook.sources.journal import Journal
-from clearbook.sources.layout import grouped_by_folder
-from clearbook.sources.parquet import read_parquet, write_parquet
+from clearbook.scratch import pin, reused
+from clearbook.sources.folder_table import FolderTable
 
 DAY = "order_day"
 STORED = extended(TRANSACTION, order_day=StringType())
@@ -32,50 +28,28 @@ def day_folder() -> Column:
     )
 
 
-class DayStore:
+class DayStore(FolderTable):
     """A plain Parquet table, one row per transaction id, whose deliveries rewrite few folders."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-        journal_schema = extended(STORED, stays=BooleanType())
-        self._journal = Journal(spark, f"{path}/_journal", journal_schema, self._replace_folders)
+        super().__init__(spark, path, STORED, DAY)
 
     def open(self, initial: DataFrame) -> None:
         """Complete an interrupted merge or, if the store is new, fill it from `initial`."""
-        if filesystem.exists(self.spark, f"{self.path}/_SUCCESS"):
-            self._journal.finish()
-        else:
-            rows = current_versions(initial).withColumn(DAY, day_folder())
-            write_parquet(grouped_by_folder(rows, DAY), self.path, DAY)
+        if not self.recover():
+            self.fill(current_versions(initial).withColumn(DAY, day_folder()))
 
-    def read(self) -> DataFrame:
-        """The stored transactions with their `order_day`."""
-        return read_parquet(self.spark, self.path, STORED)
-
-    def merge(self, delivery: DataFrame) -> list[str]:
+    def merge(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery and return the folders it changed. All others keep their files.
 
         A version that moves a transaction to another day changes both folders.
         """
-        self._journal.finish()
-        stored = self.read()
-        with (
-            reused(current_versions(delivery), eager=True) as delivered,
-            reused(signed_rows(version_changes(stored, delivered))) as signed,
-        ):
-            moves = signed.withColumns({DAY: day_folder(), "stays": F.col("sign") > 0}).drop("sign")
-            days = sorted(row[DAY] for row in moves.select(DAY).distinct().collect())
-            if days:
-                changed_ids = moves.where("stays").select(ID)
-                others = without_keys(stored.where(is_one_of(DAY, days)), changed_ids)
-                self._journal.run(others.withColumn("stays", F.lit(True)).unionByName(moves))
+        self.recover()
+        with reused(current_versions(delivery), eager=True) as delivered:
+            changes = version_changes(with_keys(self.read(), delivered.select(ID)), delivered)
+            with reused(signed_rows(changes).withColumn(DAY, day_folder())) as moves:
+                days, coming = pin(moves.select(DAY).distinct()), moves.where("sign > 0")
+                if not days.isEmpty():
+                    others = without_keys(self.rows_in(days), coming.select(ID))
+                    self.rewrite(days, others.unionByName(coming.drop("sign")))
         return days
-
-    def _replace_folders(self, rows: DataFrame) -> None:
-        staying = rows.where("stays").drop("stays")
-        writer = grouped_by_folder(staying, DAY).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=DAY)
-        # A dynamic overwrite reaches only folders that get rows; an emptied one gets an empty file.
-        emptied = rows.groupBy(DAY).agg(F.bool_or("stays").alias("stays")).where("not stays")
-        for row in emptied.collect():
-            write_parquet(staying.drop(DAY).limit(0), f"{self.path}/{DAY}={row[DAY]}")

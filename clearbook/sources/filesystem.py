@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     system, location = _open(spark, pattern)
     return system.globStatus(location) or ()
@@ -26,6 +32,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path that `glob` would give, without fetching the others; None if there is none."""
+    matches = _matches(spark, pattern)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if a file, folder or pattern matches nothing."""
     if not _matches(spark, path):

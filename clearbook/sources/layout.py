@@ -2,12 +2,10 @@
 
 Every writer replaces earlier output at its path and returns the table as read back.
 
-One task writes a file. So where a layout asks for a file of more than `MAX_FILE_ROWS` rows, as a
-hot customer or day can, it keeps its folders and its row order but gets more and smaller files.
+The layout follows the arguments alone, at any table size. One task writes a file, so a caller with
+a hot customer or day asks for more files in its shard, folder or group.
 """
 
-import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,14 +16,9 @@ from clearbook.operators.joins import lookup_join, null_safe_join
 from clearbook.operators.ranking import number_in_ranges
 from clearbook.operators.skew import piece_of, rows_per_key
 from clearbook.scratch import pin
-from clearbook.sizing import estimated_bytes, tasks_for
+from clearbook.sizing import tasks_for
 from clearbook.sources.parquet import read_parquet, require_same_count, write_parquet
 
-log = logging.getLogger(__name__)
-
-MAX_FILE_ROWS = 200_000_000
-# The rows per file of a layout that had to give way.
-DIVIDED_FILE_ROWS = 20_000_000
 # Spark numbers part files with five digits; beyond that, name order is no longer number order.
 MAX_SORTED_FILES = 100_000
 
@@ -34,7 +27,7 @@ def _store(
     df: DataFrame, path: str, folder_column: str | None = None, max_rows: int = 0
 ) -> DataFrame:
     write_parquet(df, path, folder_column, max_rows)
-    return read_parquet(df.sparkSession, path, df.schema)
+    return read_parquet(df.sparkSession, path, df.schema, folder_column)
 
 
 def _require_positive(**numbers: int) -> None:
@@ -43,8 +36,8 @@ def _require_positive(**numbers: int) -> None:
             raise ValueError(f"{name} must be at least 1, not {number}.")
 
 
-def _as_folder_values(df: DataFrame, column: str) -> DataFrame:
-    """Empty text shares the folder of null, so it must count as null when files are planned."""
+def as_folder_values(df: DataFrame, column: str) -> DataFrame:
+    """Empty text shares the folder of null, so folders are planned and reported with it as null."""
     return df.withColumn(column, F.when(F.col(column).cast("string") != "", F.col(column)))
 
 
@@ -55,21 +48,9 @@ def _task_per_piece(df: DataFrame, column: str, piece: Column, min_tasks: int =
     return df.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
-def _divided_if_oversized(
-    df: DataFrame, group: Sequence[str], files: int = 1, order: Sequence[Column | str] = ()
-) -> DataFrame | None:
-    """None if each group fits its `files`; else `df` in even, sorted ranges of group and order."""
-    # Stored rows take a byte or more each, so a small table need not be counted.
-    if estimated_bytes(df) <= MAX_FILE_ROWS:
-        return None
-    largest, total = df.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= files * MAX_FILE_ROWS:
-        return None
-    log.warning("%d rows are too many for %d file(s); writing smaller ones", largest, files)
-    tasks = min(math.ceil(total / DIVIDED_FILE_ROWS), MAX_SORTED_FILES)
-    dealt = df.withColumn("_piece", piece_of(df, tasks))
-    ranged = dealt.repartitionByRange(tasks, *group, *order, "_piece").drop("_piece")
-    return ranged.sortWithinPartitions(*group, *order)
+def _require_name_order(files: int) -> None:
+    if files > MAX_SORTED_FILES:
+        raise ValueError(f"At most {MAX_SORTED_FILES} files sort by name, not {files}.")
 
 
 def grouped_by_folder(df: DataFrame, column: str) -> DataFrame:
@@ -86,24 +67,23 @@ def file_stats(stored: DataFrame, folder_column: str, *figures: Column) -> DataF
 def write_files_per_folder(df: DataFrame, path: str, column: str, files: int = 1) -> DataFrame:
     """One folder per value of `column`, with up to `files` files in each."""
     _require_positive(files=files)
-    rows = _as_folder_values(df, column)
-    placed = _divided_if_oversized(rows, [column], files)
-    if placed is None:
-        placed = _task_per_piece(rows, column, piece_of(rows, files), min_tasks=files)
-    return _store(placed, path, column)
-
-
-def write_file_per_group(df: DataFrame, path: str, column: str, group: Sequence[str]) -> DataFrame:
-    """One folder per value of `column`, and in it one file per value of `group`."""
-    rows, keys = _as_folder_values(df, column), [column, *group]
-    placed = _divided_if_oversized(rows, keys)
-    if placed is None:
-        number = F.row_number().over(Window.partitionBy(column).orderBy(*group))
-        files = pin(rows.select(*keys).distinct().withColumn("_file", number))
-        most_files = files.agg(F.max("_file")).first()[0] or 1
-        numbered = null_safe_join(rows, broadcast_if_small(files), keys, "inner")
-        placed = _task_per_piece(numbered, column, F.col("_file"), most_files).drop("_file")
-    return _store(placed, path, column)
+    rows = as_folder_values(df, column)
+    return _store(_task_per_piece(rows, column, piece_of(rows, files), files), path, column)
+
+
+def write_files_per_group(
+    df: DataFrame, path: str, column: str, group: Sequence[str], files: int = 1
+) -> DataFrame:
+    """One folder per value of `column`, and in it up to `files` files per value of `group`."""
+    _require_positive(files=files)
+    rows, keys = as_folder_values(df, column), [column, *group]
+    number = F.row_number().over(Window.partitionBy(column).orderBy(*group))
+    groups = pin(rows.select(*keys).distinct().withColumn("_group", number))
+    most_groups = groups.agg(F.max("_group")).first()[0] or 1
+    numbered = null_safe_join(rows, broadcast_if_small(groups), keys, "inner")
+    piece = F.col("_group") * files + piece_of(rows, files)
+    placed = _task_per_piece(numbered, column, piece, most_groups * files)
+    return _store(placed.drop("_group"), path, column)
 
 
 def write_capped(
@@ -116,11 +96,10 @@ def write_capped(
     (`column`, `row_count`) saves a pass over `df` if the caller can get it more cheaply.
     """
     _require_positive(max_rows=max_rows)
-    max_rows = min(max_rows, MAX_FILE_ROWS)
-    rows = _as_folder_values(df, column)
+    rows = as_folder_values(df, column)
     sizes = rows_per_key(rows, column) if folder_sizes is None else folder_sizes
     oversized = pin(
-        _as_folder_values(sizes, column)
+        as_folder_values(sizes, column)
         .groupBy(column)
         .agg(F.ceil(F.sum("row_count") / max_rows).alias("_pieces"))
         .where(F.col("_pieces") > 1)
@@ -157,30 +136,37 @@ def write_sorted(
     """Files that, in name order, hold the rows in one global order, each with its `position`."""
     files = tasks_for(df) if files is None else files
     _require_positive(files=files)
-    numbered = number_in_ranges(df, order, "position", ranges=min(files, MAX_SORTED_FILES))
-    return _store(numbered, path)
+    _require_name_order(files)
+    return _store(number_in_ranges(df, order, "position", ranges=files), path)
 
 
 def write_clustered(
-    df: DataFrame, path: str, key: str, order: Sequence[Column], shards: int
+    df: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[Column],
+    shards: int,
+    files_per_shard: int = 1,
 ) -> DataFrame:
-    """One file per `shard`, with the rows of each key side by side and in `order`.
+    """One folder per `shard`, with the rows of each key side by side and in `order`.
 
-    A key's shard depends on the key alone, so a reader can work out where to look.
+    A key's shard depends on the key alone, so a reader can work out where to look. With several
+    `files_per_shard`, that is the average: the table is cut into even, consecutive ranges, so the
+    shard of a hot key gets more of them, and a shard's files in name order keep the row order.
     """
-    _require_positive(shards=shards)
+    _require_positive(shards=shards, files_per_shard=files_per_shard)
     sharded = df.withColumn("shard", F.pmod(F.hash(key), F.lit(shards)))
-    placed = _divided_if_oversized(sharded, ["shard"], order=[key, *order])
-    if placed is None:
-        placed = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", key, *order)
-    return _store(placed, path, "shard")
-
-
-def write_balanced(df: DataFrame, path: str, shards: int) -> DataFrame:
-    """One file per `shard`, all of nearly the same size whatever the keys."""
-    _require_positive(shards=shards)
-    files_per_shard = 1
-    if estimated_bytes(df) > shards * MAX_FILE_ROWS:
-        files_per_shard = max(1, math.ceil(df.count() / shards / MAX_FILE_ROWS))
+    if files_per_shard == 1:
+        placed = sharded.repartitionById(shards, "shard")
+    else:
+        _require_name_order(ranges := shards * files_per_shard)
+        dealt = sharded.withColumn("_piece", piece_of(sharded, ranges))
+        placed = dealt.repartitionByRange(ranges, "shard", key, *order, "_piece").drop("_piece")
+    return _store(placed.sortWithinPartitions("shard", key, *order), path, "shard")
+
+
+def write_balanced(df: DataFrame, path: str, shards: int, files_per_shard: int = 1) -> DataFrame:
+    """One folder per `shard`, all files of nearly the same size whatever the keys."""
+    _require_positive(shards=shards, files_per_shard=files_per_shard)
     dealt = df.repartition(shards * files_per_shard)
     return _store(dealt.withColumn("shard", F.spark_partition_id() % shards), path, "shard")

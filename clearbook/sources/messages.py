@@ -59,25 +59,25 @@ def encode_messages(lines: DataFrame) -> DataFrame:
     """Turn the record lines of transaction files into `msg_key` and `msg_value`.
 
     Text goes out as it stands, an empty field as `""` and a field that a short line lacks as null.
-    `is_publishable` is false where the amount is neither empty nor a number. The record's text
-    fields, `file_name` and `line_order` are kept.
+    `is_publishable` is false where the amount is neither empty nor a number. The record's fields
+    are kept as that text, with `file_name` and `line_order`.
     """
 
     def members(**typed: Column) -> Column:
-        texts = {
-            name: F.when(F.col("field_count") > place, F.coalesce(name, F.lit("")))
-            for place, name in enumerate(TRANSACTION_COLUMNS)
-        }
-        fields = (value.alias(name) for name, value in (texts | typed).items())
+        fields = (typed.get(name, F.col(name)).alias(name) for name in TRANSACTION_COLUMNS)
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-    records = split_fields(lines, TRANSACTION_COLUMNS).withColumn("number", parse_amount("amount"))
+    texts = {
+        name: F.when(F.col("field_count") > place, F.coalesce(name, F.lit("")))
+        for place, name in enumerate(TRANSACTION_COLUMNS)
+    }
+    derived = {"msg_key": F.col("transaction_id").cast("binary"), "number": parse_amount("amount")}
+    records = split_fields(lines, TRANSACTION_COLUMNS).withColumns(texts | derived)
     has_number = F.isnotnull("number") & is_finite("number")
     value = F.when(has_number, members(amount=F.col("number"))).otherwise(members())
     return records.withColumns(
         {
-            "msg_key": F.col("transaction_id").cast("binary"),
             "msg_value": value.cast("binary"),
-            "is_publishable": has_number | F.isnull("amount"),
+            "is_publishable": has_number | (F.coalesce("amount", F.lit("")) == ""),
         }
     ).drop("number", "field_count")

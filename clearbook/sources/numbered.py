@@ -5,15 +5,27 @@ what lets a job be rerun after it was interrupted at any point. One writer at a
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from clearbook.operators.joins import without_keys
+from clearbook.operators.joins import with_keys, without_keys
 from clearbook.operators.versions import latest_per_key
 from clearbook.schemas import extended
-from clearbook.sources import filesystem
-from clearbook.sources.parquet import no_rows, read_folders, read_parquet, write_parquet
+from clearbook.sources import buckets, filesystem
+from clearbook.sources.parquet import discard, no_rows, read_parquet, write_parquet
+
+MAX_DIGITS = 10
+# A layer of a keyed table is rewritten only once the layers above it hold this share of its rows.
+FOLD_SHARE = 0.5
+
+
+def _number_of(marker: str) -> int:
+    return int(marker.split("/")[-2].partition("=")[2])
 
 
 class NumberedFolders:
@@ -33,25 +45,52 @@ class NumberedFolders:
     def numbers(self) -> list[int]:
         """The numbers of the complete folders, rising."""
         markers = filesystem.glob(self.spark, f"{self.path}/{self.label}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        return sorted(map(_number_of, markers))
+
+    def last_number(self) -> int:
+        """The highest number of a complete folder, -1 if there is none."""
+        for digits in range(MAX_DIGITS, 0, -1):
+            pattern = f"{self.path}/{self.label}={'?' * digits}/_SUCCESS"
+            if marker := filesystem.last_match(self.spark, pattern):
+                return _number_of(marker)
+        return -1
+
+    def write(self, rows: DataFrame, number: int, bucket_keys: Sequence[str] = ()) -> None:
+        """Store `rows` under `number`, in buckets if keys are given, unless that is complete."""
+        if self.has(number):
+            # A stream saves its state only as the trigger's rows are computed.
+            discard(rows)
+        elif bucket_keys:
+            buckets.write_bucketed(rows, self.folder(number), bucket_keys)
+        else:
+            write_parquet(rows, self.folder(number))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all complete folders, with their number as a last column.
+
+        Numbers are written in rising order, so only a folder after the last complete one can be
+        unfinished.
+        """
+        numbered, last = extended(schema, **{self.label: LongType()}), self.last_number()
+        if last < 0:
+            return no_rows(self.spark, numbered)
+        return read_parquet(self.spark, self.path, numbered).where(F.col(self.label) <= last)
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store `rows` under `number`, in place of any earlier attempt."""
-        write_parquet(rows, self.folder(number))
 
-    def read(self, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some folders, or of all complete ones, with their number as a last column."""
-        numbered = extended(schema, **{self.label: LongType()})
-        folders = [self.folder(n) for n in (self.numbers() if numbers is None else numbers)]
-        return read_folders(self.spark, self.path, numbered, folders)
+class _Layer(NamedTuple):
+    commit: int
+    folder: str
 
 
 class KeyedTable:
     """A table with one row per key that takes upserts without being rewritten each time.
 
-    Commits are numbered from 0. Each is either a `snapshot` of the whole table or the `changes`
-    since the commit before, and every so often the changes are folded into a snapshot. Null is a
-    key. A caller that names its commits, as a stream does, never lists the table's history.
+    Commits are numbered from 0, and each adds a layer of `changes`. Every so often the newest
+    layers are folded into a `snapshot`, which rests on those that are still much larger. So a row
+    is rewritten a logarithmic number of times, and a read meets a logarithmic number of layers.
+
+    A `bucketed` table can be searched for any number of keys without being shuffled. Null is a key.
+    A caller that names its commits, as a stream does, never lists the table's history.
     """
 
     def __init__(
@@ -61,9 +100,11 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        bucketed: bool = False,
     ) -> None:
-        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._snapshot_every = snapshot_every
+        self._bucket_keys = self.keys if bucketed else []
         self._snapshots = NumberedFolders(spark, path, "snapshot")
         self._changes = NumberedFolders(spark, path, "changes")
 
@@ -73,42 +114,78 @@ class KeyedTable:
 
     def last_commit(self) -> int:
         """The number of the newest complete commit, -1 if there is none."""
-        return max(self._snapshots.numbers() + self._changes.numbers(), default=-1)
+        return max(self._snapshots.last_number(), self._changes.last_number())
+
+    def _base_marker(self, commit: int) -> str:
+        return f"{self.path}/_bases/{commit}"
 
-    def _layers(self, as_of: int) -> tuple[str | None, list[int]]:
-        """The folder on which the table rests as of a commit, and the commits of later changes."""
-        later = []
-        for commit in range(as_of, -1, -1):
+    def _layers(self, as_of: int) -> list[_Layer]:
+        """What the table consists of after a commit, newest first."""
+        layers, commit = [], as_of
+        while commit >= 0:
             if self._snapshots.has(commit):
-                return self._snapshots.folder(commit), later
+                layers.append(_Layer(commit, self._snapshots.folder(commit)))
+                commit = int(filesystem.read_marker(self.spark, self._base_marker(commit)) or -1)
+                continue
             if self._changes.has(commit):
-                later.append(commit)
-        first = self._changes.folder(later.pop()) if later else None
-        return first, later
+                layers.append(_Layer(commit, self._changes.folder(commit)))
+            commit -= 1
+        return layers
+
+    def _rows(self, layer: _Layer, keys: DataFrame | None = None) -> DataFrame:
+        if keys is None:
+            return read_parquet(self.spark, layer.folder, self.schema)
+        return buckets.rows_like(layer.folder, self.schema, keys)
+
+    def _newest(self, layers: Sequence[_Layer], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the newest of `layers` that has one."""
+        if len(layers) < 2:
+            return self._rows(layers[0], keys) if layers else no_rows(self.spark, self.schema)
+        dated = (self._rows(one, keys).withColumn("_commit", F.lit(one.commit)) for one in layers)
+        stacked = reduce(DataFrame.unionByName, dated)
+        return latest_per_key(stacked, self.keys, ["_commit"]).drop("_commit")
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after an earlier commit."""
-        folder, later = self._layers(self.last_commit() if as_of is None else as_of)
-        if folder is None:
-            return no_rows(self.spark, self.schema)
-        base = read_parquet(self.spark, folder, self.schema)
-        if not later:
-            return base
-        changed, commit = self._changes.read(self.schema, later), self._changes.label
-        untouched = without_keys(base, changed.select(*self.keys))
-        if len(later) > 1:
-            changed = latest_per_key(changed, self.keys, [commit])
-        return untouched.unionByName(changed.drop(commit))
+        layers = self._layers(self.last_commit() if as_of is None else as_of)
+        if len(layers) < 2:
+            return self._newest(layers)
+        *later, base = layers
+        changed_keys = reduce(DataFrame.union, map(self._rows, later)).select(*self.keys)
+        return without_keys(self._rows(base), changed_keys).unionByName(self._newest(later))
+
+    def find(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The rows that some keys had after a commit. Cache `keys`; each layer reads them."""
+        keys = keys.select(*self.keys)
+        near = self._newest(self._layers(as_of), keys) if self._bucket_keys else self.read(as_of)
+        return with_keys(near, keys)
 
     def replace(self, rows: DataFrame, commit: int) -> None:
         """Make `rows` the whole table."""
-        self._snapshots.write(rows.select(*self.schema.names), commit)
+        self._snapshots.write(rows.select(*self.schema.names), commit, self._bucket_keys)
 
-    def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Insert or replace `rows`, one per key. Extra columns are kept for `changes_of`."""
-        self._changes.write(rows, commit)
-        if commit and commit % self._snapshot_every == 0:
-            self.replace(self.read(commit), commit)
+    def upsert(self, rows: DataFrame, commit: int, keep: Column | None = None) -> None:
+        """Insert or replace `rows`, one per key. Extra columns are kept for `changes_of`.
+
+        In a table whose keys are written only once, rows that fail `keep` may be forgotten.
+        """
+        self._changes.write(rows, commit, self._bucket_keys)
+        if commit and commit % self._snapshot_every == 0 and not self._snapshots.has(commit):
+            self._fold(commit, F.lit(True) if keep is None else keep)
+
+    def _fold(self, commit: int, keep: Column) -> None:
+        layers = self._layers(commit)
+        sizes = [self._rows(layer).count() for layer in layers]
+        outgrown = (
+            place
+            for place, (above, size) in enumerate(zip(accumulate(sizes), sizes[1:]), start=2)
+            if above >= FOLD_SHARE * size
+        )
+        if count := max(outgrown, default=0):
+            base = layers[count].commit if count < len(layers) else -1
+            filesystem.write_marker(self.spark, self._base_marker(commit), str(base))
+            folded = self._newest(layers[:count]).where(keep)
+            self._snapshots.write(folded, commit, self._bucket_keys)
 
     def changes_of(self, commit: int, schema: StructType) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -120,10 +197,11 @@ class KeyedTable:
         The library deletes nothing. Hand these to the storage's retention job once no reader
         still uses an older state.
         """
-        base = max((n for n in self._snapshots.numbers() if n < self.last_commit()), default=-1)
+        last = self.last_commit()
+        needed = {layer.folder for layer in self._layers(last - 1)}
         return [
             folders.folder(number)
             for folders in (self._snapshots, self._changes)
             for number in folders.numbers()
-            if number < base
+            if number < last and folders.folder(number) not in needed
         ]

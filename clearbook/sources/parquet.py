@@ -4,23 +4,71 @@ import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from clearbook.errors import ReconciliationError
+from clearbook.schemas import extended
 from clearbook.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MAX_NAME_BYTES = 255
+# Spark's name for the folder of null, what its file listing skips, and what no path may hold.
+RESERVED_IN_PATHS = r"^__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|\x00"
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an output under the schema it was written with.
+
+def folder_name(column: str) -> Column:
+    """The text under which a value's folder goes: the value, or its hash if no path can hold it.
+
+    Null and empty text share the folder of null.
+    """
+    text = F.col(column)
+    # Escaping can triple the length.
+    is_unfit = F.octet_length(text) > (MAX_NAME_BYTES - len(f"{column}=")) // 3
+    hashed = F.concat(F.lit("other-"), F.sha2(text, 256))
+    return F.when(is_unfit | text.rlike(RESERVED_IN_PATHS), hashed).when(text != "", text)
+
+
+def _in_full(schema: StructType, folder_column: str | None) -> str | None:
+    """For folders by text, the column that holds a value if its folder's name does not."""
+    is_text = folder_column and schema[folder_column].dataType == StringType()
+    return f"{folder_column}_in_full" if is_text else None
+
+
+def for_folders(df: DataFrame, folder_column: str | None) -> DataFrame:
+    """`df` as it is stored in one folder per value, so that any text comes back unchanged."""
+    if not (in_full := _in_full(df.schema, folder_column)):
+        return df
+    value, name = F.col(folder_column), folder_name(folder_column)
+    return df.withColumns({folder_column: name, in_full: F.when(~value.eqNullSafe(name), value)})
+
+
+def stored_schema(schema: StructType, folder_column: str | None) -> StructType:
+    """The schema that `for_folders` gives."""
+    in_full = _in_full(schema, folder_column)
+    return extended(schema, **{in_full: StringType()}) if in_full else schema
+
+
+def from_folders(stored: DataFrame, schema: StructType, folder_column: str | None) -> DataFrame:
+    """Undo `for_folders`."""
+    if in_full := _in_full(schema, folder_column):
+        stored = stored.withColumn(folder_column, F.coalesce(in_full, folder_column))
+    return stored.select(*schema.names)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, folder_column: str | None = None
+) -> DataFrame:
+    """Read an output under the schema, and the folder column, that it was written with.
 
     Folder values then come back as the text they were, not as inferred dates or numbers, and an
     output without rows can be read too.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    stored = spark.read.schema(stored_schema(schema, folder_column)).parquet(path)
+    return from_folders(stored, schema, folder_column)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,15 +92,13 @@ def write_parquet(
 ) -> None:
     """Write `df` as it is partitioned, replacing all earlier output at `path`.
 
-    With `folder_column` there is one folder per value. Null and empty values share a folder and
-    come back as null. Fails rather than replace anything but such an output.
+    With `folder_column` there is one folder per value. Null and empty values share a folder.
+    Fails rather than replace anything but such an output.
     """
     contents = f"{folder_column}=*" if folder_column else "part-*.parquet"
     filesystem.require_replaceable(df.sparkSession, path, contents)
-    writer = df.write.mode("overwrite").options(
-        partitionOverwriteMode="static",
-        maxRecordsPerFile=max_rows_per_file,
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
+    writer = for_folders(df, folder_column).write.mode("overwrite").options(
+        partitionOverwriteMode="static", maxRecordsPerFile=max_rows_per_file, **MARK_SUCCESS
     )
     writer.parquet(path, partitionBy=folder_column)
 
@@ -72,7 +118,7 @@ def write_verified(
 ) -> DataFrame:
     """Write `df` and return it as read back. Fails unless the two row counts agree."""
     rows_written = write_counted(df, path, folder_column, max_rows_per_file)
-    stored = read_parquet(df.sparkSession, path, df.schema)
+    stored = read_parquet(df.sparkSession, path, df.schema, folder_column)
     require_same_count(path, rows_written, stored.count())
     return stored
 

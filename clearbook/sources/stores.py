@@ -26,10 +26,13 @@ CHANGE = extended(TRANSACTION, previous=VERSION)
 
 
 class TransactionStore:
-    """The current version of every transaction. A merge writes only the rows that it changes."""
+    """The current version of every transaction.
+
+    A merge shuffles only its delivery and the stored rows of those ids, and writes only changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, TRANSACTION, [ID])
+        self.table = KeyedTable(spark, path, TRANSACTION, [ID], bucketed=True)
 
     def read(self) -> DataFrame:
         """One row per transaction id."""
@@ -52,17 +55,37 @@ class TransactionStore:
             self.table.upsert(current_versions(delivery).withColumn("previous", nothing), commit)
         else:
             with reused(current_versions(delivery), eager=True) as delivered:
-                self.table.upsert(version_changes(self.table.read(commit - 1), delivered), commit)
+                changes = version_changes(self.table.find(delivered, commit - 1), delivered)
+                # The cache gives the changes a true size, by which their buckets are counted.
+                with reused(changes, eager=True):
+                    self.table.upsert(changes, commit)
         return commit
 
 
+def post_to_ledger(table: KeyedTable, signed: DataFrame, commit: int) -> None:
+    """Add signed transactions to a stored ledger, rewriting only the rows that they affect."""
+    entries = ledger_entries(signed, *table.keys)
+
+    def store(ledger: DataFrame) -> None:
+        stamp = F.lit(commit).cast("bigint")
+        table.upsert(with_amounts(ledger).withColumn("last_commit", stamp), commit)
+
+    if commit == 0:
+        store(entries)
+    else:
+        with reused(entries, eager=True):
+            posted = post_entries(table.find(entries, commit - 1), entries, *table.keys)
+            with reused(posted, eager=True):
+                store(posted)
+
+
 class StoredTotals:
     """Totals of a `TransactionStore` per value of one column, corrected from its changes alone."""
 
     def __init__(self, transactions: TransactionStore, path: str, key: str) -> None:
-        self.transactions, self._key = transactions, key
+        self.transactions = transactions
         schema = extended(ledger_schema(TRANSACTION[key]), last_commit=LongType())
-        self.table = KeyedTable(transactions.table.spark, path, schema, [key])
+        self.table = KeyedTable(transactions.table.spark, path, schema, [key], bucketed=True)
 
     def read(self) -> DataFrame:
         """One row per key that has transactions, with its figures and their `last_commit`."""
@@ -73,14 +96,4 @@ class StoredTotals:
         up_to = self.transactions.table.last_commit() if up_to is None else up_to
         lacking = takewhile(lambda commit: not self.table.has(commit), range(up_to, -1, -1))
         for commit in sorted(lacking):
-            entries = ledger_entries(signed_rows(self.transactions.changes(commit)), self._key)
-            if commit == 0:
-                self._store(entries, commit)
-            else:
-                with reused(entries, eager=True):
-                    before = self.table.read(commit - 1)
-                    self._store(post_entries(before, entries, self._key), commit)
-
-    def _store(self, ledger: DataFrame, commit: int) -> None:
-        stamped = with_amounts(ledger).withColumn("last_commit", F.lit(commit).cast("bigint"))
-        self.table.upsert(stamped, commit)
+            post_to_ledger(self.table, signed_rows(self.transactions.changes(commit)), commit)

@@ -6,16 +6,19 @@ Both give and take the columns of `schemas.MESSAGE`, so no job knows which it is
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clearbook.functions.times import utc_date
+from clearbook.operators.broadcast import broadcast_if_small
 from clearbook.schemas import MESSAGE
 from clearbook.scratch import new_folder
 from clearbook.sources import filesystem
 from clearbook.sources.parquet import write_parquet
 
 DEFAULT_TOPIC = "transactions"
+# By default, Spark's file source ignores a file that is dated a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -84,47 +87,56 @@ class FolderTopic:
     def stream(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
         """The topic as a stream.
 
-        As with Kafka, `start` counts only the first time: where the backlog ended is saved in the
-        checkpoint and holds for every restart. Files of the backlog are never opened.
+        As with Kafka, `start` counts only the first time: the files that formed the backlog are
+        listed in the checkpoint, and are left out after every restart. File times play no part.
         """
         filesystem.require_input(spark, self.path)
-        marker = f"{checkpoint}/backlog-end"
+        marker, backlog = f"{checkpoint}/start-position", f"{checkpoint}/backlog"
         saved = filesystem.read_marker(spark, marker)
         if not saved:
-            saved = str(self._last_written(spark) if start == "latest" else 0)
-            filesystem.write_marker(spark, marker, saved)
+            if start == "latest":
+                files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+                write_parquet(files.select("_metadata.file_path").hint("rebalance"), backlog)
+            filesystem.write_marker(spark, marker, start)
 
-        reader = spark.readStream.schema(MESSAGE).options(**self.options)
+        reader = spark.readStream.schema(MESSAGE).options(**{**ANY_FILE_AGE, **self.options})
         messages = reader.parquet(self.path, recursiveFileLookup=True)
-        if not int(saved):
+        if (saved or start) != "latest":
             return messages
-        backlog_end = F.timestamp_micros(F.lit(int(saved)))
-        return messages.where(F.col("_metadata.file_modification_time") > backlog_end)
+        located = messages.select("*", "_metadata.file_path")
+        skipped = broadcast_if_small(spark.read.parquet(backlog))
+        return located.join(skipped, "file_path", "left_anti").drop("file_path")
 
-    def _last_written(self, spark: SparkSession) -> int:
-        files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0
+    @property
+    def _next_offset_marker(self) -> str:
+        return f"{self.path}/_next-offset"
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their position already, such as those of a retained topic."""
+        filesystem.write_marker(messages.sparkSession, self._next_offset_marker, "")
         messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Add `msg_key` and `msg_value`, giving them a position as a broker would.
 
         A key always goes to the same partition. Offsets rise in row order but have gaps, which
-        lets every task number its messages without a shuffle.
+        lets every task number its messages without a shuffle. The topic is scanned for its next
+        offset only after an `append` or an interrupted publication.
         """
-        spark = messages.sparkSession
+        spark, after_last = messages.sparkSession, (F.max("msg_offset") + 1).alias("offset")
         self.create(spark)
-        next_offset = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+        saved = filesystem.read_marker(spark, self._next_offset_marker)
+        next_offset = int(saved or self.read(spark).agg(after_last).first()[0] or 0)
         position = {
             "msg_topic": F.lit(self.name),
             "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
             "msg_offset": F.monotonically_increasing_id() + next_offset,
             "msg_timestamp": F.date_trunc("millisecond", F.current_timestamp()),
         }
-        self.append(messages.withColumns(position))
+        sent = Observation()
+        self.append(messages.withColumns(position).observe(sent, after_last))
+        next_offset = sent.get["offset"] or next_offset
+        filesystem.write_marker(spark, self._next_offset_marker, str(next_offset))
 
     def append_by_day(self, messages: DataFrame) -> Iterator[str]:
         """Add retained messages one UTC arrival date at a time, yielding each date once it is in.

@@ -2,31 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
-from clearbook.functions import money
-from clearbook.functions.times import interval, micros, micros_between
+from clearbook.functions.times import cut_down, micros, micros_between
+from clearbook.operators.ledger import ledger_schema
 from clearbook.schemas import schema_of
-from clearbook.sources.numbered import KeyedTable
+from clearbook.scratch import reused
+from clearbook.sources.numbered import KeyedTable, NumberedFolders
+from clearbook.sources.stores import post_to_ledger
 from clearbook.sources.topics import Topic
-from clearbook.streaming.ingest import valid_messages
-from clearbook.streaming.runtime import (
-    PARTITION_LAG,
-    SMALL_STATE,
-    StreamConfig,
-    to_each_trigger,
-    to_parquet,
-)
-
-HOURLY_TOTAL = schema_of(
-    hour_start=TimestampType(),
-    status=StringType(),
-    transaction_count=LongType(),
-    total_amount=DoubleType(),
-)
+from clearbook.streaming.ingest import INGESTED, valid_messages
+from clearbook.streaming.runtime import StreamConfig, to_each_trigger
+
+HOUR_KEY = schema_of(hour_start=TimestampType(), status=StringType())
 
 
 def is_on_time(allowed_delay: timedelta) -> Column:
@@ -35,9 +26,19 @@ def is_on_time(allowed_delay: timedelta) -> Column:
     return F.coalesce(delay.between(0, micros(allowed_delay)), F.lit(False))
 
 
-def hourly_totals_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `start_hourly_totals` keeps. It includes the hours that are still open."""
-    return KeyedTable(spark, f"{output}/totals", HOURLY_TOTAL, ["hour_start", "status"])
+def _ledger(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/totals", ledger_schema(*HOUR_KEY), HOUR_KEY.names)
+
+
+def read_hourly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals that `start_hourly_totals` keeps, including the hours that are still open."""
+    totals = _ledger(spark, output).read()
+    return totals.select(*HOUR_KEY.names, "transaction_count", "total_amount")
+
+
+def read_off_time(spark: SparkSession, output: str) -> DataFrame:
+    """The valid messages that were late, dated ahead or without a time."""
+    return NumberedFolders(spark, f"{output}/off_time").read(INGESTED)
 
 
 def start_hourly_totals(
@@ -46,35 +47,20 @@ def start_hourly_totals(
     config: StreamConfig,
     output: str,
     allowed_delay: timedelta = timedelta(days=1),
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Total on-time transactions per UTC hour and status; append the rest to `output/off_time`.
 
-    Being on time is judged by each message's own arrival, not by the watermark, so it does not
-    depend on how triggers are cut, and an event dated ahead cannot push others out. The watermark
-    only frees the state of hours that no on-time message can reach any more.
+    Being on time is judged by each message's own arrival, and each trigger adds its sums to the
+    stored totals. So there is no watermark and no hour is held in memory: neither the order of the
+    messages nor how triggers are cut can change a total or lose a row.
     """
     on_time = is_on_time(allowed_delay)
-    totals_config, rest_config = config.within("totals"), config.within("off_time")
-    totals = (
-        valid_messages(spark, topic, totals_config)
-        .where(on_time)
-        .withWatermark("transaction_time", interval(allowed_delay + PARTITION_LAG))
-        .groupBy(F.window("transaction_time", "1 hour"), "status")
-        .agg(
-            F.count("transaction_id").alias("transaction_count"),
-            money.total().alias("total_amount"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-        .select(*HOURLY_TOTAL.names)
-    )
-    rest = valid_messages(spark, topic, rest_config).where(~on_time)
-
-    upsert = hourly_totals_table(spark, output).upsert
-    totals_query = to_each_trigger(
-        totals, totals_config, f"{output}/totals", upsert, "update", SMALL_STATE
-    )
-    try:
-        return totals_query, to_parquet(rest, rest_config, f"{output}/off_time")
-    except Exception:
-        totals_query.stop()
-        raise
+    entry = {"hour_start": cut_down("transaction_time", timedelta(hours=1)), "sign": F.lit(1)}
+    ledger, off_time = _ledger(spark, output), NumberedFolders(spark, f"{output}/off_time")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            off_time.write(batch.where(~on_time), batch_id)
+            post_to_ledger(ledger, batch.where(on_time).withColumns(entry), batch_id)
+
+    return to_each_trigger(valid_messages(spark, topic, config), config, output, store)

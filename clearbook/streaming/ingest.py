@@ -35,13 +35,20 @@ def valid_messages(spark: SparkSession, topic: Topic, config: StreamConfig) -> D
 
 
 def start_ingest(
-    spark: SparkSession, topic: Topic, config: StreamConfig, output: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    config: StreamConfig,
+    output: str | None = None,
+    run_no: int | None = None,
 ) -> StreamingQuery:
     """Append the valid transactions to a Parquet folder or, without `output`, to the console.
 
     Nothing is deduplicated or dropped as late, so the stream has neither state nor a shuffle.
+    A `run_no` is stamped on the rows that this run writes.
     """
     valid = valid_messages(spark, topic, config)
+    if run_no is not None:
+        valid = valid.withColumn("run_no", F.lit(run_no))
     return to_console(valid, config) if output is None else to_parquet(valid, config, output)
 
 
@@ -66,6 +73,11 @@ def start_ingest_with_dead_letters(
     return to_each_trigger(slim.select(*DEAD_LETTER.names, "is_valid"), config, output, store)
 
 
+def read_valid(spark: SparkSession, output: str) -> DataFrame:
+    """The valid messages that were stored beside the dead letters."""
+    return NumberedFolders(spark, f"{output}/valid").read(INGESTED)
+
+
 def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
     """The dead letters so far, each with the `batch_id` of the trigger that read it."""
     return NumberedFolders(spark, f"{output}/dead_letters").read(DEAD_LETTER)

@@ -4,7 +4,6 @@ import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,18 +17,12 @@ AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
 START_POSITIONS = ("earliest", "latest")
 CONSOLE_ROWS = 20
+# For a folder topic: bounds what a trigger caches and a restart redoes, however long the backlog.
+BOUNDED_TRIGGERS = {"maxBytesPerTrigger": str(64 * 1024**3)}
 
-# How far the reading of one topic partition may fall behind another, in arrival time. Watermarks
-# wait this much longer, so that a lagging partition loses nothing.
-PARTITION_LAG = timedelta(days=1)
-
-# No stream here holds rows back for the watermark, so a trigger without messages would only store
-# an empty result. Expired state goes with the next trigger that has some.
-_NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# State per transaction or customer outgrows the heap. RocksDB keeps it on disk, and with a
+# State per customer outgrows the heap. RocksDB keeps it on disk, and with a
 # changelog each trigger uploads only what it changed.
 LARGE_STATE = {
-    **_NO_EMPTY_TRIGGERS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,7 +30,7 @@ LARGE_STATE = {
 }
 # Each state partition costs files in every trigger. State per status gets only a few
 # pre-aggregated rows from each task, so it does not need the partitions of a large shuffle.
-SMALL_STATE = {**_NO_EMPTY_TRIGGERS, "spark.sql.shuffle.partitions": "2"}
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)

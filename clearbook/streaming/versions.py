@@ -5,49 +5,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from clearbook.functions.times import interval, micros, micros_between
-from clearbook.operators.versions import ID, VERSION_ORDER
+from clearbook.functions.times import micros
+from clearbook.operators.joins import null_safe_join
+from clearbook.operators.ranking import top_per_group
+from clearbook.operators.versions import ID
 from clearbook.schemas import TRANSACTION_COLUMNS
-from clearbook.sources.numbered import NumberedFolders
+from clearbook.scratch import reused
+from clearbook.sources.numbered import KeyedTable, NumberedFolders
+from clearbook.sources.parquet import read_parquet
 from clearbook.sources.stores import StoredTotals, TransactionStore
 from clearbook.sources.topics import Topic
 from clearbook.streaming.ingest import INGESTED, valid_messages
-from clearbook.streaming.runtime import LARGE_STATE, PARTITION_LAG, StreamConfig, to_each_trigger
+from clearbook.streaming.runtime import StreamConfig, to_each_trigger
 
 ARRIVAL_ORDER = ("kafka_timestamp", "kafka_topic", "kafka_partition", "kafka_offset")
+SEEN_ID = StructType([INGESTED[ID], INGESTED["kafka_timestamp"]])
 
 
-def first_arrivals(valid: DataFrame, memory: timedelta) -> DataFrame:
-    """Of a stream in update mode, the first message of each id, remembering ids for `memory`.
-
-    `dropDuplicatesWithinWatermark` would keep any one of a trigger's copies, and would send all
-    copies of a stuck id to one task. A windowed minimum picks the earliest and is pre-aggregated.
-
-    Arrival time is cut into periods as long as `memory`. Each period has a window that reaches one
-    period back, and a little ahead for partitions that lag. A message passes if it is the first of
-    its id in its own period's window, and the watermark then drops whole windows.
-    """
-    # In a stream this is the trigger's own time, which a repeated trigger keeps.
-    this_trigger = F.current_timestamp()
-    window = F.window("kafka_timestamp", interval(2 * memory + PARTITION_LAG), interval(memory))
-    into_window = micros_between("window.start", "kafka_timestamp")
-    in_period = (into_window >= micros(memory)) & (into_window < micros(2 * memory))
-    message = F.struct(*ARRIVAL_ORDER, *VERSION_ORDER)
-    earliest = (
-        valid.withColumn("trigger", this_trigger)
-        .withWatermark("kafka_timestamp", interval(PARTITION_LAG))
-        .withColumn("window", window)
-        .groupBy(ID, "window")
-        .agg(
-            F.min(F.when(in_period, message)).alias("message"),
-            F.min("kafka_timestamp").alias("first_arrival"),
-            F.min("trigger").alias("first_trigger"),
-        )
-    )
-    is_first = F.col("message.kafka_timestamp") == F.col("first_arrival")
-    passed = earliest.where(is_first & (F.col("first_trigger") == this_trigger))
-    return passed.select(ID, "message.*").select(*INGESTED.names)
+def seen_ids_table(spark: SparkSession, config: StreamConfig) -> KeyedTable:
+    """What `start_first_seen` remembers, beside its progress: each id and when it first came."""
+    return KeyedTable(spark, f"{config.checkpoint}/seen-ids", SEEN_ID, [ID], bucketed=True)
 
 
 def start_first_seen(
@@ -59,11 +38,26 @@ def start_first_seen(
 ) -> StreamingQuery:
     """Append the first valid message of each transaction id, and never revise it.
 
-    An id is remembered for `memory` of arrival time at least, and forgotten after about twice that.
+    Each trigger is reduced to its earliest message per id, less the ids remembered. Age makes the
+    stream forget an id, but never reject a message. An id is remembered for twice `memory` of
+    arrival time at least, so that it holds for `memory` even in a partition that lags as much.
     """
-    rows = first_arrivals(valid_messages(spark, topic, config), memory)
-    sink = NumberedFolders(spark, output)
-    return to_each_trigger(rows, config, output, sink.write, "update", LARGE_STATE)
+    sink, seen = NumberedFolders(spark, output), seen_ids_table(spark, config)
+    arrival, by_arrival = F.unix_micros("kafka_timestamp"), list(map(F.asc, ARRIVAL_ORDER))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        firsts = top_per_group(batch, [ID], by_arrival, 1, "_place", "row_number").drop("_place")
+        if batch_id == 0:
+            sink.write(firsts, batch_id)
+        else:
+            with reused(firsts, eager=True):
+                known = seen.find(firsts, batch_id - 1).select(ID)
+                sink.write(null_safe_join(firsts, known, [ID], "left_anti"), batch_id)
+        passed = read_parquet(spark, sink.folder(batch_id), SEEN_ID)
+        horizon = passed.agg(F.min(arrival) - 2 * micros(memory)).scalar()
+        seen.upsert(passed, batch_id, keep=F.coalesce(arrival >= horizon, F.lit(True)))
+
+    return to_each_trigger(valid_messages(spark, topic, config), config, output, store)
 
 
 def read_first_seen(spark: SparkSession, output: str) -> DataFrame:

@@ -8,7 +8,17 @@ from clearbook.plans import etl, orders, reports
 from clearbook.schemas import CUSTOMER
 from clearbook.session import session_settings
 from clearbook.sources import parquet
-from tests.support import assert_same_rows, data_files, payment, stored_rows, write_records
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    customers_of,
+    data_files,
+    payment,
+    shuffled_rows,
+    stored_rows,
+    transactions_of,
+    write_records,
+)
 
 CUSTOMERS = [("C1", "Ana", "North/East"), ("C2", None, "North/East"), ("C3", "Bo", None)]
 TRANSACTIONS = [
@@ -128,3 +138,15 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         job(spark, transactions, f"{tmp_path}/absent.csv", output)
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(("job", "shuffles"), [(etl.run_etl, 3), (orders.reconcile_orders, 1)])
+def test_a_whole_job_reads_once_and_shuffles_once_per_step(spark, tmp_path, job, shuffles):
+    rows = transactions_of(spark, *(payment(f"T{n}", f"C{n % 3 + 1}") for n in range(10_000)))
+    facts, fact_reads = counting_reads(rows if job is etl.run_etl else orders.as_orders(rows))
+    customers, customer_reads = counting_reads(customers_of(spark, *CUSTOMERS))
+    with shuffled_rows(spark) as shuffled:
+        job(facts, customers, str(tmp_path))
+    assert (fact_reads.value, customer_reads.value) == (10_000, 3)
+    assert [rows for rows in shuffled if rows > 2_000] == [10_000] * shuffles

@@ -4,10 +4,12 @@ import math
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from clearbook.plans import customers, deliveries, sql
 from clearbook.plans.etl import UNMAPPED_OUTPUT, VALID_OUTPUT, VALID_TRANSACTION, run_etl
 from clearbook.schemas import TRANSACTION_COLUMNS
+from clearbook.sources import buckets
 from clearbook.sources.day_store import DayStore
 from clearbook.sources.numbered import KeyedTable, NumberedFolders
 from clearbook.sources.parquet import read_parquet
@@ -20,6 +22,8 @@ from tests.support import (
     frame,
     payment,
     rows_of,
+    shuffled_rows,
+    stored_rows,
     transactions_of,
 )
 
@@ -67,6 +71,40 @@ def test_an_unfinished_merge_leaves_the_table_and_can_be_rerun(spark, tmp_path):
     assert_same_rows(store.read(), [new])
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_small_merges_neither_shuffle_nor_rewrite_a_large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "SMALLEST_TASK_BYTES", 100_000)
+    store = TransactionStore(spark, f"{tmp_path}/it's 100% odd")
+    ids = F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<string>"))
+    transactions_of(spark, payment(None)).withColumn("transaction_id", ids).write.parquet(
+        f"{tmp_path}/first"
+    )
+    store.merge(spark.read.parquet(f"{tmp_path}/first"))
+    first_files = file_versions(store.table.path)
+    assert len(first_files) > 1
+    for commit in range(1, 18):
+        delivery = [payment(name, version=commit) for name in ("1", str(commit + 1), None)]
+        with shuffled_rows(spark) as shuffled:
+            store.merge(transactions_of(spark, *delivery), commit)
+        assert 0 < sum(shuffled) < 200
+
+    files = file_versions(store.table.path)
+    assert first_files.items() <= files.items()
+    assert any(file.parent.name == "snapshot=16" for file in files)
+    assert sum(len(stored_rows(file)) for file in files.keys() - first_files) < 100
+    revised = [payment("1", version=17), payment(None, version=17)]
+    revised += [payment(str(n + 1), version=n) for n in range(1, 18)]
+    assert_same_rows(store.read(), revised + [payment(str(n)) for n in range(19, 20_001)])
+
+
+def test_the_last_number_is_the_highest_and_not_the_last_by_name(spark, tmp_path):
+    folders = NumberedFolders(spark, str(tmp_path))
+    assert folders.last_number() == -1
+    for number in (9, 10, 11):
+        folders.write(spark.range(1), number)
+    assert folders.last_number() == 11
+
+
 def test_totals_are_rewritten_only_for_the_affected_customers(spark, tmp_path):
     store = TransactionStore(spark, f"{tmp_path}/transactions")
     totals = StoredTotals(store, f"{tmp_path}/totals", "customer_id")
@@ -95,16 +133,16 @@ AFTER_MOVE = [payment("T1"), MOVED, payment("T3", day=MOVED[-1]), payment("T4",
 def test_only_changed_days_are_rewritten(spark, day_store):
     untouched = file_versions(f"{day_store.path}/order_day=2025-05-01")
     delivery = transactions_of(spark, MOVED, payment("T1"))
-    assert day_store.merge(delivery) == ["2025-05-02", "2025-05-03"]
+    assert_same_rows(day_store.merge(delivery), [("2025-05-02",), ("2025-05-03",)])
     assert_same_rows(spark.read.parquet(day_store.path).select(*TRANSACTION_COLUMNS), AFTER_MOVE)
 
     files = file_versions(day_store.path)
     assert untouched and untouched.items() <= files.items()
-    assert day_store.merge(delivery) == []
+    assert day_store.merge(delivery).isEmpty()
     assert file_versions(day_store.path) == files
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3])
+@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5])
 def test_an_interrupted_rewrite_of_days_is_completed_by_the_next(spark, day_store, writes):
     with crash_after(DataFrameWriter, "parquet", writes):
         day_store.merge(transactions_of(spark, MOVED))

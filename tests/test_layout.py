@@ -8,11 +8,12 @@ from itertools import chain, groupby
 
 import pytest
 
-from clearbook.plans import exports, sql
+from clearbook.plans import exports, sql, transactions
 from clearbook.schemas import MESSAGE
 from clearbook.session import session_settings
 from clearbook.sources import layout
-from tests.support import assert_same_rows, data_files, rows_of, stored_rows
+from tests.odd_tables import write_table
+from tests.support import assert_same_rows, data_files, payment, rows_of, stored_rows
 
 
 def rows_per_file(folder) -> dict[str, list[int]]:
@@ -126,36 +127,55 @@ def test_layouts_differ_in_their_files_but_not_in_their_rows(spark, data, tmp_pa
     assert [row.row_count for row in report] == [total] * 4
 
 
-@pytest.fixture
-def small_files(monkeypatch):
-    """Make the odd tables too large for the files that the layouts ask for."""
-    monkeypatch.setattr(layout, "MAX_FILE_ROWS", 100)
-    monkeypatch.setattr(layout, "DIVIDED_FILE_ROWS", 100)
-
-
-@pytest.mark.usefixtures("small_files")
-def test_an_oversized_shard_is_written_by_many_tasks_and_keeps_its_order(spark, odd, tmp_path):
-    index = exports.customer_clustered_export(spark, odd.path, f"{tmp_path}/out", shards=2)
+def test_a_hot_customer_can_be_written_by_many_tasks_and_keeps_its_order(spark, odd, tmp_path):
+    index = exports.customer_clustered_export(spark, odd.path, f"{tmp_path}/out", 2, 8)
     assert_same_rows(index.select("customer_id", "shard"), customer_runs(tmp_path))
     sizes = sum(rows_per_file(tmp_path).values(), [])
+    assert len(sizes) in (16, 17)
     assert sum(sizes) == odd.value("SELECT count(*) FROM raw_transactions")
     assert max(sizes) < 0.6 * max(row.row_count for row in index.collect())
 
 
-@pytest.mark.usefixtures("small_files")
 @pytest.mark.parametrize(
-    "write",
+    ("write", "files"),
     [
-        partial(layout.write_files_per_folder, column="day"),
-        partial(layout.write_file_per_group, column="day", group=["source"]),
-        partial(layout.write_capped, column="day", max_rows=10_000),
-        partial(layout.write_balanced, shards=2),
+        (partial(layout.write_files_per_folder, column="day"), 1),
+        (partial(layout.write_files_per_folder, column="day", files=11), 11),
+        (partial(layout.write_files_per_group, column="day", group=["source"]), 2),
+        (partial(layout.write_files_per_group, column="day", group=["source"], files=5), 10),
+        (partial(layout.write_capped, column="day", max_rows=10**12), 1),
+        (partial(layout.write_balanced, shards=2), 1),
+        (partial(layout.write_balanced, shards=2, files_per_shard=3), 3),
     ],
 )
-def test_no_layout_leaves_a_hot_group_to_one_task(spark, tmp_path, write):
-    rows = spark.range(1_000).selectExpr("id", "if(id < 900, 'hot', NULL) day", "0 source")
+def test_the_files_of_a_folder_follow_the_arguments_alone(spark, tmp_path, write, files):
+    rows = spark.range(2_000).selectExpr("id", "if(id < 1800, 'hot', NULL) day", "id % 2 source")
     assert_same_rows(write(rows, f"{tmp_path}/out").select(*rows.columns), rows)
-    assert max(map(max, rows_per_file(tmp_path).values())) < 250
+    sizes = rows_per_file(tmp_path).values()
+    assert list(map(len, sizes)) == [files, files]
+    assert max(map(max, sizes)) < 1.3 * 1800 / files
+
+
+def test_more_sorted_files_than_names_can_order_are_refused(spark, odd, tmp_path):
+    with pytest.raises(ValueError, match="sort by name"):
+        exports.amount_sorted_export(spark, odd.path, f"{tmp_path}/out", files=100_001)
+
+
+def test_any_text_gets_a_folder_and_comes_back_unchanged(spark, tmp_path):
+    values = ["x" * 300, "x" * 301, "Đà" * 100, "/" * 81, "/" * 82, "__HIVE_DEFAULT_PARTITION__"]
+    values += ["a\0b", "a._COPYING_", "..", "2025-05-23"]
+    rows = [payment(f"T{n}", f"C{n}", day=value) for n, value in enumerate(values)]
+    write_table(tmp_path, "raw_transactions", rows)
+    write_table(tmp_path, "customer_master", [(row[1], None, row[-1]) for row in rows])
+    for job, column in [
+        (exports.write_by_order_date, "order_date"),
+        (exports.write_capped_province_files, "province"),
+        (transactions.valid_transactions_by_province, "province"),
+    ]:
+        output = tmp_path / job.__name__
+        assert_same_rows(job(spark, tmp_path, str(output)).select(column), zip(values))
+        assert len(rows_per_file(output)) == len(values)
+    assert rows_of(exports.date_range_report(spark, tmp_path)) == [(values[-1], "SUCCESS", 1, 10.0)]
 
 
 def test_a_layout_needs_at_least_one_file(spark, tmp_path):

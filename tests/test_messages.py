@@ -3,16 +3,23 @@
 import csv
 import json
 import re
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.sql import functions as F
 
-from clearbook.plans.topic import Published, publish_files, publish_transaction_messages
+from clearbook.plans.topic import (
+    Published,
+    publish_files,
+    publish_records,
+    publish_transaction_messages,
+)
 from clearbook.schemas import MESSAGE, TRANSACTION_COLUMNS
 from clearbook.sources.messages import decode_messages
-from clearbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
+from clearbook.sources.topics import FolderTopic, KafkaTopic
 from tests.support import (
     assert_same_rows,
+    counting_reads,
     frame,
     messages_of,
     payment,
@@ -85,22 +92,47 @@ def test_an_unreadable_field_is_null_and_a_broken_message_has_no_fields(spark):
     assert dict(zip(decoded, rows_of(rows.select("customer_id", "amount")))) == decoded
 
 
-def test_kafka_is_read_from_the_chosen_position_and_over_lost_offsets():
-    topic = KafkaTopic("broker.invalid:9092", "payments", {"maxOffsetsPerTrigger": "10"})
-    assert topic.source_options("latest") == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "payments",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": "10",
-    }
+KAFKA = KafkaTopic("broker.invalid:9092", "payments", {"kafka.client.id": "test"})
+CONNECTION = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "test"}
 
 
-def test_kafka_records_become_messages(spark):
+@pytest.mark.parametrize(("reader", "start"), [("read", "earliest"), ("readStream", "latest")])
+def test_kafka_is_read_from_the_chosen_position_as_messages(spark, reader, start):
     position = "topic string, partition int, offset long, timestamp timestamp"
     columns = f"key binary, value binary, {position}"
     record = (b"T1", b"{}", "payments", 2, 2**40, utc("2025-05-01"))
+    session = Mock()
+    connector = getattr(session, reader)
     records = frame(spark, columns, [record]).withColumn("timestampType", F.lit(0))
-    messages = from_kafka_columns(records)
-    assert messages.schema == MESSAGE
-    assert rows_of(messages) == [record]
+    connector.format.return_value.options.return_value.load.return_value = records
+
+    messages = KAFKA.read(session) if reader == "read" else KAFKA.stream(session, start, "unused")
+    options = {"subscribe": "payments", "startingOffsets": start, "failOnDataLoss": "false"}
+    expected = call.format("kafka").options(**CONNECTION, **options).load()
+    assert connector.mock_calls == expected.call_list()
+    assert messages.schema == MESSAGE and rows_of(messages) == [record]
+
+
+def test_kafka_is_sent_the_keys_and_values(spark, monkeypatch):
+    messages, connector, sent = messages_of(spark, b"{}"), Mock(), []
+    monkeypatch.setattr(type(messages), "write", property(lambda df: sent.append(df) or connector))
+    KAFKA.publish(messages)
+    expected = call.format("kafka").options(**CONNECTION, topic="payments").save()
+    assert connector.mock_calls == expected.call_list()
+    assert sent[0].dtypes == [("key", "binary"), ("value", "binary")]
+    assert rows_of(sent[0]) == [(None, b"{}")]
+
+
+def test_publishing_reads_its_lines_once_and_not_the_topic(spark, tmp_path, monkeypatch):
+    rows = [("a.csv", 2, "T1,C1,5"), ("a.csv", 3, "T2,C1,N/A,")]
+    columns = "file_name string, line_order int, line_text string"
+    lines, reads = counting_reads(frame(spark, columns, rows))
+    topic, rejects = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/rejects"
+    publish_records(lines, topic, rejects)
+    assert reads.value == 2
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        publish_records(lines, topic, rejects)
+    assert topic.read(spark).select("msg_offset").distinct().count() == 2
+    unsent = spark.read.parquet(rejects).select("amount", "status", "order_date")
+    assert rows_of(unsent) == [("N/A", "", None)]

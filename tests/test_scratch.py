@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from clearbook.scratch import SHARED_FOLDER_SETTING, pin, reused, shared_folder
-from tests.support import Interrupted, assert_same_rows, has_cached_tables
+from clearbook.scratch import SHARED_FOLDER_SETTING, pin, reused, reused_in_turn, shared_folder
+from clearbook.sources.parquet import discard
+from tests.support import Interrupted, assert_same_rows, counting_reads, has_cached_tables
 
 
 def session_like(master, settings):
@@ -25,9 +26,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 @pytest.mark.parametrize("rows", [0, 5, 6])
-def test_a_pinned_result_is_whole_whatever_its_size(spark, rows):
-    pinned = pin(spark.range(rows), max_rows=5)
+def test_a_pinned_result_is_whole_and_computed_once_whatever_its_size(spark, rows):
+    numbers, reads = counting_reads(spark.range(rows))
+    pinned = pin(numbers, max_rows=5)
     assert_same_rows(pinned, zip(range(rows)))
+    assert reads.value == rows
     assert bool(pinned.inputFiles()) == (rows > 5)
 
 
@@ -38,3 +41,16 @@ def test_a_cache_lasts_for_its_outermost_block_even_if_that_fails(spark):
         assert has_cached_tables(spark)
         raise Interrupted
     assert not has_cached_tables(spark)
+
+
+def test_a_source_is_released_once_what_derives_from_it_is_cached(spark):
+    numbers, reads = counting_reads(spark.range(10))
+    with reused_in_turn(numbers, lambda source: source.limit(source.count() // 2)) as half:
+        assert not numbers.storageLevel.useDisk
+        assert half.count() == half.count() == 5 and reads.value == 10
+
+
+def test_discarding_computes_every_row(spark):
+    numbers, reads = counting_reads(spark.range(10))
+    discard(numbers)
+    assert reads.value == 10

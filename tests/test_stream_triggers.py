@@ -9,6 +9,8 @@ from clearbook.schemas import MESSAGE
 from clearbook.scratch import literal_table
 from clearbook.sources.tables import table_path
 from clearbook.sources.topics import FolderTopic
+from clearbook.streaming import hourly
+from clearbook.streaming.runtime import AVAILABLE_NOW, StreamConfig, await_end
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql
 from tests.test_jobs_against_sql import JOBS
@@ -39,3 +41,21 @@ def test_a_stream_fed_in_parts_ends_as_if_fed_at_once(spark, odd, tmp_path, job)
         topic.append(literal_table(spark, part, MESSAGE))
         result = job(spark, data_dir, f"{tmp_path}/run")
     assert_matches_sql(result, odd.db, dict(JOBS)[job])
+
+
+@pytest.mark.parametrize("order", ["msg_partition, msg_offset", "msg_timestamp DESC"])
+def test_hourly_totals_lose_nothing_when_triggers_ignore_arrival(spark, given, tmp_path, order):
+    topic = FolderTopic(f"{tmp_path}/topic", options={"maxFilesPerTrigger": "1"})
+    sink = tmp_path / "out"
+    messages = given.rows(f"FROM topic_messages ORDER BY {order}")
+    for part in batched(messages, len(messages) // 3 + 1):
+        topic.append(literal_table(spark, part, MESSAGE).coalesce(1))
+    config = StreamConfig(f"{tmp_path}/checkpoint", AVAILABLE_NOW)
+    await_end(hourly.start_hourly_totals(spark, topic, config, str(sink)))
+
+    assert_matches_sql(hourly.read_hourly_totals(spark, sink), given.db, streams.HOURLY_TOTALS_SQL)
+    on_time = hourly.read_hourly_totals(spark, sink).groupBy().sum("transaction_count").first()[0]
+    off_time = hourly.read_off_time(spark, sink).dropna(subset="transaction_id")
+    assert off_time.select("batch_id").distinct().count() > 1
+    valid = given.value(f"SELECT count(transaction_id) FROM ({streams.VALID_MESSAGES_SQL})")
+    assert on_time + off_time.count() == valid

@@ -1,17 +1,28 @@
 """The streams over several triggers, stops and crashes. The messages are made up."""
 
+import os
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partialmethod
 
 import pytest
 
 from clearbook.schemas import TRANSACTION_COLUMNS
-from clearbook.sources.numbered import NumberedFolders
+from clearbook.session import session_settings
+from clearbook.sources.numbered import KeyedTable, NumberedFolders
 from clearbook.sources.stores import TransactionStore
 from clearbook.sources.topics import FolderTopic
 from clearbook.streaming import hourly, ingest, totals, versions
 from clearbook.streaming.runtime import AVAILABLE_NOW, StreamConfig, await_end
-from tests.support import assert_same_rows, crash_after, customers_of, messages_of, payment, utc
+from tests.support import (
+    assert_same_rows,
+    crash_after,
+    customers_of,
+    data_files,
+    messages_of,
+    payment,
+    utc,
+)
 
 PAID_AT = utc("2025-05-01 12:00")
 
@@ -31,10 +42,9 @@ class Drill:
 
     def run(self, start, **arguments):
         arguments = {"topic": self.topic, "config": self.config, "output": self.sink, **arguments}
-        started = start(self.spark, **arguments)
-        queries = started if isinstance(started, tuple) else (started,)
-        await_end(*queries, timeout=120)
-        return queries[0].lastProgress
+        query = start(self.spark, **arguments)
+        await_end(query, timeout=120)
+        return query.lastProgress
 
     def crash_and_rerun(self, start, writes=1, **arguments):
         """Crash when the trigger has written but not yet saved its progress, and run it again."""
@@ -48,6 +58,13 @@ def drill(spark, tmp_path):
     return Drill(spark, tmp_path)
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Let every commit be one at which a keyed table folds its layers."""
+    folding_always = partialmethod(KeyedTable.__init__, snapshot_every=1)
+    monkeypatch.setattr(KeyedTable, "__init__", folding_always)
+
+
 def paid(transaction_id, after):
     """A transaction made some time after the usual one."""
     row = payment(transaction_id)
@@ -65,6 +82,20 @@ def test_the_start_position_counts_only_without_a_checkpoint(spark, drill, first
     assert_same_rows(spark.read.parquet(drill.sink).select("transaction_id"), zip(expected))
 
 
+@pytest.mark.parametrize(
+    ("start", "expected"), [("earliest", ["backlog", "new", "old"]), ("latest", ["new", "old"])]
+)
+def test_a_file_is_delivered_however_old_it_looks(spark, drill, start, expected):
+    for name in ("backlog", "new", "old"):
+        before = data_files(drill.topic.path)
+        drill.send(payment(name))
+        if name == "old":
+            for file in set(data_files(drill.topic.path)) - set(before):
+                os.utime(file, (1, 1))
+        drill.run(ingest.start_ingest, config=replace(drill.config, start=start))
+    assert_same_rows(spark.read.parquet(drill.sink).select("transaction_id"), zip(expected))
+
+
 def test_a_new_checkpoint_may_not_take_over_a_used_sink(drill):
     drill.send(payment("T1"))
     drill.run(ingest.start_ingest)
@@ -150,23 +181,51 @@ def test_customers_leave_the_ranking_and_return_with_their_whole_total(spark, dr
     assert_same_rows(ranking(), [("A", 0.3), ("B", 0.3), ("C", 9.0)])
 
 
-def test_hours_stay_open_for_the_allowed_delay_and_are_then_let_go(spark, drill):
+def test_hours_take_every_on_time_message_in_any_order_and_none_stays_in_memory(spark, drill):
     day, second = timedelta(days=1), timedelta(seconds=1)
     drill.send(payment("prompt"), paid("dated ahead", 30 * day), paid("untimed", None))
+    drill.send(paid("next week", 7 * day), paid("next week too", 7 * day), after=7 * day)
     drill.run(hourly.start_hourly_totals)
     drill.send(payment("just in time"), after=day)
     drill.send(payment("late"), after=day + second)
-    drill.send(paid("next week", 7 * day), after=7 * day)
-    assert drill.run(hourly.start_hourly_totals).stateOperators[0].numRowsTotal == 2
-    drill.send(paid("next week too", 7 * day), after=7 * day + second)
-    assert drill.run(hourly.start_hourly_totals).stateOperators[0].numRowsTotal == 1
+    progress = drill.crash_and_rerun(hourly.start_hourly_totals, writes=2)
+    assert not progress.stateOperators and progress.numInputRows == 2
 
     expected = [(hour, "SUCCESS", 2, 20.0) for hour in (PAID_AT, PAID_AT + 7 * day)]
-    assert_same_rows(hourly.hourly_totals_table(spark, drill.sink).read(), expected)
+    assert_same_rows(hourly.read_hourly_totals(spark, drill.sink), expected)
     off_time = spark.read.parquet(f"{drill.sink}/off_time").select("transaction_id")
     assert_same_rows(off_time, zip(["dated ahead", "untimed", "late"]))
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
+@pytest.mark.parametrize("ignore_missing", ["false", "true"])
+@pytest.mark.parametrize("start", [totals.start_status_totals, hourly.start_hourly_totals])
+def test_totals_survive_a_crash_just_after_a_snapshot(spark, drill, start, ignore_missing):
+    with session_settings(spark, {"spark.sql.files.ignoreMissingFiles": ignore_missing}):
+        drill.send(payment("T1"), payment("T2", status="FAILED"))
+        drill.run(start)
+        drill.send(payment("T3"))
+        with crash_after(KeyedTable, "upsert"):
+            drill.run(start)
+        assert any(file.parent.name == "snapshot=1" for file in data_files(drill.sink))
+        drill.run(start)
+        if start is hourly.start_hourly_totals:
+            stored = hourly.read_hourly_totals(spark, drill.sink)
+        else:
+            stored = totals.status_totals_table(spark, drill.sink).read()
+        expected = [("SUCCESS", 20.0), ("FAILED", 10.0)]
+        assert_same_rows(stored.select("status", "total_amount"), expected)
+
+
+def test_a_new_id_passes_however_far_its_partition_lags(spark, drill):
+    for name, days in (("ahead", 950), ("further ahead", 951), ("behind", 0)):
+        drill.send(payment(name), payment("ahead"), after=timedelta(days=days))
+        drill.run(versions.start_first_seen)
+    passed = versions.read_first_seen(spark, drill.sink).select("transaction_id")
+    assert_same_rows(passed, zip(["ahead", "further ahead", "behind"]))
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_an_id_passes_once_is_remembered_across_stops_and_is_finally_forgotten(spark, drill):
     first = [payment("T1", version=1), payment(None), payment("")]
     drill.send(payment("T2", amount=0.0), *first, payment("T1", version=2))
@@ -176,11 +235,12 @@ def test_an_id_passes_once_is_remembered_across_stops_and_is_finally_forgotten(s
     passed = versions.read_first_seen(spark, drill.sink).select(*TRANSACTION_COLUMNS)
     assert_same_rows(passed, [*first, payment("T2")])
 
-    for _ in range(2):
-        drill.send(payment("T3"), after=timedelta(days=400))
-        state = drill.run(versions.start_first_seen).stateOperators[0]
-    assert state.numRowsRemoved >= 4 and state.numRowsTotal <= 3
-    assert versions.read_first_seen(spark, drill.sink).count() == 5
+    much_later = timedelta(days=400)
+    drill.send(payment("T3"), payment("T4"), after=much_later)
+    drill.crash_and_rerun(versions.start_first_seen, writes=2)
+    remembered = versions.seen_ids_table(spark, drill.config).read()
+    assert_same_rows(remembered, [(name, PAID_AT + much_later) for name in ("T3", "T4")])
+    assert versions.read_first_seen(spark, drill.sink).count() == 6
 
 
 def test_an_older_version_that_arrives_later_displaces_nothing(spark, drill):
@@ -194,6 +254,7 @@ def test_an_older_version_that_arrives_later_displaces_nothing(spark, drill):
 
 def test_a_trigger_never_lists_the_history_of_its_tables(drill, monkeypatch):
     monkeypatch.delattr(NumberedFolders, "numbers")
+    monkeypatch.delattr(NumberedFolders, "last_number")
     for version in range(2):
         drill.send(payment("T1", version=version))
         assert drill.run(versions.start_corrected_totals).batchId == version
