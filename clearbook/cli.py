@@ -3,19 +3,20 @@
 import argparse
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clearbook import catalog
 from clearbook.errors import ReconciliationError
 from clearbook.functions.rules import ALL_RULES, STANDARD_RULES
 from clearbook.operators.aggregates import CUSTOMER_KEYS
-from clearbook.plans import etl, orders, topic, tuning
-from clearbook.schemas import CUSTOMER
+from clearbook.plans import etl, file_stream, follow_up, load_test, orders, topic, tuning
+from clearbook.plans.customers import last_records
+from clearbook.schemas import CUSTOMER, TRANSACTION
 from clearbook.session import build_session
 from clearbook.sources import synthetic
-from clearbook.sources.csv_files import write_csv
+from clearbook.sources.csv_files import read_csv, write_csv
 from clearbook.sources.filesystem import require_input
 from clearbook.sources.parquet import read_parquet, write_parquet
 from clearbook.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -54,6 +55,17 @@ def _stream_config(args: argparse.Namespace) -> StreamConfig:
     return StreamConfig(args.checkpoint, args.trigger, args.start)
 
 
+def _csv_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    transactions = read_csv(spark, args.transactions, TRANSACTION)
+    return transactions, read_csv(spark, args.customers, CUSTOMER)
+
+
+def _explain(steps: Mapping[str, DataFrame]) -> None:
+    for name, step in steps.items():
+        print(f"## {name}")
+        step.explain("formatted")
+
+
 def write_sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write invented customers and transactions, defects included, as CSV."""
     write_csv(synthetic.synthetic_customers(spark, args.customers), f"{args.output}/customers")
@@ -63,12 +75,28 @@ def write_sample(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, deduplicate, enrich and summarise CSV files, and verify the outputs."""
+    if args.explain:
+        _explain(etl.etl_steps(*_csv_inputs(spark, args), args.rules))
+        return
     result = etl.run_etl_on_files(spark, args.transactions, args.customers, args.output, args.rules)
     result.outputs.show(truncate=False)
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a first load or, with --name, apply a later delivery to its outputs."""
+    transactions, export = _csv_inputs(spark, args)
+    outputs = follow_up.StoredOutputs(spark, args.output)
+    if args.name is None:
+        outputs.open(transactions, last_records(export))
+    else:
+        log.info("%s", outputs.apply(transactions, args.name, last_records(export)))
+
+
 def reconcile_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match raw orders to customers, and check that none was lost or multiplied."""
+    if args.explain:
+        _explain(orders.order_steps(*_csv_inputs(spark, args)))
+        return
     result = orders.reconcile_order_files(spark, args.transactions, args.customers, args.output)
     result.counts.show(truncate=False)
     result.unmapped_preview.show(truncate=False)
@@ -81,6 +109,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     topic.publish_files(spark, args.csv, _topic(args), args.rejects, args.limit)
 
 
+def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish transaction CSV files, ingest and total the topic, and account for every record."""
+    file_stream.stream_files(spark, args.csv, _topic(args), args.output, args.checkpoint)
+
+
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the valid transactions of a topic to the console or to Parquet."""
     if (args.sink == "console") != (args.output is None):
@@ -104,17 +137,16 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.customers:
         require_input(spark, args.customers)
         arguments["customers"] = read_parquet(spark, args.customers, CUSTOMER)
-    started = (STREAMS | STREAMS_WITH_CUSTOMERS)[args.name](spark, **arguments)
-    queries = started if isinstance(started, tuple) else (started,)
-    await_end(*queries, timeout=args.stop_after)
+    query = (STREAMS | STREAMS_WITH_CUSTOMERS)[args.name](spark, **arguments)
+    await_end(query, timeout=args.stop_after)
 
 
 def run_load_test(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Measure shuffles, join strategies, reuse and skew remedies on generated payments."""
+    """Measure even and skewed keys, join strategies, reuse and remedies on generated payments."""
     generated = synthetic.synthetic_payments(spark, args.rows, args.customers, args.hot_share)
     payments = generated.drop("customer_id").withColumnRenamed("skewed_customer_id", "customer_id")
     customers = synthetic.synthetic_customers(spark, args.customers).select(*CUSTOMER_KEYS)
-    for report in (tuning.operation_costs, tuning.compare_costs, tuning.control_totals):
+    for report in (load_test.skew_load_test, tuning.compare_costs, tuning.control_totals):
         report(payments, customers).show(truncate=False)
 
 
@@ -145,10 +177,13 @@ def _settings_argument(command: argparse.ArgumentParser, flag: str, purpose: str
     )
 
 
-def _csv_arguments(command: argparse.ArgumentParser) -> None:
+def _csv_arguments(command: argparse.ArgumentParser, can_explain: bool = True) -> None:
     command.add_argument("--transactions", required=True, help="CSV file, folder or pattern")
     command.add_argument("--customers", required=True, help="CSV file, folder or pattern")
-    command.add_argument("--output", required=True, help="folder for the outputs")
+    outcome = command.add_mutually_exclusive_group(required=True)
+    outcome.add_argument("--output", help="folder for the outputs")
+    if can_explain:
+        outcome.add_argument("--explain", action="store_true", help="only print the steps' plans")
 
 
 def _topic_arguments(command: argparse.ArgumentParser) -> None:
@@ -189,6 +224,10 @@ def build_parser() -> argparse.ArgumentParser:
     _csv_arguments(command)
     command.add_argument("--rules", nargs="+", choices=ALL_RULES, default=STANDARD_RULES)
 
+    command = add("deliver", deliver)
+    _csv_arguments(command, can_explain=False)
+    command.add_argument("--name", help="what the delivery is known by; it is applied only once")
+
     _csv_arguments(add("reconcile-orders", reconcile_orders))
 
     command = add("publish", publish)
@@ -197,6 +236,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--rejects", required=True, help="folder for unreadable amounts")
     command.add_argument("--limit", type=int, default=0, help="send only so many; 0 sends all")
 
+    command = add("stream-files", stream_files)
+    _topic_arguments(command)
+    command.add_argument("--csv", required=True, help="CSV file, folder or pattern")
+    command.add_argument("--checkpoint", required=True, help="folder for the streams' progress")
+    command.add_argument("--output", required=True, help="folder of the sinks")
+
     command = add("ingest", run_ingest)
     _stream_arguments(command)
     command.add_argument("--sink", choices=("console", "parquet"), default="console")

@@ -32,6 +32,36 @@ def test_the_batch_commands_run_on_the_sample(spark, sample, tmp_path):
     assert sizes["top_customers"] == 15
 
 
+@pytest.mark.parametrize(("command", "steps"), [("etl", 3), ("reconcile-orders", 2)])
+def test_the_batch_commands_can_print_their_plans_instead(sample, capsys, command, steps):
+    files = f"--transactions {sample}/transactions --customers {sample}/customers"
+    assert run(f"{command} {files} --explain") == 0
+    assert capsys.readouterr().out.count("== Physical Plan ==") == steps
+
+
+def test_the_same_files_delivered_again_only_add_to_the_quarantine(spark, sample, tmp_path):
+    files = f"--transactions {sample}/transactions --customers {sample}/customers"
+    sizes = []
+    for name in ("", "--name again"):
+        assert run(f"deliver {files} --output {tmp_path} {name}") == 0
+        outputs = ("valid_transactions", "error_records")
+        sizes.append([spark.read.parquet(f"{tmp_path}/{output}").count() for output in outputs])
+    assert sizes[1] == [sizes[0][0], 2 * sizes[0][1]]
+
+
+def test_files_are_streamed_and_a_lost_message_is_noticed(sample, tmp_path):
+    folders = f"--topic-folder {tmp_path}/topics --checkpoint {tmp_path}/c --output {tmp_path}/out"
+    assert run(f"stream-files --csv {sample}/transactions {folders}") == 0
+    for file in data_files(tmp_path / "out" / "messages" / "dead_letters"):
+        file.unlink()
+    assert run(f"stream-files --csv {sample}/transactions {folders}") == 1
+
+
+def test_the_load_test_puts_even_and_skewed_keys_side_by_side(capsys):
+    assert run("load-test --rows 2000 --customers 50") == 0
+    assert {"EVEN", "SKEWED"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
 def test_published_records_come_out_of_both_streams(spark, sample, tmp_path):
     topic = f"--topic-folder {tmp_path}/topics"
     assert run(f"publish {topic} --csv {sample}/transactions --rejects {tmp_path}/rejects") == 0

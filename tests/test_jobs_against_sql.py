@@ -8,6 +8,8 @@ from clearbook.plans import (
     deliveries,
     etl,
     exports,
+    file_stream,
+    follow_up,
     orders,
     reports,
     skew,
@@ -80,6 +82,10 @@ JOBS = [
     (streams.stream_status_snapshots, streams.STATUS_HISTORY_SQL),
     (streams.stream_from_latest, streams.LATER_MESSAGES_SQL),
     (streams.stream_restart_recovery, streams.ROWS_PER_RUN_SQL),
+    (file_stream.files_to_stream_run, file_stream.RECORD_OUTCOMES_SQL),
+    (follow_up.delivery_etl_run, follow_up.OUTPUTS_AFTER_DELIVERY_SQL),
+    (customers.relocate_moved_customers, customers.RELOCATED_FOLDERS_SQL),
+    (exports.folder_column_profile, exports.FOLDER_SIZES_SQL),
 ]
 
 

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from clearbook.plans import audits, estimates, orders, reports, skew, topic, transactions
+from clearbook.operators.aggregates import direct_totals
+from clearbook.operators.joins import lookup_join
+from clearbook.operators.ranking import top_per_group
+from clearbook.plans import audits, estimates, explain, orders, reports, skew, topic, transactions
+from clearbook.sources.tables import read_table
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -56,3 +61,37 @@ def test_a_line_is_parsed_once_whatever_is_asked_of_it(spark, odd):
 
 def test_filters_do_not_repeat_the_decoding_or_the_checking_of_a_message(spark, odd):
     assert plan_of(topic.message_lateness_profile(spark, odd.path)).count("from_json(") == 2
+
+
+def test_each_common_operation_shuffles_broadcasts_and_sorts_as_expected(spark, odd):
+    payments = read_table(spark, odd.path, "skewed_transactions")
+    customers, key = read_table(spark, odd.path, "customer_master"), "customer_id"
+    for operation, expected in [
+        (payments.where("amount > 1000").coalesce(2), (0, 0, False)),
+        (payments.repartition(8), (1, 0, False)),
+        (direct_totals(payments, key), (1, 0, False)),
+        (direct_totals(payments.repartition(8, key), key), (1, 0, False)),
+        (payments.select(key).distinct(), (1, 0, False)),
+        (payments.orderBy("amount"), (1, 0, True)),
+        (top_per_group(payments, [key], [F.desc("amount")], 1), (1, 0, True)),
+        (lookup_join(payments, customers, key, strategy="merge"), (2, 0, True)),
+        (lookup_join(payments, customers, key, strategy="broadcast"), (0, 1, False)),
+    ]:
+        plan = plan_of(operation)
+        exchanges = plan.count(" Exchange "), plan.count("BroadcastExchange")
+        assert (*exchanges, "Sort [" in plan) == expected
+
+
+def test_only_hot_keys_take_the_second_stage_of_one_scan(spark, odd):
+    totals = skew.skewed_customer_totals(spark, odd.path)
+    totals.collect()
+    assert plan_of(totals).count("FileScan") == plan_of(totals).count("ReusedExchange") == 1
+
+
+def test_the_whole_jobs_parse_each_input_once_and_join_once(spark, odd):
+    steps = {row.step: row for row in explain.whole_job_plans(spark, odd.path).collect()}
+    joins = {step: row.plan.count(") SortMergeJoin") for step, row in steps.items()}
+    assert joins == dict.fromkeys(steps, 1) | {"deduplication": 0} and len(steps) == 5
+    assert all(row.plan.count("from_csv(") == 1 + joins[step] for step, row in steps.items())
+    expected = odd.rows(f"SELECT inner_count, left_count FROM ({orders.ORDER_COUNTS_SQL})")
+    assert [(steps["inner join"].row_count, steps["left join"].row_count)] == expected

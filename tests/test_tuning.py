@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
-from clearbook.plans import tuning
+from clearbook.errors import ReconciliationError
+from clearbook.operators import broadcast, joins
+from clearbook.plans import load_test, tuning
 from clearbook.sources import synthetic
 from tests.support import assert_same_rows, rows_of
 
@@ -17,7 +19,8 @@ def test_all_variants_give_the_same_rows_at_their_own_cost(spark, data):
     matched = data.value(f"SELECT count(*) FROM {joined}")
     groups = len(data.rows("SELECT DISTINCT customer_id FROM skewed_transactions"))
 
-    assert [cost["join", name].result_rows for name in tuning.STRATEGIES] == [matched] * 5
+    requested = {name: row for row in report[1:-4] for name in row.requested_as.split(",")}
+    assert [requested[name].result_rows for name in tuning.STRATEGIES] == [matched] * 5
     assert cost["totals", "direct"].result_rows == cost["totals", "salted"].result_rows == groups
     cached, recomputed = cost["three reports", "cached"], cost["three reports", "recomputed"]
     assert cached.result_rows == recomputed.result_rows
@@ -25,30 +28,63 @@ def test_all_variants_give_the_same_rows_at_their_own_cost(spark, data):
         assert cost["join", "broadcast"].shuffled_rows == 0
         assert cost["join", "split"].shuffled_rows < matched < cost["join", "merge"].shuffled_rows
         assert cost["join", "no remedy (not run)"].largest_task_rows > matched / 2
+        assert cost["totals", "salted"].shuffled_rows < cost["totals", "direct"].shuffled_rows + 50
         assert cached.shuffled_rows < recomputed.shuffled_rows
 
 
-@pytest.mark.parametrize("data", ["given", "odd"], indirect=True)
-def test_each_operation_shuffles_as_expected(spark, data):
-    report = tuning.shuffle_cost_by_operation(spark, data.path).collect()
-    cost = {row.operation: row for row in report}
-    assert {name: (row.shuffles, row.broadcasts) for name, row in cost.items()} == {
-        "filter": (0, 0),
-        "coalesce": (0, 0),
-        "repartition": (1, 0),
-        "group": (1, 0),
-        "repartition, then group on that key": (1, 0),
-        "distinct": (1, 0),
-        "sort": (1, 0),
-        "window": (1, 0),
-        "sort-merge join": (2, 0),
-        "broadcast join": (0, 1),
-    }
-    assert {row.operation for row in report if row.sorts} == {"sort", "window", "sort-merge join"}
-    payments = data.value("SELECT count(*) FROM skewed_transactions")
-    assert cost["repartition"].shuffled_rows == cost["sort"].shuffled_rows == payments
-    assert cost["repartition"].largest_task_rows == math.ceil(payments / 8)
-    assert cost["group"].shuffled_rows < payments / 2
+def test_a_lookup_too_large_to_broadcast_is_reported_under_what_ran(spark, given, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 1)
+    report = tuning.tuning_cost_comparison(spark, given.path).where("requested_as is not null")
+    expected = [("salted", "auto,broadcast,salted"), ("merge", "merge"), ("split", "split")]
+    assert_same_rows(report.select("variant", "requested_as"), expected)
+
+
+def test_control_totals_find_hot_keys_once_and_notice_a_lossy_strategy(spark, given, monkeypatch):
+    find, salted, calls = joins.find_hot_keys, joins._salted_join, Counter()
+
+    def counted_find(*arguments):
+        calls["find"] += 1
+        return find(*arguments)
+
+    def lossy_join(*arguments):
+        calls["salted"] += 1
+        return salted(*arguments).limit(5)
+
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "find_hot_keys", counted_find)
+    monkeypatch.setattr(joins, "_salted_join", lossy_join)
+    assert tuning.join_control_totals(spark, given.path).first().strategies_agree is False
+    assert calls == {"find": 1, "salted": 1}
+
+
+def test_the_load_test_measures_each_scenario(spark, data):
+    loads = {row.scenario: row for row in load_test.skew_load_test_run(spark, data.path).collect()}
+    count = data.value("SELECT count(*) FROM customer_master")
+    figures = "SELECT coalesce(sum(n), 0), sum(total), coalesce(max(n), 0)"
+    groups = "SELECT count(*) n, sum(amount) total FROM skewed_transactions"
+    even = f"{groups} GROUP BY (transaction_id % {count} + {count}) % {count}"
+    matched = f"{groups} JOIN customer_master USING (customer_id) GROUP BY customer_id"
+    assert set(loads) == {"EVEN", "SKEWED", "SPREAD", "ADAPTIVE"}
+    for scenario, row in loads.items():
+        per_customer = even if scenario == "EVEN" else matched
+        assert_same_rows([row[1:4]], data.rows(f"{figures} FROM ({per_customer})"))
+    assert loads["SKEWED"].largest_task_rows >= loads["SKEWED"].hottest_key_rows
+
+
+def test_both_remedies_really_split_the_hot_customer(spark, monkeypatch):
+    generated = synthetic.synthetic_payments(spark, 100_000, 1_000)
+    payments = generated.drop("customer_id").withColumnRenamed("skewed_customer_id", "customer_id")
+    customers = synthetic.synthetic_customers(spark, 1_000)
+    even, skewed, *remedies = load_test.skew_load_test(payments, customers, 8, 8, 200_000).collect()
+    assert even.largest_task_rows < 20_000 and skewed.largest_task_rows > 60_000
+    assert not skewed.hottest_key_was_split
+    for remedy in remedies:
+        assert remedy.hottest_key_was_split and remedy.largest_task_rows < 40_000
+
+    in_pieces = load_test._in_pieces
+    monkeypatch.setattr(load_test, "_in_pieces", lambda *sides: in_pieces(*sides).limit(5))
+    with pytest.raises(ReconciliationError, match="SPREAD"):
+        load_test.skew_load_test(payments, customers)
 
 
 def test_the_load_table_follows_its_rules(spark, data):
