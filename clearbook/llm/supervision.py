@@ -39,11 +39,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
 
 
 def collect_examples(sample: DataFrame, features: Column) -> pa.Table:
-    """`label` and `features` of each sampled id, once however often it repeats, in id order."""
+    """`label`, `features` and `text_bytes` of each sampled id, once only and in id order."""
+    example = F.struct(features.alias("features"), F.octet_length("text").alias("text_bytes"))
     return (
-        sample.select("doc_id", "label", features.alias("features"))
+        sample.select("doc_id", "label", example.alias("example"))
         .groupBy("doc_id", "label")
-        .agg(F.max("features").alias("features"))
+        .agg(F.max("example").alias("example"))
+        .select("doc_id", "label", "example.*")
         .toArrow()
         .sort_by("doc_id")
     )

@@ -1,7 +1,8 @@
 """A toxicity classifier with counterfactual logit pairing (Garg and others, 2019).
 
 The model is a logistic regression on which words and word stems a whole text contains. Weights are
-never negative, so no amount of harmless text can hide an insult.
+never negative, so no friendly word can cancel an insult. Long texts hold odd words by chance, and
+get a learned allowance that grows only with the logarithm of their length.
 
 Abuse often names a group, so a plain model learns the group's name as a sign of abuse. Here every
 labelled sentence with an identity term is paired with copies in which the term is swapped, and the
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,13 @@ STEM_BYTES = 5
 _TEXT_BITS = 20
 _COUNTED_BYTES = 1 << 22
 # Evidence is the log-likelihood ratio of a feature's own toxic share against the overall share.
-_LEAST_EVIDENCE = 2.0
+_LEAST_EVIDENCE = 4.0
+# In a large sample even slight leanings have evidence; a feature must multiply the odds by this.
+_LEAST_ODDS_RATIO = 4.0
 # A feature with this evidence pays one unit of loss per unit of weight; a surer one pays less.
-_UNIT_EVIDENCE = 6.0
+_UNIT_EVIDENCE = 4.0
+# A text of up to this size, about a sentence or two, gets no allowance for its length.
+_SHORT_BYTES = 256
 _STEPS = 400
 
 
@@ -69,6 +75,10 @@ def _present(vocabulary: HashIndex, texts: pa.Array) -> pa.ListArray:
     return to_lists(bounds, pairs.astype(np.int32))
 
 
+def _excess_length(text_bytes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.log(np.maximum(text_bytes.fill_null(0).to_numpy() / _SHORT_BYTES, 1))
+
+
 class _Incidence:
     """A sparse matrix of zeros and ones: which row has which feature."""
 
@@ -91,11 +101,13 @@ class ToxicityModel:
     vocabulary: HashIndex
     weights: np.ndarray
     bias: float
+    length_allowance: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each of a few texts is toxic."""
         present = _Incidence(_present(self.vocabulary, texts), len(self.vocabulary))
-        return pa.array(sigmoid(self.bias + present.row_sums(self.weights)))
+        allowance = self.length_allowance * _excess_length(pc.binary_length(texts))
+        return pa.array(sigmoid(self.bias + present.row_sums(self.weights) - allowance))
 
     def score(self, text: Column | str = "text") -> Column:
         """That probability as a column. Null and empty texts score as those without any feature."""
@@ -129,7 +141,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[HashIndex,
         sample.mapInArrow(_count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(toxic > texts * share)
+        .where(toxic * (1 - share) > _LEAST_ODDS_RATIO * (texts - toxic) * share)
         .select("feature", evidence.alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -193,24 +205,30 @@ def _swap_effects(
 
 def _fit_weights(
     examples: pa.Table, swaps: pa.Table, evidence: np.ndarray, fairness: float
-) -> tuple[np.ndarray, float]:
+) -> tuple[np.ndarray, float, float]:
     """Minimise log loss + an adaptive L1 penalty + `fairness` * squared logit gaps of the pairs."""
     width = len(evidence)
     present, labels = _Incidence(examples["features"], width), examples["label"].to_numpy()
     lost, gained = _Incidence(swaps["lost"], width), _Incidence(swaps["gained"], width)
     stiffness = 2 * fairness * swaps["pairs"].to_numpy()
-    price = (_UNIT_EVIDENCE / evidence) ** 2
-    weights, bias = np.zeros(width), np.zeros(1)
-    optimiser = Adam([weights, bias], rate=0.3, steps=_STEPS)
+    price, excess = (_UNIT_EVIDENCE / evidence) ** 3, _excess_length(examples["text_bytes"])
+    weights, bias, allowance = np.zeros(width), np.zeros(1), np.zeros(1)
+    optimiser = Adam([weights, bias, allowance], rate=0.3, steps=_STEPS)
     for _ in range(_STEPS):
-        errors = sigmoid(bias + present.row_sums(weights)) - labels
+        errors = sigmoid(bias + present.row_sums(weights) - allowance * excess) - labels
         gaps = stiffness * (lost.row_sums(weights) - gained.row_sums(weights))
         pairing = lost.column_sums(gaps) - gained.column_sums(gaps)
-        # One imagined empty, harmless text makes "harmless" the answer when there are no labels.
-        bias_gradient = errors.sum() + sigmoid(bias)
-        optimiser.step([present.column_sums(errors) + pairing + price, bias_gradient])
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+        optimiser.step(
+            [
+                present.column_sums(errors) + pairing + price,
+                # One imagined empty, harmless text gives the answer when there are no labels.
+                errors.sum() + sigmoid(bias),
+                allowance - errors @ excess,
+            ]
+        )
+        for parameter in (weights, allowance):
+            np.maximum(parameter, 0, out=parameter)
+    return weights, bias.item(), allowance.item()
 
 
 def fit_toxicity(
