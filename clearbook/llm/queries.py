@@ -12,7 +12,7 @@ from clearbook.llm.near_duplicates import near_duplicate_components
 from clearbook.llm.packing import pack_documents
 from clearbook.llm.prefix_forest import nearest_neighbours
 from clearbook.llm.quality import GOOD_SCORE, QualityModel, fit_quality
-from clearbook.llm.sentence_pieces import decoded, encode_documents
+from clearbook.llm.sentence_pieces import encode_documents
 from clearbook.llm.supervision import is_held_out
 from clearbook.llm.tokenizing import vocabulary_path
 from clearbook.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity
@@ -107,12 +107,9 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and the text decoded from them again."""
     model_file = vocabulary_path(PIECE_MODEL, tokenizer_dir)
-    return encode_documents(_documents(spark, data_dir), model_file).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        decoded("ids", model_file).alias("decoded_text"),
-    )
+    encoded = encode_documents(_documents(spark, data_dir), model_file, round_trip=True)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "decoded_text")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

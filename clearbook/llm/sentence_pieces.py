@@ -50,10 +50,42 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
+class _Decoder:
+    """Turns lists of ids into texts."""
+
+    def __init__(self, model_bytes: bytes):
+        model = SentencePieceProcessor(model_proto=model_bytes)
+
+        def surface(number: int) -> bytes:
+            if model.is_byte(number):
+                return bytes.fromhex(model.id_to_piece(number)[3:-1])
+            if model.is_control(number) or model.is_unknown(number):
+                return model.decode([number]).encode()
+            return model.id_to_piece(number).replace(SPACE, " ").encode()
+
+        self._surfaces = pa.array(map(surface, range(model.get_piece_size())), pa.binary())
+        self._unknown = model.unk_id()
+        self._prefix = b" " * model.normalize("a").startswith(SPACE)
+
+    def _decode_slice(self, lists: pa.ListArray) -> pa.Array:
+        flat = lists.flatten().fill_null(self._unknown).to_numpy()
+        is_known = (flat >= 0) & (flat < len(self._surfaces))
+        pieces = self._surfaces.take(np.where(is_known, flat, self._unknown))
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(to_lists(bounds, pieces), b"").to_pylist()
+        texts = [text.removeprefix(self._prefix).decode(errors="replace") for text in joined]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """One text for each list."""
+        parts = list(slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE))
+        return pa.concat_arrays([self._decode_slice(lists[part]) for part in parts or [slice(0)]])
+
+
 def _encode(
-    model: bytes, normalise: bool, batches: Iterator[pa.RecordBatch]
+    model: bytes, normalise: bool, decoder: _Decoder | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows with `ids` in the place of `text`."""
+    """The same rows with `ids` in the place of `text`, and their `decoded_text` if asked for."""
     lattice = None
     for batch in text_batches(batches, BATCH_BYTES):
         if lattice is None:
@@ -62,7 +94,8 @@ def _encode(
         texts = batch["text"].to_pylist()
         if normalise:
             texts = [lattice.model.normalize(text) for text in texts]
-        yield batch.drop_columns("text").append_column("ids", cache.encode(lattice.words(texts)))
+        rows = batch.drop_columns("text").append_column("ids", cache.encode(lattice.words(texts)))
+        yield rows.append_column("decoded_text", decoder.decode(rows["ids"])) if decoder else rows
 
 
 def _cut(
@@ -131,7 +164,7 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk_chars: int, margin: int
         chunks.join(cuts, _CHUNK)
         .select(*_CHUNK, "doc_id", "copies", own_text.alias("text"))
         .mapInArrow(
-            partial(_encode, model, False),
+            partial(_encode, model, False, None),
             "row string, chunk long, doc_id long, copies long, ids array<int>",
         )
     )
@@ -140,12 +173,15 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk_chars: int, margin: int
     return whole.withColumn("copy", every_block(F.col("copies"))).select("doc_id", "ids")
 
 
-def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS, round_trip: bool = False
+) -> DataFrame:
     """`doc_id` and `ids` for each row of `docs` (doc_id, text), as SentencePiece gives them.
 
     No start or end mark is added, and `chunk_chars` bounds the work of a task, not the result. In a
     model without byte fallback, each unknown character becomes one unknown id; user-defined pieces
-    get no precedence over others.
+    get no precedence over others. `round_trip` adds the `decoded_text` of the ids, which spares
+    each task the second Python worker that applying `decoded` to the result would start.
 
     Null and empty texts have no ids. Repeated rows and null ids are encoded like any other, and
     other columns are ignored.
@@ -154,18 +190,12 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
     margin = PieceLattice(model).longest
     require(chunk_chars >= 4 * margin, f"chunk_chars must be at least {4 * margin} for this model")
     texts, is_giant = id_and_text(docs), F.octet_length("text") > chunk_chars
-    ordinary = texts.where(~is_giant).mapInArrow(
-        partial(_encode, model, True), "doc_id long, ids array<int>"
-    )
-    return ordinary.union(_encode_giants(texts.where(is_giant), model, chunk_chars, margin))
-
-
-def _surface(model: SentencePieceProcessor, number: int) -> bytes:
-    if model.is_byte(number):
-        return bytes.fromhex(model.id_to_piece(number)[3:-1])
-    if model.is_control(number) or model.is_unknown(number):
-        return model.decode([number]).encode()
-    return model.id_to_piece(number).replace(SPACE, " ").encode()
+    giants = _encode_giants(texts.where(is_giant), model, chunk_chars, margin)
+    if round_trip:
+        giants = giants.withColumn("decoded_text", decoded("ids", model_file))
+    encode = partial(_encode, model, True, _Decoder(model) if round_trip else None)
+    schema = "doc_id long, ids array<int>" + ", decoded_text string" * round_trip
+    return texts.where(~is_giant).mapInArrow(encode, schema).union(giants)
 
 
 def decoded(ids: Column | str, model_file: str) -> Column:
@@ -174,21 +204,9 @@ def decoded(ids: Column | str, model_file: str) -> Column:
     Every model reads the character U+2581 as a space. A null list gives null, a null or foreign id
     the model's mark for the unknown, and bytes that are no UTF-8 the replacement character.
     """
-    model = SentencePieceProcessor(model_file=model_file)
-    size, unknown = model.get_piece_size(), model.unk_id()
-    surfaces = pa.array([_surface(model, number) for number in range(size)])
-    prefix = b" " * model.normalize("a").startswith(SPACE)
-
-    def decode_slice(lists: pa.ListArray) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = surfaces.take(np.where((flat >= 0) & (flat < size), flat, unknown))
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(to_lists(bounds, pieces), b"").to_pylist()
-        texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+    decoder = _Decoder(Path(model_file).read_bytes())
 
     def decode(lists: pa.Array) -> pa.Array:
-        parts = list(slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE))
-        return pa.concat_arrays([decode_slice(lists[part]) for part in parts or [slice(0, 0)]])
+        return decoder.decode(lists)
 
     return F.arrow_udf(decode, "string")(ids)

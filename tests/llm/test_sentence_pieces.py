@@ -75,8 +75,10 @@ def test_odd_rows(spark, model_file, library):
     rows = [(1, None), (2, ""), (3, " "), (4, "a\0<s>\t\U0010fffd"), (None, "no id"), (None, giant)]
     rows += [(5, giant), (5, giant), (5, f"{giant} revised"), (6, "twice"), (6, "twice")]
     docs = with_columns_named(documents_of(spark, rows), "ids", "row", "chunk", "before")
+    expected = [(doc_id, library.encode(text or ""), text or "") for doc_id, text in rows]
     result = encode_documents(docs, model_file).withColumn("back", decoded("ids", model_file))
-    assert_same_rows(result, [(doc, library.encode(text or ""), text or "") for doc, text in rows])
+    assert_same_rows(result, expected)
+    assert_same_rows(encode_documents(docs, model_file, round_trip=True), expected)
 
 
 def test_decoding_odd_ids(spark, model_file, library):
