@@ -6,8 +6,9 @@
    text travels about once and not once per band.
 3. A neighbourhood is compared exactly, in blocks of bounded size that all hold its anchor. A block
    gives out at most one link per document, never its pairs.
-4. In a neighbourhood of several blocks, documents that reached the anchor are settled. The others,
-   unless too much of their text is theirs alone to be linked at all, meet each block in turn.
+4. In a neighbourhood of several blocks, documents that reached the anchor are settled. For each
+   of the others, the shingles that it alone has bound the size of any partner. It meets the blocks
+   of just those sizes, which for a copy with edits of its own is usually none.
 5. The links are joined into components on the cluster.
 """
 
@@ -35,7 +36,10 @@ from clearbook.llm.words import text_batches
 
 # A block holds about `block_docs` documents; one of more shingles than this counts as several.
 _DOC_SHINGLES = 1024
-_TILE = ["centre", "block", "stray_block"]
+# Sets are in one size class if their sizes differ by less than about this factor.
+_SIZE_STEP = 1.01
+_CLASS = ["centre", "size_class"]
+_TILE = [*_CLASS, "block", "stray_block"]
 
 
 def _sketch(width: int, bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,9 +74,7 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     buckets = F.collect_set("bucket").alias("buckets")
     sizes = by_bucket(sets).groupBy("bucket").count().where("count > 1")
     shared = by_bucket(sets).join(lookup(sizes, "bucket-sizes"), "bucket")
-    weighed = shared.groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles"), F.sum("count").alias("weight"), buckets
-    )
+    weighed = shared.groupBy("doc_id", "n_shingles").agg(F.sum("count").alias("weight"), buckets)
     first_step = with_best(store(weighed, "candidates"), F.struct("weight", "doc_id"))
     member = ["doc_id", "n_shingles", "weight"]
     led = first_step.groupBy(*member).agg(F.max("best").alias("leader"), buckets)
@@ -127,7 +129,8 @@ class _Verifier:
         is_anchor = F.col("doc_id") == F.col("anchor")
         anchors = members.where(is_anchor).withColumn("block", every_block(F.col("blocks")))
         others = members.where(~is_anchor).withColumn("block", block_of(F.col("blocks"), "doc_id"))
-        near = self._compare(anchors.unionByName(others).withColumn("stray_block", F.lit(0)))
+        undivided = dict.fromkeys(["size_class", "stray_block"], F.lit(0))
+        near = self._compare(anchors.unionByName(others).withColumns(undivided))
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
             near = near.unionByName(self._across_blocks(crowded, near))
@@ -145,7 +148,11 @@ class _Verifier:
         return store(rows.mapInArrow(link, "centre long, doc_id long, root long"), "links")
 
     def _linkable(self, members: DataFrame) -> DataFrame:
-        """The members that share enough of their shingles with the rest to have any link there."""
+        """The members that may have a link there, with the `least` and `most` size of a partner.
+
+        A set of n shingles, of which `own` are in no other, shares at most s = n - own with a set
+        of m. A similarity of t then needs s >= t * n, and t * n <= m <= s / t - own.
+        """
         texts = self._texts.join(members, "doc_id", "left_semi")
         own = (
             texts.mapInArrow(
@@ -159,32 +166,41 @@ class _Verifier:
         )
         # The bound is one of a single set, so an id with several texts is left in.
         single = texts.groupBy("doc_id").count().where("count = 1")
-        shared = F.col("n_shingles") - F.zeroifnull("own")
-        needed = F.col("n_shingles") * self._similarity.numerator
+        top, bottom = self._similarity.as_integer_ratio()
+        partner_sizes = {
+            "least": F.expr(f"(n_shingles * {top} + {bottom - 1}) div {bottom}"),
+            "most": F.expr(f"(n_shingles - own) * {bottom} div {top} - own"),
+        }
         return (
             members.join(own.join(single, "doc_id", "left_semi"), "doc_id", "left")
-            .where(shared * self._similarity.denominator >= needed)
+            .fillna({"own": 0})
+            .withColumns(partner_sizes)
+            .where("n_shingles - own >= least")
             .drop("own", "blocks")
         )
 
     def _across_blocks(self, crowded: DataFrame, near: DataFrame) -> DataFrame:
+        def class_of(size: str) -> Column:
+            return F.floor(F.log(_SIZE_STEP, size))
+
         reached = self._linkable(crowded).join(near, ["centre", "doc_id"], "left")
-        is_stray = F.coalesce("root", "doc_id") != F.col("anchor")
-        members = store(reached.withColumn("is_stray", is_stray), "crowded")
-        grid = (
-            members.where("is_stray")
-            .groupBy("centre")
-            .agg(self._blocks.alias("stray_blocks"))
-            .join(members.groupBy("centre").agg(self._blocks.alias("blocks")), "centre")
+        members = store(reached, "crowded")
+        partners = members.withColumn("size_class", class_of("n_shingles"))
+        strays = members.where(F.coalesce("root", "doc_id") != F.col("anchor")).withColumn(
+            "size_class", F.explode(F.sequence(class_of("least"), class_of("most")))
         )
-        members = members.join(lookup(grid, "crowded-grid"), "centre")
+        stray_blocks = strays.groupBy(*_CLASS).agg(self._blocks.alias("stray_blocks"))
+        blocks = partners.groupBy(*_CLASS).agg(self._blocks.alias("blocks"))
+        grid = lookup(stray_blocks.join(blocks, _CLASS), "crowded-grid")
         strays = (
-            members.where("is_stray")
+            strays.join(grid, _CLASS)
             .withColumn("stray_block", block_of(F.col("stray_blocks"), "doc_id"))
             .withColumn("block", every_block(F.col("blocks")))
         )
-        partners = members.withColumn("block", block_of(F.col("blocks"), "doc_id")).withColumn(
-            "stray_block", every_block(F.col("stray_blocks"))
+        partners = (
+            partners.join(grid, _CLASS)
+            .withColumn("block", block_of(F.col("blocks"), "doc_id"))
+            .withColumn("stray_block", every_block(F.col("stray_blocks")))
         )
         return self._compare(strays.unionByName(partners).distinct())
 

@@ -58,7 +58,17 @@ def test_a_crowded_group_loses_no_link_between_its_blocks(spark, either_join):
     assert_same_rows(near_duplicate_components(docs, 0.85, block_docs=8), expected)
 
 
-def test_neither_close_copies_nor_shared_passages_make_the_work_grow_squarely(spark, monkeypatch):
+def test_copies_of_many_lengths_lose_no_link_between_their_blocks(spark):
+    words, choose = prose(200, seed=0).split(), random.Random(0)
+    cut = (words[choose.randint(0, 25) : choose.randint(175, 200)] for _ in range(150))
+    texts = [edited(" ".join(part), 1 + seed % 3, seed) for seed, part in enumerate(cut)]
+    expected = by_all_pairs(enumerate(texts), "0.85")
+    assert 30 < len({row[2] for row in expected}) < 140
+    docs = documents_of(spark, enumerate(texts))
+    assert_same_rows(near_duplicate_components(docs, 0.85, block_docs=4), expected)
+
+
+def test_neither_edited_copies_nor_shared_passages_make_the_work_grow_squarely(spark, monkeypatch):
     compare, placed = near_duplicates._Verifier._compare, []
     monkeypatch.setattr(
         near_duplicates._Verifier,
@@ -67,8 +77,13 @@ def test_neither_close_copies_nor_shared_passages_make_the_work_grow_squarely(sp
     )
     texts = [edited(prose(300, seed=0), 1, seed) for seed in range(300)]
     texts += [f"{prose(100, seed=1)} {prose(30, seed)}" for seed in range(2, 302)]
+    # Each of these shares over 80% of its shingles with the first group, but too few for a link.
+    for copy in range(300):
+        words = prose(300, seed=0).split()
+        words[10::30] = [f"own{copy}"] * 10
+        texts.append(" ".join(words))
     result = near_duplicate_components(documents_of(spark, enumerate(texts)), block_docs=16)
-    assert result.where("kept").count() == 301
+    assert result.where("kept").count() == 601
     assert sum(placed) < 2 * len(texts)
 
 
