@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearbook.llm.arrays import HashIndex, distinct, from_lists, owners, run_bounds, to_lists
-from clearbook.llm.frames import require
+from clearbook.llm.frames import require, store
 from clearbook.llm.supervision import Adam, collect_examples, labelled_sample, over_texts, sigmoid
 from clearbook.llm.words import LETTERS_AND_DIGITS, Words, text_batches
 
@@ -47,6 +48,7 @@ STEM_BYTES = 5
 # A feature and the number of its text within a slice share one 64-bit sort key.
 _TEXT_BITS = 20
 _COUNTED_BYTES = 1 << 22
+_SENTENCES_AT_ONCE = 256
 # Evidence is the log-likelihood ratio of a feature's own toxic share against the overall share.
 _LEAST_EVIDENCE = 4.0
 # In a large sample even slight leanings have evidence; a feature must multiply the odds by this.
@@ -152,13 +154,24 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[HashIndex,
     return HashIndex(chosen["feature"].to_numpy()), chosen["evidence"].to_numpy()
 
 
-def _term_pattern(terms: Sequence[str]) -> str:
-    return rf"(?i)\b(?:{'|'.join(map(re.escape, terms))})\b"
+def _term_pattern(terms: Sequence[str]) -> re.Pattern:
+    return re.compile(rf"\b(?:{'|'.join(map(re.escape, terms))})\b", re.IGNORECASE)
+
+
+def _sentences_naming(terms: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    """The sentences with an identity term. Word hashes rule out most texts beforehand."""
+    term_words = HashIndex(Words.of(pa.array(terms), LETTERS_AND_DIGITS).hashes())
+    pattern = _term_pattern(terms)
+    for batch in text_batches(batches):
+        words = Words.of(batch["text"], LETTERS_AND_DIGITS)
+        likely = distinct(owners(words.bounds)[term_words.find(words.hashes())[0]])
+        for text in batch["text"].take(likely).to_pylist():
+            yield from filter(pattern.search, re.split(r"[.!?\n]+", text))
 
 
 def counterfactuals(sentence: str, terms: Sequence[str] = IDENTITY_TERMS) -> list[str]:
     """The sentence about another group, which is chosen by hash, and about no group."""
-    pattern = re.compile(_term_pattern(terms))
+    pattern = _term_pattern(terms)
     named = {term.lower() for term in pattern.findall(sentence)}
     others = [term for term in terms if term.lower() not in named] or [NEUTRAL_TERM]
     other = others[zlib.crc32(sentence.encode()) % len(others)]
@@ -170,8 +183,7 @@ def _swapped_features(
 ) -> Iterator[pa.RecordBatch]:
     """The features that each sentence loses and gains by each of its swaps."""
     schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
-    for batch in text_batches(batches):
-        sentences = batch["text"].to_pylist()
+    for sentences in batched(_sentences_naming(terms, batches), _SENTENCES_AT_ONCE):
         pairs = [(one, swap) for one in sentences for swap in counterfactuals(one, terms)]
         before, after = (
             map(set, _present(vocabulary, pa.array(side)).to_pylist()) for side in zip(*pairs)
@@ -188,13 +200,9 @@ def _swap_effects(
     sample: DataFrame, vocabulary: HashIndex, terms: Sequence[str], max_kinds: int
 ) -> pa.Table:
     """The commonest changes of features that swaps cause, and how many sentence pairs show each."""
-    names_group = F.col("text").rlike(_term_pattern(terms))
+    swap = partial(_swapped_features, vocabulary, terms)
     return (
-        sample.select(F.explode(F.split("text", r"[.!?\n]+")).alias("text"))
-        .where(names_group)
-        .mapInArrow(
-            partial(_swapped_features, vocabulary, terms), "lost array<int>, gained array<int>"
-        )
+        sample.mapInArrow(swap, "lost array<int>, gained array<int>")
         .groupBy("lost", "gained")
         .agg(F.count("*").alias("pairs"))
         .orderBy(F.desc("pairs"), "lost", "gained")
@@ -249,7 +257,7 @@ def fit_toxicity(
     """
     require(fairness >= 0, "fairness must not be negative")
     require(len(identity_terms) > 0, "identity_terms must not be empty")
-    sample = labelled_sample(docs, labels, label, max_examples)
+    sample = store(labelled_sample(docs, labels, label, max_examples).hint("rebalance"), "sample")
     vocabulary, evidence = _telling_features(sample, max_features)
     features = over_texts(partial(_present, vocabulary), "array<int>", "text")
     examples = collect_examples(sample, features)
