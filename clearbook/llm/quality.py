@@ -3,7 +3,7 @@
 1. Every word has a sparse random index vector. One pass over the whole corpus adds up, per word,
    the index vectors of its neighbours. Runs of symbols count as words, and words are hashed to a
    fixed number of rows, so the table has one size whatever the vocabulary.
-2. A document is the mean and the spread of the vectors of all its words.
+2. A document is the mean and the spread of the vectors of all its words, and how often one recurs.
 3. A network of two layers is fitted to at most `max_examples` labelled documents. A fifth of them
    is set aside to choose the temperature that turns its output into a calibrated probability.
 """
@@ -26,8 +26,10 @@ GOOD_SCORE = 0.3
 WORD_ROWS = 1 << 14
 DIMENSIONS = 64
 WINDOW = 2
-# Mean and spread per dimension, the length of the mean, and the logarithm of the word count.
-POOLED = 2 * DIMENSIONS + 2
+# The distances, in words, within which pooling looks for the same vector again.
+LAGS = (1, 2, 4, 8)
+# Mean and spread per dimension, a share per lag, the length of the mean, and the log word count.
+POOLED = 2 * DIMENSIONS + len(LAGS) + 2
 
 # The entries of an index vector that are not zero.
 _SIGNS = (1, 1, -1, -1)
@@ -86,6 +88,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
 
 
+def _recurrences(text: np.ndarray, rows: np.ndarray, texts: int) -> Iterator[np.ndarray]:
+    """For each lag, how many words of each text have the vector of a word at most that far back."""
+    words, recurs = text * WORD_ROWS + rows, np.zeros(len(rows), bool)
+    for lag in range(1, max(LAGS) + 1):
+        recurs[lag:] |= words[lag:] == words[:-lag]
+        if lag in LAGS:
+            yield np.bincount(text[recurs], minlength=texts)
+
+
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """One row of `POOLED` numbers for each text; zeros for a text without words."""
     text, rows = _word_rows(texts)
@@ -100,7 +111,8 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
         own = vectors[used]
         mean[at], square[at] = share @ own, share @ (own * own)
     spread = np.sqrt((square - mean**2).clip(min=0))
-    columns = [mean, spread, np.linalg.norm(mean, axis=1), np.log1p(word_counts)]
+    recurring = (count / word_counts.clip(min=1) for count in _recurrences(text, rows, len(texts)))
+    columns = [mean, spread, *recurring, np.linalg.norm(mean, axis=1), np.log1p(word_counts)]
     return np.column_stack(columns).astype(np.float32)
 
 
