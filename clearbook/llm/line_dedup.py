@@ -217,7 +217,12 @@ def remove_repeated_lines(
     rows = rows.join(repeats, _ROW, "left").withColumn("lines", F.split("row.text", "\n"))
     n_lines, none = F.zeroifnull(F.array_size("lines")), F.array().cast("array<int>")
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.concat("exact", "near"))
-    cleaned = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
+
+    def join_kept(lines: Column) -> Column:
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # Bound to a variable, or a caller's filter on the result would split the text once per line.
+    cleaned = F.transform(F.array("lines"), join_kept)[0]
     text = F.when(F.col("exact").isNull(), F.col("row.text")).otherwise(cleaned)
     return rows.select(
         F.col("row").withField("text", text).alias("row"),

@@ -10,7 +10,7 @@ from clearbook.llm import queries
 from clearbook.llm.edit_distance import ParityFilter, segment_keys, within_edits
 from clearbook.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def levenshtein(first, second):
@@ -100,6 +100,12 @@ def test_odd_rows(spark):
     assert_same_rows(result, expected)
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    result = remove_repeated_lines(documents_of(spark, [(1, "a\nb\na")])).where("text != ''")
+    assert rows_of(result) == [(1, "a\nb", 3, [2], [])]
+    assert "lambdafunction(" in plan_of(result) and "lambdafunction(split(" not in plan_of(result)
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_lines(documents_of(spark, []))) == []
 
