@@ -23,6 +23,7 @@ from clearbook.llm.frames import block_of, id_and_text, require
 from clearbook.llm.tokenizing import text_encoder
 from clearbook.llm.word_cache import BATCH_BYTES
 from clearbook.llm.words import ROW_BYTES, text_batches
+from clearbook.sizing import shuffle_partitions
 
 # The text behind one pool: several hundred windows of 4096 ids, of which the last may stay short.
 POOL_BYTES = 8 << 20
@@ -179,6 +180,7 @@ def pack_documents(
     return (
         texts.mapInArrow(partial(_cut_documents, definition, window, end_id, id_type), _PIECES)
         .withColumn("pool", block_of(pools, "doc_id", "start", "ids"))
+        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, pools, window, max_slack, id_type), _PLACED)
     )

@@ -1,6 +1,7 @@
 """Packing, against the tokenizer applied to each whole text."""
 
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import accumulate, product
@@ -94,7 +95,7 @@ def test_odd_rows_in_many_pools_and_any_partitioning(spark, vocabulary):
 
     result = packed(2)
     pieces = result.collect()
-    assert plan_of(result).count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r" Exchange (?!RoundRobin)", plan_of(result))) == 1
     assert_same_rows(packed(5), [tuple(piece) for piece in pieces])
     placed = [
         (piece.doc_id, piece.start + at, number)
