@@ -7,7 +7,7 @@ segmentation that BPE itself arrives at (Berglund and van der Merwe, 2023). So o
 serves both kinds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from clearbook.llm.arrays import bounds_of, from_lists, mix, owners, run_bounds, to_lists
+from clearbook.llm.arrays import bounds_of, from_lists, mix, ranges, run_bounds, to_lists
 from clearbook.llm.edit_distance import code_points
 from clearbook.llm.words import text_slices
 
@@ -25,6 +25,8 @@ SPACE = "▁"
 _WALL = "\U0010fffd"
 _PAIR_SLOTS = 1 << 21
 _LATTICE_BYTES = 1 << 20
+# In a run of spaces every position has an edge of each length, so edges are made a few at a time.
+_POSITIONS_AT_ONCE = 1 << 16
 # What SentencePiece takes off the lowest score to weigh an unknown character.
 _UNKNOWN_PENALTY = 10
 
@@ -61,10 +63,10 @@ class PieceLattice:
         self._has_words = not any(SPACE in piece.lstrip(SPACE) for piece in self._pieces)
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if _is_unigram(model):
-            self._weights, self._pair_verdicts = np.array(model.get_score(ids)), None
+            self._weights, self._pair_answers = np.array(model.get_score(ids)), None
             self._weights[self._unknown] = self._weights[self._is_text].min() - _UNKNOWN_PENALTY
         else:
-            self._weights, self._pair_verdicts = np.full(len(ids), -1.0), np.full(_PAIR_SLOTS, -1)
+            self._weights, self._pair_answers = np.full(len(ids), -1.0), np.full(_PAIR_SLOTS, -1)
         # A trie. Node n + 1 is reached by the nth key, which is made of a node and a character.
         nodes: dict[int, int] = {}
         self._node_pieces = np.full(self._lengths.sum() + 1, -1, np.int32)
@@ -76,18 +78,33 @@ class PieceLattice:
         self._trie = pd.Index(np.fromiter(nodes, np.int64))
 
     def _edges(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and piece of every edge that leaves one of `starts`."""
-        found, nodes = [], np.zeros(len(starts), np.int64)
+        """Every edge that leaves one of `starts`: which of them it leaves, and its piece."""
+        found, which, nodes = [], np.arange(len(starts)), np.zeros(len(starts), np.int64)
         for depth in range(self.longest):
-            nodes = self._trie.get_indexer(nodes << 21 | points[starts + depth]) + 1
+            nodes = self._trie.get_indexer(nodes << 21 | points[starts[which] + depth]) + 1
             pieces = self._node_pieces[nodes]
             if depth == 0:
                 pieces[pieces < 0] = self._unknown
             complete, alive = np.flatnonzero(pieces >= 0), np.flatnonzero(nodes > 0)
-            found.append((starts[complete], pieces[complete]))
-            starts, nodes = starts[alive], nodes[alive]
+            found.append((which[complete], pieces[complete]))
+            which, nodes = which[alive], nodes[alive]
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def _steps(self, bounds: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The starts and pieces of the edges at the first position of all texts, and so on."""
+        sizes, done = np.diff(bounds) - 1, 0
+        while len(unfinished := np.flatnonzero(sizes > done)):
+            width = max(1, _POSITIONS_AT_ONCE // len(unfinished))
+            counts = np.minimum(sizes[unfinished] - done, width)
+            positions = ranges(bounds[unfinished] + done, counts)
+            which, pieces = self._edges(points, positions)
+            steps = ranges(0, counts).astype(np.uint16)[which]
+            order = steps.argsort(kind="stable")
+            starts, pieces = positions[which[order]], pieces[order]
+            for first, stop in pairwise(run_bounds(steps[order]).tolist()):
+                yield starts[first:stop], pieces[first:stop]
+            done += width
+
     def _survives_merging(self, pairs: np.ndarray) -> np.ndarray:
         """Whether BPE gives back each pair from its text; an unknown first piece means none."""
         first, second = pairs >> 31, pairs & (1 << 31) - 1
@@ -99,31 +116,25 @@ class PieceLattice:
 
     def _step_weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The weight of each piece after the one before it; minus infinity if it cannot follow."""
-        if self._pair_verdicts is None:
+        if self._pair_answers is None:
             return self._weights[pieces]
         pairs = previous.astype(np.int64) << 31 | pieces
         slots = mix(pairs.view(np.uint64)).view(np.int64) & _PAIR_SLOTS - 1
-        verdicts = np.where(pieces == self._unknown, pairs << 1 | 1, self._pair_verdicts[slots])
-        new = np.flatnonzero(verdicts >> 1 != pairs)
+        answers = np.where(pieces == self._unknown, pairs << 1 | 1, self._pair_answers[slots])
+        new = np.flatnonzero(answers >> 1 != pairs)
         if len(new):
             asked, which = np.unique(pairs[new], return_inverse=True)
-            verdicts[new] = (asked << 1 | self._survives_merging(asked))[which]
-            self._pair_verdicts[slots[new]] = verdicts[new]
-        return np.where(verdicts & 1, self._weights[pieces], -np.inf)
+            answers[new] = (asked << 1 | self._survives_merging(asked))[which]
+            self._pair_answers[slots[new]] = answers[new]
+        return np.where(answers & 1, self._weights[pieces], -np.inf)
 
     def _forward(
         self, bounds: np.ndarray, points: np.ndarray, entries: Sequence[int] | int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best score up to each position of some walled texts, and the last piece there."""
-        depths = np.arange(len(points)) - bounds[owners(bounds)]
-        starts, pieces = self._edges(points, np.delete(np.arange(len(points)), bounds[1:] - 1))
-        depths = depths.astype(np.min_scalar_type(depths.max()))[starts]
-        order = depths.argsort(kind="stable")
-        starts, pieces = starts[order], pieces[order]
         scores, lasts = np.full(len(points), -np.inf), np.full(len(points), self._unknown, np.int32)
         scores[bounds[:-1]], lasts[bounds[:-1]] = 0, entries
-        for first, stop in pairwise(run_bounds(depths[order]).tolist()):
-            start, piece = starts[first:stop], pieces[first:stop]
+        for start, piece in self._steps(bounds, points):
             score = scores[start] + self._step_weights(lasts[start], piece)
             end = start + self._lengths[piece]
             better = np.flatnonzero(score > scores[end])

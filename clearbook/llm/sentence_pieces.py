@@ -27,6 +27,7 @@ from clearbook.llm.frames import every_block, id_and_text, require
 from clearbook.llm.piece_lattice import SPACE, PieceLattice
 from clearbook.llm.word_cache import BATCH_BYTES, WordCache
 from clearbook.llm.words import text_batches
+from clearbook.sizing import tasks_for
 
 CHUNK_CHARS = 1 << 16
 _CHUNK = ["row", "chunk"]
@@ -150,7 +151,9 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk_chars: int, margin: int
     )
     # With the filter that the join will ask for in place, both uses below share this one shuffle.
     chunks = chunks.where("row is not null and chunk is not null")
-    chunks = chunks.repartition(*_CHUNK).groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
+    # The tasks are fixed, since Spark would merge them by bytes, which say little about this work.
+    chunks = chunks.repartition(tasks_for(texts), *_CHUNK)
+    chunks = chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
     cuts = (
         chunks.mapInArrow(
             partial(_transfer, model),
