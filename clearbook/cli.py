@@ -83,7 +83,7 @@ def run_etl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a first load or, with --name, apply a later delivery to its outputs."""
+    """Run a first load unless there is one or, with --name, apply a delivery to its outputs."""
     transactions, export = _csv_inputs(spark, args)
     outputs = follow_up.StoredOutputs(spark, args.output)
     if args.name is None:
