@@ -7,7 +7,7 @@ import pyarrow as pa
 from clearbook.llm.arrays import bounds_of, from_lists, to_lists
 
 # The text that is tokenized at once. Each batch hashes the remembered words anew, so it is large.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 # The most that the remembered words and their ids may take.
 MAX_CACHE_BYTES = 24 << 20
 _NEW_WORDS_AT_ONCE = 1 << 15

@@ -39,6 +39,9 @@ def text_batches(
     for batch in batches:
         for part in text_slices(batch["text"], limit):
             yield batch[part]
+            if limit > SLICE_BYTES:
+                # Arrow keeps what it frees, and a worker outlives its task.
+                pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
