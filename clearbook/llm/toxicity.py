@@ -1,8 +1,9 @@
 """A toxicity classifier with counterfactual logit pairing (Garg and others, 2019).
 
-The model is a logistic regression on which words and word stems a whole text contains. Weights are
-never negative, so no friendly word can cancel an insult. Long texts hold odd words by chance, and
-get a learned allowance that grows only with the logarithm of their length.
+The model is a logistic regression on which words and word stems a whole text contains once, twice
+and three times, so it can tell a stray word from persistent abuse. Weights are never negative, so
+no friendly word can cancel an insult. Long texts hold odd words by chance, and get a learned
+allowance that grows only with the logarithm of their length.
 
 Abuse often names a group, so a plain model learns the group's name as a sign of abuse. Here every
 labelled sentence with an identity term is paired with copies in which the term is swapped, and the
@@ -25,7 +26,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearbook.llm.arrays import HashIndex, distinct, from_lists, owners, run_bounds, to_lists
+from clearbook.llm.arrays import (
+    HashIndex,
+    distinct,
+    from_lists,
+    owners,
+    ranges,
+    run_bounds,
+    to_lists,
+)
 from clearbook.llm.frames import require, store
 from clearbook.llm.supervision import Adam, collect_examples, labelled_sample, over_texts, sigmoid
 from clearbook.llm.words import LETTERS_AND_DIGITS, Words, text_batches
@@ -45,8 +54,11 @@ NEUTRAL_TERM = "someone"
 
 TOXIC_SCORE = 0.5
 STEM_BYTES = 5
+# Up to this many, each further use of a word or stem in a text is a feature of its own.
+USES = 3
 # A feature and the number of its text within a slice share one 64-bit sort key.
 _TEXT_BITS = 20
+_TEXT_MASK = (1 << _TEXT_BITS) - 1
 _COUNTED_BYTES = 1 << 22
 _SENTENCES_AT_ONCE = 256
 # Evidence is the log-likelihood ratio of a feature's own toxic share against the overall share.
@@ -61,11 +73,15 @@ _STEPS = 400
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and feature hash of each word and each stem."""
+    """The text number and hash of each feature of each text, once each."""
     words = Words.of(texts, LETTERS_AND_DIGITS)
     text, has_stem = owners(words.bounds), words.lengths >= STEM_BYTES
     hashes = np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[has_stem]])
-    return np.concatenate([text, text[has_stem]]), hashes.view(np.int64) >> _TEXT_BITS
+    keys = np.sort(hashes.view(np.int64) & ~_TEXT_MASK | np.concatenate([text, text[has_stem]]))
+    runs = run_bounds(keys)
+    uses = np.minimum(np.diff(runs), USES)
+    keys = np.repeat(keys[runs[:-1]], uses)
+    return keys & _TEXT_MASK, keys >> _TEXT_BITS ^ ranges(0, uses)
 
 
 def _present(vocabulary: HashIndex, texts: pa.Array) -> pa.ListArray:
@@ -122,7 +138,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         text, hashes = _features(batch["text"])
         pairs = distinct(hashes << _TEXT_BITS | text)
         runs = run_bounds(pairs >> _TEXT_BITS)
-        labels = batch["label"].to_numpy()[pairs & (1 << _TEXT_BITS) - 1].astype(np.int64)
+        labels = batch["label"].to_numpy()[pairs & _TEXT_MASK].astype(np.int64)
         yield pa.record_batch(
             [pairs[runs[:-1]] >> _TEXT_BITS, np.diff(runs), np.add.reduceat(labels, runs[:-1])],
             ["feature", "texts", "toxic"],
@@ -181,10 +197,18 @@ def counterfactuals(sentence: str, terms: Sequence[str] = IDENTITY_TERMS) -> lis
 def _swapped_features(
     vocabulary: HashIndex, terms: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The features that each sentence loses and gains by each of its swaps."""
+    """The features that each sentence loses and gains by each of its swaps.
+
+    Sentences are also paired as if said again, or naming a group often could pass for abuse.
+    """
     schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
     for sentences in batched(_sentences_naming(terms, batches), _SENTENCES_AT_ONCE):
-        pairs = [(one, swap) for one in sentences for swap in counterfactuals(one, terms)]
+        pairs = [
+            (f"{one} " * times, f"{swap} " * times)
+            for one in sentences
+            for swap in counterfactuals(one, terms)
+            for times in range(1, USES + 1)
+        ]
         before, after = (
             map(set, _present(vocabulary, pa.array(side)).to_pylist()) for side in zip(*pairs)
         )

@@ -48,7 +48,7 @@ def test_held_out_documents_are_classified_well(spark, query, label, threshold):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
     tested = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     rare, common = sorted((0, 1), key=lambda value: sum(real == value for real, _ in tested))
-    assert np.mean([guess == rare for real, guess in tested if real == rare]) > 0.8
+    assert np.mean([guess == rare for real, guess in tested if real == rare]) > 0.88
     assert np.mean([guess == common for real, guess in tested if real == common]) > 0.99
 
 
@@ -75,6 +75,23 @@ def test_pairing_stops_a_group_name_from_counting_as_abuse(spark):
     assert min(scores(paired, "you dolt", "you gay dolt")) > 0.5
 
 
+def test_pairing_also_covers_a_group_that_is_named_in_several_sentences(spark):
+    examples = [(prose(5, n) + ". Those gay people" * 3, 1) for n in range(40)]
+    examples += [(prose(5, n) + ". Those other people" * 3, 0) for n in range(40, 400)]
+    mentions = "The gay choir sang. Its gay members met. A gay film was shown."
+    assert scores(fit_toxicity(*labelled(spark, examples), fairness=0), mentions)[0] > 0.5
+    assert scores(fit_toxicity(*labelled(spark, examples)), mentions)[0] < 0.2
+
+
+def test_a_stem_that_is_harmless_once_can_be_toxic_when_it_recurs(spark):
+    examples = [(f"{prose(9, n)} dullard {prose(9, -n)} dullards", 1) for n in range(1, 40)]
+    examples += [(f"{prose(9, n)} dullard {prose(10, -n)}", 0) for n in range(40, 80)]
+    examples += [(f"{prose(9, n)} dullards {prose(10, -n)}", 0) for n in range(80, 120)]
+    examples += [(prose(20, n), 0) for n in range(120, 400)]
+    once, twice = scores(fit_toxicity(*labelled(spark, examples)), "dullard", "dullard, dullardly")
+    assert once < 0.5 < twice
+
+
 def test_a_counterfactual_swaps_whole_words_only():
     assert counterfactuals("A Man, a mango", ["man", "woman"]) == [
         "A woman, a mango",
