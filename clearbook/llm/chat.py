@@ -5,8 +5,9 @@ copy a prefix of the next. Every turn gets a rolling hash of the conversation up
 anti-join keeps the conversations whose whole hash no turn of another continues. Only those are
 rendered. All of it is built-in functions, and only hashes are shuffled before the rendering.
 
-Running values are computed within segments of turn numbers and then carried across them, so not
-even a conversation with a third of all rows passes through one task.
+Running values are computed within segments of consecutive turns and then carried across them, so
+not even a conversation with a third of all rows passes through one task. A segment is a stretch of
+turn numbers, which is cut further where many turns share a number or have none.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,8 @@ from clearbook.llm.frames import lookup, require, store
 PART_TURNS = 4096
 UNKNOWN_ROLE = "unknown"
 
-_SEGMENT = ["conv_id", "segment"]
+_STRETCH = ["conv_id", "stretch"]
+_SEGMENT = [*_STRETCH, "cut"]
 _HALVES = ("high", "low")
 _PREFIX = ["n_turns", *_HALVES]
 _LAST_TURN = 2**63 - 1
@@ -44,19 +46,41 @@ def _turns(logged: DataFrame, part_turns: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
-    return turns.withColumns({"segment": F.expr(f"turn div {part_turns:d}"), "digest": digest})
+    return turns.withColumns({"stretch": F.expr(f"turn div {part_turns:d}"), "digest": digest})
+
+
+def _ties(digests: DataFrame, part_turns: int) -> DataFrame:
+    """For each turn number of an overfull stretch, the turns `tied` at it and those `before` it."""
+    overfull = digests.groupBy(*_STRETCH).count().where(F.col("count") > part_turns)
+    counts = (
+        digests.join(lookup(overfull, "overfull-stretches"), _STRETCH, "left_semi")
+        .groupBy(*_STRETCH, "turn")
+        .agg(F.count("*").alias("tied"))
+    )
+    before = F.sum("tied").over(Window.partitionBy(*_STRETCH).orderBy("turn")) - F.col("tied")
+    return lookup(counts.select("conv_id", "turn", "tied", before.alias("before")), "tied-turns")
+
+
+def _with_cut(turns: DataFrame, ties: DataFrame, part_turns: int) -> DataFrame:
+    """Add `cut`, which divides a stretch into runs of about `part_turns` turns without sorting it.
+
+    Digests are spread evenly, so their leading bytes tell about where a turn lies among its ties.
+    """
+    share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint") / 2**48
+    place = F.col("before") + F.floor(F.col("tied") * share)
+    cut = F.zeroifnull(F.floor(place / part_turns)).alias("cut")
+    return turns.join(ties, ["conv_id", "turn"], "left").select(*turns.columns, cut)
 
 
 def _over_earlier_segments(total: Column) -> Column:
-    earlier = Window.partitionBy("conv_id").orderBy("segment")
+    earlier = Window.partitionBy("conv_id").orderBy("stretch", "cut")
     return total.over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _turn_hashes(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _turn_hashes(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each turn's position and a hash of both; and the turns before each later segment."""
-    digests = turns.select(*_SEGMENT, "turn", "digest").distinct()
     in_segment = Window.partitionBy(*_SEGMENT).orderBy("turn", "digest")
-    digests = store(digests.withColumn("n_turns", F.row_number().over(in_segment)), "turn-digests")
+    digests = store(digests.withColumn("n_turns", F.row_number().over(in_segment)), "turn-places")
     counts = digests.groupBy(*_SEGMENT).count()
     offsets = counts.select(*_SEGMENT, _over_earlier_segments(F.sum("count")).alias("offset"))
     offsets = lookup(offsets.where("offset > 0"), "segment-offsets")
@@ -126,9 +150,12 @@ def format_conversations(
     belong to no conversation, and other columns are ignored.
     """
     turns = _turns(logged, part_turns)
-    hashes, offsets = _turn_hashes(turns)
+    digests = store(turns.select(*_STRETCH, "turn", "digest").distinct(), "turn-digests")
+    ties = _ties(digests, part_turns)
+    hashes, offsets = _turn_hashes(_with_cut(digests, ties, part_turns))
     parts = (
-        turns.join(lookup(_superseded(hashes), "superseded"), "conv_id", "left_anti")
+        _with_cut(turns, ties, part_turns)
+        .join(lookup(_superseded(hashes), "superseded"), "conv_id", "left_anti")
         .join(offsets, _SEGMENT, "left")
         .groupBy("conv_id", F.expr(f"coalesce(offset, 0) div {part_turns:d}").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))

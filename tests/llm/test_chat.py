@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import md5
 
 import pytest
 
@@ -65,6 +66,22 @@ def test_a_giant_conversation_comes_in_bounded_parts(spark):
     assert whole_texts(formatted) == maximal_texts(rows, PLAIN)
 
 
+@pytest.mark.parametrize("numbers", [[None], [3, 3, 3, 4, 150, None], range(400)])
+def test_turns_that_share_a_number_or_lack_one_come_in_bounded_parts(spark, either_join, numbers):
+    turns = [(numbers[at % len(numbers)], "me", f"t{at}") for at in range(1200)]
+    rows = [(conv, *turn) for conv in (1, 2) for turn in turns + turns[:500]]
+    formatted = format_conversations(log_of(spark, rows), PLAIN, part_turns=100)
+    sizes = [row.n_turns for row in formatted.collect()]
+    assert sum(sizes) == len(turns) and max(sizes) < 250
+
+    def order(turn):
+        number, role, text = turn
+        return number is None, number, md5(f"{len(role)}:{role}:{text}".encode()).digest()
+
+    expected = "".join(f"[{role}]{text};" for _, role, text in sorted(turns, key=order))
+    assert whole_texts(formatted) == {1: expected}
+
+
 def test_spans_mark_what_the_trained_role_says(spark):
     rows = [(1, 0, "me", "é😀"), (1, 1, "bot", "hi"), (1, 2, "me", "[bot]x"), (1, 3, "bot", "")]
     (row,) = format_conversations(log_of(spark, rows), PLAIN).collect()
@@ -76,7 +93,7 @@ def test_odd_rows(spark):
     rows = [(1, None, "me", "last"), *[(1, 7, None, None)] * 2, (None, 0, "me", "lost")]
     rows += [(2, 0, "ab", "c"), (3, 0, "a", "bc"), (4, 0, "me", long), (5, 0, "me", f"{long}!")]
     rows += [(6, 0, "me", "x"), (6, 0, "me", "y"), (7, 0, "me", "y"), (7, 0, "me", "x")]
-    clashing = ("segment", "digest", "offset", "part", "n_turns")
+    clashing = ("stretch", "cut", "tied", "digest", "offset", "part", "n_turns")
     logged = with_columns_named(log_of(spark, rows), *clashing)
     texts = whole_texts(format_conversations(logged, PLAIN))
     assert texts.pop(6) in ("[me]x;[me]y;", "[me]y;[me]x;")
