@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from clearbook.llm.arrays import bounds_of, from_lists, mix, ranges, run_bounds, to_lists
+from clearbook.llm.arrays import bounds_of, from_lists, mix, ranges, run_bounds, slices, to_lists
 from clearbook.llm.edit_distance import code_points
 from clearbook.llm.words import text_slices
 
@@ -25,6 +25,8 @@ SPACE = "▁"
 _WALL = "\U0010fffd"
 _PAIR_SLOTS = 1 << 21
 _LATTICE_BYTES = 1 << 20
+# A path takes a step per character, so a word longer than this is searched for further boundaries.
+_LONG_WORD_BYTES = 48
 # In a run of spaces every position has an edge of each length, so edges are made a few at a time.
 _POSITIONS_AT_ONCE = 1 << 16
 # What SentencePiece takes off the lowest score to weigh an unknown character.
@@ -76,6 +78,8 @@ class PieceLattice:
                 node = nodes.setdefault(node << 21 | ord(character), len(nodes) + 1)
             self._node_pieces[node] = number
         self._trie = pd.Index(np.fromiter(nodes, np.int64))
+        joined = {ord(a) << 21 | ord(b) for piece in self._ids for a, b in pairwise(piece)}
+        self._joined = pd.Index(np.fromiter(joined, np.int64))
 
     def _edges(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every edge that leaves one of `starts`: which of them it leaves, and its piece."""
@@ -170,17 +174,29 @@ class PieceLattice:
         parts = text_slices(texts, _LATTICE_BYTES)
         return pa.concat_arrays([self._trace(texts[part].to_pylist()) for part in parts])
 
+    def _seams(self, octets: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+        """The offsets, within long words, between two characters that no piece holds together."""
+        sizes = np.diff(cuts)
+        long = np.flatnonzero(sizes > _LONG_WORD_BYTES)
+        for part in slices(sizes[long], _LATTICE_BYTES):
+            places = ranges(cuts[long[part]], sizes[long[part]])
+            points = code_points([octets[places].tobytes().decode()])[1].astype(np.int64)
+            character_starts = places[octets[places] & 0xC0 != 0x80]
+            yield character_starts[1:][self._joined.get_indexer(points[:-1] << 21 | points[1:]) < 0]
+
     def words(self, texts: Sequence[str]) -> pa.ListArray:
-        """Each text cut where every path has a boundary: before each run of spaces, if anywhere."""
+        """Each text cut where every path has a boundary: before runs of spaces, and at seams."""
         encoded = [text.encode() for text in texts]
         data, bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
-        is_cut = np.zeros(len(data) + 1, bool)
+        octets, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._has_words:
-            octets, mark = np.frombuffer(data, np.uint8), SPACE.encode()
+            mark = SPACE.encode()
             spaces = np.flatnonzero(octets == mark[0])
             spaces = spaces[(octets[spaces + 1] == mark[1]) & (octets[spaces + 2] == mark[2])]
             is_cut[spaces[np.diff(spaces, prepend=-len(mark) - 1) > len(mark)]] = True
+        for seams in self._seams(octets, np.flatnonzero(is_cut)):
+            is_cut[seams] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return to_lists(np.searchsorted(cuts, bounds), words)
@@ -205,7 +221,7 @@ class PieceLattice:
         entries, exits = self.states(before, text), self.states(text, after)
         inner = self.words([text[self.longest : -self.longest]])[0].values
         if len(inner) > 2:
-            outer_words = inner[0].as_py() + inner[-1].as_py()
+            outer_words = inner[0].as_py() + _WALL + inner[-1].as_py()
             text = text[: self.longest] + outer_words + text[-self.longest :]
         bounds, points = code_points([text[entry.after :] + _WALL for entry in entries])
         scores, lasts = self._forward(bounds, points, [entry.piece for entry in entries])

@@ -1,6 +1,7 @@
 """Encoding and decoding, against the SentencePiece library on whole texts."""
 
 import random
+from base64 import b64encode
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from clearbook.llm import queries
+from clearbook.llm.piece_lattice import PieceLattice
 from clearbook.llm.sentence_pieces import best_states, decoded, encode_documents
 from clearbook.llm.tokenizing import vocabulary_path
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
@@ -46,6 +48,21 @@ def test_cutting_into_chunks_changes_no_id(spark, model_file, library, chunk_cha
     assert_same_rows(encoded, list(enumerate(library.encode(texts))))
 
 
+@pytest.mark.parametrize("chunk_chars", [150, 65_536])
+def test_text_without_spaces_is_cut_into_short_words(spark, model_file, library, chunk_chars):
+    choose = random.Random(0)
+    texts = [
+        "".join(chr(choose.randrange(0x4E00, 0x5000)) for _ in range(9000)),
+        b64encode(choose.randbytes(9000)).decode(),
+        "".join(choose.choices(['{"key":', "[true,null]", "é7", "inter", "national", "😀"], k=3000)),
+    ]
+    words = PieceLattice(library.serialized_model_proto()).words(texts).to_pylist()
+    assert list(map("".join, words)) == texts
+    assert max(len(word) for own in words for word in own) < 200
+    encoded = encode_documents(documents_of(spark, enumerate(texts)), model_file, chunk_chars)
+    assert_same_rows(encoded, list(enumerate(library.encode(texts))))
+
+
 def test_a_unigram_model_gets_a_path_with_the_best_score(spark, library, tmp_path):
     file = tmp_path / "unigram.model"
     file.write_bytes(library.serialized_model_proto() + AS_UNIGRAM)
