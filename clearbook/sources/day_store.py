@@ -39,6 +39,10 @@ class DayStore(FolderTable):
         if not self.recover():
             self.fill(current_versions(initial).withColumn(DAY, day_folder()))
 
+    def _find(self, ids: DataFrame) -> DataFrame:
+        """The stored rows with these ids. Of a day that holds none, only the ids are read."""
+        return with_keys(self.rows_in(with_keys(self.read().select(ID, DAY), ids)), ids)
+
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery and return the folders it changed. All others keep their files.
 
@@ -46,7 +50,7 @@ class DayStore(FolderTable):
         """
         self.recover()
         with reused(current_versions(delivery), eager=True) as delivered:
-            changes = version_changes(with_keys(self.read(), delivered.select(ID)), delivered)
+            changes = version_changes(self._find(delivered.select(ID)), delivered)
             with reused(signed_rows(changes).withColumn(DAY, day_folder())) as moves:
                 days, coming = pin(moves.select(DAY).distinct()), moves.where("sign > 0")
                 if not days.isEmpty():

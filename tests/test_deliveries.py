@@ -142,7 +142,16 @@ def test_only_changed_days_are_rewritten(spark, day_store):
     assert file_versions(day_store.path) == files
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5])
+@pytest.mark.usefixtures("no_broadcast")
+def test_only_the_ids_of_a_day_without_delivered_transactions_are_read(spark, day_store):
+    # Made up for the test: a file whose amounts have a type that fails any reader of that column.
+    unreadable = frame(spark, "transaction_id string, amount string", [("T1", "ten")])
+    unreadable.write.parquet(f"{day_store.path}/order_day=2025-05-01", mode="overwrite")
+    changed = day_store.merge(transactions_of(spark, MOVED))
+    assert_same_rows(changed, [("2025-05-02",), ("2025-05-03",)])
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5, 6])
 def test_an_interrupted_rewrite_of_days_is_completed_by_the_next(spark, day_store, writes):
     with crash_after(DataFrameWriter, "parquet", writes):
         day_store.merge(transactions_of(spark, MOVED))
