@@ -1,9 +1,10 @@
 """A toxicity classifier with counterfactual logit pairing (Garg and others, 2019).
 
-The model is a logistic regression on which words and word stems a whole text contains once, twice
-and three times, so it can tell a stray word from persistent abuse. Weights are never negative, so
-no friendly word can cancel an insult. Long texts hold odd words by chance, and get a learned
-allowance that grows only with the logarithm of their length.
+The model is a logistic regression on which words a whole text contains, and which word stems in
+one, two or three different words. So it tells a stray word from persistent abuse, while repeating
+a passage adds nothing. Weights are never negative, so no friendly word can cancel an insult. Long
+texts hold odd words by chance, and get a learned allowance that grows only with the logarithm of
+their length.
 
 Abuse often names a group, so a plain model learns the group's name as a sign of abuse. Here every
 labelled sentence with an identity term is paired with copies in which the term is swapped, and the
@@ -54,8 +55,8 @@ NEUTRAL_TERM = "someone"
 
 TOXIC_SCORE = 0.5
 STEM_BYTES = 5
-# Up to this many, each further use of a word or stem in a text is a feature of its own.
-USES = 3
+# Up to this many, each further word in which a text has a stem is a feature of its own.
+STEM_FORMS = 3
 # A feature and the number of its text within a slice share one 64-bit sort key.
 _TEXT_BITS = 20
 _TEXT_MASK = (1 << _TEXT_BITS) - 1
@@ -75,13 +76,17 @@ _STEPS = 400
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of each feature of each text, once each."""
     words = Words.of(texts, LETTERS_AND_DIGITS)
-    text, has_stem = owners(words.bounds), words.lengths >= STEM_BYTES
-    hashes = np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[has_stem]])
-    keys = np.sort(hashes.view(np.int64) & ~_TEXT_MASK | np.concatenate([text, text[has_stem]]))
-    runs = run_bounds(keys)
-    uses = np.minimum(np.diff(runs), USES)
-    keys = np.repeat(keys[runs[:-1]], uses)
-    return keys & _TEXT_MASK, keys >> _TEXT_BITS ^ ranges(0, uses)
+    text = owners(words.bounds)
+    keys = words.hashes().view(np.int64) & ~_TEXT_MASK | text
+    order = keys.argsort()
+    different = order[run_bounds(keys[order])[:-1]]
+    stems = ~words.hashes(STEM_BYTES).view(np.int64) & ~_TEXT_MASK | text
+    stems = np.sort(stems[different[words.lengths[different] >= STEM_BYTES]])
+    runs = run_bounds(stems)
+    forms = np.minimum(np.diff(runs), STEM_FORMS)
+    stems = np.repeat(stems[runs[:-1]], forms) ^ ranges(0, forms) << _TEXT_BITS
+    keys = np.concatenate([keys[different], stems])
+    return keys & _TEXT_MASK, keys >> _TEXT_BITS
 
 
 def _present(vocabulary: HashIndex, texts: pa.Array) -> pa.ListArray:
@@ -175,14 +180,20 @@ def _term_pattern(terms: Sequence[str]) -> re.Pattern:
 
 
 def _sentences_naming(terms: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    """The sentences with an identity term. Word hashes rule out most texts beforehand."""
+    """The sentences with an identity term. Word hashes rule out most texts beforehand.
+
+    Those of one text also come joined, or naming a group in several forms could pass for abuse.
+    """
     term_words = HashIndex(Words.of(pa.array(terms), LETTERS_AND_DIGITS).hashes())
     pattern = _term_pattern(terms)
     for batch in text_batches(batches):
         words = Words.of(batch["text"], LETTERS_AND_DIGITS)
         likely = distinct(owners(words.bounds)[term_words.find(words.hashes())[0]])
         for text in batch["text"].take(likely).to_pylist():
-            yield from filter(pattern.search, re.split(r"[.!?\n]+", text))
+            sentences = list(filter(pattern.search, re.split(r"[.!?\n]+", text)))
+            yield from sentences
+            if len(sentences) > 1:
+                yield " ".join(sentences)
 
 
 def counterfactuals(sentence: str, terms: Sequence[str] = IDENTITY_TERMS) -> list[str]:
@@ -197,18 +208,10 @@ def counterfactuals(sentence: str, terms: Sequence[str] = IDENTITY_TERMS) -> lis
 def _swapped_features(
     vocabulary: HashIndex, terms: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The features that each sentence loses and gains by each of its swaps.
-
-    Sentences are also paired as if said again, or naming a group often could pass for abuse.
-    """
+    """The features that each sentence loses and gains by each of its swaps."""
     schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
     for sentences in batched(_sentences_naming(terms, batches), _SENTENCES_AT_ONCE):
-        pairs = [
-            (f"{one} " * times, f"{swap} " * times)
-            for one in sentences
-            for swap in counterfactuals(one, terms)
-            for times in range(1, USES + 1)
-        ]
+        pairs = [(one, swap) for one in sentences for swap in counterfactuals(one, terms)]
         before, after = (
             map(set, _present(vocabulary, pa.array(side)).to_pylist()) for side in zip(*pairs)
         )

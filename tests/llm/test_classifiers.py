@@ -75,10 +75,11 @@ def test_pairing_stops_a_group_name_from_counting_as_abuse(spark):
     assert min(scores(paired, "you dolt", "you gay dolt")) > 0.5
 
 
-def test_pairing_also_covers_a_group_that_is_named_in_several_sentences(spark):
-    examples = [(prose(5, n) + ". Those gay people" * 3, 1) for n in range(40)]
+@pytest.mark.parametrize(("one", "many"), [("gay", "gay"), ("muslim", "muslims")])
+def test_pairing_also_covers_a_group_that_is_named_in_several_sentences(spark, one, many):
+    examples = [(prose(5, n) + f". Those {one} people. Those {many}" * 3, 1) for n in range(40)]
     examples += [(prose(5, n) + ". Those other people" * 3, 0) for n in range(40, 400)]
-    mentions = "The gay choir sang. Its gay members met. A gay film was shown."
+    mentions = f"The {one} choir sang. Its members are {many}. A {one} film was shown."
     assert scores(fit_toxicity(*labelled(spark, examples), fairness=0), mentions)[0] > 0.5
     assert scores(fit_toxicity(*labelled(spark, examples)), mentions)[0] < 0.2
 
@@ -88,8 +89,9 @@ def test_a_stem_that_is_harmless_once_can_be_toxic_when_it_recurs(spark):
     examples += [(f"{prose(9, n)} dullard {prose(10, -n)}", 0) for n in range(40, 80)]
     examples += [(f"{prose(9, n)} dullards {prose(10, -n)}", 0) for n in range(80, 120)]
     examples += [(prose(20, n), 0) for n in range(120, 400)]
-    once, twice = scores(fit_toxicity(*labelled(spark, examples)), "dullard", "dullard, dullardly")
-    assert once < 0.5 < twice
+    model = fit_toxicity(*labelled(spark, examples))
+    once, echoed, twice = scores(model, "dullard", "dullard " * 9, "dullard, dullardly")
+    assert once == echoed < 0.5 < twice
 
 
 def test_a_counterfactual_swaps_whole_words_only():
