@@ -88,8 +88,8 @@ def _common_prefix(first: str, second: str) -> int:
 def within_edits(first: str, second: str, max_edits: int) -> bool:
     """Whether the Levenshtein distance is at most `max_edits`.
 
-    Common ends are cut off. Then Myers's bit vectors slide down the band of `2 * max_edits + 1`
-    diagonals (Hyyrö, 2003), and the search stops once the last cell's diagonal is over the limit.
+    Common ends are cut off. Narrow bands are tried before a wide one, so that the time for a long
+    near copy depends on its distance and not on the limit.
     """
     if abs(len(first) - len(second)) > max_edits:
         return False
@@ -97,17 +97,35 @@ def within_edits(first: str, second: str, max_edits: int) -> bool:
         common = _common_prefix(first, second)
         first, second = first[common:][::-1], second[common:][::-1]
     columns, rows = sorted((first, second), key=len)
+    narrow = max(len(rows) - len(columns), 64)
+    while 4 * narrow <= max_edits:
+        if _within_band(columns, rows, narrow):
+            return True
+        narrow *= 4
+    return len(rows) <= max_edits or _within_band(columns, rows, max_edits)
+
+
+def _within_band(columns: str, rows: str, max_edits: int) -> bool:
+    """The same, where `rows` is longer than `columns` by 0 to `max_edits`.
+
+    Myers's bit vectors slide down the band of `2 * max_edits + 1` diagonals (Hyyrö, 2003), and the
+    search stops once the last cell's diagonal is over the limit.
+    """
     distance = len(rows) - len(columns)
     band, diagonal = (2 << 2 * max_edits) - 1, 1 << max_edits + distance
     # Bit b stands for row `column - max_edits + b`. Rows above the first mirror those below it.
     minus = (1 << max_edits) - 1
     plus = band ^ minus
-    for column, character in enumerate(columns):
-        top, equal = column - max_edits, 0
-        row = rows.find(character, max(top, 0), column + max_edits + 1)
-        while row >= 0:
-            equal |= 1 << row - top
-            row = rows.find(character, row + 1, column + max_edits + 1)
+    # For each character, the column at which it last entered the band, and its bits at that time.
+    places, lowest_row, nowhere = {}, 1 << 2 * max_edits, (-max_edits, 0)
+    for column in range(-max_edits, len(columns)):
+        if column + max_edits < len(rows):
+            since, bits = places.get(entering := rows[column + max_edits], nowhere)
+            places[entering] = column, bits >> column - since | lowest_row
+        if column < 0:
+            continue
+        since, bits = places.get(columns[column], nowhere)
+        equal = bits >> column - since
         same = ((equal & plus) + plus ^ plus | equal | minus) & band
         rises, falls = minus | ~(same | plus), same & plus
         distance += not same & diagonal

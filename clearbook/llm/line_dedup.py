@@ -1,14 +1,18 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 1. One pass gives each line a fingerprint and its segment keys. Equal lines collapse to the first.
-2. A line is cut into `max_edits + 1` segments, one of which any near copy must contain at nearly
-   the same place. Each line probes the segments of lines of fitting length; only the lines that
-   share a key are fetched, and verified by a banded bit-parallel edit distance.
+2. A short line is cut into `max_edits + 1` segments, one of which any near copy must contain at
+   nearly the same place. Each line probes the segments of lines of fitting length; only the lines
+   that share a key are fetched, and verified by a banded bit-parallel edit distance.
 3. A bucket is verified in blocks of bounded size, and a line stops at its first earlier partner.
    Where a bucket has several blocks, the lines still standing meet the other blocks too, after a
    second exact split that ignores what the bucket's lines have in common. No pair leaves a task.
+4. A long line is allowed more edits, and its keys would grow with the cube of their number. So long
+   lines are dealt to blocks of similar length, whose segments are indexed and probed within a task.
+   A line visits every block that may hold a partner.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,36 +26,42 @@ from pyspark.sql import functions as F
 from clearbook.llm.arrays import bounds_of, owners, ranges, to_lists, whole_groups
 from clearbook.llm.edit_distance import ParityFilter, code_points, segment_keys, within_edits
 from clearbook.llm.frames import block_of, every_block, id_and_text, lookup, require, store
+from clearbook.llm.segment_index import near_earlier
 from clearbook.llm.words import text_batches, text_slices
 
+# The text of long lines that one task indexes.
+BLOCK_CHARS = 32 << 20
+
 # A row is known by its id and a hash of its text, in case an id is given to several texts.
 _ROW = ["doc_id", "version"]
 _LINE = [*_ROW, "line_no"]
 _TILE = ["key", "block", "open_block"]
 _LINE_SCHEMA = "doc_id long, version long, line_no int"
 _ADDED = ("n_lines", "exact_repeats", "near_repeats")
+_FILLED = r"[^\t-\r ]"
 
 
 def _describe_lines(
-    max_edits: int, min_chars: int, batches: Iterator[pa.RecordBatch]
+    max_edits: int, short: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Position, fingerprint and segment keys of each line that is not blank."""
+    """Position, fingerprint, length and, if that is `short`, keys of each line not blank."""
     for batch in text_batches(batches):
         split = pc.split_pattern(batch["text"], "\n")
         counts = split.value_lengths().to_numpy()
         lines = batch.select(_ROW).take(owners(bounds_of(counts)))
         lines = lines.append_column("line_no", pa.array(ranges(0, counts), pa.int32()))
-        filled = pc.match_substring_regex(split.flatten(), r"[^\t-\r ]")
+        filled = pc.match_substring_regex(split.flatten(), _FILLED)
         lines, texts = lines.filter(filled), split.flatten().filter(filled)
         for part in text_slices(texts):
             strings = texts[part].to_pylist()
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.int64)
-            is_long = np.array([len(string) >= min_chars for string in strings])
-            keys = segment_keys([one for one in strings if len(one) >= min_chars], max_edits)
-            keys = to_lists(bounds_of(is_long * keys.shape[1]), keys.ravel())
+            chars = np.array([len(string) for string in strings])
+            is_short = (short.start <= chars) & (chars < short.stop)
+            keys = segment_keys([one for one in strings if len(one) in short], max_edits)
+            keys = to_lists(bounds_of(is_short * keys.shape[1]), keys.ravel())
             yield pa.record_batch(
-                [*lines[part].columns, digests[::2], digests[1::2], keys],
-                [*_LINE, "high", "low", "keys"],
+                [*lines[part].columns, digests[::2], digests[1::2], chars, keys],
+                [*_LINE, "high", "low", "chars", "keys"],
             )
 
 
@@ -165,20 +175,85 @@ def _near_repeats(
     return found.union(_across_blocks(crowded, found, max_edits, block_lines))
 
 
-def _repeats(docs: DataFrame, max_edits: int, min_chars: int, block_lines: int) -> DataFrame:
+def _search_block(rows: pa.Table, chars_per_edit: int) -> pa.Table:
+    # Arrow keeps the memory of earlier blocks, and sorting a sorted block would copy its text.
+    pa.default_memory_pool().release_unused()
+    order = pc.sort_indices(rows, [(name, "ascending") for name in _LINE]).to_numpy()
+    if (order[1:] < order[:-1]).any():
+        rows = rows.take(order)
+    repeats = near_earlier(rows["text"], rows["is_indexed"].to_numpy(), chars_per_edit)
+    return rows.select(_LINE).filter(repeats)
+
+
+def _long_repeats(
+    texts: DataFrame, lines: DataFrame, min_chars: int, chars_per_edit: int, block_chars: int
+) -> DataFrame:
+    """The `lines` that are not `is_exact` but near an earlier one for their length, once or more.
+
+    A band of lengths is twice as wide as partners can differ, so they lie in one band or in two
+    neighbours. A line is indexed in one block of its band. It visits the blocks before that one
+    and, if a partner can be that long, all blocks of the next band.
+    """
+
+    def band_of(chars: Column) -> Column:
+        return F.floor(F.log(chars) / (2 * math.log1p(1 / (chars_per_edit - 1))))
+
+    chars, is_home = F.col("chars"), F.col("band") == F.col("home")
+    lines = lines.where(chars >= min_chars)
+    bands = (
+        lines.where("not is_exact")
+        .groupBy(band_of(chars).alias("band"))
+        .agg(F.ceil(F.sum(chars) / block_chars).alias("blocks"))
+    )
+    longest_partner = chars + F.floor(chars / (chars_per_edit - 1))
+    own_block = block_of(F.col("blocks"), *_LINE)
+    visits = (
+        texts.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .withColumn("chars", F.length("text"))
+        .where((chars >= min_chars) & F.col("text").rlike(_FILLED))
+        .join(lookup(lines.where("is_exact").select(*_LINE), "long-copies"), _LINE, "left_anti")
+        .withColumn("home", band_of(chars))
+        .withColumn("band", F.explode(F.sequence("home", band_of(longest_partner))))
+        .join(lookup(bands, "line-bands"), "band")
+        .withColumn("block", every_block(F.when(is_home, own_block + 1).otherwise(F.col("blocks"))))
+        .withColumn("is_indexed", is_home & (F.col("block") == own_block))
+    )
+    found = (
+        visits.select("band", "block", *_LINE, "is_indexed", "text")
+        .repartition("band", "block")
+        .dropDuplicates(["band", "block", *_LINE])
+        .groupBy("band", "block")
+        .applyInArrow(lambda rows: _search_block(rows, chars_per_edit), _LINE_SCHEMA)
+    )
+    return store(found, "near-long-lines")
+
+
+def _repeats(
+    docs: DataFrame,
+    max_edits: int,
+    min_chars: int,
+    block_lines: int,
+    chars_per_edit: int,
+    block_chars: int,
+) -> DataFrame:
     """For each row that has any, the numbers of its exactly and of its nearly repeated lines."""
     texts = id_and_text(docs).where("doc_id is not null").withColumn("version", F.xxhash64("text"))
+    short = range(min_chars, chars_per_edit * (max_edits + 1))
     lines = texts.mapInArrow(
-        partial(_describe_lines, max_edits, min_chars),
-        f"{_LINE_SCHEMA}, high long, low long, keys array<long>",
+        partial(_describe_lines, max_edits, short),
+        f"{_LINE_SCHEMA}, high long, low long, chars long, keys array<long>",
     )
     lines, place = store(lines, "lines"), F.struct(*_LINE)
     firsts = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     firsts = lookup(firsts.where("n > 1").drop("n"), "first-lines")
     lines = lines.join(firsts, ["high", "low"], "left")
     is_exact = F.coalesce(place != F.col("first"), F.lit(False))
-    exact = lines.where(is_exact).select(*_LINE, F.lit(True).alias("is_exact"))
-    near = _near_repeats(texts, lines.where(~is_exact), max_edits, block_lines)
+    lines = lines.withColumn("is_exact", is_exact)
+    exact = lines.where("is_exact").select(*_LINE, "is_exact")
+    near = _near_repeats(texts, lines.where("not is_exact"), max_edits, block_lines)
+    # The longest of the short lines can be partners of long ones.
+    shortest_partner = max(min_chars, short.stop - max_edits - 1)
+    near = near.union(_long_repeats(texts, lines, shortest_partner, chars_per_edit, block_chars))
 
     def numbers(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("line_no"))))
@@ -191,14 +266,20 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int, block_lines: int)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, block_lines: int = 1024
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 20,
+    block_lines: int = 1024,
+    chars_per_edit: int = 20,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Every row of `docs` (doc_id, text, ...), without the lines that repeat an earlier line.
 
     Lines end at line feeds and are ordered by `doc_id`, then by position. A line goes if an earlier
     line, whether kept or not, is equal to it, or if both have `min_chars` characters and differ by
-    at most `max_edits` insertions, deletions or substitutions. Blank lines stay. `block_lines`
-    bounds the work of a task, not the result.
+    few insertions, deletions or substitutions: one for every `chars_per_edit` characters of the
+    longer line, or `max_edits` if that is more. Blank lines stay. `block_lines` and `block_chars`
+    bound the work of a task, not the result.
 
     Adds `n_lines` (before removal) and the numbers, from 0, of the `exact_repeats` and
     `near_repeats`; input columns of these names are replaced, and all others are passed on. A null
@@ -207,8 +288,10 @@ def remove_repeated_lines(
     ordered by their hashes.
     """
     require(0 <= 2 * max_edits < min_chars, "max_edits must be from 0 to under half of min_chars")
-    require(block_lines > 0, "block_lines must be positive")
-    repeats = lookup(_repeats(docs, max_edits, min_chars, block_lines), "repeated-lines")
+    require(block_lines > 0 and block_chars > 0, "block_lines and block_chars must be positive")
+    require(chars_per_edit > 2, "chars_per_edit must be over 2")
+    repeats = _repeats(docs, max_edits, min_chars, block_lines, chars_per_edit, block_chars)
+    repeats = lookup(repeats, "repeated-lines")
     rows = docs.drop(*_ADDED).select(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("bigint").alias("doc_id"),

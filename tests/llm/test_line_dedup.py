@@ -1,14 +1,17 @@
 """Line removal and its edit distance, against the textbook dynamic programme."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clearbook.llm import queries
 from clearbook.llm.edit_distance import ParityFilter, segment_keys, within_edits
 from clearbook.llm.line_dedup import remove_repeated_lines
+from clearbook.llm.segment_index import near_earlier
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -30,12 +33,17 @@ def damaged(line, edits, choose):
     return line
 
 
+def allowed_edits(first, second):
+    return max(2, len(first) // 20, len(second) // 20)
+
+
 def one_line_at_a_time(rows, max_edits, is_near):
     by_length, result = defaultdict(set), []
     for doc_id, text in sorted(rows):
         lines, exact, near = text.split("\n"), [], []
         for number, line in enumerate(lines):
-            lengths = range(max(20, len(line) - max_edits), len(line) + max_edits + 1)
+            reach = max(max_edits, len(line) // 19)
+            lengths = range(max(20, len(line) - reach), len(line) + reach + 1)
             earlier = (old for length in lengths for old in by_length[length])
             if line.strip() and line in by_length[len(line)]:
                 exact.append(number)
@@ -75,10 +83,70 @@ def test_crowded_buckets_lose_no_repeat(spark, either_join, max_edits, block_lin
 
 def test_the_corpus_loses_the_same_lines(spark, corpus):
     rows = table_rows(corpus, "documents", "doc_id", "text")
-    expected = one_line_at_a_time(rows, 2, lambda a, b: within_edits(a, b, 2))
+
+    @cache
+    def words(line):
+        return {f"{word} {nth}" for word, n in Counter(line.split()).items() for nth in range(n)}
+
+    def is_near(a, b):
+        # An edit spoils at most two words.
+        edits = allowed_edits(a, b)
+        return len(words(a)) - len(words(a) & words(b)) <= 2 * edits and within_edits(a, b, edits)
+
+    expected = one_line_at_a_time(rows, 2, is_near)
     assert_same_rows(queries.documents_without_repeated_lines(spark, corpus), expected)
 
 
+def test_a_paragraph_with_replaced_words_goes_up_to_a_twentieth_of_its_length(spark):
+    first, second, third = (prose(100, seed)[:300] for seed in range(3))
+    reworded = first.replace(first.split()[30], "XYZXYZ", 1)
+    copies = [reworded, "X" * 15 + second[15:], "X" * 16 + third[16:]]
+    docs = documents_of(spark, enumerate(map("\n".join, [[first, second, third], copies])))
+    result = remove_repeated_lines(docs).select("doc_id", "near_repeats")
+    assert_same_rows(result, [(0, []), (1, [0, 1])])
+
+
+@pytest.mark.parametrize("block_chars", [700, 1 << 20])
+def test_no_repeat_is_lost_between_lengths_or_blocks(spark, either_join, block_chars):
+    # Made-up lines, damaged on purpose: at random, and evenly so that few segments stay intact.
+    choose, lines = random.Random(0), []
+    for length in [*range(54, 64), *range(64, 420, 9)]:
+        stem = prose(200, length)[:length]
+        lines += [damaged(stem, choose.randint(0, length // 12), choose) for _ in range(3)]
+        stem = prose(200, -1000 - length)[:length]
+        lines += [stem, "X".join(stem[max(at, 0) : at + 19] for at in range(-9, length, 19))]
+    choose.shuffle(lines)
+    rows = [(doc_id, "\n".join(lines[doc_id::20])) for doc_id in range(20)]
+    expected = one_line_at_a_time(rows, 2, lambda a, b: within_edits(a, b, allowed_edits(a, b)))
+    assert 40 < sum(len(row[-1]) for row in expected) < 140
+    result = remove_repeated_lines(documents_of(spark, rows), block_chars=block_chars)
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("length", [70, 200])
+def test_a_family_of_copies_around_the_limit_is_told_apart_exactly(length):
+    # Made-up copies of one line, damaged on purpose.
+    choose, stem = random.Random(length), prose(100, length)[:length]
+    copies = (damaged(stem, choose.randint(length // 35, length // 12), choose) for _ in range(120))
+    lines = list(dict.fromkeys(copies))
+    expected = [
+        any(within_edits(line, old, allowed_edits(line, old)) for old in lines[:at])
+        for at, line in enumerate(lines)
+    ]
+    assert 10 < sum(expected) < len(lines) - 5
+    assert near_earlier(pa.array(lines), np.ones(len(lines), bool), 20).tolist() == expected
+
+
+def test_wide_bands_are_exact():
+    choose = random.Random(0)
+    for edits in (10, 40, 150, 700):
+        first = prose(120, edits)
+        second = damaged(first, edits, choose)
+        distance = levenshtein(first, second)
+        for limit in (distance - 1, distance, 256, 300):
+            assert within_edits(first, second, limit) == (distance <= limit)
+
+
 def test_odd_rows(spark):
     long, many = prose(150_000, seed=1), [prose(8, seed) for seed in range(5000)]
     rows_and_results = [

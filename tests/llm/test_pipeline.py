@@ -57,9 +57,17 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows(corpus_pipeline.run(spark, corpus), pieces)
 
 
-def test_a_reflowed_copy_passes_the_line_stage_and_falls_at_the_next(spark, corpus):
+def test_a_paragraph_that_differs_by_a_few_words_falls_at_the_line_stage(spark, corpus):
     text = prose(100, seed=0)
     docs = documents_of(spark, [(1, text), (2, text), (3, text.replace(" ", "\n", 1) + " the end")])
+    by_line = corpus_pipeline.deduplicate_lines(spark, docs, corpus)
+    assert_same_rows(by_line, [(1, text), (3, text.split()[0])])
+
+
+def test_a_reflowed_copy_passes_the_line_stage_and_falls_at_the_next(spark, corpus):
+    text = prose(100, seed=0)
+    reflowed = text[:200] + text[200:].replace(" ", "\n", 1) + " the end"
+    docs = documents_of(spark, [(1, text), (2, text), (3, reflowed)])
     by_line = store(corpus_pipeline.deduplicate_lines(spark, docs, corpus), "by-line")
     assert sorted(row.doc_id for row in by_line.collect()) == [1, 3]
     assert rows_of(corpus_pipeline.deduplicate_documents(spark, by_line, corpus)) == [(1, text)]
