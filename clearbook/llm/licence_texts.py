@@ -1,4 +1,4 @@
-"""What the licence scan looks for by default: short phrases, and the customary public notices."""
+"""What the licence scan looks for by default: short phrases, customary notices and full texts."""
 
 from typing import NamedTuple
 
@@ -77,4 +77,110 @@ NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = PHRASES + NOTICES
+_OPENING = {notice.label: notice.text for notice in reversed(NOTICES)}
+
+# Clauses carry no numbers here, so that numbered and bulleted lists match alike.
+_BSD_BINARY = """Redistributions in binary form must reproduce the above copyright notice, this list
+    of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+    display the following acknowledgement: This product includes software developed by"""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+    be used to endorse or promote products derived from this software without specific prior written
+    permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
+# Every GNU licence gets every form of the header, so that its name alone decides the label.
+_GNU_HEADERS = tuple(
+    Template(
+        label,
+        f"""This {work} is free software: you can redistribute it and/or modify it under the terms
+        of the GNU {name} Public License as published by the Free Software Foundation, either
+        version {version} of the License, or (at your option) any later version. This {work} is
+        distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+        Public License for more details. You should have received a copy of the GNU {name} Public
+        License along with this {work}. If not, {source}.""",
+    )
+    for label, name, version in (
+        ("gpl", "General", "2"),
+        ("gpl", "General", "3"),
+        ("lgpl", "Library General", "2"),
+        ("lgpl", "Lesser General", "2.1"),
+        ("lgpl", "Lesser General", "3"),
+        ("agpl", "Affero General", "3"),
+    )
+    for work in ("program", "library")
+    for source in (
+        "see <https://www.gnu.org/licenses/>",
+        """write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA
+        02110-1301 USA""",
+    )
+)
+
+
+def _continued(label: str, rest: str) -> Template:
+    return Template(label, f"{_OPENING[label]} {rest}")
+
+
+# Short licences and standard headers to their last word. Where one is found, it has more matched
+# words than its opening notice and so takes its place.
+FULL_TEXTS = (
+    _continued(
+        "mit",
+        """The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF
+        ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+        AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ),
+    _continued(
+        "apache-2",
+        """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to
+        in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License.""",
+    ),
+    _continued("bsd", f"{_BSD_BINARY} {_BSD_DISCLAIMER}"),
+    _continued("bsd", f"{_BSD_BINARY} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    _continued("bsd", f"{_BSD_BINARY} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    _continued(
+        "isc",
+        """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+        SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+        ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE.""",
+    ),
+    _continued("mpl-2", "http://mozilla.org/MPL/2.0/."),
+    _continued("mpl-2", "https://mozilla.org/MPL/2.0/."),
+    _continued(
+        "unlicense",
+        """either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author
+        or authors of this software dedicate any and all copyright interest in the software to the
+        public domain. We make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under
+        copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE. For more information, please refer to <https://unlicense.org/>""",
+    ),
+    *_GNU_HEADERS,
+)
+
+TEMPLATES = PHRASES + NOTICES + FULL_TEXTS

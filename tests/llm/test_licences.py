@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clearbook.llm import queries
-from clearbook.llm.licence_texts import NOTICES, Template
+from clearbook.llm.licence_texts import FULL_TEXTS, NOTICES, Template
 from clearbook.llm.licences import scan_licences
 from clearbook.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
@@ -71,6 +71,31 @@ def test_each_notice_is_told_from_those_that_it_resembles(spark):
         assert [span[::2] for span in spans if not span[1]] == [(notice.label, 7, 1)]
 
 
+def test_a_full_licence_is_spanned_to_its_last_word(spark):
+    found = spans_of(spark, [f"{prose(7, 0)}\n{full.text}\n{prose(7, 1)}" for full in FULL_TEXTS])
+    for full, spans in zip(FULL_TEXTS, found):
+        last = 6 + len(re.findall(r"[A-Za-z0-9]+", full.text))
+        assert [span for span in spans if not span[1]] == [(full.label, False, 7, last, 1.0)]
+
+
+def test_a_change_after_the_opening_lowers_the_coverage(spark):
+    header = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License."""
+    # The altered wordings are made up for this test.
+    changed = header.replace("WITHOUT WARRANTIES", "WITH GUARANTEES")
+    shortened = header.replace("WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,", "")
+    size = len(re.findall(r"[A-Za-z0-9]+", header))
+    assert [spans[0] for spans in spans_of(spark, [header, changed, shortened])] == [
+        ("apache-2", False, 0, size - 1, 1.0),
+        ("apache-2", False, 0, size - 1, (size - 2) / size),
+        ("apache-2", False, 0, size - 8, (size - 7) / size),
+    ]
+
+
 def test_matches_are_chained_across_edits_but_not_out_of_order_or_far_apart(spark):
     first, second = "a b c d e f", "g h i j k l"
     texts = [
