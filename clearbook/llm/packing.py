@@ -2,8 +2,9 @@
 
 Documents are tokenized once and cut into pieces no longer than a window. One shuffle deals the
 pieces by hash to pools of bounded size, so neither a hot source nor a giant document loads one
-task, and the result does not depend on how the input is partitioned. In a pool, each window starts
-with the longest piece left; a subset-sum over the remaining lengths fills it as far as possible.
+task, and the result does not depend on how the input is partitioned. The copies of a much repeated
+row are numbered first, so that they hash apart. In a pool, each window starts with the longest
+piece left; a subset-sum over the remaining lengths fills it as far as possible.
 """
 
 from bisect import bisect_right, insort
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clearbook.llm.arrays import bounds_of, from_lists, ranges
-from clearbook.llm.frames import block_of, id_and_text, require
+from clearbook.llm.frames import block_of, id_and_text, lookup, require
 from clearbook.llm.tokenizing import text_encoder
 from clearbook.llm.word_cache import BATCH_BYTES
 from clearbook.llm.words import ROW_BYTES, text_batches
@@ -27,6 +28,8 @@ from clearbook.sizing import shuffle_partitions
 
 # The text behind one pool: several hundred windows of 4096 ids, of which the last may stay short.
 POOL_BYTES = 8 << 20
+# The share of a pool that the repeats of one row may take before they are spread over all pools.
+REPEAT_SHARE = 1 / 16
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary"
 _PLACED = (
@@ -151,6 +154,19 @@ def _pack_pool(pool: pa.Table, pools: int, window: int, max_slack: int, id_type:
     )
 
 
+def _number_copies(pieces: DataFrame, pool_bytes: int) -> DataFrame:
+    """The same rows, with equal ones numbered by `copy` in ranges of at most a pool's size."""
+    step = F.greatest(F.floor(pool_bytes / (F.octet_length("ids") + ROW_BYTES)), F.lit(1))
+    last = F.least(F.col("first") + step, "copies") - 1
+    return (
+        pieces.groupBy(*pieces.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, step)))
+        .repartition(shuffle_partitions(pieces.sparkSession), *pieces.columns, "first")
+        .select(*pieces.columns, F.explode(F.sequence("first", last)).alias("copy"))
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -175,12 +191,30 @@ def pack_documents(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
     texts = id_and_text(docs)
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
+    keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    size = F.octet_length("text").cast("bigint") + ROW_BYTES
+    is_heavy = F.sum(size) - F.max(size) > REPEAT_SHARE * pool_bytes
+    sizes = keyed.groupBy("row").agg(F.sum(size).alias("bytes"), is_heavy.alias("is_heavy"))
+    total_bytes, any_heavy = sizes.agg(F.sum("bytes"), F.max("is_heavy")).first()
     pools = 1 + (total_bytes or 0) // pool_bytes
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        cut = partial(_cut_documents, definition, window, end_id, id_type)
+        return rows.select("doc_id", "text").mapInArrow(cut, _PIECES)
+
+    def dealt(pieces: DataFrame, *also_by: str) -> DataFrame:
+        pool = block_of(pools, "doc_id", "start", "ids", *also_by)
+        return pieces.withColumn("pool", pool)
+
+    if any_heavy:
+        heavy = lookup(sizes.where("is_heavy").select("row"), "repeated-rows")
+        copies = _number_copies(pieces_of(keyed.join(heavy, "row", "left_semi")), pool_bytes)
+        others = pieces_of(keyed.join(heavy, "row", "left_anti"))
+        pooled = dealt(others).unionByName(dealt(copies, "copy").drop("copy"))
+    else:
+        pooled = dealt(pieces_of(texts))
     return (
-        texts.mapInArrow(partial(_cut_documents, definition, window, end_id, id_type), _PIECES)
-        .withColumn("pool", block_of(pools, "doc_id", "start", "ids"))
-        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
+        pooled.repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, pools, window, max_slack, id_type), _PLACED)
     )

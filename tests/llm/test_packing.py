@@ -3,7 +3,7 @@
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from clearbook.llm import queries
 from clearbook.llm.packing import assemble_sequences, closest_fill, fill_windows, pack_documents
 from clearbook.llm.tokenizing import text_encoder, vocabulary_path
+from clearbook.llm.words import ROW_BYTES
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -108,6 +109,26 @@ def test_odd_rows_in_many_pools_and_any_partitioning(spark, vocabulary):
     assert max(sequence_lengths(pieces)) == 100
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_a_row_are_spread_over_all_pools(spark, vocabulary, doc_id):
+    rows = [(doc_id, "a b c")] * 2000 + [(number, "d e f") for number in range(10, 110)]
+    pools = 1 + len(rows) * (5 + ROW_BYTES) // 20_000
+
+    def packed(partitions):
+        docs = documents_of(spark, rows, partitions)
+        return pack_documents(docs, vocabulary, window=100, pool_bytes=20_000).collect()
+
+    pieces = packed(2)
+    loads = Counter(piece.sequence_id % pools for piece in pieces)
+    assert len(loads) == pools and max(loads.values()) < 1.5 * len(rows) / pools
+    ids = plain_ids(vocabulary, (text for _, text in rows))
+    expected = [(row[0], *own, 2) for row, own in zip(rows, ids)]
+    placed = [(piece.doc_id, *np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces]
+    assert_same_rows(placed, expected)
+    assert max(sequence_lengths(pieces)) == 100
+    assert_same_rows([*map(tuple, packed(5))], [*map(tuple, pieces)])
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c", []), ("a b c d", [7] * 5)])
 def test_a_sequence_is_padded_unless_it_ends_at_a_power_of_two(spark, vocabulary, text, padding):
     pieces = pack_documents(documents_of(spark, [(1, text)]), vocabulary, window=10)
