@@ -20,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 # For frames as large as an input, which will mostly lie on disk: serialized and compressed.
 FACT_SIZED = StorageLevel.MEMORY_AND_DISK
+# Otherwise the shuffle files of a finished step stay on the executors until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clearbook/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, made for a block and removed however the block ends."""
+    path = new_folder(spark, label)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now and checkpoint it, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)

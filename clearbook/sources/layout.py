@@ -6,21 +6,31 @@ The layout follows the arguments alone, at any table size. One task writes a fil
 a hot customer or day asks for more files in its shard, folder or group.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearbook.operators.broadcast import broadcast_if_small
+from clearbook.operators.chains import one_task_each
 from clearbook.operators.joins import lookup_join, null_safe_join
 from clearbook.operators.ranking import number_in_ranges
 from clearbook.operators.skew import piece_of, rows_per_key
-from clearbook.scratch import pin
-from clearbook.sizing import tasks_for
+from clearbook.scratch import FREE_SHUFFLES, pin, temporary_folder
+from clearbook.session import session_settings
+from clearbook.sizing import measured_bytes, tasks_for
+from clearbook.sources import filesystem
 from clearbook.sources.parquet import read_parquet, require_same_count, write_parquet
 
 # Spark numbers part files with five digits; beyond that, name order is no longer number order.
 MAX_SORTED_FILES = 100_000
+# The rows, by their size in memory, that one task sorts for a clustered table.
+SORT_BYTES = 128 * 1024**2
+# A task that may keep two files open writes its one folder without sorting by folder first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def _store(
@@ -140,6 +150,26 @@ def write_sorted(
     return _store(number_in_ranges(df, order, "position", ranges=files), path)
 
 
+def _sorted_ranges(sharded: DataFrame, order: Sequence[Column | str], ranges: int) -> DataFrame:
+    """Even, consecutive ranges of the rows, each sorted in its own task."""
+    dealt = sharded.withColumn("_piece", piece_of(sharded, ranges))
+    placed = dealt.repartitionByRange(ranges, *order, "_piece").drop("_piece")
+    return placed.sortWithinPartitions(*order)
+
+
+def _store_joined(ranged: DataFrame, path: str) -> DataFrame:
+    """Store sorted ranges, then copy those of each `shard`, one after the other, to one file."""
+    spark = ranged.sparkSession
+    with temporary_folder(spark, "sorted-ranges") as folder:
+        with session_settings(spark, FREE_SHUFFLES):
+            write_parquet(ranged, folder, "shard")
+        reader = spark.read.schema(ranged.schema).option("basePath", folder)
+        files = filesystem.glob(spark, f"{folder}/shard=*/part-*")
+        chains = [list(map(reader.parquet, of_shard)) for _, of_shard in groupby(files, dirname)]
+        with one_task_each(chains) as rows, session_settings(spark, _WRITE_UNSORTED):
+            return _store(rows.select(*ranged.columns), path, "shard")
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -147,22 +177,28 @@ def write_clustered(
     order: Sequence[Column],
     shards: int,
     files_per_shard: int = 1,
+    sort_bytes: int = SORT_BYTES,
 ) -> DataFrame:
     """One folder per `shard`, with the rows of each key side by side and in `order`.
 
     A key's shard depends on the key alone, so a reader can work out where to look. With several
     `files_per_shard`, that is the average: the table is cut into even, consecutive ranges, so the
     shard of a hot key gets more of them, and a shard's files in name order keep the row order.
+
+    For one file per shard, a table of over `sort_bytes` is sorted in ranges of about that size,
+    which are then joined end to end. So no task holds a whole shard, however hot its keys.
     """
-    _require_positive(shards=shards, files_per_shard=files_per_shard)
+    _require_positive(shards=shards, files_per_shard=files_per_shard, sort_bytes=sort_bytes)
     sharded = df.withColumn("shard", F.pmod(F.hash(key), F.lit(shards)))
-    if files_per_shard == 1:
-        placed = sharded.repartitionById(shards, "shard")
-    else:
+    order = ["shard", key, *order]
+    if files_per_shard > 1:
         _require_name_order(ranges := shards * files_per_shard)
-        dealt = sharded.withColumn("_piece", piece_of(sharded, ranges))
-        placed = dealt.repartitionByRange(ranges, "shard", key, *order, "_piece").drop("_piece")
-    return _store(placed.sortWithinPartitions("shard", key, *order), path, "shard")
+        return _store(_sorted_ranges(sharded, order, ranges), path, "shard")
+    if (ranges := math.ceil(measured_bytes(df) / sort_bytes)) > 1:
+        _require_name_order(ranges)
+        return _store_joined(_sorted_ranges(sharded, order, ranges), path)
+    placed = sharded.repartitionById(shards, "shard")
+    return _store(placed.sortWithinPartitions(*order), path, "shard")
 
 
 def write_balanced(df: DataFrame, path: str, shards: int, files_per_shard: int = 1) -> DataFrame:

@@ -7,13 +7,15 @@ from functools import partial
 from itertools import chain, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from clearbook.plans import exports, sql, transactions
 from clearbook.schemas import MESSAGE
+from clearbook.scratch import shared_folder
 from clearbook.session import session_settings
-from clearbook.sources import layout
+from clearbook.sources import filesystem, layout
 from tests.odd_tables import write_table
-from tests.support import assert_same_rows, data_files, payment, rows_of, stored_rows
+from tests.support import assert_same_rows, data_files, payment, plan_of, rows_of, stored_rows
 
 
 def rows_per_file(folder) -> dict[str, list[int]]:
@@ -104,6 +106,31 @@ def test_each_customer_lies_together_in_one_shard_by_time(spark, data, tmp_path)
     assert all(len(files) == 1 for files in rows_per_file(tmp_path).values())
 
 
+def test_a_large_shard_is_sorted_in_ranges_and_still_is_one_file(spark, tmp_path, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id",
+        "case when id % 2 = 0 then 'hot' when id % 7 > 0 then string(id % 101) end customer_id",
+        "if(id % 9 = 0, NULL, timestamp_seconds(id * 7919 % 5000)) transaction_time",
+    )
+    write, sorted_at_once = layout.write_parquet, []
+
+    def watched(df, *arguments):
+        if "Sort " in plan_of(df):
+            sorted_at_once.extend(n for _, n in rows_of(df.groupBy(F.spark_partition_id()).count()))
+        write(df, *arguments)
+
+    monkeypatch.setattr(layout, "write_parquet", watched)
+    many_splits = {"spark.sql.files.maxPartitionBytes": "4k", "parquet.block.size": "2048"}
+    with session_settings(spark, many_splits):
+        by_time, path = [F.asc("transaction_time")], f"{tmp_path}/out"
+        stored = layout.write_clustered(rows, path, "customer_id", by_time, 12, sort_bytes=100_000)
+    assert max(sorted_at_once) < 4_000
+    assert_same_rows(stored.drop("shard"), rows)
+    assert_same_rows(stored.select("customer_id", "shard").distinct(), customer_runs(tmp_path))
+    assert [len(files) for files in rows_per_file(tmp_path).values()] == [1] * 12
+    assert not filesystem.glob(spark, f"{shared_folder(spark)}/clearbook/sorted-ranges-*")
+
+
 def test_rebalanced_shards_are_nearly_equal(spark, data, tmp_path):
     report = sorted(rows_of(exports.rebalanced_export(spark, data.path, f"{tmp_path}/out")))
     totals = data.rows("SELECT count(*), sum(amount) FROM skewed_transactions")[0]
