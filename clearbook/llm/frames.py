@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clearbook.operators.broadcast import broadcast_threshold
-from clearbook.scratch import new_folder
+from clearbook.scratch import FREE_SHUFFLES, new_folder
 from clearbook.session import session_settings
 from clearbook.sources.tables import table_path
 
 # The most that a side of a corpus join may take in memory and still be broadcast.
 MAX_BROADCAST_BYTES = 48 * 1024**2
-# Otherwise the shuffle files of a finished step stay on the executors until a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,8 +28,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to the shared folder and read it back: computed once, safe from executor loss."""
-    path = new_folder(df.sparkSession, label)
-    with session_settings(df.sparkSession, _FREE_SHUFFLES):
+    return store_at(df, new_folder(df.sparkSession, label))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
+    """Like `store`, at a path that must be free."""
+    with session_settings(df.sparkSession, FREE_SHUFFLES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -9,10 +9,9 @@
    second exact split that ignores what the bucket's lines have in common. No pair leaves a task.
 4. A long line is allowed more edits, and its keys would grow with the cube of their number. So long
    lines are dealt to blocks of similar length, whose segments are indexed and probed within a task.
-   A line visits every block that may hold a partner.
+   The blocks are stored once, and a task reads those that may hold a partner (`long_lines`).
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,11 +25,13 @@ from pyspark.sql import functions as F
 from clearbook.llm.arrays import bounds_of, owners, ranges, to_lists, whole_groups
 from clearbook.llm.edit_distance import ParityFilter, code_points, segment_keys, within_edits
 from clearbook.llm.frames import block_of, every_block, id_and_text, lookup, require, store
-from clearbook.llm.segment_index import near_earlier
+from clearbook.llm.long_lines import near_long_lines
 from clearbook.llm.words import text_batches, text_slices
 
-# The text of long lines that one task indexes.
-BLOCK_CHARS = 32 << 20
+# The most text of long lines that one task indexes.
+BLOCK_CHARS = 64 << 20
+# Copies of a line that would fill this share of a block are dropped before they are shuffled to it.
+_FREQUENT_SHARE = 1 / 256
 
 # A row is known by its id and a hash of its text, in case an id is given to several texts.
 _ROW = ["doc_id", "version"]
@@ -41,10 +42,18 @@ _ADDED = ("n_lines", "exact_repeats", "near_repeats")
 _FILLED = r"[^\t-\r ]"
 
 
+def _fingerprints(texts: pa.Array) -> np.ndarray:
+    """Two rows of hashes, equal to Spark's `xxhash64(text)` and `xxhash64(text, text)`."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    high = [xxhash.xxh64_intdigest(line, 42) for line in encoded]
+    low = list(map(xxhash.xxh64_intdigest, encoded, high))
+    return np.array([high, low], np.uint64).view(np.int64)
+
+
 def _describe_lines(
     max_edits: int, short: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Position, fingerprint, length and, if that is `short`, keys of each line not blank."""
+    """Position, fingerprint, length and, if `short`, keys and text of each line not blank."""
     for batch in text_batches(batches):
         split = pc.split_pattern(batch["text"], "\n")
         counts = split.value_lengths().to_numpy()
@@ -53,15 +62,14 @@ def _describe_lines(
         filled = pc.match_substring_regex(split.flatten(), _FILLED)
         lines, texts = lines.filter(filled), split.flatten().filter(filled)
         for part in text_slices(texts):
-            strings = texts[part].to_pylist()
-            digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.int64)
-            chars = np.array([len(string) for string in strings])
+            chars = pc.utf8_length(texts[part]).to_numpy().astype(np.int64)
             is_short = (short.start <= chars) & (chars < short.stop)
-            keys = segment_keys([one for one in strings if len(one) in short], max_edits)
+            short_texts = texts[part].take(pa.array(np.arange(len(chars)), mask=~is_short))
+            keys = segment_keys(short_texts.drop_null().to_pylist(), max_edits)
             keys = to_lists(bounds_of(is_short * keys.shape[1]), keys.ravel())
             yield pa.record_batch(
-                [*lines[part].columns, digests[::2], digests[1::2], chars, keys],
-                [*_LINE, "high", "low", "chars", "keys"],
+                [*lines[part].columns, *_fingerprints(texts[part]), chars, keys, short_texts],
+                [*_LINE, "high", "low", "chars", "keys", "text"],
             )
 
 
@@ -139,9 +147,7 @@ def _across_blocks(
     return _sweep(askers.unionByName(partners), max_edits)
 
 
-def _near_repeats(
-    texts: DataFrame, lines: DataFrame, max_edits: int, block_lines: int
-) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     """Those of some distinct `lines` within `max_edits` of an earlier one, each once or more."""
     probes = lines.select(*_LINE, F.posexplode("keys").alias("probe", "key"))
     probes = probes.withColumn("is_segment", F.col("probe") <= max_edits)
@@ -154,15 +160,11 @@ def _near_repeats(
     buckets = lookup(buckets, "line-buckets")
     wanted = (
         probes.join(buckets, "key")
-        .groupBy(*_ROW)
-        .agg(F.collect_set(F.struct("line_no", "key", "is_segment", "blocks")).alias("wanted"))
-    )
-    candidates = (
-        texts.join(lookup(wanted, "wanted-lines"), _ROW)
-        .select(*_ROW, "wanted", F.split("text", "\n").alias("lines"))
-        .select(*_ROW, "lines", F.inline("wanted"))
-        .select(*_LINE, "key", "is_segment", "blocks", F.get("lines", "line_no").alias("text"))
+        .groupBy(*_LINE)
+        .agg(F.collect_set(F.struct("key", "is_segment", "blocks")).alias("wanted"))
     )
+    candidates = lines.join(lookup(wanted, "wanted-lines"), _LINE)
+    candidates = candidates.select(*_LINE, "text", F.inline("wanted"))
     own_block = {
         "block": block_of(F.col("blocks"), *_LINE),
         "open_block": F.lit(0),
@@ -175,57 +177,17 @@ def _near_repeats(
     return found.union(_across_blocks(crowded, found, max_edits, block_lines))
 
 
-def _search_block(rows: pa.Table, chars_per_edit: int) -> pa.Table:
-    # Arrow keeps the memory of earlier blocks, and sorting a sorted block would copy its text.
-    pa.default_memory_pool().release_unused()
-    order = pc.sort_indices(rows, [(name, "ascending") for name in _LINE]).to_numpy()
-    if (order[1:] < order[:-1]).any():
-        rows = rows.take(order)
-    repeats = near_earlier(rows["text"], rows["is_indexed"].to_numpy(), chars_per_edit)
-    return rows.select(_LINE).filter(repeats)
-
-
-def _long_repeats(
-    texts: DataFrame, lines: DataFrame, min_chars: int, chars_per_edit: int, block_chars: int
-) -> DataFrame:
-    """The `lines` that are not `is_exact` but near an earlier one for their length, once or more.
-
-    A band of lengths is twice as wide as partners can differ, so they lie in one band or in two
-    neighbours. A line is indexed in one block of its band. It visits the blocks before that one
-    and, if a partner can be that long, all blocks of the next band.
-    """
-
-    def band_of(chars: Column) -> Column:
-        return F.floor(F.log(chars) / (2 * math.log1p(1 / (chars_per_edit - 1))))
-
-    chars, is_home = F.col("chars"), F.col("band") == F.col("home")
-    lines = lines.where(chars >= min_chars)
-    bands = (
-        lines.where("not is_exact")
-        .groupBy(band_of(chars).alias("band"))
-        .agg(F.ceil(F.sum(chars) / block_chars).alias("blocks"))
-    )
-    longest_partner = chars + F.floor(chars / (chars_per_edit - 1))
-    own_block = block_of(F.col("blocks"), *_LINE)
-    visits = (
+def _long_lines(texts: DataFrame, frequent: DataFrame, min_chars: int) -> DataFrame:
+    """The lines of `min_chars` or more, without the later copies of the `frequent` ones."""
+    return (
         texts.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .withColumn("chars", F.length("text"))
-        .where((chars >= min_chars) & F.col("text").rlike(_FILLED))
-        .join(lookup(lines.where("is_exact").select(*_LINE), "long-copies"), _LINE, "left_anti")
-        .withColumn("home", band_of(chars))
-        .withColumn("band", F.explode(F.sequence("home", band_of(longest_partner))))
-        .join(lookup(bands, "line-bands"), "band")
-        .withColumn("block", every_block(F.when(is_home, own_block + 1).otherwise(F.col("blocks"))))
-        .withColumn("is_indexed", is_home & (F.col("block") == own_block))
-    )
-    found = (
-        visits.select("band", "block", *_LINE, "is_indexed", "text")
-        .repartition("band", "block")
-        .dropDuplicates(["band", "block", *_LINE])
-        .groupBy("band", "block")
-        .applyInArrow(lambda rows: _search_block(rows, chars_per_edit), _LINE_SCHEMA)
+        .where((F.col("chars") >= min_chars) & F.col("text").rlike(_FILLED))
+        .withColumns({"high": F.xxhash64("text"), "low": F.xxhash64("text", "text")})
+        .join(frequent, ["high", "low"], "left")
+        .where(F.col("first").isNull() | (F.struct(*_LINE) == F.col("first")))
+        .select(*_LINE, "chars", "text")
     )
-    return store(found, "near-long-lines")
 
 
 def _repeats(
@@ -241,19 +203,24 @@ def _repeats(
     short = range(min_chars, chars_per_edit * (max_edits + 1))
     lines = texts.mapInArrow(
         partial(_describe_lines, max_edits, short),
-        f"{_LINE_SCHEMA}, high long, low long, chars long, keys array<long>",
+        f"{_LINE_SCHEMA}, high long, low long, chars long, keys array<long>, text string",
     )
     lines, place = store(lines, "lines"), F.struct(*_LINE)
-    firsts = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = lookup(firsts.where("n > 1").drop("n"), "first-lines")
+    copied = (F.sum("chars") - F.min("chars")).alias("copied")
+    firsts = lines.groupBy("high", "low").agg(F.min(place).alias("first"), copied)
+    firsts = lookup(firsts.where("copied > 0"), "first-lines")
     lines = lines.join(firsts, ["high", "low"], "left")
     is_exact = F.coalesce(place != F.col("first"), F.lit(False))
     lines = lines.withColumn("is_exact", is_exact)
     exact = lines.where("is_exact").select(*_LINE, "is_exact")
-    near = _near_repeats(texts, lines.where("not is_exact"), max_edits, block_lines)
+    distinct = lines.where("not is_exact")
+    near = _near_repeats(distinct.where("text is not null"), max_edits, block_lines)
     # The longest of the short lines can be partners of long ones.
     shortest_partner = max(min_chars, short.stop - max_edits - 1)
-    near = near.union(_long_repeats(texts, lines, shortest_partner, chars_per_edit, block_chars))
+    frequent = firsts.where(F.col("copied") > block_chars * _FREQUENT_SHARE)
+    long = _long_lines(texts, lookup(frequent, "frequent-lines"), shortest_partner)
+    lengths = distinct.where(F.col("chars") >= shortest_partner).select("chars")
+    near = near.union(near_long_lines(long, _LINE, lengths, chars_per_edit, block_chars))
 
     def numbers(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("line_no"))))

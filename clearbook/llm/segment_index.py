@@ -24,6 +24,13 @@ _BULK_PAIRS = 24
 _REMEMBERED_PAIRS = 1 << 19
 
 
+def segments_needed(lengths: np.ndarray, chars_per_edit: int) -> tuple[np.ndarray, int]:
+    """How many segments each line needs for one to stay intact, and a size that all can afford."""
+    # The longest possible partner allows one edit for every `chars_per_edit - 1` of this line.
+    needed = lengths // (chars_per_edit - 1) + 1
+    return needed, min(int((lengths // needed).min()), _MAX_SEGMENT)
+
+
 def _counts(bins: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
     """For each of some consecutive lines, how many places fall in each bin, modulo 256."""
     cells = np.repeat(np.arange(len(lengths)) * width, lengths) + bins
@@ -42,9 +49,7 @@ class _Lines:
         self._texts, self._chars_per_edit = texts, chars_per_edit
         self._lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self._bounds = bounds_of(self._lengths)
-        # The longest possible partner allows one edit for every `chars_per_edit - 1` of this line.
-        self._needed = self._lengths // (chars_per_edit - 1) + 1
-        self._size = min(int((self._lengths // self._needed).min()), _MAX_SEGMENT)
+        self._needed, self._size = segments_needed(self._lengths, chars_per_edit)
         self._line_mask = np.uint64((1 << len(texts).bit_length()) - 1)
         self._bytes = np.zeros(self._bounds[-1] + _MAX_SEGMENT, np.uint8)
         self._eight_at = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
@@ -52,8 +57,10 @@ class _Lines:
         bits = min(max(int(self._lengths.min()).bit_length() - 2, 6), 12)
         self._singles = np.empty((len(texts), 64), np.int8)
         self._pairs = np.empty((len(texts), 1 << bits), np.int8)
+        self._fits_bytes = np.empty(len(texts), bool)
         for part in slices(self._lengths, _SLICE_CHARS):
             bounds, points = code_points(texts[part].to_pylist())
+            self._fits_bytes[part] = np.maximum.reduceat(points, bounds[:-1]) < 256
             self._bytes[self._bounds[part.start] : self._bounds[part.stop]] = points
             previous = np.roll(points, 1)
             previous[bounds[:-1]] = 0
@@ -171,6 +178,9 @@ class _Lines:
             parts = (at[part] for part in slices(edits[at], _SLICE_CHARS))
             close = [self._bytes_within(later[some], earlier[some], edits[some]) for some in parts]
             at = at[np.concatenate(close)]
+            # Where the low bytes are the whole characters, that test was exact.
+            proven = at[self._fits_bytes[later[at]] & self._fits_bytes[earlier[at]]]
+            self.repeats[later[proven]] = True
         for line, other, most in zip(later[at].tolist(), earlier[at].tolist(), edits[at].tolist()):
             if not self.repeats[line]:
                 pair = self._texts[line].as_py(), self._texts[other].as_py()

@@ -10,10 +10,14 @@ import pytest
 
 from clearbook.llm import queries
 from clearbook.llm.edit_distance import ParityFilter, segment_keys, within_edits
+from clearbook.llm.frames import store
 from clearbook.llm.line_dedup import remove_repeated_lines
 from clearbook.llm.segment_index import near_earlier
+from clearbook.llm.segment_screen import SegmentScreen
+from clearbook.scratch import shared_folder
+from clearbook.sources import filesystem
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, shuffled_rows
 
 
 def levenshtein(first, second):
@@ -137,6 +141,45 @@ def test_a_family_of_copies_around_the_limit_is_told_apart_exactly(length):
     assert near_earlier(pa.array(lines), np.ones(len(lines), bool), 20).tolist() == expected
 
 
+def test_lines_are_shuffled_once_however_many_blocks_they_meet(spark):
+    lines = [prose(100, seed)[:200] for seed in range(600)]
+    # Made-up copies, damaged on purpose.
+    lines += [f"{line[:90]}XYZ{line[90:]}" for line in lines[:40]]
+    docs, moved = store(documents_of(spark, enumerate(lines)), "documents"), []
+    for block_chars in (1 << 20, 8000):
+        with shuffled_rows(spark) as rows:
+            result = remove_repeated_lines(docs, block_chars=block_chars)
+        emptied = result.where("text = ''").select("doc_id")
+        assert_same_rows(emptied, [(doc_id,) for doc_id in range(600, 640)])
+        moved.append(sum(rows))
+    assert moved[1] < 1.1 * moved[0]
+    assert not filesystem.glob(spark, f"{shared_folder(spark)}/clearbook/line-blocks-*")
+
+
+@pytest.mark.parametrize("chars_per_edit", [3, 7, 20])
+@pytest.mark.parametrize("shared_chars", [0, 100, 190])
+def test_the_screen_passes_both_lines_of_every_near_pair(chars_per_edit, shared_chars):
+    # Made-up lines with a common opening, and copies that are damaged on purpose.
+    choose, opening, edits = random.Random(0), prose(100, -99)[:shared_chars], 200 // chars_per_edit
+    stems = [(opening + prose(100, seed))[:200] for seed in range(45)]
+    copies = [damaged(stem, edits, choose) for stem in stems]
+    copies += [stem[edits:] for stem in stems[:8]] + ["X" * edits + stem for stem in stems[8:16]]
+    lines = list(dict.fromkeys(stems + copies))
+    screen = SegmentScreen(pa.array(lines[:55]), chars_per_edit)
+    visitors = screen.may_be_near(pa.array(lines[55:]))
+    passed = [*screen.suspects, *visitors]
+    for at, line in enumerate(lines):
+        for other, partner in enumerate(lines[: min(at, 55)]):
+            limit = max(len(line), len(partner)) // chars_per_edit
+            assert (passed[at] and passed[other]) or not within_edits(line, partner, limit)
+
+
+def test_the_screen_holds_back_unrelated_lines():
+    lines = pa.array([prose(100, seed)[:300] for seed in range(1000)])
+    screen = SegmentScreen(lines[:500], 20)
+    assert not screen.may_be_near(lines[500:]).any() and not screen.suspects.any()
+
+
 def test_wide_bands_are_exact():
     choose = random.Random(0)
     for edits in (10, 40, 150, 700):
