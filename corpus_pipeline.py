@@ -5,15 +5,18 @@ two classifiers learn from that folder's documents and labels, because the label
 as they are there. All stages but the last return the columns that they were given.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearbook.llm.frames import read_corpus_table, store
+from clearbook.llm.frames import read_corpus_table, store, store_at
 from clearbook.llm.line_dedup import remove_repeated_lines
 from clearbook.llm.near_duplicates import drop_near_duplicates
 from clearbook.llm.queries import packing_layout, quality_model, toxicity_model
 from clearbook.llm.quality import keep_good
 from clearbook.llm.toxicity import drop_toxic
+from clearbook.scratch import temporary_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
+
+    A stage's copy of the corpus is removed as soon as the next one is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as held:
+        for name, stage in earlier:
+            with held.pop_all():
+                folder = held.enter_context(temporary_folder(spark, f"after-{name}"))
+                docs = store_at(stage(spark, docs, sf_dir), f"{folder}/documents")
+        return store(last_stage(spark, docs, sf_dir), last_name)

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from clearbook.llm.frames import read_corpus_table, store
+from clearbook.sources import filesystem
 from tests.llm.support import documents_of, prose, table_rows, with_columns_named
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -57,6 +58,21 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows(corpus_pipeline.run(spark, corpus), pieces)
 
 
+def test_only_the_latest_copy_of_the_corpus_stays_on_disk(spark, corpus, monkeypatch):
+    inputs, on_disk = [], []
+
+    def stage(spark, docs, data_dir):
+        inputs.append(docs.inputFiles()[0])
+        on_disk.append([filesystem.exists(spark, file) for file in inputs[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    result = corpus_pipeline.run(spark, corpus)
+    assert on_disk == [[], [True], [False, True], [False, False, True]]
+    assert [filesystem.exists(spark, file) for file in inputs] == [True, False, False, False]
+    assert_same_rows(result, read_corpus_table(spark, corpus, "documents"))
+
+
 def test_a_paragraph_that_differs_by_a_few_words_falls_at_the_line_stage(spark, corpus):
     text = prose(100, seed=0)
     docs = documents_of(spark, [(1, text), (2, text), (3, text.replace(" ", "\n", 1) + " the end")])
